@@ -21,3 +21,8 @@ def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like `for_each`, for different actions. The results come in their order."""
+    return list(for_each(spark, lambda index: actions[index](), range(len(actions))).values())

@@ -17,3 +17,11 @@ def total(value: Column | str) -> Column:
 def total_if(condition: Column, value: str) -> Column:
     """The sum of a column over the rows that meet a condition, 0 if none does."""
     return total(F.when(condition, F.col(value)))
+
+
+def bit_set(position: Column) -> Column:
+    """Aggregate numbers from 0 to 63 to the integer with those bits set.
+
+    Its `bit_count` is an exact distinct count that takes constant space and no shuffle of its own.
+    """
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int")))

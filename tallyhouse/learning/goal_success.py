@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import is_finite
+from tallyhouse.functions.numbers import bit_set, is_finite
 from tallyhouse.functions.times import SECONDS_PER_DAY, midnight, seconds_between
 from tallyhouse.learning.fitting import classifier_quality, fit_classifier, probability, save_model
 from tallyhouse.operators.skew import spread_join
@@ -22,8 +22,8 @@ OBSERVED_DAYS = 14
 def _early_logging(facts: Facts) -> DataFrame:
     """Each goal's `entries` in the observed days, and those days as the bits of `days`."""
     age = F.floor(seconds_between("created_at", "logged_at") / SECONDS_PER_DAY)
-    early = facts.entries.withColumn("age", age).where(F.col("age").between(0, OBSERVED_DAYS - 1))
-    return early.groupBy(*GOAL_KEY).agg(F.count("*").alias("entries"), F.expr("bit_or(shiftleft(1, int(age))) AS days"))
+    early = facts.entries_with(*GOAL_KEY, "logged_at").where(age.between(0, OBSERVED_DAYS - 1))
+    return early.groupBy(*GOAL_KEY).agg(F.count("*").alias("entries"), bit_set(age).alias("days"))
 
 
 def _measures() -> dict[str, Column]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.dimensions import lookup_encode
 from tallyhouse.operators.linking import connected_components, one_edit_links
-from tallyhouse.operators.skew import keep_matching, reusable, spread_join
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import keep_matching, spread_join
 from tallyhouse.plans.model import integration_rows
 from tallyhouse.reports.facts import Facts
 from tallyhouse.schema.staging import STG_GOALS
@@ -21,12 +22,11 @@ def goal_name_families(spark: SparkSession, source: str, min_length: int = 5) ->
 
     Names shorter than `min_length` stay alone, since one edit turns a short word into a different word.
     """
-    counted = Facts(spark, source).goals.groupBy(F.lower("goal_id").alias("name")).agg(F.count("*").alias("goals"))
+    counted = Facts(spark, source).goal_keys.groupBy(F.lower("goal_id").alias("name")).agg(F.count("*").alias("goals"))
     names = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(one_edit_links(names.where(F.length("name") >= min_length), "node", "name"))
-    members = reusable(
-        names.join(components, "node", "left").select("name", "goals", F.coalesce("component", "node").alias("component"))
-    )
+    placed = names.join(components, "node", "left")
+    members = reusable(placed.select("name", "goals", F.coalesce("component", "node").alias("component")))
     families = members.groupBy("component").agg(
         F.min(F.struct(-F.col("goals"), "name"))["name"].alias("family"),
         F.count("*").alias("family_names"),
@@ -35,7 +35,9 @@ def goal_name_families(spark: SparkSession, source: str, min_length: int = 5) ->
     return spread_join(members, families, ["component"]).drop("component")
 
 
-def frequent_integration_sets(spark: SparkSession, source: str, min_percent: float = 1, min_users: int = 3) -> DataFrame:
+def frequent_integration_sets(
+    spark: SparkSession, source: str, min_percent: float = 1, min_users: int = 3
+) -> DataFrame:
     """List every set of integrations that enough users have together, out of the users who have any.
 
     Rare integrations can't be part of a frequent set. Leaving them out first keeps each user's basket short.

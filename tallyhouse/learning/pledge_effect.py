@@ -8,6 +8,7 @@ merely for having lasted long enough to be raised. Goals are compared through th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import bit_set
 from tallyhouse.functions.times import day_of, days_between
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.plans.ledger import is_derailment
@@ -26,13 +27,21 @@ Z_95 = 1.96
 
 def _eligible_goals(facts: Facts, year: int) -> DataFrame:
     """The goals whose owner `raised` the stake by choice, and those whose stake didn't move, with their history."""
-    age = days_between("created_at", "day")
-    periods = {"baseline_days": BASELINE, "follow_up_days": FOLLOW_UP, "retention_days": RETENTION}
-    logging = facts.goal_days.groupBy(*GOAL_KEY).agg(
-        *(F.count_if(age.between(*period)).alias(name) for name, period in periods.items())
+    age, change = days_between("created_at", "logged_at"), F.col("amount_after") - F.col("amount_before")
+
+    def active_days(first: int, last: int) -> Column:
+        return F.bit_count(bit_set(F.when(age.between(first, last), age - first)))
+
+    logging = (
+        facts.entries_with(*GOAL_KEY, "logged_at")
+        .groupBy(*GOAL_KEY)
+        .agg(
+            active_days(*BASELINE).alias("baseline_days"),
+            active_days(*FOLLOW_UP).alias("follow_up_days"),
+            active_days(*RETENTION).alias("retention_days"),
+        )
     )
 
-    age, change = days_between("created_at", "logged_at"), F.col("amount_after") - F.col("amount_before")
     in_baseline, while_raising = age <= BASELINE[1], age.between(*RAISING)
     pledging = facts.ledger.groupBy(*GOAL_KEY).agg(
         (F.sum(F.when(in_baseline, change)) > 0).alias("had_stake"),

@@ -44,14 +44,15 @@ def _cutoffs(cutoff: date, horizon: int) -> list[date]:
 
 def _seen_from(df: DataFrame, time: str, cutoffs: Sequence[date]) -> DataFrame:
     """Repeat rows per `cutoff`, with their `age` in days then: 1 on the day before, 0 or less from the cutoff on."""
-    return df.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).withColumn("age", F.datediff("cutoff", day_of(time)))
+    repeated = df.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    return repeated.withColumn("age", F.datediff("cutoff", day_of(time)))
 
 
 def _snapshots(facts: Facts, cutoff: date, horizon: int) -> DataFrame:
     """One row per cutoff and user with an entry before it. Only `entries_ahead` looks past the cutoff."""
     cutoffs, age = _cutoffs(cutoff, horizon), F.col("age")
     logging = (
-        _seen_from(facts.user_days, "day", cutoffs)
+        _seen_from(facts.daily_entries("user_id"), "day", cutoffs)
         .where(age > -horizon)
         .groupBy(*_SNAPSHOT_KEY)
         .agg(
@@ -62,12 +63,13 @@ def _snapshots(facts: Facts, cutoff: date, horizon: int) -> DataFrame:
         )
     )
     goals = (
-        _seen_from(facts.goals, "created_at", cutoffs)
+        _seen_from(facts.goal_keys, "created_at", cutoffs)
         .where(age > 0)
         .groupBy(*_SNAPSHOT_KEY)
         .agg(F.count("*").alias("goals"), *(F.count_if(age <= days).alias(f"goals_{days}") for days in (14, 56)))
     )
-    return logging.where("idle_days IS NOT NULL").join(goals, _SNAPSHOT_KEY, "left").join(facts.users, "user_id", "left")
+    known = logging.where("idle_days IS NOT NULL")
+    return known.join(goals, _SNAPSHOT_KEY, "left").join(facts.users, "user_id", "left")
 
 
 def _features(*further_counts: str) -> dict[str, Column]:
@@ -86,7 +88,7 @@ def predict_user_churn(
     """Give each user who is active at the cutoff their chance of logging nothing in the next 60 days."""
     facts, features = Facts(spark, source), _features("pledge_events", "derailments")
     pledging = (
-        _seen_from(facts.pledge_events, "logged_at", _cutoffs(cutoff, CHURN_DAYS))
+        _seen_from(facts.pledge_events.distinct(), "logged_at", _cutoffs(cutoff, CHURN_DAYS))
         .where(F.col("age").between(1, CHURN_DAYS))
         .groupBy(*_SNAPSHOT_KEY)
         .agg(F.count("*").alias("pledge_events"), F.count_if(is_derailment()).alias("derailments"))

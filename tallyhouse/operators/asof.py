@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.ordered import OrderedGroups, first_after, last_before
+from tallyhouse.operators.skew import HotKeys
 
 
 def asof_join(
@@ -17,11 +18,13 @@ def asof_join(
     value: str,
     before: str | None = None,
     after: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Attach to each row the nearest non-null `value` in its key's history, which has one row per key and time.
 
     `before` names a column for the last value at or before the row's time, `after` one for the first value at or
     after it. If both are asked for, a value at the same time goes to `before`. The rows' times must not be null.
+    `hot` gives the keys that are hot on either side, if the caller knows them.
     """
     history = without_nulls(history, [*keys, time]).select(*keys, time, F.col(value).alias("_value"))
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(
@@ -30,5 +33,5 @@ def asof_join(
     # At equal times, the history goes on the side that the row looks to.
     both = both.withColumn("_turn", F.col("_is_row") if before else ~F.col("_is_row"))
     scans = {name: scan(F.col("_value")) for name, scan in ((before, last_before), (after, first_after)) if name}
-    matched = OrderedGroups.of(both, keys, [time, "_turn"]).scan(**scans).rows()
+    matched = OrderedGroups.of(both, keys, [time, "_turn"], hot).scan(**scans).rows()
     return matched.where("_is_row").select(*rows.columns, *scans)

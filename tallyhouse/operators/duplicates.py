@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.numbering import number_copies, repeat_rows
-from tallyhouse.operators.skew import fits_broadcast, key_hash
+from tallyhouse.operators.sizing import fits_broadcast
 
 
 def duplicate_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,8 +69,8 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
     If their hashes fit a broadcast, the stored table is only scanned and just its likely matches are shuffled.
     """
-    row_hash = key_hash(arrived.columns)
-    hashes = arrived.select(row_hash.alias("_hash")).distinct()
     if fits_broadcast(arrived):
+        row_hash = F.xxhash64(*arrived.columns)
+        hashes = arrived.select(row_hash.alias("_hash")).distinct()
         stored = stored.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
     return repeat_rows(_count_in_both(arrived, stored).where("_there = 0").drop("_there"), "_here")

@@ -1,16 +1,28 @@
 """Key checks. Parquet enforces no constraints, so each check is a query that returns the violations."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.columns import without_nulls
-from tallyhouse.operators.skew import fits_broadcast, spread_join
+from tallyhouse.functions.numbers import bit_set, total, total_if
+from tallyhouse.operators.columns import filled_rows
+from tallyhouse.operators.loading import union_all
+from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.sources.scratch import materialize
 
 
+class KeyCounts(NamedTuple):
+    """A table's rows, those of them that break its primary key, and the dangling rows of each table referring to it."""
+
+    rows: int
+    not_unique: int
+    dangling: list[int]
+
+
 def is_incomplete(keys: Sequence[str]) -> Column:
     """Whether any field of a row's key is null."""
     return F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
@@ -30,8 +42,8 @@ def check_composite_foreign_key(
 
     A key with a null field passes. Both sides are grouped before they meet, so a hot key costs no more than another.
     """
-    named = without_nulls(child, keys).groupBy(*per, *keys).agg(F.count("*").alias("row_count"))
-    known = parent.select(*keys).distinct().withColumn("_known", F.lit(True))
+    named = filled_rows(child, keys).groupBy(*per, *keys).agg(F.count("*").alias("row_count"))
+    known = filled_rows(parent.select(*keys), keys).distinct().withColumn("_known", F.lit(True))
     # Catalyst would move an anti join below the grouping, where it would handle every child row.
     return named.join(known, list(keys), "left").where("_known IS NULL").select(*named.columns)
 
@@ -41,6 +53,37 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_c
     return check_composite_foreign_key(child, parent.select(F.col(parent_column).alias(column)), [column])
 
 
+def _count_ids(ids: DataFrame) -> tuple[int, int]:
+    """The rows and the distinct values of a column of ids. Each run of 64 ids is shuffled as one bit set."""
+    value = F.col(ids.columns[0])
+    blocks = ids.groupBy(F.shiftright(value, 6)).agg(
+        F.count("*").alias("rows"), F.bit_count(bit_set(value.bitwiseAND(63))).alias("ids")
+    )
+    return blocks.agg(total("rows"), total("ids")).first()
+
+
+def count_key_violations(parent: DataFrame, children: Sequence[DataFrame] = ()) -> KeyCounts:
+    """Check a primary key and all foreign keys to it in one shuffle. Each table holds just the key's columns.
+
+    The tables are counted per key side by side instead of being joined, so neither size nor skew calls for care.
+    """
+    if not children and [dtype for _, dtype in parent.dtypes] == ["bigint"]:
+        rows, distinct = _count_ids(parent)
+        if rows == distinct:
+            return KeyCounts(rows, 0, [])
+
+    keys, sides = parent.columns, range(1 + len(children))
+    tagged = union_all(table.selectExpr("*", f"{side} AS _side") for side, table in enumerate([parent, *children]))
+    counts = tagged.groupBy(*keys).agg(*(F.expr(f"count_if(_side = {side}) AS _rows{side}") for side in sides))
+    is_dangling = ~is_incomplete(keys) & (F.col("_rows0") == 0)
+    rows, not_unique, *dangling = counts.agg(
+        total("_rows0"),
+        total_if(is_incomplete(keys) | (F.col("_rows0") > 1), "_rows0"),
+        *(total_if(is_dangling, f"_rows{side}") for side in sides[1:]),
+    ).first()
+    return KeyCounts(rows, not_unique, dangling)
+
+
 def flag_missing(child: DataFrame, parent: DataFrame, keys_by_flag: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a boolean column per foreign key that says whether the row violates it.
 
@@ -48,7 +91,7 @@ def flag_missing(child: DataFrame, parent: DataFrame, keys_by_flag: Mapping[str,
     """
     flagged = child
     for flag, keys in keys_by_flag.items():
-        listed = parent.select(*keys).distinct()
+        listed = filled_rows(parent.select(*keys), keys).distinct()
         is_missing = ~is_incomplete(keys) & F.isnull(flag)
         if not fits_broadcast(listed):
             listed = materialize(check_composite_foreign_key(child, parent, keys).select(*keys))

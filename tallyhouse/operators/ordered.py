@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.numbering import SLICE, partition_in_order
-from tallyhouse.operators.skew import hot_keys, key_hash, reusable
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import materialize
 
 
@@ -93,16 +94,28 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Find and slice the hot groups. Without keys, the whole table is one group."""
-        df = reusable(df)
-        hot = hot_keys(df, keys)
+    def of(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Self:
+        """Part the ordinary groups from the hot ones. Without keys, the whole table is one group.
+
+        Finding the hot groups takes a pass of its own, for which the rows are stored first. A caller can spare that
+        by giving `hot`, found on some of the keys in a cheaper table that the rows come from.
+
+        `reduce` is an aggregation by the keys and further columns that is to be done first. For the ordinary groups it
+        shares the window's shuffle.
+        """
         if hot is None:
-            return cls(keys, order, df, None)
-        if not keys:
-            return cls(keys, order, df.limit(0), _slice(df, keys, order))
-        is_hot = key_hash(keys) == F.col("_hash")
-        return cls(keys, order, df.join(hot, is_hot, "anti"), _slice(df.join(hot, is_hot, "semi"), keys, order))
+            df = reusable(df)
+            hot = HotKeys.find(df, keys)
+        ordinary = df.where(~hot.is_hot()) if hot else df
+        sliced = _slice(reduce(df.where(hot.is_hot())), keys, order) if hot else None
+        return cls(keys, order, reduce(ordinary.repartition(*keys) if keys else ordinary), sliced)
 
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns that each depend on one row only."""

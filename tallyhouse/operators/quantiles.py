@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import OrderedGroups, group_max, sum_before, sum_of_others
+from tallyhouse.operators.skew import HotKeys
 
 WEIGHT = "weight"
 
@@ -19,6 +20,11 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*keys, value).agg(F.count("*").alias(WEIGHT))
 
 
+def ordered_histogram(df: DataFrame, keys: Sequence[str], value: str, hot: HotKeys) -> OrderedGroups:
+    """The `histogram`, ordered by value, of a table whose groups are small apart from the hot ones."""
+    return OrderedGroups.of(df, keys, [value], hot, reduce=lambda rows: histogram(rows, keys, value))
+
+
 def _with_ranks(groups: OrderedGroups) -> OrderedGroups:
     ranked = groups.scan(_below=sum_before(F.col(WEIGHT)), _total=sum_of_others(F.col(WEIGHT)))
     return ranked.with_columns(_total=F.col("_total") + F.col(WEIGHT))

@@ -5,69 +5,64 @@ aggregated on the join key doesn't, so these joins see to it themselves.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.scratch import materialize
-
-# A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = "spark.tallyhouse.minHotKeyRows", 10_000
-# A table of fewer bytes than this is cheaper to process as it is than to store or to search for hot keys.
-TINY_BYTES = "spark.tallyhouse.tinyTableBytes", 1 << 20
+from tallyhouse.functions.names import quoted
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, is_tiny
+from tallyhouse.session import MIN_HOT_KEY_ROWS, shuffle_partitions
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, so that they even out.
 _PIECES_PER_SHARE = 16
+# Counting this much of a table per task is enough to tell which keys exceed a task's share.
+_COUNTED_BYTES_PER_TASK = 1 << 20
 
 
-def _setting(df: DataFrame, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(df.sparkSession.conf.get(name, str(default)))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate: the file size for a stored table, and generous after filters, groupings and joins."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def is_tiny(df: DataFrame) -> bool:
-    """Whether the table is too small for skew or recomputation to matter."""
-    return estimated_bytes(df) < _setting(df, TINY_BYTES)
-
+def _hash_sql(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, columns)])})"
 
-def reusable(df: DataFrame) -> DataFrame:
-    """The same rows, cheap to read several times."""
-    return df if is_tiny(df) else materialize(df)
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of some columns that have more rows than one task's fair share.
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """A number that stands for a row's key. Two keys that share one are merely treated as equally hot."""
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task's fair share, as `_hash` and the `_pieces` to cut each into.
-
-    There can't be more of them than tasks, so the result is safe to broadcast. It is None if no key is hot.
+    There can't be more of them than tasks, so they are written into the plan. They are held as hashes, each with the
+    number of pieces to cut it into. They only steer rows to tasks: a key taken for hot or missed gives the same result.
     """
-    if is_tiny(df):
-        return None
-    tasks = shuffle_partitions(df.sparkSession)
-    sizes = df.groupBy(key_hash(keys).alias("hash")).count()
-    # Small keys are pooled under null, so that the same pass also gives the total.
-    pooled = sizes.groupBy(F.when(F.col("count") >= _setting(df, MIN_HOT_ROWS), F.col("hash")))
-    largest = pooled.agg(F.sum("count").alias("rows")).orderBy(F.desc("rows")).take(tasks + 1)
-    share = sum(rows for _, rows in largest) / tasks
-    hot = [(key, math.ceil(_PIECES_PER_SHARE * rows / share)) for key, rows in largest if key is not None and rows > share]
-    return F.broadcast(literal_table(df.sparkSession, hot, "_hash bigint, _pieces int")) if hot else None
+
+    columns: Sequence[str]
+    pieces_by_hash: Mapping[int, int]
+
+    @classmethod
+    def find(cls, df: DataFrame, columns: Sequence[str]) -> Self:
+        """Count the keys in one pass that reads only their columns."""
+        if is_tiny(df):
+            return cls(columns, {})
+        tasks = shuffle_partitions(df.sparkSession)
+        fraction = min(tasks * _COUNTED_BYTES_PER_TASK / max(estimated_bytes(df), 1), 1.0)
+        hashes = df.selectExpr(f"{_hash_sql(columns)} AS hash")
+        counted = hashes if fraction == 1 else hashes.sample(fraction, seed=0)
+        largest = dict(counted.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
+        # The rollup lists the total under null.
+        share = max(largest.pop(None, 0) / tasks, MIN_HOT_KEY_ROWS.of(df.sparkSession) * fraction)
+        hot = {key: math.ceil(_PIECES_PER_SHARE * rows / share) for key, rows in largest.items() if rows > share}
+        return cls(columns, hot)
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces_by_hash)
+
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key. As a filter, this moves down to the scan, ahead of any parsing."""
+        return F.expr(f"{_hash_sql(self.columns)} IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
+
+    def pieces(self) -> Column:
+        """The number of pieces to cut a row's key into, which is 1 unless it is hot."""
+        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces_by_hash.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{_hash_sql(self.columns)}]")).otherwise(1)
 
 
 def spread_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,16 +76,13 @@ def spread_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     keys = list(keys)
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)
-    elif (hot := hot_keys(facts, keys)) is None:
-        joined = facts.join(dimension, keys, how)
-    else:
-        is_hot, pieces = key_hash(keys) == F.col("_hash"), F.coalesce("_pieces", F.lit(1))
+    elif hot := HotKeys.find(facts, keys):
         # The partition id parts identical rows, and unlike a random number it is the same when a task is retried.
-        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), pieces).cast("int")
-        salted = facts.join(hot, is_hot, "left").select(*facts.columns, salt.alias("_salt"))
-        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-        repeated = dimension.join(hot, is_hot, "left").select(*dimension.columns, every_salt)
-        joined = salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), hot.pieces()).cast("int")
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+        joined = facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    else:
+        joined = facts.join(dimension, keys, how)
     return joined.select(*facts.columns, *(column for column in joined.columns if column not in facts.columns))
 
 

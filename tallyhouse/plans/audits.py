@@ -6,7 +6,7 @@ The duplicate reports look at the text as it was exported, so that a finding can
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import drop_columns, without_nulls
+from tallyhouse.operators.columns import drop_columns, filled_rows
 from tallyhouse.operators.duplicates import conflict_pairs, duplicate_report, sort_report
 from tallyhouse.operators.loading import stack_reports
 from tallyhouse.plans.cleaning import open_staging
@@ -99,7 +99,7 @@ def audit_dependencies(spark: SparkSession, source: str) -> DataFrame:
     def observations(table: str, determinants: list[str], dependent: str) -> DataFrame:
         padded = [key if key in determinants else F.lit(None).alias(key) for key in GOAL_KEY]
         value = F.lower(F.col(dependent).cast("string")).alias("value")
-        return without_nulls(staging[table], determinants).select(*padded, value)
+        return filled_rows(staging[table], determinants).select(*padded, value)
 
     observed = stack_reports({name: observations(*parts) for name, parts in DEPENDENCIES.items()}, "dependency")
     groups = (
@@ -120,12 +120,12 @@ def audit_dependencies(spark: SparkSession, source: str) -> DataFrame:
 def audit_feed_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Count the records that arrive through each combination of feeds. Merging the feeds doubles the shared ones."""
     tables = [STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, STG_SLOPE_HISTORY]
-    flags = {f"in_{feed}": F.bool_or(F.col(FEED_COLUMN).eqNullSafe(feed)) for feed in FEEDS}
+    flags = [f"in_{feed}" for feed in FEEDS]
+    in_feed = [F.bool_or(F.col(FEED_COLUMN).eqNullSafe(feed)).alias(f"in_{feed}") for feed in FEEDS]
 
     def records(table: str, rows: DataFrame) -> DataFrame:
         identity = GOAL_KEY if table == STG_GOALS else [column for column in rows.columns if column != FEED_COLUMN]
-        found = rows.groupBy(*identity).agg(*(flag.alias(name) for name, flag in flags.items()), F.count("*").alias("n"))
-        return found.select(*flags, "n")
+        return rows.groupBy(*identity).agg(*in_feed, F.count("*").alias("n")).select(*flags, "n")
 
     staged = zip(tables, open_staging(spark, source).load(*tables), strict=True)
     return (

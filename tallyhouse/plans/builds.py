@@ -37,8 +37,8 @@ def _build(spark: SparkSession, source: str, name: str, target: str | None, stri
     if name in CHILD_TABLES and not store.has("model/goals"):
         # The checks need only the goal keys, which staging already has.
         tables = ChainMap({"goals": staging[STG_GOALS]}, tables)
-    violations = check_keys(spark, tables, [key for key in ALL_KEYS if key.table == name], strict)
-    store.write(f"checks/{name}", key_report(spark, violations))
+    check = check_keys(spark, tables, [key for key in ALL_KEYS if key.table == name], strict)
+    store.write(f"checks/{name}", key_report(spark, check))
     return tables[name]
 
 
@@ -47,8 +47,8 @@ def build_lookups(spark: SparkSession, source: str, target: str | None = None, s
     store = Store(spark, target)
     model = derive_model(open_staging(spark, source, strict), _writing(store, LOOKUPS), with_ids=False)
     references = [key for key in FOREIGN_KEYS if key.parent in LOOKUPS]
-    violations = check_keys(spark, model, [*references, *(PRIMARY_KEYS[name] for name in LOOKUPS)], strict)
-    store.write("checks/lookups", key_report(spark, violations))
+    check = check_keys(spark, model, [*references, *(PRIMARY_KEYS[name] for name in LOOKUPS)], strict)
+    store.write("checks/lookups", key_report(spark, check))
 
     def members(name: str) -> DataFrame:
         fee = F.col("monthly_fee") if "monthly_fee" in model[name].columns else F.lit(None).cast(MONEY)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import conversions, values
 from tallyhouse.operators.columns import rename_columns
 from tallyhouse.operators.conversions import OnError
-from tallyhouse.operators.loading import enforce_widths
-from tallyhouse.operators.skew import reusable
+from tallyhouse.operators.loading import enforce_widths, union_all
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schema.lookups import ACTIVITIES_BY_GROUP
 from tallyhouse.schema.staging import (
+    GOAL_NAME,
     LOST,
     ONGOING,
     STAGING_TABLES,
@@ -125,6 +127,11 @@ def open_staging(spark: SparkSession, source: str, strict: bool = False, reread:
     return TableSet(spark, STAGING_TABLES, stage)
 
 
+def hot_goals(*staged: DataFrame) -> HotKeys:
+    """The goals with too many rows in the given tables for one task. They are told by name, which takes no parsing."""
+    return HotKeys.find(union_all(table.select(*GOAL_NAME) for table in staged), GOAL_NAME)
+
+
 def _write_staging(spark: SparkSession, source: str, table: str, target: str | None, strict: bool) -> DataFrame:
     return Store(spark, target).write(f"staging/{table}", clean(table, merged_exports(spark, source)[table], strict))
 

@@ -13,7 +13,7 @@ from tallyhouse.operators.profiling import value_counts
 from tallyhouse.schema.exports import EXPORT_SCHEMAS
 from tallyhouse.sources.delimited import MALFORMED_RECORD, read_csv
 from tallyhouse.sources.exports import export_path
-from tallyhouse.sources.files import Files, join_path
+from tallyhouse.sources.files import join_path, names_in
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import Store, pending_folder
 
@@ -45,7 +45,7 @@ def ingest_csv(
     `target` becomes a folder of exports. A record with the wrong field count or an unreadable number goes to
     `quarantine/malformed`, or with `strict` stops its table from being written. Set `crlf` for Windows line endings.
     """
-    store, present = Store(spark, target), Files(spark).names_in(source)
+    store, present = Store(spark, target), names_in(spark, source)
     names = [name for name in EXPORT_SCHEMAS if f"{name}.csv" in present]
     if not names:
         raise FileNotFoundError(f"no CSV exports in {source}")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.ordered import OrderedGroups, last_before, sum_before
-from tallyhouse.plans.cleaning import open_staging
+from tallyhouse.plans.cleaning import hot_goals, open_staging
 from tallyhouse.schema.lookups import DERAILMENT
 from tallyhouse.schema.staging import GOAL_KEY, STG_PLEDGES
 
@@ -19,14 +19,23 @@ def is_derailment() -> Column:
 
 
 def pledge_events(staged_pledges: DataFrame) -> DataFrame:
-    """The distinct events that have a goal and a time. An event sent twice, or by two feeds, is charged once."""
-    placed = without_nulls(staged_pledges, [*GOAL_KEY, "logged_at"])
-    return placed.withColumn("event", F.upper("event")).select(*GOAL_KEY, *EVENT_ORDER).distinct()
+    """The events that have a goal and a time, with upper-case codes. Repeats stay."""
+    placed = filled_rows(staged_pledges.select(*GOAL_KEY, *EVENT_ORDER), [*GOAL_KEY, "logged_at"])
+    return placed.withColumn("event", F.upper("event"))
 
 
-def ledger_rows(events: DataFrame) -> DataFrame:
-    """Order each goal's `pledge_events`, carrying the stake forward over events that don't state one."""
-    ordered = OrderedGroups.of(events, GOAL_KEY, EVENT_ORDER).scan(
+def last_stated_amount() -> Column:
+    """Aggregate `pledge_events` to the stake that they leave, or null if none states one. This needs no ledger."""
+    return F.max(F.when(F.isnotnull("new_amount"), F.struct(*EVENT_ORDER)))["new_amount"]
+
+
+def ledger_rows(staged_pledges: DataFrame) -> DataFrame:
+    """Order each goal's events, carrying the stake forward over those that don't state one.
+
+    An event that was sent twice, or by two feeds, is charged once.
+    """
+    events, hot = pledge_events(staged_pledges), hot_goals(staged_pledges)
+    ordered = OrderedGroups.of(events, GOAL_KEY, EVENT_ORDER, hot, reduce=DataFrame.distinct).scan(
         earlier_events=sum_before(F.lit(1)),
         last_amount=last_before(F.col("new_amount")),
         previous_logged_at=last_before(F.col("logged_at")),
@@ -45,4 +54,4 @@ def ledger_rows(events: DataFrame) -> DataFrame:
 
 def pledge_ledger(spark: SparkSession, source: str) -> DataFrame:
     """List each goal's pledge events in order, with the stake before and after each and the money it charged."""
-    return ledger_rows(pledge_events(open_staging(spark, source)[STG_PLEDGES])).drop("previous_logged_at")
+    return ledger_rows(open_staging(spark, source)[STG_PLEDGES]).drop("previous_logged_at")

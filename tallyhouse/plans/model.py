@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import feed_rank, id_of
 from tallyhouse.functions.times import epoch_seconds
-from tallyhouse.operators.columns import change_column, drop_columns, move_column, rename_columns, without_nulls
+from tallyhouse.operators.columns import change_column, drop_columns, filled_rows, move_column, rename_columns
 from tallyhouse.operators.conversions import MONEY
 from tallyhouse.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode
 from tallyhouse.operators.duplicates import keep_first
@@ -41,7 +41,7 @@ def latest_first() -> Column:
 
 def unique_goals(staged_goals: DataFrame, count_as: str | None = None) -> DataFrame:
     """One staged row per complete goal key: the most recently updated, from the foremost feed on ties."""
-    return keep_first(without_nulls(staged_goals, GOAL_KEY), GOAL_KEY, [latest_first(), feed_rank()], count_as)
+    return keep_first(filled_rows(staged_goals, GOAL_KEY), GOAL_KEY, [latest_first(), feed_rank()], count_as)
 
 
 def user_rows(staged_goals: DataFrame, prefer_latest: bool = False) -> DataFrame:
@@ -52,7 +52,7 @@ def user_rows(staged_goals: DataFrame, prefer_latest: bool = False) -> DataFrame
     """
     order = [feed_rank(), "created_at", "goal_id", "has_credit_card", F.lower("premium_plan")]
     recency = ["updated_at"] if prefer_latest else []
-    rows = without_nulls(staged_goals, ["user_id"]).select(
+    rows = filled_rows(staged_goals, ["user_id"]).select(
         *GOAL_KEY, "has_credit_card", "premium_plan", "data_source", *recency
     )
     chosen = keep_first(rows, ["user_id"], [latest_first(), *order] if prefer_latest else order)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.duplicates import subtract_rows
 from tallyhouse.operators.integrity import is_incomplete
 from tallyhouse.operators.loading import stack_reports
-from tallyhouse.operators.skew import reusable
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.plans.model import derive_model, unique_goals
 from tallyhouse.plans.validation import check_keys, with_rejection_reason

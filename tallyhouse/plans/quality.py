@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import for_each
 from tallyhouse.functions.labels import id_of
 from tallyhouse.functions.numbers import is_finite, total_if
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows, without_nulls
 from tallyhouse.operators.conversions import unreadable_columns
 from tallyhouse.operators.loading import is_overlong, stack_reports
-from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.profiling import value_counts
-from tallyhouse.operators.quantiles import WEIGHT, histogram, with_median
-from tallyhouse.plans.cleaning import RAW_ROW, open_staging, standardize_beside_raw
+from tallyhouse.operators.quantiles import WEIGHT, ordered_histogram, with_median
+from tallyhouse.plans.cleaning import RAW_ROW, hot_goals, open_staging, standardize_beside_raw
 from tallyhouse.schema import lookups
 from tallyhouse.schema.staging import (
     GOAL_KEY,
@@ -120,8 +119,9 @@ def report_value_outliers(spark: SparkSession, source: str, max_score: float = 3
 
     Both medians are exact. A goal whose values mostly coincide has no spread to measure against and is left out.
     """
-    entries = without_nulls(open_staging(spark, source)[STG_DATAPOINTS], GOAL_KEY).where(is_finite("value"))
-    values = with_median(OrderedGroups.of(histogram(entries, GOAL_KEY, "value"), GOAL_KEY, ["value"]), "median_value")
+    staged = open_staging(spark, source)[STG_DATAPOINTS]
+    entries = filled_rows(staged, GOAL_KEY).where(is_finite("value"))
+    values = with_median(ordered_histogram(entries, GOAL_KEY, "value", hot_goals(staged)), "median_value")
     distances = values.with_columns(distance=F.abs(F.col("value") - F.col("median_value"))).reorder(["distance"])
     is_outlier = NORMAL_MEDIAN_DEVIATION * F.col("distance") > max_score * F.col("median_deviation")
     return (

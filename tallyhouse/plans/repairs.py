@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import feed_rank, translate
 from tallyhouse.functions.times import SECONDS_PER_HOUR, seconds_between
 from tallyhouse.operators.asof import asof_join
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows, without_nulls
 from tallyhouse.operators.integrity import check_composite_foreign_key
 from tallyhouse.operators.ordered import OrderedGroups, first_after, last_before, sum_before
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.plans.cleaning import open_staging
+from tallyhouse.plans.cleaning import hot_goals, open_staging
 from tallyhouse.plans.model import plan_id, unique_goals, user_rows
 from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
 from tallyhouse.schema.staging import ENTRY_COLUMNS, GOAL_KEY, GOAL_NAME, STG_DATAPOINTS, STG_GOALS
@@ -41,7 +41,8 @@ def delete_surplus_user_rows(spark: SparkSession, source: str, target: str | Non
     """
     goals = open_staging(spark, source)[STG_GOALS]
     table = VersionedTable(spark, Store(spark, target).path("current/user_rows"))
-    stored = table.read_or_start(lambda: without_nulls(goals, ["user_id"]).select("user_id", "has_credit_card", plan_id()))
+    owned = without_nulls(goals, ["user_id"])
+    stored = table.read_or_start(lambda: owned.select("user_id", "has_credit_card", plan_id()))
 
     attributes = F.struct("has_credit_card", "premium_plan_id")
     firsts = user_rows(goals).select(F.col("id").alias("user_id"), attributes.alias("first"))
@@ -62,7 +63,7 @@ def reattach_orphan_datapoints(
     """
     goals, entries = open_staging(spark, source).load(STG_GOALS, STG_DATAPOINTS)
     orphans = check_composite_foreign_key(entries, goals, GOAL_KEY)
-    versions = goals.select(*GOAL_KEY).distinct()
+    versions = filled_rows(goals.select(*GOAL_KEY), GOAL_KEY).distinct()
     around = asof_join(orphans, versions, GOAL_NAME, "created_at", "created_at", before="earlier", after="later")
 
     back, ahead = seconds_between("earlier", "created_at"), seconds_between("created_at", "later")
@@ -84,8 +85,8 @@ def reattach_orphan_datapoints(
 
 def goal_version_history(spark: SparkSession, source: str) -> DataFrame:
     """Number the versions of each goal, and give each its period of validity and its gap to the version before."""
-    goals = unique_goals(open_staging(spark, source)[STG_GOALS]).select(*GOAL_KEY, "completion_status", "end_date")
-    versions = OrderedGroups.of(goals, GOAL_NAME, ["created_at"]).scan(
+    goals = open_staging(spark, source)[STG_GOALS]
+    versions = OrderedGroups.of(goals, GOAL_NAME, ["created_at"], hot_goals(goals), reduce=unique_goals).scan(
         earlier_versions=sum_before(F.lit(1)),
         previous=last_before(F.struct("completion_status", "end_date")),
         valid_to=first_after(F.col("created_at")),

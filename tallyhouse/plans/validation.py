@@ -1,15 +1,21 @@
 """Checking the model's keys: counts for the builds, and listings for whoever has to repair the data."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.errors import IntegrityError
-from tallyhouse.functions.numbers import total
-from tallyhouse.operators.integrity import check_composite_foreign_key, check_primary_key, flag_missing
+from tallyhouse.operators.integrity import (
+    KeyCounts,
+    check_composite_foreign_key,
+    check_primary_key,
+    count_key_violations,
+    flag_missing,
+)
 from tallyhouse.operators.loading import stack_reports
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import RAW_ROW, open_staging, standardize_beside_raw
@@ -22,35 +28,42 @@ from tallyhouse.sources.tables import TableSet
 log = logging.getLogger(__name__)
 
 
-def _describe(key: Key) -> str:
-    return f"{key.table}({', '.join(key.columns)})" + (f" -> {key.parent}" if key.parent else "")
+class KeyCheck(NamedTuple):
+    """The rows that violate each checked key, and the size of each table whose primary key was looked at."""
+
+    violations: dict[Key, int]
+    row_counts: dict[str, int]
 
 
 def check_keys(
-    spark: SparkSession, tables: Mapping[str, DataFrame], keys: Iterable[Key], strict: bool = False
-) -> dict[Key, int]:
+    spark: SparkSession, tables: Mapping[str, DataFrame], keys: Collection[Key], strict: bool = False
+) -> KeyCheck:
     """Count the rows that violate each key. Violations are logged, or raised if `strict`."""
+    references = {key.parent or key.table: [] for key in keys}
+    for key in keys:
+        if key.parent:
+            references[key.parent].append(key)
+
+    def count(parent: str) -> KeyCounts:
+        own, *referring = (tables[key.table].select(*key.columns) for key in [PRIMARY_KEYS[parent], *references[parent]])
+        return count_key_violations(own, referring)
 
-    def violating_rows(key: Key) -> int:
-        if key.parent is None:
-            found = check_primary_key(tables[key.table], key.columns)
-        else:
-            parent = tables[key.parent].select(*PRIMARY_KEYS[key.parent].columns).toDF(*key.columns)
-            found = check_composite_foreign_key(tables[key.table], parent, key.columns)
-        return found.agg(total("row_count")).first()[0]
+    counts, found = for_each(spark, count, references), {}
+    for parent, (_, not_unique, dangling) in counts.items():
+        found |= {PRIMARY_KEYS[parent]: not_unique, **dict(zip(references[parent], dangling, strict=True))}
 
-    violations = for_each(spark, violating_rows, keys)
-    if broken := [f"{_describe(key)} by {rows} rows" for key, rows in violations.items() if rows]:
+    if broken := "; ".join(f"{key} by {found[key]} rows" for key in keys if found[key]):
         if strict:
-            raise IntegrityError("keys are violated: " + "; ".join(broken))
-        log.warning("keys are violated: %s", "; ".join(broken))
-    return violations
+            raise IntegrityError(f"keys are violated: {broken}")
+        log.warning("keys are violated: %s", broken)
+    return KeyCheck({key: found[key] for key in keys}, {table: counted.rows for table, counted in counts.items()})
 
 
-def key_report(spark: SparkSession, violations: Mapping[Key, int]) -> DataFrame:
-    """The result of `check_keys` as a table. `parent_table` is null for a primary key."""
-    rows = [(key.table, ",".join(key.columns), key.parent, count) for key, count in violations.items()]
-    return literal_table(spark, rows, "table_name string, key_columns string, parent_table string, violating_rows bigint")
+def key_report(spark: SparkSession, check: KeyCheck) -> DataFrame:
+    """The violations of each key as a table. `parent_table` is null for a primary key."""
+    rows = [(key.table, ",".join(key.columns), key.parent, count) for key, count in check.violations.items()]
+    schema = "table_name string, key_columns string, parent_table string, violating_rows bigint"
+    return literal_table(spark, rows, schema)
 
 
 def with_rejection_reason(child: DataFrame, staged_goals: DataFrame) -> DataFrame:

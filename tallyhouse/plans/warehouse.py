@@ -11,10 +11,10 @@ A warehouse is a folder:
 Tables appear only when they are finished and are never rewritten, so a stopped build continues where it was.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import for_each
+from tallyhouse.concurrency import for_each, together
 from tallyhouse.errors import TableExistsError
 from tallyhouse.operators.conversions import unreadable_columns
 from tallyhouse.operators.integrity import is_incomplete
@@ -22,11 +22,11 @@ from tallyhouse.operators.loading import is_overlong, stack_reports
 from tallyhouse.plans.audits import plan_conflicts, surplus_rows
 from tallyhouse.plans.cleaning import clean, standardize
 from tallyhouse.plans.model import derive_model
-from tallyhouse.plans.validation import check_keys, key_report
-from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES, Key
+from tallyhouse.plans.validation import KeyCheck, check_keys, key_report
+from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES
 from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS, entity_of, text_widths
 from tallyhouse.sources.exports import merged_exports
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.files import absolute
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import Store, TableSet, clone_table
 
@@ -38,7 +38,7 @@ class WarehouseBuild:
 
     def __init__(self, store: Store, source: str, strict: bool = False):
         self.store, self.spark, self.strict = store, store.spark, strict
-        self._record_settings(Files(self.spark).absolute(source))
+        self._record_settings(absolute(self.spark, source))
         self.exports = merged_exports(self.spark, source)
         self.staging = TableSet(self.spark, STAGING_TABLES, self._stage)
         self.duplicates = TableSet(self.spark, STAGING_TABLES, self._audit)
@@ -60,38 +60,48 @@ class WarehouseBuild:
         name = f"audits/duplicate_{entity_of(table)}"
         return self.store.ensure(name, lambda: surplus_rows(table, self.exports[table]))
 
-    def finish(self, *layers: TableSet) -> None:
-        """Build all tables of the given layers, side by side."""
-        for_each(self.spark, lambda index: layers[index].load(), range(len(layers)))
-
-    def run(self) -> dict[Key, int]:
-        """Build everything, then count the violations of all 38 keys in the written tables."""
-        self.finish(self.staging, self.duplicates, self.model)
-        violations = check_keys(self.spark, self.model, ALL_KEYS, self.strict)
-        self.store.ensure("checks/model", lambda: key_report(self.spark, violations))
-        return violations
-
-
-def _count_flaws(table: str, raw: DataFrame) -> DataFrame:
-    rows = standardize(table, raw.withColumn("_overlong", is_overlong(text_widths(table, raw.schema))), "flag")
-    return rows.agg(
-        F.count(F.coalesce(*unreadable_columns(rows).values())).alias("unreadable_rows"),
+    def run(self) -> KeyCheck:
+        """Build everything, then check all 38 keys on the written tables."""
+        together(self.spark, self.staging.load, self.duplicates.load, self.model.load)
+        check = check_keys(self.spark, self.model, ALL_KEYS, self.strict)
+        self.store.ensure("checks/model", lambda: key_report(self.spark, check))
+        return check
+
+
+def _stage_and_count(store: Store, table: str, raw: DataFrame, strict: bool) -> dict[str, int]:
+    """Write a staging table unless it is finished, counting its rows and their flaws in the same pass."""
+    marked = raw.withColumn("_overlong", is_overlong(text_widths(table, raw.schema)))
+    rows = clean(table, marked, strict=True) if strict else standardize(table, marked, "flag")
+    companions = unreadable_columns(rows).values()
+    counts = [
+        F.count("*").alias("row_count"),
+        F.count(F.coalesce(*companions, F.lit(None))).alias("unreadable_rows"),
         F.count_if("_overlong").alias("overlong_rows"),
         F.count_if(is_incomplete(GOAL_KEY)).alias("incomplete_key_rows"),
-    )
+    ]
+    if store.has(f"staging/{table}"):
+        return rows.agg(*counts).first().asDict()
+    seen = Observation()
+    store.write(f"staging/{table}", rows.observe(seen, *counts).drop("_overlong", *companions))
+    return seen.get
 
 
 def build_staging(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Run the cleaning half of the build, and count each staging table's rows and the rows with each kind of flaw."""
     build = WarehouseBuild(Store(spark, target), source, strict)
-    flaws = TableSet(spark, STAGING_TABLES, lambda table: _count_flaws(table, build.exports[table]))
-    build.finish(build.staging, build.duplicates, flaws)
+    measures = ["row_count", "duplicate_rows", "unreadable_rows", "overlong_rows", "incomplete_key_rows"]
 
-    def summary(table: str) -> DataFrame:
-        written = {"row_count": build.staging[table].count(), "duplicate_rows": build.duplicates[table].count()}
-        return flaws[table].select(*(F.lit(count).cast("bigint").alias(name) for name, count in written.items()), "*")
+    def summary(table: str) -> tuple:
+        counts, duplicates = together(
+            spark,
+            lambda: _stage_and_count(build.store, table, build.exports[table], strict),
+            lambda: build.duplicates[table].count(),
+        )
+        counts["duplicate_rows"] = duplicates
+        return table, *(counts[measure] for measure in measures)
 
-    return stack_reports(for_each(spark, summary, STAGING_TABLES), "table_name")
+    schema = ", ".join(["table_name string", *(f"{measure} bigint" for measure in measures)])
+    return literal_table(spark, for_each(spark, summary, STAGING_TABLES).values(), schema)
 
 
 def build_warehouse(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
@@ -100,12 +110,11 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None,
     Violations are counted and no row is removed. With `strict`, unreadable values, over-long text and violations
     stop the build instead.
     """
-    build = WarehouseBuild(Store(spark, target), source, strict)
-    violations = {(key.table, key.parent): rows for key, rows in build.run().items()}
-    sizes = for_each(spark, lambda table: build.model[table].count(), MODEL_TABLES)
+    check = WarehouseBuild(Store(spark, target), source, strict).run()
+    violations = {(key.table, key.parent): rows for key, rows in check.violations.items()}
     rows = [
-        (table, size, *(violations.get((table, parent), 0) for parent in (None, "users", "goals")))
-        for table, size in sizes.items()
+        (table, check.row_counts[table], *(violations.get((table, parent), 0) for parent in (None, "users", "goals")))
+        for table in MODEL_TABLES
     ]
     counts = "row_count bigint, primary_key_violations bigint, missing_user_rows bigint, missing_goal_rows bigint"
     return literal_table(spark, rows, f"table_name string, {counts}")
@@ -114,13 +123,11 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None,
 def resume_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Finish the stopped build in the warehouse folder `source`, and say which tables were `reused` as they were."""
     store = Store(spark, source)
-    paths = {table: f"staging/{table}" for table in STAGING_TABLES} | {table: f"model/{table}" for table in MODEL_TABLES}
-    reused = {table: store.has(path) for table, path in paths.items()}
+    reused = {table: store.has(f"staging/{table}") for table in STAGING_TABLES}
+    reused |= {table: store.has(f"model/{table}") for table in MODEL_TABLES}
     build = WarehouseBuild(store, *store.read(_SETTINGS).first())
-    build.run()
-    tables = {**build.staging, **build.model}
-    sizes = for_each(spark, lambda table: tables[table].count(), tables)
-    rows = [(table, size, reused[table]) for table, size in sizes.items()]
+    sizes = build.run().row_counts | for_each(spark, lambda table: build.staging[table].count(), STAGING_TABLES)
+    rows = [(table, sizes[table], was_finished) for table, was_finished in reused.items()]
     return literal_table(spark, rows, "table_name string, row_count bigint, reused boolean")
 
 

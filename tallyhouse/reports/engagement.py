@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total_if
+from tallyhouse.functions.numbers import bit_set, total_if
 from tallyhouse.functions.parsing import utc_offset
 from tallyhouse.functions.times import day_of, days_between, midnight, month_of
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.quantiles import WEIGHT, histogram, percentile_of, rank_values
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import standardize
-from tallyhouse.plans.ledger import EVENT_ORDER
+from tallyhouse.plans.ledger import last_stated_amount
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, tracking, won_and_lost
 from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_DATAPOINTS
 from tallyhouse.sources.exports import merged_exports
@@ -31,7 +31,8 @@ def rolling_active_users(spark: SparkSession, source: str, year: int = REPORT_YE
     days_as_latest = F.least(F.datediff(next_day, "day"), F.lit(max(ACTIVITY_SPANS.values())))
     visits = (
         Facts(spark, source)
-        .user_days.withColumn("days_as_latest", days_as_latest)
+        .daily_entries("user_id")
+        .withColumn("days_as_latest", days_as_latest)
         .groupBy("day", "days_as_latest")
         .agg(F.count("*").alias("users"), F.sum("entries").alias("entries"))
     )
@@ -50,11 +51,22 @@ def rolling_active_users(spark: SparkSession, source: str, year: int = REPORT_YE
 def engagement_by_user(facts: Facts) -> DataFrame:
     """The columns of `user_engagement_summary`, and the card flag."""
     goals = facts.goals.groupBy("user_id").agg(F.count("*").alias("goals"), *won_and_lost())
-    logging = facts.entries.groupBy("user_id").agg(
-        F.count("*").alias("entries"),
-        F.count_distinct(day_of("logged_at")).alias("active_days"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.max("logged_at").alias("last_logged_at"),
+    logging = (
+        facts.entries_with("user_id")
+        .groupBy("user_id", month_of("logged_at"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.bit_count(bit_set(F.day("logged_at"))).alias("days"),
+            F.min("logged_at").alias("first"),
+            F.max("logged_at").alias("last"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum("days").alias("active_days"),
+            F.min("first").alias("first_logged_at"),
+            F.max("last").alias("last_logged_at"),
+        )
     )
     return (
         facts.users.join(goals, "user_id", "left")
@@ -69,23 +81,40 @@ def user_engagement_summary(spark: SparkSession, source: str) -> DataFrame:
     return engagement_by_user(Facts(spark, source)).drop("has_credit_card")
 
 
+def _runs_within_months(entries: DataFrame) -> DataFrame:
+    """Each goal's runs of consecutive entry dates as `start` and `days`, cut where a month ends.
+
+    A month's dates are shuffled as one bit set. A run starts at a set bit that follows a clear one, and adding 1 at
+    its start flips all of its bits and the next.
+    """
+    months = entries.groupBy(*GOAL_KEY, month_of("entry_date").alias("month"))
+    return (
+        months.agg(bit_set(F.day("entry_date")).alias("dates"))
+        .selectExpr("*", "explode(sequence(1, 31)) AS day")
+        .where("bit_get(dates, day) > bit_get(dates, day - 1)")
+        .selectExpr(
+            *GOAL_KEY,
+            "date_add(month, day - 1) AS start",
+            "bit_count(dates ^ (dates + shiftleft(1L, day))) - 1 AS days",
+        )
+    )
+
+
 def goal_logging_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """Find each goal's runs of consecutive entry dates, its longest run and its longest pause.
+    """Find each goal's streaks of consecutive entry dates, its longest streak and its longest pause.
 
-    Dates are made distinct first, so a goal's window holds one row per day however often it is logged.
+    A goal's window holds at most one row for every other day, however often it is logged.
     """
-    columns = [*GOAL_KEY, "entry_date"]
-    days = without_nulls(Facts(spark, source).entries, columns).select(*columns).distinct()
-    in_order = Window.partitionBy(*GOAL_KEY).orderBy("entry_date")
-    placed = days.withColumns(
+    in_order = Window.partitionBy(*GOAL_KEY).orderBy("start")
+    runs = _runs_within_months(Facts(spark, source).entries_with(*GOAL_KEY, "entry_date")).withColumns(
         {
-            # Consecutive dates keep the same distance from their rank.
-            "streak": F.unix_date("entry_date") - F.row_number().over(in_order),
-            "gap": F.datediff("entry_date", F.lag("entry_date").over(in_order)) - 1,
+            # The runs of one streak have the same number of days without an entry before them.
+            "streak": F.unix_date("start") + F.col("days") - F.sum("days").over(in_order),
+            "gap": F.datediff("start", F.lag(F.date_add("start", "days")).over(in_order)),
         }
     )
-    streaks = placed.groupBy(*GOAL_KEY, "streak").agg(
-        F.count("*").alias("days"), F.min("entry_date").alias("start"), F.max("gap").alias("gap")
+    streaks = runs.groupBy(*GOAL_KEY, "streak").agg(
+        F.sum("days").alias("days"), F.min("start").alias("start"), F.max("gap").alias("gap")
     )
     return streaks.groupBy(*GOAL_KEY).agg(
         F.sum("days").alias("active_days"),
@@ -96,16 +125,15 @@ def goal_logging_streaks(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def dormant_goals(spark: SparkSession, source: str, as_of: date = date(2020, 1, 1), min_idle_days: int = 30) -> DataFrame:
+def dormant_goals(
+    spark: SparkSession, source: str, as_of: date = date(2020, 1, 1), min_idle_days: int = 30
+) -> DataFrame:
     """List the ongoing, unarchived goals that have gone unlogged, with the money still at stake on each."""
     facts, now = Facts(spark, source), midnight(as_of)
     is_past = F.col("logged_at") < now
-    last_logged = facts.entries.groupBy(*GOAL_KEY).agg(F.max(F.when(is_past, F.col("logged_at"))).alias("last_logged_at"))
-    stakes = (
-        without_nulls(facts.pledge_events.where(is_past), ["new_amount"])
-        .groupBy(*GOAL_KEY)
-        .agg(F.max(F.struct(*EVENT_ORDER))["new_amount"].alias("stake"))
-    )
+    entries = facts.entries_with(*GOAL_KEY, "logged_at").where(is_past)
+    last_logged = entries.groupBy(*GOAL_KEY).agg(F.max("logged_at").alias("last_logged_at"))
+    stakes = facts.pledge_events.where(is_past).groupBy(*GOAL_KEY).agg(last_stated_amount().alias("stake"))
     return (
         facts.goals.where((F.col("completion_status") == ONGOING) & ~F.col("is_archived"))
         .join(last_logged, GOAL_KEY, "left")
@@ -124,8 +152,9 @@ def entry_time_heatmap(spark: SparkSession, source: str) -> DataFrame:
     raw = merged_exports(spark, source)[STG_DATAPOINTS]
     entries = standardize(STG_DATAPOINTS, raw.withColumn("offset", utc_offset("created_at")))
     local = entries.select(*GOAL_KEY, (F.col("logged_at") + F.col("offset")).alias("local_time"))
+    goals = Facts(spark, source).goals.select(*GOAL_KEY, tracking())
     cells = (
-        spread_join(without_nulls(local, ["local_time"]), Facts(spark, source).goals.select(*GOAL_KEY, tracking()), GOAL_KEY)
+        spread_join(filled_rows(local, local.columns), goals, GOAL_KEY)
         .groupBy("tracking", (F.weekday("local_time") + 1).alias("weekday"), F.hour("local_time").alias("hour"))
         .agg(F.count("*").alias("entries"), F.count_distinct("user_id").alias("users"))
     )
@@ -138,10 +167,9 @@ def entry_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     One day either way can be due to time zones, and counts as neither early nor late.
     """
     keys, delay = ["data_source", "month"], F.col("delay")
-    delays = Facts(spark, source).entries.withColumns(
-        {"month": month_of("logged_at"), "delay": days_between("entry_date", "logged_at")}
-    )
-    ranked = rank_values(histogram(without_nulls(delays, ["delay"]), keys, "delay"), keys, "delay")
+    entries = Facts(spark, source).entries_with("logged_at", "entry_date")
+    delays = entries.withColumns({"month": month_of("logged_at"), "delay": days_between("entry_date", "logged_at")})
+    ranked = rank_values(histogram(delays, keys, "delay"), keys, "delay")
     return ranked.groupBy(*keys).agg(
         F.sum(WEIGHT).alias("entries"),
         total_if(delay < -1, WEIGHT).alias("early_entries"),

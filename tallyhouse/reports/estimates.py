@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.reports.facts import Facts, goal_type
 from tallyhouse.schema.staging import GOAL_KEY
@@ -26,8 +25,13 @@ def approx_active_users(spark: SparkSession, source: str, target: str | None = N
     """
     # Sketches skip empty text, which is a user id like any other, so they are fed its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_LOG_SIZE)
-    days = Facts(spark, source).user_entries.groupBy("data_source", day_of("logged_at").alias("day"))
-    stored = Store(spark, target).write("sketches/daily_users", days.agg(F.count("*").alias("entries"), sketch.alias("users")))
+    days = (
+        Facts(spark, source)
+        .entries_with("user_id", "logged_at")
+        .groupBy("data_source", day_of("logged_at").alias("day"))
+        .agg(F.count("*").alias("entries"), sketch.alias("users"))
+    )
+    stored = Store(spark, target).write("sketches/daily_users", days)
 
     day, everything = F.col("day").cast("string"), F.lit("all")
     periods = F.array(F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), everything)
@@ -42,7 +46,7 @@ def approx_active_users(spark: SparkSession, source: str, target: str | None = N
 def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate five percentiles of the entry values of each goal type, to within 0.05% of the entries in rank."""
     facts = Facts(spark, source)
-    values = facts.entries.where(is_finite("value")).select(*GOAL_KEY, "value")
+    values = facts.entries_with(*GOAL_KEY).where(is_finite("value")).select(*GOAL_KEY, "value")
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in PERCENTILES], QUANTILE_ACCURACY)
     return (
         spread_join(values, facts.goals.select(*GOAL_KEY, goal_type()), GOAL_KEY)
@@ -59,7 +63,7 @@ def approx_heavy_loggers(spark: SparkSession, source: str, min_share: float = 0.
     The counts are in fact exact. Tasks count their own users before the shuffle, which costs no more than a sketch
     would, and leaves no single task to merge the sketches of all others.
     """
-    entries = without_nulls(Facts(spark, source).entries, ["user_id"])
+    entries = Facts(spark, source).entries_with("user_id")
     total = entries.count()
     users = entries.groupBy("user_id").agg(F.count("*").alias("approx_entries"))
     heavy = users.where(F.try_divide("approx_entries", F.lit(total)) >= min_share)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.functions.labels import label_of
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_sources
 from tallyhouse.operators.skew import keep_matching, spread_join
 from tallyhouse.reports.facts import Facts, goal_type, plan
@@ -33,7 +34,7 @@ SAMPLE_COUNTS = {
 
 
 def _labels_per_goal(rows: DataFrame, label: Column, name: str) -> DataFrame:
-    labels = rows.select(*GOAL_KEY, label.alias("label")).where("label != ''")
+    labels = filled_rows(rows, GOAL_KEY).select(*GOAL_KEY, label.alias("label")).where("label != ''")
     return labels.groupBy(*GOAL_KEY).agg(F.array_join(F.sort_array(F.collect_set("label")), "|").alias(name))
 
 

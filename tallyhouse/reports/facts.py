@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import known_label, label_of
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.columns import rename_columns, without_nulls
+from tallyhouse.operators.columns import filled_rows, rename_columns
 from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.plans.ledger import is_derailment, ledger_rows, pledge_events
 from tallyhouse.plans.model import unique_goals, user_rows
@@ -30,6 +30,11 @@ class Facts:
         """One row per goal key, so that joining to it never multiplies rows."""
         return unique_goals(self.staging[STG_GOALS])
 
+    @cached_property
+    def goal_keys(self) -> DataFrame:
+        """Just the keys of `goals`, for which no row has to be chosen."""
+        return filled_rows(self.staging[STG_GOALS].select(*GOAL_KEY), GOAL_KEY).distinct()
+
     @cached_property
     def users(self) -> DataFrame:
         """One row per `user_id`, with card flag and plan id."""
@@ -38,50 +43,43 @@ class Facts:
     @cached_property
     def signups(self) -> DataFrame:
         """The day on which each user created their first goal, as `first_day`."""
-        keyed = without_nulls(self.staging[STG_GOALS], GOAL_KEY)
+        keyed = filled_rows(self.staging[STG_GOALS], GOAL_KEY)
         return keyed.groupBy("user_id").agg(day_of(F.min("created_at")).alias("first_day"))
 
-    @property
-    def entries(self) -> DataFrame:
-        """All datapoints, repeats included."""
-        return self.staging[STG_DATAPOINTS]
-
-    @cached_property
-    def user_entries(self) -> DataFrame:
-        """The entries with a user and a logging time, whether or not their goal is known."""
-        return without_nulls(self.entries, ["user_id", "logged_at"])
+    def entries_with(self, *columns: str) -> DataFrame:
+        """The datapoints that fill the given columns, repeats and those of unknown goals included."""
+        return filled_rows(self.staging[STG_DATAPOINTS], columns)
 
     @cached_property
     def dated_values(self) -> DataFrame:
-        """The entries with a finite value and a date that they count for."""
-        return without_nulls(self.entries, ["entry_date"]).where(is_finite("value"))
+        """The entries with a goal key, a finite value and a date that they count for."""
+        return self.entries_with(*GOAL_KEY, "entry_date").where(is_finite("value"))
 
-    @cached_property
-    def user_days(self) -> DataFrame:
-        """The number of `entries` per user and UTC `day` of logging."""
-        return self.user_entries.groupBy("user_id", day_of("logged_at").alias("day")).agg(F.count("*").alias("entries"))
-
-    @cached_property
-    def goal_days(self) -> DataFrame:
-        """The number of `entries` per goal key and UTC `day` of logging."""
-        logged = without_nulls(self.entries, [*GOAL_KEY, "logged_at"])
-        return logged.groupBy(*GOAL_KEY, day_of("logged_at").alias("day")).agg(F.count("*").alias("entries"))
+    def daily_entries(self, *keys: str) -> DataFrame:
+        """The number of `entries` per key and UTC `day` of logging."""
+        days = self.entries_with(*keys, "logged_at").groupBy(*keys, day_of("logged_at").alias("day"))
+        return days.agg(F.count("*").alias("entries"))
 
     @cached_property
     def goal_logging(self) -> DataFrame:
         """The number of `entries` and the `last_logged_at` per goal key."""
-        per_goal = self.entries.groupBy(*GOAL_KEY)
+        per_goal = self.entries_with(*GOAL_KEY).groupBy(*GOAL_KEY)
         return per_goal.agg(F.count("*").alias("entries"), F.max("logged_at").alias("last_logged_at"))
 
     @cached_property
     def pledge_events(self) -> DataFrame:
-        """The distinct pledge events, unordered."""
+        """The pledge events with a goal and a time, unordered and with repeats."""
         return pledge_events(self.staging[STG_PLEDGES])
 
+    @cached_property
+    def derailments(self) -> DataFrame:
+        """Each derailment once, without its charge."""
+        return self.pledge_events.where(is_derailment()).distinct()
+
     @cached_property
     def ledger(self) -> DataFrame:
-        """The pledge events with their order, stakes and charges."""
-        return ledger_rows(self.pledge_events)
+        """The distinct pledge events with their order, stakes and charges."""
+        return ledger_rows(self.staging[STG_PLEDGES])
 
     def charges_by(self, *keys: str) -> DataFrame:
         """The number of `derailments` and the money `charged` for them, per key that has any."""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import known_label
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.times import days_between, midnight, month_of
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.quantiles import WEIGHT, histogram, median_of, rank_values
-from tallyhouse.operators.skew import reusable, spread_join
-from tallyhouse.plans.ledger import is_derailment
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.reports.facts import Facts, count_status, goal_type, plan, success_rate, tracking, won_and_lost
 from tallyhouse.schema.lookups import FITBIT_METRICS, STRAVA_METRICS
 from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_FITBIT, STG_STRAVA
@@ -60,7 +60,7 @@ def tracking_method_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Compare manual logging and each integration by goals, users, entries per goal, derailments and success."""
     facts = Facts(spark, source)
     goals = facts.goals.withColumn("method", F.coalesce(F.lower("autodata_source"), F.lit("manual")))
-    derailments = facts.pledge_events.where(is_derailment()).groupBy(*GOAL_KEY).agg(F.count("*").alias("derailments"))
+    derailments = facts.derailments.groupBy(*GOAL_KEY).agg(F.count("*").alias("derailments"))
     by_volume = (
         goals.join(facts.goal_logging, GOAL_KEY, "left")
         .join(derailments, GOAL_KEY, "left")
@@ -86,7 +86,7 @@ def tracking_method_comparison(spark: SparkSession, source: str) -> DataFrame:
 def strava_group_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Compare activity groups and metrics by goals, outcomes and entries. A goal counts once in each that it has."""
     facts = Facts(spark, source)
-    memberships = facts.staging[STG_STRAVA].select(
+    memberships = filled_rows(facts.staging[STG_STRAVA], GOAL_KEY).select(
         *GOAL_KEY,
         F.coalesce("activity_group", F.lit("ungrouped")).alias("activity_group"),
         known_label(STRAVA_METRICS, "metrics", "unknown").alias("metric"),
@@ -110,7 +110,7 @@ def fitbit_metric_trends(spark: SparkSession, source: str) -> DataFrame:
     facts, keys = Facts(spark, source), ["metric", "month"]
     metrics = facts.staging[STG_FITBIT].select(*GOAL_KEY, known_label(FITBIT_METRICS, "metrics").alias("metric"))
     entries = facts.dated_values.select(*GOAL_KEY, month_of("entry_date").alias("month"), "value")
-    values = reusable(spread_join(entries, without_nulls(metrics, ["metric"]).distinct(), GOAL_KEY))
+    values = reusable(spread_join(entries, filled_rows(metrics, metrics.columns).distinct(), GOAL_KEY))
     means = values.groupBy(*keys).agg(
         F.count_distinct(*GOAL_KEY).alias("goals"), F.count("*").alias("entries"), F.avg("value").alias("mean_value")
     )

@@ -5,29 +5,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tallyhouse.operators.asof import asof_join
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.ordered import OrderedGroups, last_before, sum_before
+from tallyhouse.plans.cleaning import hot_goals
 from tallyhouse.reports.facts import Facts
 from tallyhouse.schema.staging import GOAL_KEY, STG_SLOPE_HISTORY
 
 
+def _one_row_per_end_date(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*GOAL_KEY, "end_date")
+        .agg(F.max(F.struct("value", "rate")).alias("given"))
+        .select(*GOAL_KEY, "end_date", "given.*")
+        .where("value IS NOT NULL OR rate IS NOT NULL")
+    )
+
+
 def path_segments(slope_history: DataFrame) -> DataFrame:
     """The rows of `goal_target_path`.
 
     An omitted end value depends on the one before. That recursion unrolls into a running sum that starts afresh at
     each given value, its anchor.
     """
-    points = (
-        without_nulls(slope_history, [*GOAL_KEY, "end_date"])
-        .where("value IS NOT NULL OR rate IS NOT NULL")
-        .groupBy(*GOAL_KEY, "end_date")
-        .agg(F.max(F.struct("value", "rate")).alias("given"))
-        .select(*GOAL_KEY, "end_date", "given.*")
-    )
+    dated = filled_rows(slope_history, [*GOAL_KEY, "end_date"])
     own_anchor = F.when(F.isnotnull("value"), F.col("end_date"))
     days = seconds_between("start_date", "end_date") / SECONDS_PER_DAY
     segments = (
-        OrderedGroups.of(points, GOAL_KEY, ["end_date"])
+        OrderedGroups.of(dated, GOAL_KEY, ["end_date"], hot_goals(slope_history), reduce=_one_row_per_end_date)
         .scan(start_date=last_before(F.col("end_date")), anchor=last_before(own_anchor))
         .with_columns(anchor=F.coalesce(own_anchor, "anchor"), step=F.coalesce("value", F.col("rate") * days))
         .scan(within=["anchor"], earlier_steps=sum_before(F.col("step")))
@@ -59,10 +63,11 @@ def weekly_progress_vs_rate(spark: SparkSession, source: str) -> DataFrame:
         .join(goals, GOAL_KEY)
         .withColumn("time", F.col("week_start").cast("timestamp_ntz"))
     )
-    segments = without_nulls(facts.staging[STG_SLOPE_HISTORY], ["rate"])
+    history = facts.staging[STG_SLOPE_HISTORY]
+    segments = filled_rows(history, [*GOAL_KEY, "end_date", "rate"])
     rates = segments.groupBy(*GOAL_KEY, F.col("end_date").alias("time")).agg(F.max("rate").alias("rate"))
     planned = 7 * F.coalesce("rate", "slope")
-    return asof_join(weeks, rates, GOAL_KEY, "time", "rate", after="rate").select(
+    return asof_join(weeks, rates, GOAL_KEY, "time", "rate", after="rate", hot=hot_goals(history)).select(
         *GOAL_KEY,
         "week_start",
         "logged_total",

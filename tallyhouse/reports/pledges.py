@@ -1,15 +1,17 @@
 """How pledges move, and how they go together with logging."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import bit_set
 from tallyhouse.functions.times import day_of, month_of, seconds_between
 from tallyhouse.operators.asof import asof_join
-from tallyhouse.operators.columns import without_nulls
-from tallyhouse.operators.skew import reusable
-from tallyhouse.plans.ledger import is_derailment
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.plans.cleaning import hot_goals
+from tallyhouse.plans.ledger import is_derailment, last_stated_amount
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
-from tallyhouse.schema.staging import GOAL_KEY
+from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_PLEDGES
 from tallyhouse.sources.literals import literal_table
 
 
@@ -19,7 +21,11 @@ def monthly_derailments(spark: SparkSession, source: str) -> DataFrame:
     goal_months = (
         facts.ledger.where(is_derailment())
         .groupBy(*GOAL_KEY, month_of("logged_at").alias("month"))
-        .agg(F.count("*").alias("derailments"), F.expr("count_if(charge > 0) AS paid"), F.sum("charge").alias("charged"))
+        .agg(
+            F.count("*").alias("derailments"),
+            F.count_if(F.col("charge") > 0).alias("paid"),
+            F.sum("charge").alias("charged"),
+        )
     )
     return (
         goal_months.join(facts.goals.select(*GOAL_KEY, "goal_type"), GOAL_KEY, "left")
@@ -36,27 +42,29 @@ def monthly_derailments(spark: SparkSession, source: str) -> DataFrame:
 
 def pledge_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count the moves from one stake to another by event code, with their share and the mean time since the last."""
-    moves = (
+    moves = reusable(
         Facts(spark, source)
         .ledger.where("seq > 1")
         .groupBy("amount_before", F.coalesce("event", F.lit("-")).alias("event"), "amount_after")
         .agg(F.count("*").alias("transitions"), F.avg(seconds_between("previous_logged_at", "logged_at")).alias("gap"))
     )
-    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("amount_before"))
-    return moves.select(*moves.columns[:-1], share.alias("share"), F.col("gap").alias("mean_gap_seconds"))
+    totals = moves.groupBy("amount_before").agg(F.sum("transitions").alias("from_amount"))
+    return spread_join(moves, totals, ["amount_before"]).selectExpr(
+        *moves.columns[:-1], "transitions / from_amount AS share", "gap AS mean_gap_seconds"
+    )
 
 
 def entries_by_pledge_level(spark: SparkSession, source: str) -> DataFrame:
     """Count each month's entries, goals and logged goal-days by the stake that was in force at the time of logging."""
     facts = Facts(spark, source)
     columns = [*GOAL_KEY, "logged_at"]
-    stakes = facts.ledger.groupBy(*columns).agg(F.max_by("amount_after", "seq").alias("stake"))
-    entries = without_nulls(facts.entries, columns).select(*columns)
-    staked = asof_join(entries, stakes, GOAL_KEY, "logged_at", "stake", before="stake")
-    # One bit per day of the month counts a goal's distinct days without a further shuffle.
+    stakes = facts.pledge_events.groupBy(*columns).agg(last_stated_amount().alias("stake"))
+    entries = facts.entries_with(*columns).select(*columns)
+    hot = hot_goals(facts.staging[STG_DATAPOINTS], facts.staging[STG_PLEDGES])
+    staked = asof_join(entries, stakes, GOAL_KEY, "logged_at", "stake", before="stake", hot=hot)
     per_goal = staked.groupBy(
         *GOAL_KEY, month_of("logged_at").alias("month"), F.coalesce("stake", F.lit(0)).alias("amount_at_stake")
-    ).agg(F.count("*").alias("entries"), F.expr("bit_count(bit_or(shiftleft(1L, day(logged_at)))) AS days"))
+    ).agg(F.count("*").alias("entries"), F.bit_count(bit_set(F.day("logged_at"))).alias("days"))
     return per_goal.groupBy("month", "amount_at_stake").agg(
         F.sum("entries").alias("entries"), F.count("*").alias("goals"), F.sum("days").alias("goal_days")
     )
@@ -69,13 +77,14 @@ def entries_around_derailments(spark: SparkSession, source: str, year: int = REP
     """
     facts, span = Facts(spark, source), 2 * days + 1
     derailed = reusable(
-        facts.pledge_events.where(is_derailment() & (F.year("logged_at") == year))
+        facts.derailments.where(F.year("logged_at") == year)
         .groupBy(*GOAL_KEY, F.unix_date(day_of("logged_at")).alias("derailed_on"))
         .agg(F.count("*").alias("derailments"))
     )
     reach = F.sequence(*(F.floor((F.col("derailed_on") + edge) / span) for edge in (-days, days)))
     by_offset = (
-        facts.goal_days.withColumn("block", F.floor(F.unix_date("day") / span))
+        facts.daily_entries(*GOAL_KEY)
+        .withColumn("block", F.floor(F.unix_date("day") / span))
         .join(derailed.withColumn("block", F.explode(reach)), [*GOAL_KEY, "block"])
         .groupBy((F.unix_date("day") - F.col("derailed_on")).alias("day_offset"))
         .agg(F.expr("sum(entries * derailments) AS entries"), F.sum("derailments").alias("derailments_with_entry"))

@@ -18,7 +18,7 @@ ACTIVITY_LEVELS = {"high": 20, "medium": 10, "low": 1, "none": 0}
 
 def _active_months(facts: Facts, year: int) -> DataFrame:
     months = F.bit_or(single_month(month_number("logged_at", year)))
-    return facts.user_entries.groupBy("user_id").agg(months.alias("months"))
+    return facts.entries_with("user_id", "logged_at").groupBy("user_id").agg(months.alias("months"))
 
 
 def cohort_retention(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -66,9 +66,11 @@ def retention_by_early_behavior(spark: SparkSession, source: str, year: int = RE
     Only users whose first 90 days all lie in the year are used, so that none looks lost merely for being new.
     """
     facts = Facts(spark, source)
-    newcomers = facts.signups.where((F.year("first_day") == year) & (F.year(F.date_add("first_day", LATER_DAYS[1])) == year))
-    charge_days = facts.ledger.where(is_derailment()).groupBy("user_id", day_of("logged_at").alias("day"))
-    days = facts.user_days.unionByName(charge_days.agg(F.sum("charge").alias("charge")), allowMissingColumns=True)
+    last_day = F.date_add("first_day", LATER_DAYS[1])
+    newcomers = facts.signups.where((F.year("first_day") == year) & (F.year(last_day) == year))
+    derailments = facts.ledger.where(is_derailment())
+    charges = derailments.groupBy("user_id", day_of("logged_at").alias("day")).agg(F.sum("charge").alias("charge"))
+    days = facts.daily_entries("user_id").unionByName(charges, allowMissingColumns=True)
 
     age, logged = F.datediff("day", "first_day"), F.isnotnull("entries")
     users = (

@@ -33,12 +33,12 @@ def plan_subscription_revenue(spark: SparkSession, source: str) -> DataFrame:
             F.sum("ongoing_goals").alias("ongoing_goals"),
         )
     )
-    revenue = (F.col("users") * F.col("monthly_fee")).cast(REVENUE)
+    revenue = (F.col("users") * F.col("monthly_fee")).cast(REVENUE).alias("monthly_revenue")
     return (
         plans.union(literal_table(spark, [(0, "none", 0)], plans.schema))
         .join(subscribers, "id", "left")
         .fillna(0)
-        .select(F.col("type").alias("plan"), "users", "users_with_card", "ongoing_goals", revenue.alias("monthly_revenue"))
+        .select(F.col("type").alias("plan"), "users", "users_with_card", "ongoing_goals", revenue)
     )
 
 
@@ -64,7 +64,7 @@ def monthly_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -
         .agg(F.sum("subscribers").alias("subscribers"), F.sum("fees").alias("fees"))
     )
     charges = facts.ledger.groupBy(month_of("logged_at").alias("month")).agg(F.sum("charge").alias("charges"))
-    months = calendar(spark, year, "month").join(subscriptions, "month", "left").join(charges, "month", "left").fillna(0)
+    months = calendar(spark, year, "month").join(subscriptions, "month", "left").join(charges, "month", "left")
 
     earned = F.col("fees") + F.col("charges")
     amounts = {
@@ -73,7 +73,8 @@ def monthly_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -
         "total_revenue": earned,
         "cumulative_revenue": F.sum(earned).over(Window.partitionBy(F.year("month")).orderBy("month")),
     }
-    return months.select("month", "subscribers", *(amount.cast(REVENUE).alias(name) for name, amount in amounts.items()))
+    money = [amount.cast(REVENUE).alias(name) for name, amount in amounts.items()]
+    return months.fillna(0).select("month", "subscribers", *money)
 
 
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
@@ -119,7 +120,8 @@ def daily_money_at_stake(spark: SparkSession, source: str, year: int = REPORT_YE
         F.expr("sum(greatest(amount_after, 0) - greatest(amount_before, 0)) AS amount_at_stake"),
     )
     goals = facts.goals.select(*GOAL_KEY, day_of("end_date").alias("end_day"))
-    steps = stake_steps.join(goals, GOAL_KEY).unionByName(goals.withColumn("open_goals", F.lit(1)), allowMissingColumns=True)
+    openings = goals.withColumn("open_goals", F.lit(1))
+    steps = stake_steps.join(goals, GOAL_KEY).unionByName(openings, allowMissingColumns=True)
 
     net = (
         steps.withColumn("start_day", F.greatest("day", day_of("created_at"), new_year))

@@ -17,6 +17,9 @@ class Key:
     columns: tuple[str, ...]
     parent: str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.table}({', '.join(self.columns)})" + (f" -> {self.parent}" if self.parent else "")
+
 
 PRIMARY_KEYS = {table: Key(table, tuple(GOAL_KEY) if table == "goals" else ("id",)) for table in MODEL_TABLES}
 

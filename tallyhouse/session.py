@@ -1,12 +1,32 @@
 """Spark sessions with the settings that suit these jobs. The jobs also run on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+
+class Setting(NamedTuple):
+    """A number that can be changed in the session's configuration."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# A key with no more rows than this is never worth splitting.
+MIN_HOT_KEY_ROWS = Setting("spark.tallyhouse.minHotKeyRows", 10_000)
+# A table of fewer bytes than this is cheaper to process as it is than to store or to search for hot keys.
+TINY_TABLE_BYTES = Setting("spark.tallyhouse.tinyTableBytes", 1 << 20)
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # Export files compress well, so even small ones are worth splitting across the cores.
     "spark.sql.files.openCostInBytes": "512k",
     # The three feeds run the same cleaning code; let them share one compiled class.
@@ -28,3 +48,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

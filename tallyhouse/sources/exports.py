@@ -7,7 +7,7 @@ from tallyhouse.operators.columns import project_columns
 from tallyhouse.operators.loading import stage_load, union_sources
 from tallyhouse.schema.exports import EXPORT_SCHEMAS, FEED_COLUMN, FEEDS, INTEGRATION_COLUMNS
 from tallyhouse.schema.staging import STAGING_TABLES, entity_of
-from tallyhouse.sources.files import Files, join_path
+from tallyhouse.sources.files import exists, join_path
 from tallyhouse.sources.tables import TableSet
 
 
@@ -37,7 +37,7 @@ def merged_exports(spark: SparkSession, source: str) -> TableSet:
         entity = entity_of(table)
         if entity in INTEGRATION_COLUMNS:
             return project_columns(scan_raw(spark, source, entity), INTEGRATION_COLUMNS[entity])
-        if Files(spark).exists(export_path(source, f"raw_{entity}")):
+        if exists(spark, export_path(source, f"raw_{entity}")):
             return scan_raw(spark, source, f"raw_{entity}")
         feeds = for_each(spark, lambda feed: scan_raw(spark, source, f"{feed}_{entity}"), FEEDS)
         return union_sources(feeds, FEED_COLUMN)

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so that paths mean what they mean to Spark."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -8,48 +10,57 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-class Files:
-    """The file systems that a session can reach."""
-
-    def __init__(self, spark: SparkSession):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._configuration = spark._jsc.hadoopConfiguration()
-
-    def _resolve(self, path: str):
-        resolved = self._path_class(str(path))
-        return resolved.getFileSystem(self._configuration), resolved
-
-    def exists(self, path: str) -> bool:
-        """Whether there is a file or folder at the path."""
-        system, resolved = self._resolve(path)
-        return system.exists(resolved)
-
-    def absolute(self, path: str) -> str:
-        """The path with its scheme and from the root, so that it means the same in a later run."""
-        system, resolved = self._resolve(path)
-        return system.makeQualified(resolved).toString()
-
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names directly inside a folder; none if it is missing."""
-        system, resolved = self._resolve(folder)
-        if not system.exists(resolved):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(resolved))
-
-    def rename(self, path: str, target: str) -> None:
-        """Give a file or folder a new name, which must be free."""
-        system, resolved = self._resolve(path)
-        if self.exists(target) or not system.rename(resolved, self._path_class(target)):
-            raise OSError(f"could not rename {path} to {target}")
-
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
-        system, resolved = self._resolve(path)
-        if system.exists(resolved) or not system.mkdirs(resolved):
-            raise OSError(f"could not create a new folder at {path}")
-        system.deleteOnExit(resolved)
-
-    def remove_temporary_folder(self, path: str) -> None:
-        """Remove, ahead of time, something that this run wrote inside its own temporary folder."""
-        system, resolved = self._resolve(path)
-        system.delete(resolved, True)
+def _resolve(spark: SparkSession, path: str):
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, resolved = _resolve(spark, path)
+    return system.exists(resolved)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same in a later run."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it is missing."""
+    system, resolved = _resolve(spark, folder)
+    if not system.exists(resolved):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(resolved))
+
+
+class PendingFolder:
+    """A hidden, uniquely named folder beside a target. Spark's readers pass over it until it is committed."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        parent, _, name = absolute(spark, target).rpartition("/")
+        self.path = join_path(parent, f"_pending-{name}-{uuid4().hex}")
+        self._system, self._own = _resolve(spark, self.path)
+        self._target = _resolve(spark, target)[1]
+
+    def commit(self) -> None:
+        """Become the target, which must still be free, in one rename."""
+        if self._system.exists(self._target) or not self._system.rename(self._own, self._target):
+            raise OSError(f"could not rename {self.path} to {self._target}")
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join_path(parent, f"tallyhouse-{uuid4().hex}")
+        self._system, self._own = _resolve(spark, self.path)
+        if self._system.exists(self._own) or not self._system.mkdirs(self._own):
+            raise OSError(f"could not create a new folder at {self.path}")
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

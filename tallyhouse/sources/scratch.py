@@ -9,11 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Files, join_path
+from tallyhouse.sources.files import TemporaryFolder, join_path
 
-_run_folders: dict[str, str] = {}
-_run_folders_lock = threading.Lock()
-_scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
+_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,33 +26,33 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    with _application_folders_lock:
+        if application not in _application_folders:
+            _application_folders[application] = TemporaryFolder(spark, _shared_folder(spark))
+        return _application_folders[application]
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own folder under `spark.checkpoint.dir`, which goes when it ends."""
-    application = spark.sparkContext.applicationId
-    with _run_folders_lock:
-        if application not in _run_folders:
-            folder = join_path(_shared_folder(spark), f"tallyhouse-{uuid4().hex}")
-            Files(spark).make_temporary_folder(folder)
-            _run_folders[application] = folder
-    return join_path(_run_folders[application], uuid4().hex)
+    return join_path((_scope_folder.get() or _application_folder(spark)).path, uuid4().hex)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows now and read them back: this cuts lineage, fixes the rows and reveals their size."""
     path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    _scope_tables.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that this thread materializes within the block at its end, so a stream doesn't pile them up."""
-    made: list[str] = []
-    token = _scope_tables.set(made)
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope_folder.set(folder)
     try:
         yield
     finally:
-        _scope_tables.reset(token)
-        for path in made:
-            Files(spark).remove_temporary_folder(path)
+        _scope_folder.reset(token)
+        folder.remove()

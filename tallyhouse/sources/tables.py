@@ -14,20 +14,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.errors import IntegrityError, TableExistsError
-from tallyhouse.sources.files import Files, join_path
+from tallyhouse.sources.files import PendingFolder, exists, join_path
 from tallyhouse.sources.scratch import scratch_path
 
 
 @contextmanager
 def pending_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """A hidden path to write to, which becomes `target` if the block ends without an error."""
-    files = Files(spark)
-    if files.exists(target):
+    if exists(spark, target):
         raise TableExistsError(f"{target} already exists")
-    parent, _, name = files.absolute(target).rpartition("/")
-    pending = f"{parent}/_pending-{name}-{uuid4().hex}"
-    yield pending
-    files.rename(pending, target)
+    pending = PendingFolder(spark, target)
+    yield pending.path
+    pending.commit()
 
 
 def create_table_as(df: DataFrame, target: str) -> DataFrame:
@@ -67,7 +65,7 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table is finished."""
-        return Files(self.spark).exists(self.path(name))
+        return exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """A finished table."""

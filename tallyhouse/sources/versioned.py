@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Files, join_path
+from tallyhouse.sources.files import join_path, names_in
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import create_table_as
 
@@ -101,7 +101,7 @@ class VersionedTable:
         return [version.path for version in self._versions() if version not in live]
 
     def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, Files(self.spark).names_in(self.path)))
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.path)))
         return sorted(
             _Version(int(match[1]), match[2] == "full", int(match[3] or -1), join_path(self.path, match[0]))
             for match in matches

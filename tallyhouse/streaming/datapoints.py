@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SECONDS_PER_HOUR, floor_time
-from tallyhouse.operators.columns import add_constant, without_nulls
-from tallyhouse.operators.skew import reusable
+from tallyhouse.operators.columns import add_constant, filled_rows
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import open_staging, standardize
 from tallyhouse.plans.validation import with_rejection_reason
 from tallyhouse.schema.exports import FEED_COLUMN
@@ -63,7 +63,7 @@ def stream_hourly_entry_counts(
     """Keep the number of entries per feed and UTC hour current, so that a stalled integration shows as a gap."""
     job = StreamJob("hourly_entry_counts", spark, source, target, files_per_batch, every)
     counts = (
-        without_nulls(job.datapoints(), ["logged_at"])
+        filled_rows(job.datapoints(), ["logged_at"])
         .groupBy(FEED_COLUMN, floor_time("logged_at", SECONDS_PER_HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("entries"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SECONDS_PER_DAY, midnight, seconds_between
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.plans.cleaning import open_staging, standardize
 from tallyhouse.plans.deliveries import newer_rows
 from tallyhouse.plans.model import unique_goals
@@ -59,9 +59,11 @@ def stream_new_goal_activation(
     job = StreamJob("new_goal_activation", spark, source, target, files_per_batch, every)
     goals = standardize(STG_GOALS, job.read("next_goals")).select(*GOAL_KEY)
     entries = standardize(STG_DATAPOINTS, job.read("next_datapoints")).select(*GOAL_KEY, "logged_at")
-    early = entries.where(seconds_between("created_at", "logged_at").between(0, ACTIVATION_DAYS * SECONDS_PER_DAY - 1))
+    is_early = seconds_between("created_at", "logged_at").between(0, ACTIVATION_DAYS * SECONDS_PER_DAY - 1)
     activation = (
-        without_nulls(early.unionByName(goals, allowMissingColumns=True), GOAL_KEY)
+        filled_rows(entries, entries.columns)
+        .where(is_early)
+        .unionByName(filled_rows(goals, GOAL_KEY), allowMissingColumns=True)
         .where(F.col("created_at") >= midnight(since))
         .groupBy(*GOAL_KEY)
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import keep_matching
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.ledger import is_derailment, ledger_rows, pledge_events
@@ -17,7 +18,7 @@ _POSITION_COLUMNS = (
 
 
 def pledge_positions(events: DataFrame) -> DataFrame:
-    """Where each goal stands after its distinct pledge events."""
+    """Where each goal stands after its pledge events."""
     return (
         ledger_rows(events)
         .groupBy(*GOAL_KEY)
@@ -51,7 +52,7 @@ def stream_current_pledge(
     def update(rows: DataFrame, batch: int) -> None:
         arrived = pledge_events(rows)
         write_batch(history, arrived, batch)
-        write_batch(positions, pledge_positions(keep_matching(history.read(), arrived, GOAL_KEY).distinct()), batch)
+        write_batch(positions, pledge_positions(reusable(keep_matching(history.read(), arrived, GOAL_KEY))), batch)
 
     job.for_each_batch(pledges, update)
     return positions.read()

@@ -4,7 +4,8 @@ Every job takes the same options. `target` holds its tables and its checkpoint;
 continues where it stopped. By default it processes the files that are there and returns. With `every`, such as
 `"5 minutes"`, it keeps watching for more. `files_per_batch` limits the files read from each export per micro-batch.
 
-No job sets a watermark: exports are resent and back-filled months late, and such rows must still count.
+No job sets a watermark: exports are resent and back-filled months late, and such rows must still count. State is
+therefore kept in RocksDB instead of the executors' memory, unless the session names a state store of its own.
 """
 
 from collections.abc import Callable
@@ -17,11 +18,21 @@ from tallyhouse.operators.loading import union_sources
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.schema.exports import EXPORT_SCHEMAS, FEED_COLUMN, FEEDS
 from tallyhouse.schema.staging import STG_DATAPOINTS
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.exports import export_path
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Store
 from tallyhouse.sources.versioned import VersionedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def write_batch(table: VersionedTable, rows: DataFrame, batch: int) -> None:
     """Upsert or append a micro-batch, unless the job stopped after doing so and is now replaying it."""
@@ -69,7 +80,10 @@ class StreamJob:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start the query and wait for it."""
-        query = writer.option("checkpointLocation", self.store.path("checkpoint")).trigger(**self._trigger).start()
+        unset = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
+        # A query copies the session's settings when it starts.
+        with changed_settings(self.spark, unset):
+            query = writer.option("checkpointLocation", self.store.path("checkpoint")).trigger(**self._trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import floor_time, seconds_between
-from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_sources
-from tallyhouse.operators.skew import reusable
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.sources.versioned import DELETED
 from tallyhouse.streaming.runner import StreamJob
 
@@ -57,7 +57,7 @@ def stream_logging_sessions(
 ) -> DataFrame:
     """Group each user's arriving entries into sessions. A late entry can extend a session or join two."""
     job = StreamJob("logging_sessions", spark, source, target, files_per_batch, every)
-    entries = without_nulls(job.datapoints(), ["user_id", "logged_at"]).select("user_id", "logged_at")
+    entries = filled_rows(job.datapoints(), ["user_id", "logged_at"]).select("user_id", "logged_at")
     table = job.table("sessions", _bursts(entries).schema, key=["user_id", "session_start"])
 
     def merge(rows: DataFrame, batch: int) -> None:

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import local_session
+from tallyhouse.session import changed_settings, local_session
 from tests.exports import messy_rows, write_exports
-from tests.support import AT_SCALE, settings
+from tests.support import AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Treat every table as large."""
-    with settings(spark, AT_SCALE):
+    with changed_settings(spark, AT_SCALE):
         yield
 
 
