@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
-from tallyhouse.schema.lookups import Lookup
+from tallyhouse.schema.lookups import COMPLETION_STATUS, Lookup
 
 
 def translate(key: Column, mapping: Mapping) -> Column:
@@ -29,6 +29,11 @@ def label_of(lookup: Lookup, member_id: Column, otherwise: str | None = None) ->
     return F.coalesce(translate(member_id, dict(enumerate(lookup.labels, start=1))), F.lit(otherwise))
 
 
+def status_label(code: str) -> Column:
+    """The word for a staged completion status, whose code is one less than its id."""
+    return label_of(COMPLETION_STATUS, F.col(code) + 1)
+
+
 def known_label(lookup: Lookup, label: Column | str, otherwise: str | None = None) -> Column:
     """A label as the lookup spells it, or `otherwise` if it isn't a member."""
     return F.coalesce(translate_label(label, {member: member for member in lookup.labels}), F.lit(otherwise))

@@ -1,4 +1,12 @@
-"""Column names inside SQL expressions."""
+"""Referring to columns by name."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_column(value: Column | str) -> Column:
+    """The column with that name, or the expression itself."""
+    return F.col(value) if isinstance(value, str) else value
 
 
 def quoted(column: str) -> str:

@@ -9,14 +9,12 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import as_column
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def midnight(day: date) -> Column:
     """The time at which a UTC day begins."""
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
@@ -24,7 +22,7 @@ def midnight(day: date) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from `start` to `end`."""
-    return (_column(end) - _column(start)).cast("bigint")
+    return (as_column(end) - as_column(start)).cast("bigint")
 
 
 def epoch_seconds(time: Column | str) -> Column:
@@ -34,12 +32,12 @@ def epoch_seconds(time: Column | str) -> Column:
 
 def floor_time(time: Column | str, seconds: int) -> Column:
     """The beginning of the slot that a time lies in, for slots of the given length counted from 1970."""
-    return _column(time) - F.pmod(epoch_seconds(time), F.lit(seconds)).cast("interval second")
+    return as_column(time) - F.pmod(epoch_seconds(time), F.lit(seconds)).cast("interval second")
 
 
 def day_of(time: Column | str) -> Column:
     """The UTC day of a time."""
-    return _column(time).cast("date")
+    return as_column(time).cast("date")
 
 
 def month_of(time: Column | str) -> Column:

@@ -13,6 +13,7 @@ from tallyhouse.plans import (
     cleaning,
     deliveries,
     ingest,
+    inspection,
     ledger,
     publishing,
     quality,
@@ -27,7 +28,8 @@ from tallyhouse.streaming import datapoints, goals, positions, sessions
 Job = Callable[..., DataFrame]
 
 _MODULES = [
-    *(warehouse, publishing, ingest, cleaning, builds, audits, validation, quality, repairs, deliveries, ledger),
+    *(warehouse, publishing, inspection, ingest, cleaning, builds),
+    *(audits, validation, quality, repairs, deliveries, ledger),
     *(engagement, retention, revenue, pledges, outcomes, paths, replay, estimates, extracts),
     *(datapoints, sessions, positions, goals),
     *(patterns, goal_success, user_activity, segments, revenue_factors, pledge_effect),

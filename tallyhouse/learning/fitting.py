@@ -35,7 +35,7 @@ def fit_regression(examples: DataFrame, label: str, features: Sequence[str]) ->
 
 
 def prediction(model: PipelineModel) -> Column:
-    """A model's weighted sum of its features. Unlike `transform`, this builds no vectors and stays in generated code."""
+    """A model's weighted sum of its features. Unlike `transform`, this builds no vectors."""
     assembler, fitted = model.stages
     weights = zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(feature) * weight for feature, weight in weights), F.lit(fitted.intercept))

@@ -34,7 +34,8 @@ def least_squares(df: DataFrame, response: Column, terms: Mapping[str, Column])
     One aggregate gives the means and covariances, and only that small matrix is inverted. Unlike Spark ML, which then
     falls back on an iterative solver, this gives null if the terms are dependent or the rows too few.
     """
-    points = df.select(*(value.cast("double").alias(f"x{place}") for place, value in enumerate([*terms.values(), response])))
+    variables = [*terms.values(), response]
+    points = df.select(*(variable.cast("double").alias(f"x{place}") for place, variable in enumerate(variables)))
     axes = points.columns
     rows, means, covariances = points.agg(
         F.count("*"),

@@ -29,7 +29,8 @@ def _with_segments(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(1))
     vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(points)
-    models = for_each(points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(vectors), range(STARTS))
+    starts = [KMeans(k=segments, seed=seed, tol=0.01) for seed in range(STARTS)]
+    models = for_each(points.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select(*points.columns, (F.col("prediction") + 1).alias("segment"))
 
@@ -41,7 +42,7 @@ def segment_users(spark: SparkSession, source: str, target: str | None = None, s
     """
     users = materialize(engagement_by_user(Facts(spark, source)).select("user_id", *MEASURES))
     scaling = _scaling(users)
-    scaled = ((F.log1p(measure) - mean) / deviation if deviation else F.lit(0.0) for measure, mean, deviation in scaling)
+    scaled = [(F.log1p(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
     placed = _with_segments(users.withColumns(dict(zip(_AXES, scaled, strict=True))), segments)
 
     means = placed.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
@@ -51,5 +52,5 @@ def segment_users(spark: SparkSession, source: str, target: str | None = None, s
         draft.write("scaling", literal_table(spark, scaling, "measure string, log_mean double, log_deviation double"))
         draft.write("centers", centers)
 
-    distance = sum(F.pow(F.col(axis) - F.col(f"mean_{axis}"), 2) for axis in _AXES)
-    return placed.join(F.broadcast(centers), "segment").select(*users.columns, "segment", distance.alias("squared_distance"))
+    distance = sum(F.pow(F.col(axis) - F.col(f"mean_{axis}"), 2) for axis in _AXES).alias("squared_distance")
+    return placed.join(F.broadcast(centers), "segment").select(*users.columns, "segment", distance)

@@ -39,7 +39,7 @@ def convert_columns(
             is_given = ~text.isin(*placeholders)
             text, value = F.when(is_given, text), F.when(is_given, value)
         if on_error == "fail":
-            message = F.format_string(f"unreadable value in {column}: '%s'", text)
+            message = F.concat(F.lit(f"unreadable value in {column}: "), F.col(column))
             value = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
         elif on_error == "flag":
             outputs[_COMPANION_PREFIX + column] = F.when(value.isNull(), text)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.names import quoted
+from tallyhouse.functions.names import as_column, quoted
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.numbering import number_copies, repeat_rows
 from tallyhouse.operators.sizing import fits_broadcast
@@ -45,7 +45,7 @@ def keep_first(
 
     `count_as` names an extra column for the number of rows that had the key.
     """
-    criteria = {f"_order_{index}": F.col(item) if isinstance(item, str) else item for index, item in enumerate(order_by)}
+    criteria = {f"_order_{index}": as_column(item) for index, item in enumerate(order_by)}
     ranked = [quoted(column) for column in (*criteria, *df.columns) if column not in keys]
     first = F.expr(f"min(struct({', '.join(f'{column} IS NULL, {column}' for column in ranked)})) AS _first")
     firsts = df.withColumns(criteria).groupBy(*keys).agg(first, F.count("*").alias("_rows"))

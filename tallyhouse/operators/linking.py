@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
         merges.append(materialize(merged))
         links = _relabel(_relabel(links, "node", merges[-1]), "neighbor", merges[-1]).where("node != neighbor")
-        links = materialize(links.select(F.array_min(ends).alias("node"), F.array_max(ends).alias("neighbor")).distinct())
+        links = materialize(links.select(F.array_min(ends), F.array_max(ends)).toDF("node", "neighbor").distinct())
 
     components = merges.pop() if merges else links.toDF("node", "component")
     while merges:

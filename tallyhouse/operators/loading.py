@@ -35,8 +35,8 @@ def enforce_widths(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """The same rows, except that reading over-long text stops the job."""
 
     def checked(column: str, width: int) -> Column:
-        message = F.format_string(f"text in {column} is longer than {width} characters: '%s'", column)
-        return F.when(F.length(column) > width, F.raise_error(message)).otherwise(F.col(column))
+        error = F.raise_error(f"text in {column} is longer than {width} characters")
+        return F.when(F.length(column) > width, error).otherwise(F.col(column))
 
     return df.withColumns({column: checked(column, width) for column, width in widths.items()})
 

@@ -139,10 +139,10 @@ class OrderedGroups:
         summaries = valued.sliced.groupBy(*groups, SLICE).agg(
             *(scan.summarize(F.col(name), position).alias(name) for name, scan in scans.items())
         )
-        seeds = _evaluate(summaries, scans, groups, [SLICE]).withColumn("_is_row", F.lit(False))
-        seeded = valued.sliced.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-        sliced = _evaluate(seeded, scans, [*groups, SLICE], self.order, first=["_is_row"])
-        return replace(self, ordinary=ordinary, sliced=sliced.where("_is_row").drop("_is_row"))
+        seeds = _evaluate(summaries, scans, groups, [SLICE]).withColumn("_follows_seed", F.lit(False))
+        seeded = valued.sliced.withColumn("_follows_seed", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+        sliced = _evaluate(seeded, scans, [*groups, SLICE], self.order, first=["_follows_seed"])
+        return replace(self, ordinary=ordinary, sliced=sliced.where("_follows_seed").drop("_follows_seed"))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

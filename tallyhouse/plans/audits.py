@@ -6,15 +6,19 @@ The duplicate reports look at the text as it was exported, so that a finding can
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import days_between
 from tallyhouse.operators.columns import drop_columns, filled_rows
 from tallyhouse.operators.duplicates import conflict_pairs, duplicate_report, sort_report
-from tallyhouse.operators.loading import stack_reports
+from tallyhouse.operators.loading import stack_reports, union_sources
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
 from tallyhouse.schema.staging import (
     DUPLICATE_KEYS,
     GOAL_KEY,
     GOAL_NAME,
+    STAGING_TABLES,
     STG_DATAPOINTS,
     STG_FITBIT,
     STG_GOALS,
@@ -35,6 +39,14 @@ DEPENDENCIES = {
     "fitbit_metric": (STG_FITBIT, GOAL_KEY, "metrics"),
 }
 
+# The times in each table that can't be earlier than the creation of the row's goal.
+TIMES_AFTER_CREATION = {
+    STG_GOALS: ["end_date", "target_date", "updated_at"],
+    STG_DATAPOINTS: ["logged_at", "entry_date"],
+    STG_PLEDGES: ["logged_at"],
+    STG_SLOPE_HISTORY: ["end_date"],
+}
+
 
 def surplus_rows(table: str, raw: DataFrame) -> DataFrame:
     """The duplicate report of a staging table's raw rows, by goal with the newest version first."""
@@ -133,3 +145,45 @@ def audit_feed_overlap(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("table_name", *flags)
         .agg(F.count("*").alias("records"), F.sum("n").alias("row_count"))
     )
+
+
+def audit_timelines(spark: SparkSession, source: str, tolerance_days: int = 1) -> DataFrame:
+    """Count the times that are readable but can't be right, because they precede the creation of their goal.
+
+    The default tolerance allows for dates that were taken in the user's own time zone.
+    """
+    staging = open_staging(spark, source)
+    staging.load(*TIMES_AFTER_CREATION)
+
+    def leads(table: str, columns: list[str]) -> DataFrame:
+        days = staging[table].select(*(days_between(column, "created_at").alias(column) for column in columns))
+        return days.unpivot([], columns, "column_name", "days_early")
+
+    too_early = F.when(F.col("days_early") > tolerance_days, F.col("days_early"))
+    return (
+        stack_reports({table: leads(table, columns) for table, columns in TIMES_AFTER_CREATION.items()}, "table_name")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count("days_early").alias("compared_rows"),
+            F.count(too_early).alias("early_rows"),
+            F.max(too_early).alias("most_days_early"),
+        )
+    )
+
+
+def audit_lookalike_users(spark: SparkSession, source: str) -> DataFrame:
+    """List the user ids that differ from another only in case or outer spaces, with the rows under each.
+
+    The model keeps them apart. A database or dashboard that ignores case would merge them, and an id without goal
+    rows is probably a misspelling of its lookalike.
+    """
+    staged = zip(STAGING_TABLES, open_staging(spark, source).load(), strict=True)
+    rows = union_sources({table: filled_rows(df, ["user_id"]).select("user_id") for table, df in staged}, "table_name")
+    is_goal = F.col("table_name") == STG_GOALS
+    users = reusable(
+        rows.groupBy("user_id")
+        .agg(F.count_if(is_goal).alias("goal_rows"), F.count_if(~is_goal).alias("child_rows"))
+        .select(F.lower(F.trim("user_id")).alias("plain_id"), "*")
+    )
+    shared = users.groupBy("plain_id").agg(F.count("*").alias("spellings")).where("spellings > 1")
+    return spread_join(users, shared, ["plain_id"])

@@ -32,7 +32,8 @@ def _writing(store: Store, tables: Collection[str]) -> Callable[[str, Callable[[
 
 
 def _build(spark: SparkSession, source: str, name: str, target: str | None, strict: bool) -> DataFrame:
-    store, staging = Store(spark, target), open_staging(spark, source, strict)
+    store = Store(spark, target)
+    staging = open_staging(spark, source, strict, reread=[f"stg_{name}"] if name in CHILD_TABLES else [])
     tables = derive_model(staging, _writing(store, [name]))
     if name in CHILD_TABLES and not store.has("model/goals"):
         # The checks need only the goal keys, which staging already has.

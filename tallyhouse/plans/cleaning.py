@@ -4,6 +4,8 @@ Cleaning keeps every row and is one projection per table: there is no shuffle. T
 unless the job is `strict`; then it stops at the first unreadable or over-long value.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,10 +113,10 @@ def clean(table: str, raw: DataFrame, strict: bool = False) -> DataFrame:
     return standardize(table, raw)
 
 
-def open_staging(spark: SparkSession, source: str, strict: bool = False, reread: bool = False) -> TableSet:
+def open_staging(spark: SparkSession, source: str, strict: bool = False, reread: Collection[str] = ()) -> TableSet:
     """The staging tables: as stored if `source` is a built warehouse, else cleaned on the fly from its exports.
 
-    A job that passes over a table several times sets `reread`, so that its text is parsed only once.
+    A job names in `reread` the tables that it passes over several times, so that their text is parsed only once.
     """
     warehouse, exports = Store(spark, source), merged_exports(spark, source)
 
@@ -122,7 +124,7 @@ def open_staging(spark: SparkSession, source: str, strict: bool = False, reread:
         if warehouse.has(f"staging/{table}"):
             return warehouse.read(f"staging/{table}")
         rows = clean(table, exports[table], strict)
-        return reusable(rows) if reread else rows
+        return reusable(rows) if table in reread else rows
 
     return TableSet(spark, STAGING_TABLES, stage)
 

@@ -97,7 +97,8 @@ def extend_integrations(
     """Give a delivery's new integrations the next free ids. Stored ids never change, since goals refer to them."""
     table = VersionedTable(spark, Store(spark, target).path("current/autodata_integrations"))
     stored = table.read_or_start(lambda: derive_model(open_staging(spark, source))["autodata_integrations"])
-    delivered = label_counts(standardize(STG_GOALS, scan_raw(spark, delivery or source, "next_goals")), "autodata_source")
+    goals = standardize(STG_GOALS, scan_raw(spark, delivery or source, "next_goals"))
+    delivered = label_counts(goals, "autodata_source")
 
     first_new_id = _next_id(stored)
     table.append(number_by_frequency(delivered.join(stored, "name", "left_anti"), first_new_id).select("id", "name"))
@@ -118,7 +119,8 @@ def append_datapoints(
 ) -> DataFrame:
     """Append the delivered datapoints that aren't stored yet, continuing the ids, and return the appended rows."""
     table = VersionedTable(spark, Store(spark, target).path("current/datapoints"))
-    stored = table.read_or_start(lambda: derive_model(open_staging(spark, source))["datapoints"])
+    staging = open_staging(spark, source, reread=[STG_DATAPOINTS])
+    stored = table.read_or_start(lambda: derive_model(staging)["datapoints"])
     delivered = standardize(STG_DATAPOINTS, scan_raw(spark, delivery or source, "next_datapoints"))
     return table.append(surrogate_key(unseen_rows(delivered.select(*ENTRY_COLUMNS), stored), start=_next_id(stored)))
 

@@ -11,7 +11,7 @@ from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.plans.model import derive_model, unique_goals
 from tallyhouse.plans.validation import check_keys, with_rejection_reason
 from tallyhouse.schema.keys import ALL_KEYS, CHILD_TABLES
-from tallyhouse.schema.staging import GOAL_KEY, STG_GOALS
+from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS
 from tallyhouse.sources.tables import Store, pending_folder
 
 
@@ -32,7 +32,8 @@ def publish_valid_warehouse(spark: SparkSession, source: str, target: str | None
     The folder `published` holds `model/` and, in `quarantine/`, each offending staged row with its `reason`. It
     appears in one rename, and only after all 38 keys have been checked on the written tables.
     """
-    staging, release = open_staging(spark, source, reread=True), Store(spark, target).path("published")
+    staging = open_staging(spark, source, reread=STAGING_TABLES)
+    release = Store(spark, target).path("published")
     with pending_folder(spark, release) as pending:
         draft = Store(spark, pending)
 

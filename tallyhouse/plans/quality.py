@@ -8,10 +8,10 @@ from tallyhouse.functions.labels import id_of
 from tallyhouse.functions.numbers import is_finite, total_if
 from tallyhouse.operators.columns import filled_rows, without_nulls
 from tallyhouse.operators.conversions import unreadable_columns
-from tallyhouse.operators.loading import is_overlong, stack_reports
+from tallyhouse.operators.loading import is_overlong, stack_reports, union_sources
 from tallyhouse.operators.profiling import value_counts
 from tallyhouse.operators.quantiles import WEIGHT, ordered_histogram, with_median
-from tallyhouse.plans.cleaning import RAW_ROW, hot_goals, open_staging, standardize_beside_raw
+from tallyhouse.plans.cleaning import RAW_ROW, hot_goals, open_staging, standardize, standardize_beside_raw
 from tallyhouse.schema import lookups
 from tallyhouse.schema.staging import (
     GOAL_KEY,
@@ -21,9 +21,10 @@ from tallyhouse.schema.staging import (
     STG_GOALS,
     STG_PLEDGES,
     STG_STRAVA,
+    entity_of,
     text_widths,
 )
-from tallyhouse.sources.exports import merged_exports
+from tallyhouse.sources.exports import merged_exports, scan_raw
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import Store
 
@@ -114,6 +115,33 @@ def profile_staging_columns(spark: SparkSession, source: str) -> DataFrame:
     return listed.join(measured, listed.columns, "left").fillna(0)
 
 
+def audit_delivery_drift(spark: SparkSession, source: str, delivery: str | None = None) -> DataFrame:
+    """Compare how often each column is null after cleaning in a delivery and in the data before it.
+
+    A changed export format shows only as more nulls, so this is worth running before a merge. `z_score` is the
+    difference between the two shares in standard errors; it is null if a side is empty or all cells are alike.
+    """
+    staging = open_staging(spark, source)
+
+    def null_counts(table: str) -> DataFrame:
+        delivered = standardize(table, scan_raw(spark, delivery or source, f"next_{entity_of(table)}"))
+        sides = union_sources({"stored": staging[table], "delivered": delivered}, "side").groupBy("side")
+        nulls = [F.count_if(F.isnull(column)).alias(column) for column in delivered.columns]
+        return sides.agg(F.count("*").alias("rows"), *nulls).unpivot(["side", "rows"], None, "column_name", "nulls")
+
+    counts = (
+        stack_reports(for_each(spark, null_counts, [STG_GOALS, STG_DATAPOINTS]), "table_name")
+        .groupBy("table_name", "column_name")
+        .pivot("side", ["stored", "delivered"])
+        .agg(F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"))
+        .fillna(0)
+    )
+    rise = F.expr("try_divide(delivered_nulls, delivered_rows) - try_divide(stored_nulls, stored_rows)")
+    pooled = F.expr("(stored_nulls + delivered_nulls) / (stored_rows + delivered_rows)")
+    variance = pooled * (1 - pooled) * F.expr("try_divide(1, stored_rows) + try_divide(1, delivered_rows)")
+    return counts.withColumn("z_score", F.try_divide(rise, F.sqrt(variance)))
+
+
 def report_value_outliers(spark: SparkSession, source: str, max_score: float = 3.5, min_entries: int = 10) -> DataFrame:
     """Find the goals with likely typing slips: values whose robust z-score within the goal exceeds `max_score`.
 

@@ -1,21 +1,20 @@
-WITH cells AS (
-    SELECT 'stg_goals' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(slope = 0, 0, slope) AS slope) FROM {{clean_goals}}))
-        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'stg_datapoints', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(value = 0, 0, value) AS value) FROM {{clean_datapoints}}))
-        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'stg_pledges', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {{clean_pledges}}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'stg_slope_history', *
+-- Cells are compared as text. A negative zero is made zero first.
+WITH rows_as_text AS (
+    SELECT 'stg_goals' AS table_name, COLUMNS(*)::VARCHAR
+    FROM (SELECT * REPLACE (if(slope = 0, 0, slope) AS slope) FROM {{clean_goals}})
+    UNION ALL BY NAME
+    SELECT 'stg_datapoints' AS table_name, COLUMNS(*)::VARCHAR
+    FROM (SELECT * REPLACE (if(value = 0, 0, value) AS value) FROM {{clean_datapoints}})
+    UNION ALL BY NAME
+    SELECT 'stg_slope_history' AS table_name, COLUMNS(*)::VARCHAR
     FROM (
-        SELECT COLUMNS(*)::VARCHAR
-        FROM (SELECT * REPLACE (if(value = 0, 0, value) AS value, if(rate = 0, 0, rate) AS rate) FROM {{clean_slope_history}})
-    ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'stg_fitbit_autodata', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {{clean_fitbit}}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'stg_strava_autodata', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {{clean_strava}}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+        SELECT * REPLACE (if(value = 0, 0, value) AS value, if(rate = 0, 0, rate) AS rate) FROM {{clean_slope_history}}
+    )
+    UNION ALL BY NAME SELECT 'stg_pledges' AS table_name, COLUMNS(*)::VARCHAR FROM {{clean_pledges}}
+    UNION ALL BY NAME SELECT 'stg_fitbit_autodata' AS table_name, COLUMNS(*)::VARCHAR FROM {{clean_fitbit}}
+    UNION ALL BY NAME SELECT 'stg_strava_autodata' AS table_name, COLUMNS(*)::VARCHAR FROM {{clean_strava}}
+), cells AS (
+    FROM rows_as_text UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
 )
 SELECT
     table_name,

@@ -4,7 +4,8 @@ WITH entries AS (
     SELECT *, abs(value - median_value) AS distance
     FROM entries
     JOIN (
-        SELECT user_id, goal_id, created_at, (quantile_disc(value, 0.5) - quantile_disc(-value, 0.5)) / 2 AS median_value
+        SELECT user_id, goal_id, created_at,
+            (quantile_disc(value, 0.5) - quantile_disc(-value, 0.5)) / 2 AS median_value
         FROM entries
         GROUP BY ALL
     ) USING (user_id, goal_id, created_at)

@@ -1,5 +1,6 @@
 -- The columns of the six staging tables, in order.
-SELECT table_name, unnest(string_split(names, ' ')) AS column_name, generate_subscripts(string_split(names, ' '), 1) AS place
+SELECT table_name, unnest(string_split(names, ' ')) AS column_name,
+    generate_subscripts(string_split(names, ' '), 1) AS place
 FROM (VALUES
     ('stg_goals', 'user_id has_credit_card premium_plan goal_id created_at completion_status end_date is_archived '
         || 'goal_type slope target_date respite_days has_no_excuses autodata_source updated_at data_source'),

@@ -11,7 +11,9 @@ WITH candidates AS (
 ), applied AS (
     SELECT * EXCLUDE (updated_at)
     FROM candidates AS c
-    WHERE NOT EXISTS (FROM {{clean_goals}} AS g WHERE user_id = c.id AND (c.updated_at IS NULL OR g.updated_at >= c.updated_at))
+    WHERE NOT EXISTS (
+        FROM {{clean_goals}} AS g WHERE user_id = c.id AND (c.updated_at IS NULL OR g.updated_at >= c.updated_at)
+    )
 )
 SELECT merged.*,
     CASE

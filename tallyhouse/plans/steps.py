@@ -222,7 +222,8 @@ def list_card_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 def keep_first_goal_per_user(spark: SparkSession, source: str) -> DataFrame:
     """Keep each user's oldest goal in their foremost feed, which is where their attributes are taken from."""
-    return duplicates.keep_first(_staged(spark, source, STG_GOALS, FEED_COLUMN), ["user_id"], [feed_rank(), "created_at"])
+    goals = _staged(spark, source, STG_GOALS, FEED_COLUMN)
+    return duplicates.keep_first(goals, ["user_id"], [feed_rank(), "created_at"])
 
 
 def delete_archived_entries(spark: SparkSession, source: str) -> DataFrame:
@@ -257,7 +258,8 @@ def encode_goal_types(spark: SparkSession, source: str) -> DataFrame:
 
 def number_pledge_events(spark: SparkSession, source: str) -> DataFrame:
     """Give all pledge events gapless ids in the order in which they happened."""
-    return numbering.surrogate_key(open_staging(spark, source)[STG_PLEDGES], order_by=["logged_at"])
+    pledges = open_staging(spark, source, reread=[STG_PLEDGES])[STG_PLEDGES]
+    return numbering.surrogate_key(pledges, order_by=["logged_at"])
 
 
 def check_fitbit_goal_keys(spark: SparkSession, source: str) -> DataFrame:

@@ -45,8 +45,8 @@ def check_keys(
             references[key.parent].append(key)
 
     def count(parent: str) -> KeyCounts:
-        own, *referring = (tables[key.table].select(*key.columns) for key in [PRIMARY_KEYS[parent], *references[parent]])
-        return count_key_violations(own, referring)
+        own = tables[parent].select(*PRIMARY_KEYS[parent].columns)
+        return count_key_violations(own, [tables[key.table].select(*key.columns) for key in references[parent]])
 
     counts, found = for_each(spark, count, references), {}
     for parent, (_, not_unique, dangling) in counts.items():

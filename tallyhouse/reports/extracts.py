@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.functions.labels import label_of
+from tallyhouse.functions.labels import status_label
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_sources
 from tallyhouse.operators.skew import keep_matching, spread_join
 from tallyhouse.reports.facts import Facts, goal_type, plan
-from tallyhouse.schema.lookups import COMPLETION_STATUS
 from tallyhouse.schema.staging import (
     GOAL_KEY,
     STG_DATAPOINTS,
@@ -48,7 +47,7 @@ def goal_reporting_extract(spark: SparkSession, source: str, target: str | None
     goals = facts.goals.select(*GOAL_KEY, "completion_status", "goal_type", "autodata_source")
     extract = spread_join(goals, facts.users.select("user_id", plan(None)), ["user_id"], "left").select(
         *GOAL_KEY,
-        label_of(COMPLETION_STATUS, F.col("completion_status") + 1).alias("status"),
+        status_label("completion_status").alias("status"),
         goal_type(None),
         "plan",
         F.lower("autodata_source").alias("integration"),

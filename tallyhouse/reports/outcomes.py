@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import known_label
+from tallyhouse.functions.labels import known_label, status_label
 from tallyhouse.functions.numbers import total
-from tallyhouse.functions.times import days_between, midnight, month_of
+from tallyhouse.functions.times import SECONDS_PER_DAY, days_between, midnight, month_of
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.quantiles import WEIGHT, histogram, median_of, rank_values
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
+from tallyhouse.plans.repairs import goal_version_history
 from tallyhouse.reports.facts import Facts, count_status, goal_type, plan, success_rate, tracking, won_and_lost
 from tallyhouse.schema.lookups import FITBIT_METRICS, STRAVA_METRICS
 from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_FITBIT, STG_STRAVA
@@ -56,6 +57,23 @@ def goal_survival_curve(spark: SparkSession, source: str, as_of: date = date(202
     )
 
 
+def goal_restart_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    """Show whether trying again pays off: the success rate of goal versions by how the version before them ended.
+
+    First attempts are listed under `none`. `mean_pause_days` runs from the previous version's end to the restart.
+    """
+    return (
+        goal_version_history(spark, source)
+        .groupBy(F.coalesce(status_label("previous_status"), F.lit("none")).alias("previous_outcome"))
+        .agg(
+            F.count("*").alias("goals"),
+            *won_and_lost(),
+            (F.avg("gap_seconds") / SECONDS_PER_DAY).alias("mean_pause_days"),
+        )
+        .select("*", success_rate())
+    )
+
+
 def tracking_method_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Compare manual logging and each integration by goals, users, entries per goal, derailments and success."""
     facts = Facts(spark, source)

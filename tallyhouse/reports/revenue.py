@@ -77,6 +77,33 @@ def monthly_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -
     return months.fillna(0).select("month", "subscribers", *money)
 
 
+def cohort_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Follow what each of a year's monthly cohorts has been charged per user, month by month until the year's end.
+
+    A user's first goal decides their cohort. The last figure of a cohort is what winning one user has earned so far.
+    """
+    facts = Facts(spark, source)
+    newcomers = facts.signups.where(F.year("first_day") == year).withColumn("cohort_month", month_of("first_day"))
+    charges = (
+        facts.ledger.where("charge > 0")
+        .groupBy("user_id", month_of("logged_at").alias("month"))
+        .agg(F.sum("charge").alias("charged"))
+        .join(newcomers, "user_id")
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("paying_users"), F.sum("charged").alias("charged"))
+    )
+    cohorts = newcomers.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    charged_so_far = F.sum("charged").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return (
+        for_each_month(cohorts, year)
+        .where("month >= cohort_month")
+        .drop("number")
+        .join(charges, ["cohort_month", "month"], "left")
+        .fillna(0)
+        .withColumn("charged_per_user_so_far", charged_so_far / F.col("cohort_users"))
+    )
+
+
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
     """Split the paying users into tenths, heaviest payers first, and give each tenth's share of all charges.
 

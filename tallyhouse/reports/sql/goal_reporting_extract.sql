@@ -12,7 +12,8 @@ LEFT JOIN (
     GROUP BY ALL
 ) USING (user_id, goal_id, created_at)
 LEFT JOIN (
-    SELECT user_id, goal_id, created_at, string_agg(DISTINCT lower(metrics), '|' ORDER BY lower(metrics)) AS fitbit_metrics
+    SELECT user_id, goal_id, created_at,
+        string_agg(DISTINCT lower(metrics), '|' ORDER BY lower(metrics)) AS fitbit_metrics
     FROM {{clean_fitbit}}
     WHERE metrics != ''
     GROUP BY ALL

@@ -1,5 +1,6 @@
 -- Each goal with its known type, its owner's plan and the counts of its entries and derailments.
-SELECT g.*, types.label AS known_type, plans.label AS plan, if(autodata_source IS NULL, 'manual', 'automatic') AS tracking,
+SELECT g.*, types.label AS known_type, plans.label AS plan,
+    if(autodata_source IS NULL, 'manual', 'automatic') AS tracking,
     coalesce(entries, 0) AS entries, last_logged_at, coalesce(derailments, 0) AS derailments,
     coalesce(charged, 0)::BIGINT AS charged
 FROM {{dedupe_goals}} AS g

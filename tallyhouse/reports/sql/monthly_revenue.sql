@@ -5,7 +5,8 @@ WITH subscriptions AS (
     JOIN {{lookup_members}} ON lookup_name = 'premium_plans' AND label = plan
 ), months AS (
     SELECT month, count(user_id) AS subscribers, coalesce(sum(monthly_fee), 0)::DECIMAL(20, 2) AS subscription_revenue,
-        (SELECT coalesce(sum(charge), 0) FROM {{pledge_ledger}} WHERE date_trunc('month', logged_at) = month)::DECIMAL(20, 2)
+        (SELECT coalesce(sum(charge), 0) FROM {{pledge_ledger}}
+            WHERE date_trunc('month', logged_at) = month)::DECIMAL(20, 2)
             AS pledge_revenue
     FROM {{report_months}}
     LEFT JOIN subscriptions USING (month)

@@ -8,9 +8,11 @@ WITH newcomers AS (
         (SELECT count(*) FROM {{user_days}} WHERE user_id = n.user_id AND day - start BETWEEN 0 AND 29) AS days,
         EXISTS (FROM {{user_days}} WHERE user_id = n.user_id AND day - start BETWEEN 60 AND 89) AS is_retained,
         EXISTS (
-            FROM {{pledge_ledger}} WHERE user_id = n.user_id AND event = 'RCM' AND logged_at::DATE - start BETWEEN 0 AND 29
+            FROM {{pledge_ledger}} WHERE user_id = n.user_id AND event = 'RCM'
+                AND logged_at::DATE - start BETWEEN 0 AND 29
         ) AS derailed_early,
-        (SELECT sum(charge) FROM {{pledge_ledger}} WHERE user_id = n.user_id AND logged_at::DATE - start BETWEEN 30 AND 89)
+        (SELECT sum(charge) FROM {{pledge_ledger}} WHERE user_id = n.user_id
+            AND logged_at::DATE - start BETWEEN 30 AND 89)
             AS charged
     FROM newcomers AS n
 )

@@ -15,5 +15,6 @@ LEFT JOIN (
     GROUP BY ALL
 ) USING (user_id)
 LEFT JOIN (
-    SELECT user_id, count(*) AS derailments, sum(charge) AS charged FROM {{pledge_ledger}} WHERE event = 'RCM' GROUP BY ALL
+    SELECT user_id, count(*) AS derailments, sum(charge) AS charged
+    FROM {{pledge_ledger}} WHERE event = 'RCM' GROUP BY ALL
 ) USING (user_id)

@@ -1,6 +1,7 @@
 SELECT *, CASE WHEN planned_total > 0 THEN logged_total / planned_total END AS attainment
 FROM (
-    SELECT w.* EXCLUDE (slope), 7 * coalesce(first(rate ORDER BY end_date, rate DESC), any_value(slope)) AS planned_total
+    SELECT w.* EXCLUDE (slope),
+        7 * coalesce(first(rate ORDER BY end_date, rate DESC), any_value(slope)) AS planned_total
     FROM (
         SELECT user_id, goal_id, created_at, slope, date_trunc('week', entry_date)::DATE AS week_start,
             sum(value) AS logged_total

@@ -2,7 +2,8 @@ SELECT
     d.data_source,
     CASE
         WHEN user_id IS NOT NULL AND id IS NULL THEN 'unknown_user'
-        WHEN user_id IS NOT NULL AND goal_id IS NOT NULL AND created_at IS NOT NULL AND copies IS NULL THEN 'unknown_goal'
+        WHEN user_id IS NOT NULL AND goal_id IS NOT NULL AND created_at IS NOT NULL AND copies IS NULL
+            THEN 'unknown_goal'
         ELSE 'accepted'
     END AS outcome,
     count(*) AS row_count

@@ -40,6 +40,12 @@ def either_scale(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    """A place for a job to write to."""
+    return str(tmp_path / "target")
+
+
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds generated exports at several scales."""
@@ -62,3 +68,9 @@ def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Exports without any rows."""
     return write_exports(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["realistic", "messy", "empty"])
+def any_exports(request: pytest.FixtureRequest) -> str:
+    """Run a test on each of the three folders of exports."""
+    return request.getfixturevalue(request.param)

@@ -51,9 +51,11 @@ class _Mess:
 
     USERS = ["ann", "Ann", "ann ", "", "bo", "čé", "dee", "eli", "fay", "u" * 70]
     NAMES = ["reading", "Reading", "readin", "leading", "", "NULL", 'a,"b"\\', "x\ny", "x\r\ny", "run🏃", "g" * 300]
+    INTEGRATIONS = ["", "", None, "api", "API", "sms", " ", "Manual"]
     BAD_TIMES = [
         *(None, "", "-", "2019-02-30T00:00:00+00:00", "2019-01-01T24:00:00+00:00", "2019-01-01T00:00:00+14:01"),
-        *("2019-01-01T00:00:60Z", "2019-01-01T00:00:00", "2019-01-01T00:00:00+00:00\n", " 2019-01-01", "２０１９-01-01"),
+        *("2019-01-01T00:00:60Z", "2019-01-01T00:00:00", "2019-01-01T00:00:00+00:00\n"),
+        *(" 2019-01-01", "２０１９-01-01"),
     ]
     # Around the turn of the year, and inside the hours that New York skips and repeats.
     INSTANTS = [
@@ -93,8 +95,8 @@ class _Mess:
         return self.mostly(text, text + ".9", text + "000", "-", "", "-5", "61200", "4102444800", "1e9", None)
 
     def number(self) -> str | None:
-        odd = ["2.5", "-2.5", "2.49", "5.00", "1.5e-05", "2E3", "99999999.5", "1e999", "NaN", "1,5", "+5", ".5", "", None]
-        return self.mostly(self.pick("-", "-", "0", "5", "10", "30"), *odd)
+        odd = ["2.5", "-2.5", "2.49", "5.00", "1.5e-05", "2E3", "99999999.5", "1e999", "NaN", "1,5", "+5", ".5"]
+        return self.mostly(self.pick("-", "-", "0", "5", "10", "30"), *odd, "", None)
 
     def key(self, is_child: bool) -> tuple[dict, datetime]:
         user, name, created = self.hot_key if self.random.random() < 1 / 3 else self.pick(*self.keys)
@@ -118,7 +120,7 @@ class _Mess:
             "slope": self.mostly(self.pick(1.0, 2.5, -1.0), 0.0, -0.0, float("nan"), float("inf"), None),
             "target_date": self.offset_time(datetime(2099, 12, 31)),
             "respite_days": self.pick(7, 0, -1, None),
-            "autodata_source": self.pick("", "", None, "api", "API", "sms", " ", "Manual", self.pick(*"abcdefghij") * 2),
+            "autodata_source": self.pick(*self.INTEGRATIONS, self.pick(*"abcdefghij") * 2),
             "updated_at": self.offset_time(created + timedelta(days=self.pick(0, 1, 2))),
         }
 

@@ -1,12 +1,18 @@
 """Comparing results, and forcing the code paths that only large data would take."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyhouse.crosscheck import crosscheck_sql
 
 # Nothing is broadcast or counts as tiny, and any key above a task's fair share is split.
 AT_SCALE = {
@@ -23,6 +29,24 @@ _SQL_TYPES = {
 }
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
+    """Rows as a DataFrame of several partitions."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).repartition(partitions)
+
+
+def assert_maps(spark: SparkSession, step: Callable[[DataFrame], DataFrame], expected: Mapping) -> None:
+    """Check what a step makes of each given text in a column `x`."""
+    texts = table(spark, "given string, x string", [(text, text) for text in expected])
+    assert dict(step(texts).select("given", "x").collect()) == expected
+
+
+def partition_sizes(df: DataFrame) -> list[int]:
+    """The rows in each partition that has any."""
+    return [row["count"] for row in df.select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]
@@ -56,6 +80,13 @@ def query(source: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def expected_rows(job: Callable, source: Path | str) -> list[Row]:
+    """What a job should return according to its SQL."""
+    relation = query(source, crosscheck_sql(job))
+    record = Row(*relation.columns)
+    return [record(*row) for row in relation.fetchall()]
+
+
 def assert_matches_sql(result: DataFrame, source: Path | str, sql: str) -> None:
     """Check a result's column names, types and rows against a SQL statement over the same exports."""
     expected = query(source, sql)
@@ -69,6 +100,6 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def file_states(folder: Path) -> dict[Path, int]:
+def file_states(folder: Path | str) -> dict[Path, int]:
     """Every file under a folder, with the time of its last change."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

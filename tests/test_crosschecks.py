@@ -1,26 +1,39 @@
 """Every job whose result SQL can state agrees with DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.crosscheck import crosscheck_sql
 from tallyhouse.jobs import JOBS
-from tests.support import assert_matches_sql
+from tallyhouse.session import changed_settings
+from tests.support import AT_SCALE, assert_matches_sql
+
+STATED_JOBS = [name for name, job in JOBS.items() if crosscheck_sql(job)]
 
-every_stated_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if crosscheck_sql(job)]
-)
+# The fixtures that hold exports, with the settings to run on them.
+EXPORTS = {"realistic": {}, "messy": AT_SCALE, "empty": {}}
 
 
-@every_stated_job
-def test_on_realistic_exports(spark, realistic, job):
-    assert_matches_sql(job(spark, realistic), realistic, crosscheck_sql(job))
+@pytest.fixture(scope="module", params=EXPORTS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """Start the selected comparisons on one folder of exports. Small jobs mostly wait, so several run at once."""
+    source = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, source), source, crosscheck_sql(JOBS[name]))
 
-@every_stated_job
-def test_on_messy_exports_with_hot_keys_split(spark, messy, at_scale, job):
-    assert_matches_sql(job(spark, messy), messy, crosscheck_sql(job))
+    with changed_settings(spark, EXPORTS[request.param]), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_stated_job
-def test_on_empty_exports(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, crosscheck_sql(job))
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()
