@@ -1,6 +1,7 @@
-"""Fitting, applying, judging and saving linear models with Spark ML. Features are finite doubles."""
+"""Fitting, applying, evaluating and saving linear models with Spark ML. Features are finite doubles."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -10,9 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import together
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import Store, pending_folder
 
+log = logging.getLogger(__name__)
+
 RIDGE_PENALTY = 0.01
 
 
@@ -47,7 +51,7 @@ def probability(model: PipelineModel) -> Column:
 
 
 def classifier_quality(scored: DataFrame, label: str, chance: str) -> DataFrame:
-    """One row that judges probabilities against outcomes. The area under the ROC curve needs both outcomes."""
+    """One row that scores probabilities against outcomes. The area under the ROC curve needs both outcomes."""
     pairs = scored.select(F.col(label).cast("double").alias("label"), F.col(chance).alias("chance"))
     rows, positives, brier = pairs.selectExpr("count(*)", "count_if(label = 1)", "avg(pow(chance - label, 2))").first()
     area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(pairs) if 0 < positives < rows else None
@@ -55,9 +59,11 @@ def classifier_quality(scored: DataFrame, label: str, chance: str) -> DataFrame:
     return literal_table(scored.sparkSession, [(rows, positives, area, brier)], schema)
 
 
-def save_model(store: Store, name: str, model: PipelineModel, quality: DataFrame) -> None:
-    """Write `models/<name>` with the `pipeline`, for `PipelineModel.load`, and its `quality` on held-out rows."""
+def save_model(store: Store, name: str, model: PipelineModel, evaluate: Callable[[], DataFrame]) -> None:
+    """Write `models/<name>` with the `pipeline`, for `PipelineModel.load`, and the `quality` row from `evaluate`."""
     with pending_folder(store.spark, store.path(f"models/{name}")) as pending:
         draft = Store(store.spark, pending)
-        model.save(draft.path("pipeline"))
-        draft.write("quality", quality)
+        _, quality = together(
+            store.spark, lambda: model.save(draft.path("pipeline")), lambda: draft.write("quality", evaluate()).first()
+        )
+    log.info("quality of %s on held-out rows: %s", name, quality.asDict())

@@ -70,6 +70,6 @@ def predict_goal_success(
     )
     model = fit_classifier(goals.where("role = 'train'"), "won", list(measures))
     scored = goals.select(*GOAL_KEY, "role", "won", probability(model).alias("p_won"))
-    quality = classifier_quality(scored.where("role = 'test'"), "won", "p_won")
-    save_model(Store(spark, target), "goal_success", model, quality)
+    held_out = scored.where("role = 'test'")
+    save_model(Store(spark, target), "goal_success", model, lambda: classifier_quality(held_out, "won", "p_won"))
     return scored

@@ -102,7 +102,7 @@ def predict_user_churn(
     )
     model = fit_classifier(users.where(F.col("cutoff") < cutoff), "churned", list(features))
     scored = users.where(F.col("cutoff") == cutoff).select("user_id", "churned", probability(model).alias("p_churn"))
-    save_model(Store(spark, target), "user_churn", model, classifier_quality(scored, "churned", "p_churn"))
+    save_model(Store(spark, target), "user_churn", model, lambda: classifier_quality(scored, "churned", "p_churn"))
     return scored
 
 
@@ -133,5 +133,5 @@ def forecast_user_entries(
         squared_log_error("forecast_entries").alias("forecast_error"),
         squared_log_error("previous_entries").alias("previous_entries_error"),
     )
-    save_model(Store(spark, target), "entry_forecast", model, quality)
+    save_model(Store(spark, target), "entry_forecast", model, lambda: quality)
     return forecasts

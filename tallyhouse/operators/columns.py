@@ -44,13 +44,18 @@ def without_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filter_rows(df, " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
 
 
+def typed_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that aren't text, and so may take parsing to compute."""
+    return [name for name, dtype in df.dtypes if name in columns and dtype != "string"]
+
+
 def filled_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `without_nulls`, for a table whose typed columns may just have been parsed from text.
 
     Catalyst moves filters, also those that it infers from a join, below the projection, where they parse every value
     a second time. It can't move them below a generator, so the typed columns pass through one that yields one row.
     """
-    typed = [name for name, dtype in df.dtypes if name in columns and dtype != "string"]
+    typed = typed_columns(df, columns)
     if not typed:
         return without_nulls(df, columns)
     others = [quoted(name) for name in df.columns if name not in typed]

@@ -32,6 +32,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str] = (), name: str = "id",
     order = [F.asc_nulls_last(column) for column in dict.fromkeys([*order_by, *df.columns])]
     place = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
     placed = materialize(partition_in_order(df, order).sortWithinPartitions(*order).withColumns(place))
+    # There is one offset per task, so ordering and broadcasting them is safe.
     rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     offsets = placed.groupBy(SLICE).count().select(SLICE, (rows_before + start).alias("_offset"))
     key = (F.col("_offset") + F.col("_position")).alias(name)

@@ -100,7 +100,7 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         hot: HotKeys | None = None,
-        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Self:
         """Part the ordinary groups from the hot ones. Without keys, the whole table is one group.
 
@@ -110,12 +110,23 @@ class OrderedGroups:
         `reduce` is an aggregation by the keys and further columns that is to be done first. For the ordinary groups it
         shares the window's shuffle.
         """
-        if hot is None:
+        is_stored = hot is None
+        if is_stored:
             df = reusable(df)
             hot = HotKeys.find(df, keys)
         ordinary = df.where(~hot.is_hot()) if hot else df
-        sliced = _slice(reduce(df.where(hot.is_hot())), keys, order) if hot else None
-        return cls(keys, order, reduce(ordinary.repartition(*keys) if keys else ordinary), sliced)
+        if reduce:
+            ordinary = reduce(ordinary.repartition(*keys))
+        if not hot:
+            return cls(keys, order, ordinary, None)
+
+        # Slicing reads its rows more than once, so they should come from a shuffle or from storage.
+        crowded = df.where(hot.is_hot())
+        if reduce:
+            crowded = reduce(crowded)
+        elif not is_stored:
+            crowded = materialize(crowded)
+        return cls(keys, order, ordinary, _slice(crowded, keys, order))
 
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns that each depend on one row only."""

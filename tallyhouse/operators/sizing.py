@@ -6,19 +6,28 @@ from tallyhouse.session import TINY_TABLE_BYTES
 from tallyhouse.sources.scratch import materialize
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate: the file size for a stored table, and generous after filters, groupings and joins."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _estimate(plan) -> int:
+    return int(plan.stats().sizeInBytes())
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Catalyst's estimate errs on the large side: it takes filters and groupings to keep all rows, and joins to pair all.
+    """
+    return _estimate(df._jdf.queryExecution().optimizedPlan()) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def likely_bytes(df: DataFrame) -> int:
+    """A table's size in files, taking it to be no larger than the tables that it is made from."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    return min(_estimate(plan), sum(_estimate(inputs.apply(index)) for index in range(inputs.size())))
 
 
 def is_tiny(df: DataFrame) -> bool:
     """Whether the table is too small for skew or recomputation to matter."""
-    return estimated_bytes(df) < TINY_TABLE_BYTES.of(df.sparkSession)
+    return likely_bytes(df) < TINY_TABLE_BYTES.of(df.sparkSession)
 
 
 def reusable(df: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, is_tiny
+from tallyhouse.operators.columns import filled_rows, typed_columns
+from tallyhouse.operators.sizing import fits_broadcast, is_tiny, likely_bytes
 from tallyhouse.session import MIN_HOT_KEY_ROWS, shuffle_partitions
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, so that they even out.
@@ -43,7 +44,7 @@ class HotKeys:
         if is_tiny(df):
             return cls(columns, {})
         tasks = shuffle_partitions(df.sparkSession)
-        fraction = min(tasks * _COUNTED_BYTES_PER_TASK / max(estimated_bytes(df), 1), 1.0)
+        fraction = min(tasks * _COUNTED_BYTES_PER_TASK / max(likely_bytes(df), 1), 1.0)
         hashes = df.selectExpr(f"{_hash_sql(columns)} AS hash")
         counted = hashes if fraction == 1 else hashes.sample(fraction, seed=0)
         largest = dict(counted.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
@@ -65,6 +66,15 @@ class HotKeys:
         return F.when(self.is_hot(), F.expr(f"map({entries})[{_hash_sql(self.columns)}]")).otherwise(1)
 
 
+def _hot_join_keys(facts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """A key can only be hot if its text part is, so only the rows with such a part need to be parsed."""
+    texts = [key for key in keys if key not in typed_columns(facts, keys)]
+    if len(texts) in (0, len(keys)):
+        return HotKeys.find(facts, keys)
+    suspects = HotKeys.find(facts, texts)
+    return HotKeys.find(facts.where(suspects.is_hot()), keys) if suspects else suspects
+
+
 def spread_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, in which a key may be hot, to a dimension with few rows per key. The facts' columns come first.
 
@@ -74,15 +84,16 @@ def spread_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be spread, as it would return the repeated dimension rows")
     keys = list(keys)
+    rows = filled_rows(facts, keys) if how in ("inner", "left_semi") else facts
     if fits_broadcast(dimension):
-        joined = facts.join(F.broadcast(dimension), keys, how)
-    elif hot := HotKeys.find(facts, keys):
+        joined = rows.join(F.broadcast(dimension), keys, how)
+    elif hot := _hot_join_keys(facts, keys):
         # The partition id parts identical rows, and unlike a random number it is the same when a task is retried.
         salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), hot.pieces()).cast("int")
         repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-        joined = facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        joined = rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
     else:
-        joined = facts.join(dimension, keys, how)
+        joined = rows.join(dimension, keys, how)
     return joined.select(*facts.columns, *(column for column in joined.columns if column not in facts.columns))
 
 

@@ -29,7 +29,7 @@ from tallyhouse.sources.tables import Store
 from tallyhouse.sources.versioned import VersionedTable
 
 
-def newer_rows(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def _newer_rows(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The candidates that are new or updated strictly later, with the row that each replaces as `stored`."""
     paired = candidates.join(stored.select(*key, F.struct(*stored.columns).alias("stored")), key, "left")
     return paired.where(F.isnull("stored") | is_later(F.col("updated_at"), F.col("stored.updated_at")))
@@ -62,7 +62,7 @@ def upsert_goals(spark: SparkSession, source: str, target: str | None = None, de
     quarantine.append(unseen_rows(keyless, quarantine.read()) if quarantine.exists() else keyless)
 
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    changes = newer_rows(unique_goals(delivered.drop(RAW_ROW)), stored, GOAL_KEY)
+    changes = _newer_rows(unique_goals(delivered.drop(RAW_ROW)), stored, GOAL_KEY)
     return _apply(table, changes.select(*stored.columns, action.alias("action")))
 
 
@@ -83,7 +83,7 @@ def upsert_users(spark: SparkSession, source: str, target: str | None = None, de
 
     is_same = F.expr("has_credit_card = stored.has_credit_card AND premium_plan_id <=> stored.premium_plan_id")
     action = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
-    changes = newer_rows(user_rows(delivered, prefer_latest=True), stored, ["id"])
+    changes = _newer_rows(user_rows(delivered, prefer_latest=True), stored, ["id"])
     users = _apply(table, changes.select(*stored.columns, action.alias("action")))
 
     tables = {"users": table.read(), "premium_plans": lookup_table(spark, PREMIUM_PLANS)}
@@ -130,6 +130,8 @@ def replace_feed(source: str, feed: str, export: DataFrame, target: str | None =
 
     Each feed is a table of its own, so the others aren't rewritten.
     """
+    if feed not in FEEDS:
+        raise ValueError(f"the feed must be one of {FEEDS}, not {feed!r}")
     spark = export.sparkSession
     store, staging = Store(spark, target), open_staging(spark, source)
     tables = {name: VersionedTable(spark, store.path(f"current/{STG_DATAPOINTS}/{name}")) for name in FEEDS}

@@ -9,7 +9,7 @@ from tallyhouse.operators.loading import stack_reports
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.plans.model import derive_model, unique_goals
-from tallyhouse.plans.validation import check_keys, with_rejection_reason
+from tallyhouse.plans.validation import check_keys, sift_child_rows
 from tallyhouse.schema.keys import ALL_KEYS, CHILD_TABLES
 from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS
 from tallyhouse.sources.tables import Store, pending_folder
@@ -21,11 +21,6 @@ def _sift_goals(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, subtract_rows(staged, valid).withColumn("reason", reason)
 
 
-def _sift_child(staged: DataFrame, staged_goals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    judged = with_rejection_reason(staged, staged_goals)
-    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
-
-
 def publish_valid_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the model without the rows that break a key, and count what became of each table's rows.
 
@@ -38,7 +33,7 @@ def publish_valid_warehouse(spark: SparkSession, source: str, target: str | None
         draft = Store(spark, pending)
 
         def admit(name: str, staged: DataFrame) -> DataFrame:
-            valid, offending = _sift_goals(staged) if name == "goals" else _sift_child(staged, staging[STG_GOALS])
+            valid, offending = _sift_goals(staged) if name == "goals" else sift_child_rows(staged, staging[STG_GOALS])
             draft.write(f"quarantine/{name}", offending)
             return valid
 

@@ -17,6 +17,7 @@ from tallyhouse.operators.integrity import (
     flag_missing,
 )
 from tallyhouse.operators.loading import stack_reports
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import RAW_ROW, open_staging, standardize_beside_raw
 from tallyhouse.schema.keys import CHILD_TABLES, PRIMARY_KEYS, Key
@@ -66,11 +67,12 @@ def key_report(spark: SparkSession, check: KeyCheck) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def with_rejection_reason(child: DataFrame, staged_goals: DataFrame) -> DataFrame:
-    """Add the `reason` why a child row breaks a foreign key: `unknown_user`, else `unknown_goal`, else null."""
+def sift_child_rows(child: DataFrame, staged_goals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose foreign keys hold, and the others with their `reason`: `unknown_user`, else `unknown_goal`."""
     flagged = flag_missing(child, staged_goals, {"_no_user": ["user_id"], "_no_goal": GOAL_KEY})
     reason = F.when(F.col("_no_user"), "unknown_user").when(F.col("_no_goal"), "unknown_goal")
-    return flagged.select(*child.columns, reason.alias("reason"))
+    rows = flagged.select(*child.columns, reason.alias("reason"))
+    return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
 
 
 def check_goal_primary_key(spark: SparkSession, source: str) -> DataFrame:
@@ -100,6 +102,6 @@ def check_goal_references(spark: SparkSession, source: str) -> DataFrame:
     `other_version` says that the goal exists with another creation time, so that the rows can probably be repaired.
     """
     staging = open_staging(spark, source)
-    missing = _missing_from_goals(staging, GOAL_KEY)
+    missing = reusable(_missing_from_goals(staging, GOAL_KEY))
     names = staging[STG_GOALS].select(*GOAL_NAME).distinct().withColumn("other_version", F.lit(True))
     return spread_join(missing, names, GOAL_NAME, "left").fillna({"other_version": False})

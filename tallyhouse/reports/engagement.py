@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import bit_set, total_if
 from tallyhouse.functions.parsing import utc_offset
-from tallyhouse.functions.times import day_of, days_between, midnight, month_of
+from tallyhouse.functions.times import days_between, midnight, month_of
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.quantiles import WEIGHT, histogram, percentile_of, rank_values
 from tallyhouse.operators.skew import spread_join
@@ -154,7 +154,7 @@ def entry_time_heatmap(spark: SparkSession, source: str) -> DataFrame:
     local = entries.select(*GOAL_KEY, (F.col("logged_at") + F.col("offset")).alias("local_time"))
     goals = Facts(spark, source).goals.select(*GOAL_KEY, tracking())
     cells = (
-        spread_join(filled_rows(local, local.columns), goals, GOAL_KEY)
+        filled_rows(spread_join(local, goals, GOAL_KEY), ["local_time"])
         .groupBy("tracking", (F.weekday("local_time") + 1).alias("weekday"), F.hour("local_time").alias("hour"))
         .agg(F.count("*").alias("entries"), F.count_distinct("user_id").alias("users"))
     )

@@ -46,9 +46,14 @@ class Facts:
         keyed = filled_rows(self.staging[STG_GOALS], GOAL_KEY)
         return keyed.groupBy("user_id").agg(day_of(F.min("created_at")).alias("first_day"))
 
+    @property
+    def entries(self) -> DataFrame:
+        """All datapoints, repeats and those of unknown goals included."""
+        return self.staging[STG_DATAPOINTS]
+
     def entries_with(self, *columns: str) -> DataFrame:
-        """The datapoints that fill the given columns, repeats and those of unknown goals included."""
-        return filled_rows(self.staging[STG_DATAPOINTS], columns)
+        """The entries that fill the given columns."""
+        return filled_rows(self.entries, columns)
 
     @cached_property
     def dated_values(self) -> DataFrame:

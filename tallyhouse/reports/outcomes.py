@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import known_label, status_label
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import is_finite, total
 from tallyhouse.functions.times import SECONDS_PER_DAY, days_between, midnight, month_of
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.quantiles import WEIGHT, histogram, median_of, rank_values
@@ -127,8 +127,9 @@ def fitbit_metric_trends(spark: SparkSession, source: str) -> DataFrame:
     """Give the mean and the exact median of the values logged for each fitbit metric in each month."""
     facts, keys = Facts(spark, source), ["metric", "month"]
     metrics = facts.staging[STG_FITBIT].select(*GOAL_KEY, known_label(FITBIT_METRICS, "metrics").alias("metric"))
-    entries = facts.dated_values.select(*GOAL_KEY, month_of("entry_date").alias("month"), "value")
-    values = reusable(spread_join(entries, filled_rows(metrics, metrics.columns).distinct(), GOAL_KEY))
+    entries = facts.entries.where(is_finite("value")).select(*GOAL_KEY, month_of("entry_date").alias("month"), "value")
+    measured = spread_join(entries, filled_rows(metrics, metrics.columns).distinct(), GOAL_KEY)
+    values = reusable(filled_rows(measured, ["month"]))
     means = values.groupBy(*keys).agg(
         F.count_distinct(*GOAL_KEY).alias("goals"), F.count("*").alias("entries"), F.avg("value").alias("mean_value")
     )

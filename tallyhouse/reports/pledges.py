@@ -11,7 +11,7 @@ from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import hot_goals
 from tallyhouse.plans.ledger import is_derailment, last_stated_amount
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
-from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_PLEDGES
+from tallyhouse.schema.staging import GOAL_KEY, STG_PLEDGES
 from tallyhouse.sources.literals import literal_table
 
 
@@ -60,7 +60,7 @@ def entries_by_pledge_level(spark: SparkSession, source: str) -> DataFrame:
     columns = [*GOAL_KEY, "logged_at"]
     stakes = facts.pledge_events.groupBy(*columns).agg(last_stated_amount().alias("stake"))
     entries = facts.entries_with(*columns).select(*columns)
-    hot = hot_goals(facts.staging[STG_DATAPOINTS], facts.staging[STG_PLEDGES])
+    hot = hot_goals(facts.entries, facts.staging[STG_PLEDGES])
     staked = asof_join(entries, stakes, GOAL_KEY, "logged_at", "stake", before="stake", hot=hot)
     per_goal = staked.groupBy(
         *GOAL_KEY, month_of("logged_at").alias("month"), F.coalesce("stake", F.lit(0)).alias("amount_at_stake")

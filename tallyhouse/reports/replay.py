@@ -2,7 +2,7 @@
 
 The exports don't state the app's rules, so these are our own:
 
-- A goal is judged at the end of each UTC day on which it is open and has a planned value.
+- A goal is checked at the end of each UTC day on which it is open and has a planned value.
 - It falls off track when it is further on the wrong side of its path than ever before. Earlier shortfalls don't count
   again, because a derailment moves the path to where the goal is.
 - It can't fall off again during its respite days.
@@ -19,8 +19,9 @@ from tallyhouse.plans.ledger import is_derailment
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
 from tallyhouse.reports.paths import path_segments
 from tallyhouse.schema.staging import GOAL_KEY, STG_SLOPE_HISTORY
+from tallyhouse.session import shuffle_partitions
 
-# Types whose entries add up. For the others, the latest entry is the goal's level or running total.
+# Types whose entries add up. For the others an entry is a level or running total, and a day's best one counts.
 ADDING_TYPES = ["hustler", "drinker", "netcalorie", "custom"]
 # Types that must stay below their path. The others must stay above it.
 CEILING_TYPES = ["fatloser", "drinker", "inboxer", "netcalorie"]
@@ -29,66 +30,70 @@ CEILING_TYPES = ["fatloser", "drinker", "inboxer", "netcalorie"]
 _TOLERANCE = 1e-6
 
 
-def _planned_days(facts: Facts, year: int) -> DataFrame:
-    """One row per goal and day to judge, with the value `planned` for the day's end."""
-    new_year = midnight(date(year, 1, 1))
-
-    def planned_at(time: Column) -> Column:
-        return F.col("end_value") - F.col("daily_rate") * seconds_between(time, "end_date") / SECONDS_PER_DAY
-
+def _open_segments(facts: Facts, year: int) -> DataFrame:
+    """The path segments that hold the end of a day to check, with the `first_day` and `last_day` for which they do."""
     # A day's end lies in one segment only, so the segments that remain number at most the days of the year.
     segments = (
         without_nulls(path_segments(facts.staging[STG_SLOPE_HISTORY]), ["start_date", "end_value", "daily_rate"])
-        .withColumn("first_day", day_of(F.greatest("start_date", "created_at", new_year)))
+        .withColumn("first_day", day_of(F.greatest("start_date", "created_at", midnight(date(year, 1, 1)))))
         .withColumn("last_day", F.least(F.date_sub(day_of("end_date"), 1), F.lit(date(year, 12, 31))))
         .where("first_day <= last_day")
     )
     goals = facts.goals.select(*GOAL_KEY, goal_type(None), "respite_days", day_of("end_date").alias("closed_on"))
-    days = (
+    return (
         segments.join(without_nulls(goals, ["goal_type"]), GOAL_KEY)
-        .withColumn("last_day", F.least("last_day", F.date_sub("closed_on", 1)))
+        .withColumns(
+            {
+                "last_day": F.least("last_day", F.date_sub("closed_on", 1)),
+                "opening_value": _planned_at(F.greatest("start_date", midnight(date(year, 1, 1)))),
+                "adds_up": F.col("goal_type").isin(ADDING_TYPES),
+                "is_ceiling": F.col("goal_type").isin(CEILING_TYPES),
+                "respite_days": F.greatest("respite_days", F.lit(0)),
+            }
+        )
         .where("first_day <= last_day")
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-    )
-    return days.select(
-        *GOAL_KEY,
-        "day",
-        planned_at(F.date_add("day", 1).cast("timestamp_ntz")).alias("planned"),
-        planned_at(F.greatest("start_date", new_year)).alias("opening_value"),
-        F.col("goal_type").isin(ADDING_TYPES).alias("adds_up"),
-        F.col("goal_type").isin(CEILING_TYPES).alias("is_ceiling"),
-        F.greatest("respite_days", F.lit(0)).alias("respite_days"),
     )
 
 
-def _judged_days(facts: Facts, year: int) -> DataFrame:
-    """The planned days with the `shortfall` that is new on each. A goal that adds up starts the year on its path."""
+def _planned_at(time: Column) -> Column:
+    return F.col("end_value") - F.col("daily_rate") * seconds_between(time, "end_date") / SECONDS_PER_DAY
+
+
+def _replayed_days(facts: Facts, year: int) -> DataFrame:
+    """The days to check, with the `shortfall` that is new on each. A goal that adds up starts the year on its path."""
     logged_days = (
         facts.dated_values.where(F.year("entry_date") == year)
-        .groupBy(*GOAL_KEY, F.col("entry_date").alias("day"))
-        .agg(F.sum("value").alias("added"), F.max(F.struct("logged_at", "value"))["value"].alias("level"))
+        .groupBy(*GOAL_KEY, F.col("entry_date").alias("first_day"), F.col("entry_date").alias("last_day"))
+        .agg(F.sum("value").alias("added"), F.max("value").alias("highest"), F.min("value").alias("lowest"))
+    )
+    # Segments become days only after the shuffle. A goal then has at most two rows per day, its entries first.
+    timeline = (
+        _open_segments(facts, year)
+        .unionByName(logged_days, allowMissingColumns=True)
+        .repartition(shuffle_partitions(logged_days.sparkSession), *GOAL_KEY)
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .withColumn("planned", _planned_at(F.date_add("day", 1).cast("timestamp_ntz")))
     )
-    # A goal has at most two rows per day here, and a day's entries sort before its verdict.
-    timeline = _planned_days(facts, year).unionByName(logged_days, allowMissingColumns=True)
     in_order = Window.partitionBy(*GOAL_KEY).orderBy("day", "planned")
     so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
 
     added = F.first("opening_value", ignorenulls=True).over(so_far) + F.coalesce(F.sum("added").over(so_far), F.lit(0))
-    actual = F.when(F.col("adds_up"), added).otherwise(F.last("level", ignorenulls=True).over(so_far))
+    lowest, highest = (F.last(reading, ignorenulls=True).over(so_far) for reading in ("lowest", "highest"))
+    actual = F.when(F.col("adds_up"), added).when(F.col("is_ceiling"), lowest).otherwise(highest)
     behind = (F.col("planned") - actual) * F.when(F.col("is_ceiling"), -1).otherwise(1)
-    judged = without_nulls(timeline.withColumn("behind", behind), ["behind"])
-    return judged.withColumn("shortfall", F.col("behind") - F.greatest(F.max("behind").over(before), F.lit(0)))
+    checked = without_nulls(timeline.withColumn("behind", behind), ["behind"])
+    return checked.withColumn("shortfall", F.col("behind") - F.greatest(F.max("behind").over(before), F.lit(0)))
 
 
 def _replays(facts: Facts, year: int) -> DataFrame:
-    """One row per judged goal, with the span that was judged and the `slips` in it: at most one per day."""
+    """One row per replayed goal, with the span that was replayed and the `slips` in it: at most one per day."""
     lows = F.when(F.col("shortfall") > _TOLERANCE, F.struct("day", "shortfall"))
     goals = (
-        _judged_days(facts, year)
+        _replayed_days(facts, year)
         .groupBy(*GOAL_KEY)
         .agg(
-            F.min("day").alias("judged_from"),
-            F.max("day").alias("judged_to"),
+            F.min("day").alias("replayed_from"),
+            F.max("day").alias("replayed_to"),
             F.max("respite_days").alias("respite_days"),
             F.sort_array(F.collect_list(lows)).alias("lows"),
         )
@@ -109,7 +114,7 @@ def replay_goal_derailments(
 
     The `finding` is `confirmed` if both kinds occur within `tolerance_days`. Otherwise a replayed derailment is
     `unrecorded`, which may be lost revenue, and a recorded one is `unexplained`, which may call for a refund, or
-    `not_judged` if the goal had no path or value to judge it by.
+    `not_replayed` if the goal had no path or value to check on that day.
     """
     facts = Facts(spark, source)
     records = (
@@ -128,7 +133,7 @@ def replay_goal_derailments(
         F.try_element_at("slips", F.col("day")).alias("shortfall"),
         F.coalesce(record["derailments"], F.lit(0)).alias("recorded_derailments"),
         F.coalesce(record["charged"], F.lit(0)).alias("charged"),
-        F.col("day").between(F.col("judged_from"), F.col("judged_to")).alias("is_judged"),
+        F.col("day").between(F.col("replayed_from"), F.col("replayed_to")).alias("is_replayed"),
     )
 
     nearby = Window.partitionBy(*GOAL_KEY).orderBy(F.unix_date("day")).rangeBetween(-tolerance_days, tolerance_days)
@@ -136,8 +141,8 @@ def replay_goal_derailments(
     finding = (
         F.when(slip_nearby & record_nearby, "confirmed")
         .when(slip_nearby, "unrecorded")
-        .when(F.col("is_judged"), "unexplained")
-        .otherwise("not_judged")
+        .when(F.col("is_replayed"), "unexplained")
+        .otherwise("not_replayed")
     )
     return days.select(
         *GOAL_KEY,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import translate
-from tallyhouse.functions.numbers import total
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.ordered import OrderedGroups, sum_before, sum_of_others
@@ -130,6 +129,7 @@ def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
             F.max("total").alias("largest_total"),
         )
     )
+    # These windows hold at most ten rows.
     share = F.sum("charged").over(Window.orderBy("decile")) / F.sum("charged").over(Window.partitionBy())
     return deciles.withColumn("cumulative_share", share)
 

@@ -4,10 +4,10 @@ A table is written beside its target under a hidden name and then renamed. So a
 is all the record that a restarted job needs, and a stopped write leaves nothing that a reader could mistake for data.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tallyhouse.errors import IntegrityError, TableExistsError
 from tallyhouse.sources.files import PendingFolder, exists, join_path
 from tallyhouse.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 
 @contextmanager
 def pending_folder(spark: SparkSession, target: str) -> Iterator[str]:
@@ -26,6 +28,7 @@ def pending_folder(spark: SparkSession, target: str) -> Iterator[str]:
     pending = PendingFolder(spark, target)
     yield pending.path
     pending.commit()
+    log.info("wrote %s", target)
 
 
 def create_table_as(df: DataFrame, target: str) -> DataFrame:

@@ -57,9 +57,9 @@ class VersionedTable:
         """The current rows, after writing `first_rows` if the table doesn't exist yet."""
         return self.read() if self.exists() else self.replace(first_rows())
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after the first `as_of` writes. Later changes don't affect what is returned."""
-        live = self._live_versions(as_of)
+    def read(self) -> DataFrame:
+        """The current rows. Later changes don't affect what is returned."""
+        live = self._live_versions()
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"no table at {self.path}")
@@ -107,8 +107,8 @@ class VersionedTable:
             for match in matches
         )
 
-    def _live_versions(self, as_of: int | None = None) -> list[_Version]:
-        versions = self._versions()[:as_of]
+    def _live_versions(self) -> list[_Version]:
+        versions = self._versions()
         start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
         return versions[start:]
 

@@ -7,7 +7,7 @@ from tallyhouse.functions.times import SECONDS_PER_HOUR, floor_time
 from tallyhouse.operators.columns import add_constant, filled_rows
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import open_staging, standardize
-from tallyhouse.plans.validation import with_rejection_reason
+from tallyhouse.plans.validation import sift_child_rows
 from tallyhouse.schema.exports import FEED_COLUMN
 from tallyhouse.schema.staging import ENTRY_COLUMNS, GOAL_KEY, STG_DATAPOINTS, STG_GOALS
 from tallyhouse.streaming.runner import StreamJob, write_batch
@@ -96,9 +96,9 @@ def stream_validate_datapoints(
     quarantine = job.table("quarantine", add_constant(entries, "reason", None, "string").schema)
 
     def route(rows: DataFrame, batch: int) -> None:
-        judged = with_rejection_reason(rows, goals)
-        write_batch(accepted, judged.where("reason IS NULL").drop("reason"), batch)
-        write_batch(quarantine, judged.where("reason IS NOT NULL"), batch)
+        valid, offending = sift_child_rows(reusable(rows), goals)
+        write_batch(accepted, valid, batch)
+        write_batch(quarantine, offending, batch)
 
     job.for_each_batch(entries, route)
     routed = add_constant(accepted.read(), "reason", "accepted", "string").union(quarantine.read())

@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.labels import feed_rank
 from tallyhouse.functions.times import SECONDS_PER_DAY, midnight, seconds_between
 from tallyhouse.operators.columns import filled_rows
+from tallyhouse.operators.duplicates import keep_first
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import keep_matching
 from tallyhouse.plans.cleaning import open_staging, standardize
-from tallyhouse.plans.deliveries import newer_rows
-from tallyhouse.plans.model import unique_goals
+from tallyhouse.plans.model import latest_first, unique_goals
 from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_GOALS
 from tallyhouse.streaming.runner import StreamJob, write_batch
 
@@ -27,20 +30,22 @@ def stream_goal_upserts(
 ) -> DataFrame:
     """Merge the goal rows that arrive in `delivery` into the goals of `source`, keeping each key's newest state.
 
-    The query's state is the best row streamed so far for each key. Whenever that may have changed, it is held against
-    the row that the table started with, so the outcome doesn't depend on how rows fall into micro-batches.
+    Streamed rows compete with each other as in `dedupe_goals`, but must be strictly newer to replace a row that the
+    table started with. The table remembers which kind each row is, and so is all the state that the query needs.
     """
     job = StreamJob("goal_upserts", spark, delivery or source, target, files_per_batch, every)
-    best_streamed = unique_goals(standardize(STG_GOALS, job.read("next_goals")))
-    table = job.table("goals", best_streamed.schema, key=GOAL_KEY)
-    table.read_or_start(lambda: unique_goals(open_staging(spark, source)[STG_GOALS]))
-    starting_rows = table.read(as_of=1)
+    changes = standardize(STG_GOALS, job.read("next_goals")).withColumn("is_streamed", F.lit(True))
+    table, staging = job.table("goals", changes.schema, key=GOAL_KEY), open_staging(spark, source)
+    table.read_or_start(lambda: unique_goals(staging[STG_GOALS]).withColumn("is_streamed", F.lit(False)))
 
     def merge(rows: DataFrame, batch: int) -> None:
-        write_batch(table, newer_rows(rows, starting_rows, GOAL_KEY).select(*rows.columns), batch)
+        arrived = reusable(filled_rows(rows, GOAL_KEY))
+        contenders = keep_matching(table.read(), arrived, GOAL_KEY).union(arrived)
+        winners = keep_first(contenders, GOAL_KEY, [latest_first(), "is_streamed", feed_rank()])
+        write_batch(table, winners.where("is_streamed"), batch)
 
-    job.for_each_batch(best_streamed, merge)
-    return table.read()
+    job.for_each_batch(changes, merge)
+    return table.read().drop("is_streamed")
 
 
 def stream_new_goal_activation(
@@ -53,7 +58,7 @@ def stream_new_goal_activation(
 ) -> DataFrame:
     """Count the entries in the first week of each goal created `since` a day, whichever of the two arrives first.
 
-    An entry carries its goal's creation time, so it can be judged on its own. One aggregate over both streams then
+    An entry carries its goal's creation time, so it can be tested on its own. One aggregate over both streams then
     does the work of a stream-stream join, with one state row per goal instead of one per entry.
     """
     job = StreamJob("new_goal_activation", spark, source, target, files_per_batch, every)

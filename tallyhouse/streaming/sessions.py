@@ -38,14 +38,25 @@ def session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .withColumn("own_start", F.when(~continues, F.col("session_start")))
         .withColumn("joint_start", F.max("own_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    merged = spans.groupBy("user_id", F.col("joint_start").alias("session_start")).agg(
+    # Every span adds to its joint session. An absorbed one also yields the removal of its own key.
+    is_absorbed = F.expr("origin = 'stored' AND session_start != joint_start")
+    effects = spans.withColumn(DELETED, F.explode(F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))))
+    start = F.when(F.col(DELETED), F.col("session_start")).otherwise(F.col("joint_start"))
+    merged = effects.groupBy("user_id", start.alias("session_start"), DELETED).agg(
         F.max("session_end").alias("session_end"),
         F.sum("entries").alias("entries"),
         F.bool_or(F.col("origin") == "arrived").alias("has_changed"),
     )
-    changed = merged.where("has_changed").select(*stored.columns, F.lit(False).alias(DELETED))
-    absorbed = spans.where("origin = 'stored' AND session_start != joint_start")
-    return changed.union(absorbed.select(*stored.columns, F.lit(True)))
+    return merged.where(F.col("has_changed") | F.col(DELETED)).select(*stored.columns, DELETED)
+
+
+def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored sessions that lie in, or just beside, the period that their user's arrived entries span."""
+    periods = arrived.groupBy(F.col("user_id").alias("owner")).agg(
+        F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
+    )
+    distance = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start"))
+    return stored.join(periods, (F.col("user_id") == F.col("owner")) & (distance <= SESSION_GAP), "left_semi")
 
 
 def stream_logging_sessions(
@@ -63,8 +74,7 @@ def stream_logging_sessions(
     def merge(rows: DataFrame, batch: int) -> None:
         if not table.has_batch(batch):
             arrived = reusable(_bursts(rows))
-            stored = table.read().join(arrived.select("user_id").distinct(), "user_id", "left_semi")
-            table.upsert(session_changes(stored, arrived), batch)
+            table.upsert(session_changes(_within_reach(table.read(), arrived), arrived), batch)
 
     job.for_each_batch(entries, merge)
     return table.read()

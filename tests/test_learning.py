@@ -1,4 +1,4 @@
-"""Models are accurate on held-out rows, can't see the future, and agree with a direct calculation where there is one."""
+"""Models are accurate on held-out rows, can't see the future, and agree with direct calculations."""
 
 import random
 from collections import Counter
@@ -88,7 +88,7 @@ def test_entries_from_the_cutoff_on_do_not_change_a_prediction(spark, tmp_path,
 def test_segments(spark, any_exports, realistic, target):
     placed, users = segment_users(spark, any_exports, target), expected_rows(user_engagement_summary, any_exports)
     found = placed.collect()
-    assert_same_rows([row[:5] for row in found], [[getattr(user, name) for name in placed.columns[:5]] for user in users])
+    assert_same_rows([row[:5] for row in found], [[user[name] for name in placed.columns[:5]] for user in users])
     assert Store(spark, target).read("models/user_segments/centers").count() == len({row.segment for row in found})
     if not found:
         return
@@ -123,7 +123,8 @@ def test_the_revenue_regression_equals_numpy(spark, realistic):
 @pytest.mark.parametrize("users", [0, 5, 12])
 def test_too_few_users_or_dependent_terms_give_no_estimates(spark, tmp_path, users):
     # Exactly the users with a card have a plan.
-    owners = [{"user_id": str(n), "has_credit_card": str(n < 3), "premium_plan": "beelite" * (n < 3)} for n in range(users)]
+    paying = {"has_credit_card": "TRUE", "premium_plan": "beelite"}
+    owners = [{"user_id": str(n)} | (paying if n < 3 else {}) for n in range(users)]
     goals = [owner | {"goal_id": str(goal)} for n, owner in enumerate(owners) for goal in range(n % 4 + 1)]
     entries = [owner | {"logged_at": "2019-01-01T00:00:00Z"} for owner in owners[::2]]
     fit = fit_revenue_drivers(spark, write_exports(tmp_path, main_goals=goals, main_datapoints=entries))

@@ -1,70 +1,89 @@
 """The replay of derailments agrees with a walk through the calendar. The goals are made up for the test."""
 
 import random
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from tallyhouse.reports.replay import ADDING_TYPES, CEILING_TYPES, replay_goal_derailments
 from tests.exports import KEY, epoch, write_exports
 from tests.support import assert_same_rows
 
-START, PATH_DAYS = KEY[2], 40
+PATH_DAYS = 40
+# Day, value and rate: from 100, up by 2 a day for 20 days and then down to 120.
+PATH = [(0, "100", "-"), (20, "-", "2"), (PATH_DAYS, "120", "-")]
 
 
-def _planned(day: int) -> float:
-    """The value due at the end of a day: from 100, up by 2 a day for 20 days and then down to 120."""
+def _midnight(day: int) -> datetime:
+    return KEY[2] + timedelta(days=day)
+
+
+def _due_by_end_of(day: int) -> float:
     return 100.0 + 2 * (day + 1) if day < 20 else 140.0 - (day + 1 - 20)
 
 
-def _walk(goal_type: str, respite: int, values: dict[int, float], recorded: set[int]) -> list[tuple]:
-    actual, worst, slips, judged = 100.0 if goal_type in ADDING_TYPES else None, 0.0, {}, set()
-    for day in range(PATH_DAYS):
-        if day in values:
-            actual = actual + values[day] if goal_type in ADDING_TYPES else values[day]
-        if actual is None:
-            continue
-        judged.add(day)
-        behind = actual - _planned(day) if goal_type in CEILING_TYPES else _planned(day) - actual
-        if behind > worst and (not slips or day - max(slips) > respite):
-            slips[day] = behind - worst
-        worst = max(worst, behind)
-
-    def finding(day: int) -> str:
-        nearby = set(range(day - 2, day + 3))
-        if nearby & slips.keys():
-            return "confirmed" if nearby & recorded else "unrecorded"
-        return "unexplained" if day in judged else "not_judged"
-
-    return [
-        ((START + timedelta(day)).date(), day in slips, slips.get(day), count, 5 * count, finding(day))
-        for day in slips.keys() | recorded
-        for count in [int(day in recorded)]
-    ]
+@dataclass
+class Goal:
+    name: str
+    goal_type: str
+    respite_days: int
+    entries: list[tuple[int, float]]
+    recorded: set[int]
+
+    def export_rows(self) -> dict[str, list[dict]]:
+        entries = [{"entry_date": str(_midnight(day).date()), "value": value} for day, value in self.entries]
+        unusable = [{"entry_date": "2019-01-05", "value": float("nan")}, {"value": 1e6}]
+        derailments = [{"logged_at": epoch(_midnight(day)), "event": "RCM"} for day in self.recorded]
+        tables = {
+            "main_goals": [{"goal_type": self.goal_type, "respite_days": self.respite_days}],
+            "main_datapoints": entries + unusable,
+            "raw_pledges": [{"logged_at": epoch(_midnight(0)), "new_amount": "5"}, *derailments, *derailments],
+            "raw_slope_history": [{"end_date": epoch(_midnight(d)), "value": v, "rate": r} for d, v, r in PATH],
+        }
+        return {name: [row | {"goal_id": self.name} for row in rows] for name, rows in tables.items()}
+
+    def walk(self) -> list[tuple]:
+        adds_up, sign = self.goal_type in ADDING_TYPES, -1 if self.goal_type in CEILING_TYPES else 1
+        actual, worst, slips, replayed = 100.0 if adds_up else None, 0.0, {}, set()
+        for day in range(PATH_DAYS):
+            if values := [value for logged_on, value in self.entries if logged_on == day]:
+                actual = actual + sum(values) if adds_up else max(values, key=lambda value: sign * value)
+            if actual is None:
+                continue
+            replayed.add(day)
+            behind = sign * (_due_by_end_of(day) - actual)
+            if behind > worst and (not slips or day - max(slips) > self.respite_days):
+                slips[day] = behind - worst
+            worst = max(worst, behind)
+
+        rows = []
+        for day in slips.keys() | self.recorded:
+            nearby, count = set(range(day - 2, day + 3)), int(day in self.recorded)
+            if nearby & slips.keys():
+                finding = "confirmed" if nearby & self.recorded else "unrecorded"
+            else:
+                finding = "unexplained" if day in replayed else "not_replayed"
+            key = KEY[0], self.name, KEY[2], _midnight(day).date()
+            rows.append((*key, day in slips, slips.get(day), count, 5 * count, finding))
+        return rows
+
+
+def _random_goal(number: int) -> Goal:
+    draw, goal_type = random.Random(number), ["hustler", "drinker", "gainer", "fatloser"][number % 4]
+    low, high = (0, 6) if goal_type in ADDING_TYPES else (100, 140)
+    entries = [(draw.randrange(PATH_DAYS), float(draw.randint(low, high))) for _ in range(20)]
+    recorded = set(draw.sample(range(1, PATH_DAYS + 10), 3))
+    return Goal(str(number), goal_type, draw.choice([0, 3, 7]), entries, recorded)
 
 
 def test_replay_equals_a_walk_through_the_days(spark, tmp_path, either_scale):
-    draw, expected = random.Random(0), []
-    tables = {"main_goals": [], "main_datapoints": [], "raw_pledges": [], "raw_slope_history": []}
-    for number in range(24):
-        goal = {"goal_id": str(number)}
-        goal_type, respite = ["hustler", "drinker", "gainer", "fatloser"][number % 4], draw.choice([0, 3, 7])
-        low, high = (0, 6) if goal_type in ADDING_TYPES else (100, 140)
-        values = {day: float(draw.randint(low, high)) for day in draw.sample(range(PATH_DAYS), 20)}
-        recorded = set(draw.sample(range(1, PATH_DAYS + 10), 3))
-        expected += [(KEY[0], str(number), START, *row) for row in _walk(goal_type, respite, values, recorded)]
-
-        tables["main_goals"].append(goal | {"goal_type": goal_type, "respite_days": respite})
-        tables["main_datapoints"] += [
-            *(goal | {"entry_date": str(START.date() + timedelta(day)), "value": v} for day, v in values.items()),
-            *(goal | {"entry_date": "2019-01-05", "value": float("nan")}, goal | {"value": 1e6}),
-        ]
-        tables["raw_pledges"] += [goal | {"logged_at": epoch(START), "event": "CRD", "new_amount": "5"}]
-        tables["raw_pledges"] += [goal | {"logged_at": epoch(START + timedelta(d)), "event": "RCM"} for d in recorded] * 2
-        path = [(0, "100", "-"), (20, "-", "2"), (PATH_DAYS, "120", "-")] * (12 if number == 0 else 1)
-        tables["raw_slope_history"] += [
-            goal | {"end_date": epoch(START + timedelta(day)), "value": value, "rate": rate} for day, value, rate in path
-        ]
-
-    assert {row[-1] for row in expected} == {"confirmed", "unrecorded", "unexplained", "not_judged"}
+    goals = [_random_goal(number) for number in range(24)]
+    exported = [goal.export_rows() for goal in goals]
+    tables = {name: [row for rows in exported for row in rows[name]] for name in exported[0]}
+    # Copies make the first goal hot.
+    tables["raw_slope_history"] += exported[0]["raw_slope_history"] * 12
+    expected = [row for goal in goals for row in goal.walk()]
+
+    assert {row[-1] for row in expected} == {"confirmed", "unrecorded", "unexplained", "not_replayed"}
     assert_same_rows(replay_goal_derailments(spark, write_exports(tmp_path, **tables)), expected)
 
 

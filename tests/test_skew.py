@@ -22,7 +22,8 @@ def _series(seed: int) -> list[tuple]:
     """Rows of key, distinct time and value. The hot key has a long stretch without values."""
     draw = random.Random(seed)
     keys = ["hot"] * 4 + [None, "", *"abcdef"]
-    return [(draw.choice(keys), time, None if 80 < time < 220 else draw.choice([None, -2, 0, 7])) for time in range(300)]
+    values = [None if 80 < time < 220 else draw.choice([None, -2, 0, 7]) for time in range(300)]
+    return [(draw.choice(keys), time, value) for time, value in enumerate(values)]
 
 
 def _groups(rows: list[tuple]) -> dict:
@@ -38,6 +39,11 @@ def test_only_the_hot_key_is_found(spark, at_scale, rows):
     assert _lopsided(spark).where(hot.is_hot()).select("key").distinct().collect() == [(-1,)]
 
 
+def test_a_hot_key_is_also_found_after_a_join(spark, at_scale):
+    joined = _lopsided(spark).join(spark.range(100_000).selectExpr("id AS time"), "time")
+    assert len(HotKeys.find(joined, ["key"]).pieces_by_hash) == 1
+
+
 def test_an_even_or_tiny_table_has_no_hot_keys(spark):
     assert not HotKeys.find(_lopsided(spark), ["key"])
     assert not HotKeys.find(_lopsided(spark, 1_000_000).where("key >= 0"), ["key"])
@@ -57,6 +63,16 @@ def test_a_large_dimension_is_joined_evenly_and_without_a_broadcast(spark, at_sc
     assert sum(partition_sizes(joined)) == 30_000 and max(partition_sizes(joined)) < 6_000
 
 
+def test_salted_and_sliced_rows_are_the_same_after_shuffle_files_are_lost(spark, at_scale):
+    joined = skew.spread_join(_lopsided(spark), spark.range(-1, 500).selectExpr("id AS key"), ["key"])
+    hot = HotKeys.find(_lopsided(spark), ["key"])
+    ranked = OrderedGroups.of(joined, ["key"], ["time"], hot).scan(rank=ordered.sum_before(F.lit(1))).rows()
+    before = ranked.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranked, before)
+
+
 def test_joins_that_keep_dimension_rows_are_refused(spark):
     with pytest.raises(ValueError, match="can't be spread"):
         skew.spread_join(_lopsided(spark), _lopsided(spark), ["key"], "full")
@@ -111,7 +127,8 @@ def test_an_as_of_join_takes_the_nearest_value_ties_included(spark, either_scale
 
     def nearest(key, time):
         sign = 1 if direction == "after" else -1
-        values = {sign * (at - time): value for other, at, value in history if other == key and None not in (key, value)}
+        own = [(at, value) for other, at, value in history if other == key and None not in (key, value)]
+        values = {sign * (at - time): value for at, value in own}
         return values.get(min((distance for distance in values if distance >= 0), default=None))
 
     assert_same_rows(joined, [(key, time, nearest(key, time)) for key, time in rows])

@@ -78,7 +78,8 @@ def test_a_late_entry_joins_two_sessions(spark, tmp_path, target):
 def test_a_late_raise_changes_an_earlier_charge(spark, tmp_path, target):
     def arrive(file, *events):
         rows = [{"logged_at": epoch(day), "event": event, "new_amount": amount} for day, event, amount in events]
-        (position,) = positions.stream_current_pledge(spark, _deliver(tmp_path, file, raw_pledges=rows), target).collect()
+        source = _deliver(tmp_path, file, raw_pledges=rows)
+        (position,) = positions.stream_current_pledge(spark, source, target).collect()
         return position.current_amount, position.charged
 
     assert arrive("first", ("2019-01-01", "CRD", "5"), ("2019-03-01", "RCM", "10")) == (10, 5)
