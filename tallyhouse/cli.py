@@ -10,19 +10,31 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.errors import IntegrityError, SchemaError, TableExistsError
 from tallyhouse.jobs import JOBS
 from tallyhouse.session import local_session
 from tallyhouse.sources.tables import create_table_as
 
+# What the options that several jobs share mean. The others are explained in their job's description.
+_OPTION_HELP = {
+    "target": "the folder to write to",
+    "strict": "fail on flawed data instead of carrying on",
+    "delivery": "the folder with the later exports (default: the source)",
+    "files_per_batch": "the most files to read from each export per micro-batch (default: all)",
+    "every": "keep watching for files at this interval, such as '5 minutes' (default: stop when there are no more)",
+}
+
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, about = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name, "default: %(default)s")
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
-    else:
-        parse = date.fromisoformat if kind is date else kind
-        parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        parser.add_argument(flag, action="store_true", help=about)
+        return
+    # Without a target, a job's tables would be gone as soon as the command ends.
+    is_required = parameter.name == "target"
+    parse = date.fromisoformat if kind is date else kind
+    parser.add_argument(flag, type=parse, default=parameter.default, required=is_required, help=about)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,5 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
-    result = job(_session(), **options)
-    (create_table_as(result, save) if save else result).show(show, truncate=False)
+    try:
+        result = job(_session(), **options)
+        (create_table_as(result, save) if save else result).show(show, truncate=False)
+    except (FileNotFoundError, IntegrityError, SchemaError, TableExistsError) as error:
+        raise SystemExit(f"tallyhouse: {error}") from error

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import rename_columns, without_nulls
-from tallyhouse.operators.ordered import OrderedGroups, sum_before
+from tallyhouse.operators.columns import change_column, rename_columns, without_nulls
+from tallyhouse.operators.numbering import surrogate_key
 from tallyhouse.operators.skew import spread_join
 
 
@@ -20,15 +20,13 @@ def sort_by_frequency(df: DataFrame, column: str) -> DataFrame:
     return label_counts(df, column).orderBy(F.desc("row_count"), "name")
 
 
-def _with_ids(members: DataFrame, order: Sequence[Column], start: int = 1) -> DataFrame:
-    ordered = OrderedGroups.of(members.withColumn("_order", F.struct(*order)), [], ["_order"])
-    ranked = ordered.scan(_rank=sum_before(F.lit(1))).rows()
-    return ranked.select((F.col("_rank") + start).cast("int").alias("id"), *members.columns)
+def _with_ids(members: DataFrame, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    return change_column(surrogate_key(members, order_by, start=start), "id", "id", "int")
 
 
 def number_by_frequency(counts: DataFrame, start: int = 1) -> DataFrame:
     """Prepend a gapless `id` to `label_counts`, most frequent first and ties by name."""
-    return _with_ids(counts, [-F.col("row_count"), F.col("name")], start)
+    return _with_ids(counts.withColumn("_rarity", -F.col("row_count")), ["_rarity", "name"], start).drop("_rarity")
 
 
 def frequency_dimension(df: DataFrame, column: str) -> DataFrame:
@@ -38,7 +36,7 @@ def frequency_dimension(df: DataFrame, column: str) -> DataFrame:
 
 def distinct_dimension(df: DataFrame, column: str) -> DataFrame:
     """A lookup of a column's lowercased labels as `id` and `type`, in text order. Null is a member and comes last."""
-    return _with_ids(df.select(F.lower(column).alias("type")).distinct(), [F.isnull("type"), F.col("type")])
+    return _with_ids(df.select(F.lower(column).alias("type")).distinct(), ["type"])
 
 
 def lookup_encode(df: DataFrame, column: str, lookup: DataFrame, label: str, output: str) -> DataFrame:

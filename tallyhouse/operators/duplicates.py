@@ -21,9 +21,12 @@ def duplicate_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sort_report(df: DataFrame, keys: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:
-    """Sort by the keys. The other columns break ties, which makes the order repeatable and lets long ties be split."""
-    columns = dict.fromkeys([*keys, *df.columns])
-    return df.orderBy(*(F.desc(column) if column in descending else F.asc(column) for column in columns))
+    """Sort by the keys. The other columns break ties, which makes the order repeatable.
+
+    Identical rows are parted by the partition that they came from, so that they don't all go to one task.
+    """
+    order = [F.desc(name) if name in descending else F.asc(name) for name in dict.fromkeys([*keys, *df.columns])]
+    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
 def conflict_pairs(df: DataFrame, key: str, attribute: str) -> DataFrame:

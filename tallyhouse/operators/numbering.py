@@ -1,10 +1,12 @@
 """Gapless numbers, handed out in parallel."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.names import quoted
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -27,16 +29,15 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str] = (), name: str = "id",
     """Prepend ids that count from `start` without gaps, by `order_by` and then all other columns, nulls last.
 
     The same rows get the same ids however they are partitioned. Each task numbers its own range of the sorted rows;
-    only one count per task is brought together. The result is clustered in that order, so it compresses well.
+    only one count per task is collected. The result is clustered in that order, so it compresses well.
     """
     order = [F.asc_nulls_last(column) for column in dict.fromkeys([*order_by, *df.columns])]
     place = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
     placed = materialize(partition_in_order(df, order).sortWithinPartitions(*order).withColumns(place))
-    # There is one offset per task, so ordering and broadcasting them is safe.
-    rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
-    offsets = placed.groupBy(SLICE).count().select(SLICE, (rows_before + start).alias("_offset"))
-    key = (F.col("_offset") + F.col("_position")).alias(name)
-    return placed.join(F.broadcast(offsets), SLICE).select(key, *df.columns)
+    sizes = dict(placed.groupBy(SLICE).count().collect())
+    first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    first_id = f"array({', '.join(map(str, first_ids))})[{SLICE}]"
+    return placed.selectExpr(f"{first_id} + _position AS {quoted(name)}", *map(quoted, df.columns))
 
 
 def number_copies(df: DataFrame, count: str, name: str, first: int = 1) -> DataFrame:

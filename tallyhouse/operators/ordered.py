@@ -102,7 +102,7 @@ class OrderedGroups:
         hot: HotKeys | None = None,
         reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Self:
-        """Part the ordinary groups from the hot ones. Without keys, the whole table is one group.
+        """Part the ordinary groups from the hot ones.
 
         Finding the hot groups takes a pass of its own, for which the rows are stored first. A caller can spare that
         by giving `hot`, found on some of the keys in a cheaper table that the rows come from.

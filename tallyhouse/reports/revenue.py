@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import translate
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.columns import without_nulls
-from tallyhouse.operators.ordered import OrderedGroups, sum_before, sum_of_others
+from tallyhouse.operators.numbering import surrogate_key
 from tallyhouse.plans.model import lookup_table
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, count_status
 from tallyhouse.reports.months import for_each_month, has_month, month_number, month_span
@@ -104,34 +104,22 @@ def cohort_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) ->
 
 
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """Split the paying users into tenths, heaviest payers first, and give each tenth's share of all charges.
-
-    Users aren't ranked one by one. Those with the same total form a run of ranks, which is cut where a tenth ends.
-    """
+    """Split the paying users into tenths, heaviest payers first, and give each tenth's share of all charges."""
     totals = Facts(spark, source).charges_by("user_id").where("charged > 0")
-    runs = totals.groupBy(F.col("charged").alias("total")).agg(F.count("*").alias("size"))
-    ranked = (
-        OrderedGroups.of(runs.withColumn("descending", -F.col("total")), [], ["descending"])
-        .scan(ranks_before=sum_before(F.col("size")), other_users=sum_of_others(F.col("size")))
-        .with_columns(n=F.col("size") + F.col("other_users"))
-        .rows()
-    )
-    overlap = F.expr("least(ranks_before + size, decile * n DIV 10) - greatest(ranks_before, (decile - 1) * n DIV 10)")
+    ranked = surrogate_key(totals.selectExpr("charged AS total", "-charged AS descending"), ["descending"], "rank")
     deciles = (
-        ranked.withColumn("decile", F.explode(F.sequence(F.lit(1), F.lit(10))))
-        .withColumn("users", overlap)
-        .where("users > 0")
-        .groupBy("decile")
+        ranked.withColumn("payers", ranked.agg(F.count("*")).scalar())
+        .groupBy("payers", F.expr("int((10 * rank + payers - 1) DIV payers) AS decile"))
         .agg(
-            F.sum("users").alias("users"),
-            F.sum(F.col("users") * F.col("total")).alias("charged"),
+            F.count("*").alias("users"),
+            F.sum("total").alias("charged"),
             F.min("total").alias("smallest_total"),
             F.max("total").alias("largest_total"),
         )
     )
-    # These windows hold at most ten rows.
-    share = F.sum("charged").over(Window.orderBy("decile")) / F.sum("charged").over(Window.partitionBy())
-    return deciles.withColumn("cumulative_share", share)
+    ten_rows = Window.partitionBy("payers")
+    share = F.sum("charged").over(ten_rows.orderBy("decile")) / F.sum("charged").over(ten_rows)
+    return deciles.withColumn("cumulative_share", share).drop("payers")
 
 
 def daily_money_at_stake(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the app's raw exports: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import for_each
@@ -30,6 +31,26 @@ def scan_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return stage_load(raw, schema)
 
 
+def stream_raw(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A feed as a stream of the files that are there and that arrive, bound to its declared schema by position.
+
+    All files must have the headers of those already there, or the declared ones if the folder is still empty.
+    """
+    declared = EXPORT_SCHEMAS[name]
+    try:
+        exported = spark.read.parquet(export_path(source, name)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        exported = declared
+    # By default, Spark ignores files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(exported).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A plain path has to be a folder; a glob may also match a single file.
+    return stage_load(reader.parquet(export_path(source, "{" + name + "}")), declared)
+
+
 def merged_exports(spark: SparkSession, source: str) -> TableSet:
     """The raw rows of each staging table, by that table's name: feeds merged and tagged, text still untouched."""
 

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators.loading import union_sources
 from tallyhouse.plans.cleaning import standardize
-from tallyhouse.schema.exports import EXPORT_SCHEMAS, FEED_COLUMN, FEEDS
+from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
 from tallyhouse.schema.staging import STG_DATAPOINTS
 from tallyhouse.session import changed_settings
-from tallyhouse.sources.exports import export_path
+from tallyhouse.sources.exports import stream_raw
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Store
 from tallyhouse.sources.versioned import VersionedTable
@@ -57,21 +58,18 @@ class StreamJob:
         files_per_batch: int | None,
         every: str | None,
     ):
-        self.name, self.spark, self.source = name, spark, source
+        self.spark, self.source = spark, source
         self.store = Store(spark, Store(spark, target).path(f"streams/{name}"))
-        self._limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._files_per_batch = files_per_batch
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def read(self, export: str) -> DataFrame:
-        """An export as a stream of raw rows. Its files must use the declared column names."""
-        # By default, Spark ignores files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(EXPORT_SCHEMAS[export]).options(maxFileAge="36500d", **self._limits)
-        # A plain path has to be a folder; a glob may also match a single file.
-        return reader.parquet(export_path(self.source, "{" + export + "}"))
+        """An export as a stream of raw rows."""
+        return stream_raw(self.spark, self.source, export, self._files_per_batch)
 
     def datapoints(self) -> DataFrame:
         """The three datapoint feeds as one stream of cleaned rows."""
-        feeds = {feed: self.read(f"{feed}_datapoints") for feed in FEEDS}
+        feeds = for_each(self.spark, lambda feed: self.read(f"{feed}_datapoints"), FEEDS)
         return standardize(STG_DATAPOINTS, union_sources(feeds, FEED_COLUMN))
 
     def table(self, name: str, schema: StructType, key: list[str] | None = None) -> VersionedTable:

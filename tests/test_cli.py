@@ -37,6 +37,19 @@ def test_options_are_typed_and_the_result_can_be_saved(spark, tmp_path, target):
     assert_same_rows(spark.read.parquet(target), [(*KEY, None, 3, 0)])
 
 
-def test_strict_is_a_switch(tmp_path):
+def test_a_job_that_writes_needs_a_target(empty, capsys):
+    with pytest.raises(SystemExit):
+        main(["build_warehouse", empty])
+    assert "required: --target" in capsys.readouterr().err
+
+
+def test_a_used_target_ends_the_command_with_a_message(empty, target):
+    main(["clean_fitbit", empty, "--target", target])
+    with pytest.raises(SystemExit, match="stg_fitbit_autodata already exists"):
+        main(["clean_fitbit", empty, "--target", target])
+
+
+def test_strict_is_a_switch(tmp_path, target):
+    source = write_exports(tmp_path, fitbit_autodata=[{"createdat": ""}])
     with pytest.raises(SparkRuntimeException, match="unreadable value in created_at"):
-        main(["clean_fitbit", write_exports(tmp_path, fitbit_autodata=[{"createdat": ""}]), "--strict"])
+        main(["clean_fitbit", source, "--target", target, "--strict"])

@@ -32,6 +32,11 @@ def test_sorting_mixes_directions(spark):
     assert duplicates.sort_report(rows, ["user", "created"], descending=["created"]).collect() == expected
 
 
+def test_identical_rows_are_sorted_by_many_tasks(spark, at_scale):
+    rows = spark.range(8_000, numPartitions=16).select(F.expr("id DIV 8000 AS key"))
+    assert max(duplicates.sort_report(rows, ["key"]).rdd.glom().map(len).collect()) <= 2_000
+
+
 def test_conflicts_ignore_case_and_nulls(spark):
     plans = [("ann", "lite"), ("ann", "LITE"), ("ann", ""), ("ann", None), ("bo", "lite"), (None, "a"), (None, "b")]
     conflicts = duplicates.conflict_pairs(table(spark, "user string, plan string", plans), "user", "plan")

@@ -22,6 +22,11 @@ def test_ids_follow_the_values_however_rows_are_partitioned(spark, at_scale, par
     assert_same_rows(numbered, [(number, *row) for number, row in enumerate(ordered, start=11)])
 
 
+def test_ids_continue_beyond_32_bits(spark, at_scale):
+    numbered = surrogate_key(spark.range(100).toDF("value"), start=2**31 - 50)
+    assert_same_rows(numbered, [(2**31 - 50 + value, value) for value in range(100)])
+
+
 def test_identical_rows_are_numbered_by_many_tasks(spark, at_scale):
     rows = spark.range(30_000, numPartitions=16).select(F.expr("if(id % 3 = 0, 0, id) AS value"))
     assert max(partition_sizes(partition_in_order(rows, ["value"]))) < 6_000

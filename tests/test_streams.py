@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.schema.exports import FEEDS
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import datapoints, goals, positions, sessions
 from tests.exports import EXPORTS, epoch, messy_rows, write_export
@@ -86,6 +89,14 @@ def test_a_late_raise_changes_an_earlier_charge(spark, tmp_path, target):
     assert arrive("late", ("2019-02-01", "P++", "30")) == (10, 30)
 
 
+def test_a_stream_binds_columns_by_position_and_can_start_on_an_empty_folder(spark, tmp_path):
+    for feed in FEEDS:
+        (tmp_path / f"{feed}_datapoints.parquet").mkdir()
+    pq.write_table(pa.table({name: ["2"] for name in "uvwxyz"}), tmp_path / "main_datapoints.parquet" / "a.parquet")
+    cleaned = datapoints.stream_clean_datapoints(spark, str(tmp_path))
+    assert_same_rows(cleaned, [("2", "2", None, None, 2.0, None, "main")])
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty):
     before = spark.conf.getAll
     datapoints.stream_hourly_entry_counts(spark, empty)
