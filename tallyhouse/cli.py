@@ -26,7 +26,8 @@ _OPTION_HELP = {
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, about = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name, "default: %(default)s")
+    flag = "--" + parameter.name.replace("_", "-")
+    about = _OPTION_HELP.get(parameter.name, "default: %(default)s")
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
         parser.add_argument(flag, action="store_true", help=about)
@@ -61,7 +62,9 @@ def _session() -> SparkSession:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    job = JOBS[options.pop("job")]
+    save = options.pop("save")
+    show = options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 

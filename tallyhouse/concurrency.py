@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-CONCURRENT_ACTIONS = 8
+# Enough to start all tables of the model at once. The threads only wait for Spark.
+CONCURRENT_ACTIONS = 20
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

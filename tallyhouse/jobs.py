@@ -28,11 +28,37 @@ from tallyhouse.streaming import datapoints, goals, positions, sessions
 Job = Callable[..., DataFrame]
 
 _MODULES = [
-    *(warehouse, publishing, inspection, ingest, cleaning, builds),
-    *(audits, validation, quality, repairs, deliveries, ledger),
-    *(engagement, retention, revenue, pledges, outcomes, paths, replay, estimates, extracts),
-    *(datapoints, sessions, positions, goals),
-    *(patterns, goal_success, user_activity, segments, revenue_factors, pledge_effect),
+    warehouse,
+    publishing,
+    inspection,
+    ingest,
+    cleaning,
+    builds,
+    audits,
+    validation,
+    quality,
+    repairs,
+    deliveries,
+    datapoints,
+    sessions,
+    positions,
+    goals,
+    engagement,
+    retention,
+    ledger,
+    pledges,
+    revenue,
+    outcomes,
+    paths,
+    replay,
+    estimates,
+    extracts,
+    patterns,
+    segments,
+    goal_success,
+    user_activity,
+    revenue_factors,
+    pledge_effect,
     steps,
 ]
 

@@ -55,7 +55,8 @@ def predict_goal_success(
 
     Finished goals created before `test_from` train the model and later ones test it; ongoing goals are only scored.
     """
-    facts, measures = Facts(spark, source), _measures()
+    facts = Facts(spark, source)
+    measures = _measures()
     is_finished = F.col("completion_status") != ONGOING
     role = F.when(~is_finished, "score").when(F.col("created_at") < midnight(test_from), "train").otherwise("test")
     goals = materialize(

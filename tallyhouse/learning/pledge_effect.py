@@ -17,7 +17,10 @@ from tallyhouse.schema.staging import GOAL_KEY, ONGOING, WON
 from tallyhouse.sources.literals import literal_table
 
 # First and last day of each period, counted from the goal's creation.
-BASELINE, RAISING, FOLLOW_UP, RETENTION = (0, 13), (14, 41), (42, 69), (70, 97)
+BASELINE = (0, 13)
+RAISING = (14, 41)
+FOLLOW_UP = (42, 69)
+RETENTION = (70, 97)
 
 # Goals match if their active days in the baseline fall in the same band of this width.
 ACTIVITY_BAND = 3
@@ -27,7 +30,8 @@ Z_95 = 1.96
 
 def _eligible_goals(facts: Facts, year: int) -> DataFrame:
     """The goals whose owner `raised` the stake by choice, and those whose stake didn't move, with their history."""
-    age, change = days_between("created_at", "logged_at"), F.col("amount_after") - F.col("amount_before")
+    age = days_between("created_at", "logged_at")
+    change = F.col("amount_after") - F.col("amount_before")
 
     def active_days(first: int, last: int) -> Column:
         return F.bit_count(bit_set(F.when(age.between(first, last), age - first)))
@@ -42,7 +46,8 @@ def _eligible_goals(facts: Facts, year: int) -> DataFrame:
         )
     )
 
-    in_baseline, while_raising = age <= BASELINE[1], age.between(*RAISING)
+    in_baseline = age <= BASELINE[1]
+    while_raising = age.between(*RAISING)
     pledging = facts.ledger.groupBy(*GOAL_KEY).agg(
         (F.sum(F.when(in_baseline, change)) > 0).alias("had_stake"),
         F.bool_or(in_baseline & is_derailment()).alias("had_derailed"),

@@ -16,8 +16,10 @@ _DEPENDENCE = 1e-10
 
 def _solve(rows: int, means: np.ndarray, covariances: np.ndarray) -> list[tuple[float, float]] | None:
     """Estimates and standard errors, intercept first, from the moments of the terms followed by the response."""
-    terms, with_response = covariances[:-1, :-1], covariances[:-1, -1]
-    freedom, spreads = rows - len(means), np.sqrt(np.diag(terms))
+    terms = covariances[:-1, :-1]
+    with_response = covariances[:-1, -1]
+    freedom = rows - len(means)
+    spreads = np.sqrt(np.diag(terms))
     if freedom < 1 or not spreads.all() or np.linalg.eigvalsh(terms / np.outer(spreads, spreads))[0] < _DEPENDENCE:
         return None
     inverse = np.linalg.inv(terms)
@@ -49,7 +51,11 @@ def least_squares(df: DataFrame, response: Column, terms: Mapping[str, Column])
 
 
 def fit_revenue_drivers(spark: SparkSession, source: str) -> DataFrame:
-    """Regress the logarithm of each user's charges on their goals, active days, plan and card."""
+    """Regress the logarithm of each user's charges on their goals, active days, plan and card.
+
+    Counts enter as the logarithm of 1 plus the count, so their coefficients read as elasticities. They describe what
+    goes together, not what causes what.
+    """
     terms = {
         "log_goals": F.log1p("goals"),
         "log_active_days": F.log1p("active_days"),

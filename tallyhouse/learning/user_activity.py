@@ -32,7 +32,8 @@ FORECAST_DAYS = 28
 # The days before a cutoff over which activity is summed.
 LOOKBACKS = [3, 7, 14, 28, 56]
 # The number of training cutoffs, and the days between them.
-TRAINING_CUTOFFS, CUTOFF_SPACING = 6, 28
+TRAINING_CUTOFFS = 6
+CUTOFF_SPACING = 28
 
 _SNAPSHOT_KEY = ["user_id", "cutoff"]
 
@@ -50,7 +51,8 @@ def _seen_from(df: DataFrame, time: str, cutoffs: Sequence[date]) -> DataFrame:
 
 def _snapshots(facts: Facts, cutoff: date, horizon: int) -> DataFrame:
     """One row per cutoff and user with an entry before it. Only `entries_ahead` looks past the cutoff."""
-    cutoffs, age = _cutoffs(cutoff, horizon), F.col("age")
+    cutoffs = _cutoffs(cutoff, horizon)
+    age = F.col("age")
     logging = (
         _seen_from(facts.daily_entries("user_id"), "day", cutoffs)
         .where(age > -horizon)
@@ -85,8 +87,13 @@ def _features(*further_counts: str) -> dict[str, Column]:
 def predict_user_churn(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = date(2019, 11, 1)
 ) -> DataFrame:
-    """Give each user who is active at the cutoff their chance of logging nothing in the next 60 days."""
-    facts, features = Facts(spark, source), _features("pledge_events", "derailments")
+    """Give each user who is active at the cutoff their chance of logging nothing in the next 60 days.
+
+    `churned` is what really happened, as far as the data reaches. The model and its quality on these users are saved
+    in `models/user_churn`.
+    """
+    facts = Facts(spark, source)
+    features = _features("pledge_events", "derailments")
     pledging = (
         _seen_from(facts.pledge_events.distinct(), "logged_at", _cutoffs(cutoff, CHURN_DAYS))
         .where(F.col("age").between(1, CHURN_DAYS))

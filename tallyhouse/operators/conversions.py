@@ -34,7 +34,8 @@ def convert_columns(
     """Convert columns in place with a parser that gives null for what it can't read."""
     outputs = {}
     for column in columns:
-        text, value = F.col(column), parse(column)
+        text = F.col(column)
+        value = parse(column)
         if placeholders:
             is_given = ~text.isin(*placeholders)
             text, value = F.when(is_given, text), F.when(is_given, value)

@@ -75,5 +75,5 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     if fits_broadcast(arrived):
         row_hash = F.xxhash64(*arrived.columns)
         hashes = arrived.select(row_hash.alias("_hash")).distinct()
-        stored = stored.join(F.broadcast(hashes), row_hash == F.col("_hash"), "left_semi")
+        stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
     return repeat_rows(_count_in_both(arrived, stored).where("_there = 0").drop("_there"), "_here")

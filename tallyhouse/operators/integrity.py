@@ -72,7 +72,8 @@ def count_key_violations(parent: DataFrame, children: Sequence[DataFrame] = ())
         if rows == distinct:
             return KeyCounts(rows, 0, [])
 
-    keys, sides = parent.columns, range(1 + len(children))
+    keys = parent.columns
+    sides = range(1 + len(children))
     tagged = union_all(table.selectExpr("*", f"{side} AS _side") for side, table in enumerate([parent, *children]))
     counts = tagged.groupBy(*keys).agg(*(F.expr(f"count_if(_side = {side}) AS _rows{side}") for side in sides))
     is_dangling = ~is_incomplete(keys) & (F.col("_rows0") == 0)

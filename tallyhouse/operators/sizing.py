@@ -11,10 +11,7 @@ def _estimate(plan) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
-
-    Catalyst's estimate errs on the large side: it takes filters and groupings to keep all rows, and joins to pair all.
-    """
+    """Whether Spark will broadcast the table in a join, as its size is within `autoBroadcastJoinThreshold`."""
     return _estimate(df._jdf.queryExecution().optimizedPlan()) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

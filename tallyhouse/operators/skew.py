@@ -78,16 +78,14 @@ def _hot_join_keys(facts: DataFrame, keys: Sequence[str]) -> HotKeys:
 def spread_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, in which a key may be hot, to a dimension with few rows per key. The facts' columns come first.
 
-    A dimension that fits is broadcast. Otherwise the rows of hot keys are salted, and only their dimension rows are
-    repeated.
+    If Spark broadcasts the dimension, the facts aren't shuffled and skew does no harm. Otherwise the rows of hot keys
+    are salted, and only their dimension rows are repeated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be spread, as it would return the repeated dimension rows")
     keys = list(keys)
     rows = filled_rows(facts, keys) if how in ("inner", "left_semi") else facts
-    if fits_broadcast(dimension):
-        joined = rows.join(F.broadcast(dimension), keys, how)
-    elif hot := _hot_join_keys(facts, keys):
+    if not fits_broadcast(dimension) and (hot := _hot_join_keys(facts, keys)):
         # The partition id parts identical rows, and unlike a random number it is the same when a task is retried.
         salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), hot.pieces()).cast("int")
         repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))

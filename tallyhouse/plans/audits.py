@@ -96,7 +96,10 @@ def audit_strava_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_plan_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """List the users whose goal rows disagree on their premium plan, and how many row pairs do."""
+    """List the users whose goal rows disagree on their premium plan, and how many row pairs do.
+
+    The model stores one plan per user, so each of these users loses a plan in it.
+    """
     return plan_conflicts(merged_exports(spark, source)[STG_GOALS])
 
 
@@ -130,7 +133,11 @@ def audit_dependencies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_feed_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """Count the records that arrive through each combination of feeds. Merging the feeds doubles the shared ones."""
+    """Count the records that arrive through each combination of feeds. Merging the feeds doubles the shared ones.
+
+    A record is a goal key in the goals, and a whole cleaned row elsewhere. The duplicate reports of the child tables
+    look within one feed, and so miss these.
+    """
     tables = [STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, STG_SLOPE_HISTORY]
     flags = [f"in_{feed}" for feed in FEEDS]
     in_feed = [F.bool_or(F.col(FEED_COLUMN).eqNullSafe(feed)).alias(f"in_{feed}") for feed in FEEDS]

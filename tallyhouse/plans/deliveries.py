@@ -117,7 +117,11 @@ def extend_integrations(
 def append_datapoints(
     spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Append the delivered datapoints that aren't stored yet, continuing the ids, and return the appended rows."""
+    """Append the delivered datapoints that aren't stored yet, continuing the ids, and return the appended rows.
+
+    A row is skipped only if a stored row equals it in all six columns. Late entries, entries of unknown goals and
+    repeats within the delivery are all appended.
+    """
     table = VersionedTable(spark, Store(spark, target).path("current/datapoints"))
     staging = open_staging(spark, source, reread=[STG_DATAPOINTS])
     stored = table.read_or_start(lambda: derive_model(staging)["datapoints"])
@@ -133,7 +137,8 @@ def replace_feed(source: str, feed: str, export: DataFrame, target: str | None =
     if feed not in FEEDS:
         raise ValueError(f"the feed must be one of {FEEDS}, not {feed!r}")
     spark = export.sparkSession
-    store, staging = Store(spark, target), open_staging(spark, source)
+    store = Store(spark, target)
+    staging = open_staging(spark, source)
     tables = {name: VersionedTable(spark, store.path(f"current/{STG_DATAPOINTS}/{name}")) for name in FEEDS}
 
     def stored_rows(name: str) -> DataFrame:

@@ -38,21 +38,32 @@ def _text_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def ingest_csv(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, crlf: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    strict: bool = False,
+    crlf: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load each `<export>.csv` file or folder in `source`, and profile the text columns for comparison with the sender.
 
     `target` becomes a folder of exports. A record with the wrong field count or an unreadable number goes to
     `quarantine/malformed`, or with `strict` stops its table from being written. Set `crlf` for Windows line endings.
+
+    Text may hold line breaks, so each file is read by one task and a large export should come as many files. If no
+    text does, set `single_line` to have large files split.
     """
-    store, present = Store(spark, target), names_in(spark, source)
+    store = Store(spark, target)
+    present = names_in(spark, source)
     names = [name for name in EXPORT_SCHEMAS if f"{name}.csv" in present]
     if not names:
         raise FileNotFoundError(f"no CSV exports in {source}")
 
     def load(name: str) -> DataFrame:
-        schema, path = EXPORT_SCHEMAS[name], export_path(store.location, name)
-        records = read_csv(spark, join_path(source, f"{name}.csv"), schema, "\r\n" if crlf else "\n")
+        schema = EXPORT_SCHEMAS[name]
+        path = export_path(store.location, name)
+        line_separator = "\r\n" if crlf else "\n"
+        records = read_csv(spark, join_path(source, f"{name}.csv"), schema, line_separator, multi_line=not single_line)
         with pending_folder(spark, path) as pending:
             seen = Observation()
             counted = records.observe(seen, F.count(MALFORMED_RECORD).alias("malformed"))

@@ -34,7 +34,8 @@ def ledger_rows(staged_pledges: DataFrame) -> DataFrame:
 
     An event that was sent twice, or by two feeds, is charged once.
     """
-    events, hot = pledge_events(staged_pledges), hot_goals(staged_pledges)
+    events = pledge_events(staged_pledges)
+    hot = hot_goals(staged_pledges)
     ordered = OrderedGroups.of(events, GOAL_KEY, EVENT_ORDER, hot, reduce=DataFrame.distinct).scan(
         earlier_events=sum_before(F.lit(1)),
         last_amount=last_before(F.col("new_amount")),
@@ -53,5 +54,10 @@ def ledger_rows(staged_pledges: DataFrame) -> DataFrame:
 
 
 def pledge_ledger(spark: SparkSession, source: str) -> DataFrame:
-    """List each goal's pledge events in order, with the stake before and after each and the money it charged."""
+    """List each goal's pledge events in order, with the stake before and after each and the money it charged.
+
+    `seq` counts a goal's distinct events from 1. `amount_before` is the last stake stated before the event, or 0, and
+    `amount_after` the stake that the event leaves. A derailment's `charge` is the stake before it, if positive. Events
+    without a complete goal key or a time are left out. All revenue reports build on this ledger.
+    """
     return ledger_rows(open_staging(spark, source)[STG_PLEDGES]).drop("previous_logged_at")

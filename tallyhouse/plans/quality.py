@@ -43,7 +43,10 @@ NORMAL_MEDIAN_DEVIATION = 0.6745
 
 
 def check_staging_widths(spark: SparkSession, source: str) -> DataFrame:
-    """List the columns whose raw text is longer than staging allows, with how often and by how much."""
+    """List the columns whose raw text is longer than staging allows, with how often and by how much.
+
+    Spark stores text of any length, but a database that is loaded from these tables would refuse or cut it.
+    """
     exports = merged_exports(spark, source)
 
     def cell_lengths(table: str) -> DataFrame:
@@ -72,7 +75,8 @@ def unreadable_rows(table: str, raw: DataFrame) -> DataFrame:
 
 def report_unreadable_values(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the raw texts that would stop a strict run, and copy their rows to `quarantine/unreadable`."""
-    exports, store = merged_exports(spark, source), Store(spark, target)
+    exports = merged_exports(spark, source)
+    store = Store(spark, target)
 
     def quarantine(table: str) -> DataFrame:
         rows = store.write(f"quarantine/unreadable/{table}", unreadable_rows(table, exports[table]))
@@ -100,7 +104,11 @@ def report_unmatched_labels(spark: SparkSession, source: str) -> DataFrame:
 
 
 def profile_staging_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Give every staging column's nulls, exact number of distinct values and the rows of its most frequent value."""
+    """Give every staging column's nulls, exact number of distinct values and the rows of its most frequent value.
+
+    A large `top_count` in a key column means skew, and in another column often a placeholder that cleaning doesn't
+    know.
+    """
     staging = open_staging(spark, source)
     counts = stack_reports(for_each(spark, lambda table: value_counts(staging[table]), staging), "table_name")
     is_value = ~F.col("is_null")

@@ -19,7 +19,11 @@ from tallyhouse.sources.versioned import VersionedTable
 
 
 def dedupe_goals(spark: SparkSession, source: str) -> DataFrame:
-    """Reduce the goal rows to the most recently updated one per complete key, with the number of its `copies`."""
+    """Reduce the goal rows to the most recently updated one per complete key, with the number of its `copies`.
+
+    This makes the primary key hold, so that joins to the goals don't multiply rows. Ties go to the foremost feed and
+    then to the smallest values. Values of different rows are never mixed.
+    """
     return unique_goals(open_staging(spark, source)[STG_GOALS], count_as="copies")
 
 
@@ -66,7 +70,8 @@ def reattach_orphan_datapoints(
     versions = filled_rows(goals.select(*GOAL_KEY), GOAL_KEY).distinct()
     around = asof_join(orphans, versions, GOAL_NAME, "created_at", "created_at", before="earlier", after="later")
 
-    back, ahead = seconds_between("earlier", "created_at"), seconds_between("created_at", "later")
+    back = seconds_between("earlier", "created_at")
+    ahead = seconds_between("created_at", "later")
     distance = F.least(back, ahead)
     nearest = F.when(back == distance, F.col("earlier")).otherwise(F.col("later"))
     match = F.when(distance <= max_shift_hours * SECONDS_PER_HOUR, nearest)
@@ -84,7 +89,11 @@ def reattach_orphan_datapoints(
 
 
 def goal_version_history(spark: SparkSession, source: str) -> DataFrame:
-    """Number the versions of each goal, and give each its period of validity and its gap to the version before."""
+    """Number the versions of each goal, and give each its period of validity and its gap to the version before.
+
+    A version is valid from its `created_at` until `valid_to`, when the next one was created; the last `is_current`.
+    `gap_seconds` runs from the previous version's end and is negative where the two overlap.
+    """
     goals = open_staging(spark, source)[STG_GOALS]
     versions = OrderedGroups.of(goals, GOAL_NAME, ["created_at"], hot_goals(goals), reduce=unique_goals).scan(
         earlier_versions=sum_before(F.lit(1)),

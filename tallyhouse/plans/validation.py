@@ -49,7 +49,8 @@ def check_keys(
         own = tables[parent].select(*PRIMARY_KEYS[parent].columns)
         return count_key_violations(own, [tables[key.table].select(*key.columns) for key in references[parent]])
 
-    counts, found = for_each(spark, count, references), {}
+    counts = for_each(spark, count, references)
+    found = {}
     for parent, (_, not_unique, dangling) in counts.items():
         found |= {PRIMARY_KEYS[parent]: not_unique, **dict(zip(references[parent], dangling, strict=True))}
 
@@ -92,7 +93,10 @@ def _missing_from_goals(staging: TableSet, keys: list[str]) -> DataFrame:
 
 
 def check_user_references(spark: SparkSession, source: str) -> DataFrame:
-    """List the users that rows of the five child tables name but that own no goal row."""
+    """List the users that rows of the five child tables name but that own no goal row.
+
+    These rows break the foreign key to `users`. A null user breaks nothing.
+    """
     return _missing_from_goals(open_staging(spark, source), ["user_id"])
 
 

@@ -25,19 +25,22 @@ from tallyhouse.plans.model import derive_model
 from tallyhouse.plans.validation import KeyCheck, check_keys, key_report
 from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES
 from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS, entity_of, text_widths
-from tallyhouse.sources.exports import merged_exports
+from tallyhouse.sources.exports import export_bytes, merged_exports
 from tallyhouse.sources.files import absolute
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import Store, TableSet, clone_table
 
 _SETTINGS = "build/settings"
+_SETTINGS_COLUMNS = "source string, export_bytes bigint, strict boolean"
 
 
 class WarehouseBuild:
     """The tables of one warehouse. Asking for a table builds it, and what it depends on, unless it is finished."""
 
     def __init__(self, store: Store, source: str, strict: bool = False):
-        self.store, self.spark, self.strict = store, store.spark, strict
+        self.store = store
+        self.spark = store.spark
+        self.strict = strict
         self._record_settings(absolute(self.spark, source))
         self.exports = merged_exports(self.spark, source)
         self.staging = TableSet(self.spark, STAGING_TABLES, self._stage)
@@ -45,11 +48,12 @@ class WarehouseBuild:
         self.model = derive_model(self.staging, lambda name, derive: store.ensure(f"model/{name}", derive))
 
     def _record_settings(self, source: str) -> None:
-        settings = (source, self.strict)
+        """Refuse to mix the tables of two different builds. The size tells if exports were added or replaced."""
+        settings = (source, export_bytes(self.spark, source), self.strict)
         if not self.store.has(_SETTINGS):
-            self.store.write(_SETTINGS, literal_table(self.spark, [settings], "source string, strict boolean"))
+            self.store.write(_SETTINGS, literal_table(self.spark, [settings], _SETTINGS_COLUMNS))
         elif (begun := self.store.read(_SETTINGS).first()) != settings:
-            raise TableExistsError(f"{self.store.location} holds a build with other settings: {begun.asDict()}")
+            raise TableExistsError(f"{self.store.location} was built from other exports or settings: {begun.asDict()}")
 
     def _stage(self, table: str) -> DataFrame:
         return self.store.ensure(f"staging/{table}", lambda: clean(table, self.exports[table], self.strict))
@@ -125,7 +129,8 @@ def resume_warehouse(spark: SparkSession, source: str) -> DataFrame:
     store = Store(spark, source)
     reused = {table: store.has(f"staging/{table}") for table in STAGING_TABLES}
     reused |= {table: store.has(f"model/{table}") for table in MODEL_TABLES}
-    build = WarehouseBuild(store, *store.read(_SETTINGS).first())
+    begun = store.read(_SETTINGS).first()
+    build = WarehouseBuild(store, begun.source, begun.strict)
     sizes = build.run().row_counts | for_each(spark, lambda table: build.staging[table].count(), STAGING_TABLES)
     rows = [(table, sizes[table], was_finished) for table, was_finished in reused.items()]
     return literal_table(spark, rows, "table_name string, row_count bigint, reused boolean")
@@ -136,7 +141,9 @@ def clone_staging_tables(spark: SparkSession, source: str, target: str | None =
 
     If `source` holds raw exports, they are staged first.
     """
-    originals, copies, exports = Store(spark, source), Store(spark, target), merged_exports(spark, source)
+    originals = Store(spark, source)
+    copies = Store(spark, target)
+    exports = merged_exports(spark, source)
     if not originals.has("staging"):
         originals = Store(spark)
 

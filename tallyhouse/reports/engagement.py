@@ -77,7 +77,11 @@ def engagement_by_user(facts: Facts) -> DataFrame:
 
 
 def user_engagement_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Give one row per user with their plan, goals, outcomes, logging, derailments and charges."""
+    """Give one row per user with their plan, goals, outcomes, logging, derailments and charges.
+
+    Everything is matched by user alone, so `entries` includes repeats and entries of unknown goals. `active_days`
+    counts the UTC days on which the user logged anything. The segments and the revenue regression start from this.
+    """
     return engagement_by_user(Facts(spark, source)).drop("has_credit_card")
 
 
@@ -128,8 +132,13 @@ def goal_logging_streaks(spark: SparkSession, source: str) -> DataFrame:
 def dormant_goals(
     spark: SparkSession, source: str, as_of: date = date(2020, 1, 1), min_idle_days: int = 30
 ) -> DataFrame:
-    """List the ongoing, unarchived goals that have gone unlogged, with the money still at stake on each."""
-    facts, now = Facts(spark, source), midnight(as_of)
+    """List the ongoing, unarchived goals that have gone unlogged, with the money still at stake on each.
+
+    `idle_days` runs from the last entry before `as_of`, or from the goal's creation if it has none. Entries and pledge
+    events from `as_of` on are ignored, so the list can be made for a past day.
+    """
+    facts = Facts(spark, source)
+    now = midnight(as_of)
     is_past = F.col("logged_at") < now
     entries = facts.entries_with(*GOAL_KEY, "logged_at").where(is_past)
     last_logged = entries.groupBy(*GOAL_KEY).agg(F.max("logged_at").alias("last_logged_at"))
@@ -166,7 +175,8 @@ def entry_delay_profile(spark: SparkSession, source: str) -> DataFrame:
 
     One day either way can be due to time zones, and counts as neither early nor late.
     """
-    keys, delay = ["data_source", "month"], F.col("delay")
+    keys = ["data_source", "month"]
+    delay = F.col("delay")
     entries = Facts(spark, source).entries_with("logged_at", "entry_date")
     delays = entries.withColumns({"month": month_of("logged_at"), "delay": days_between("entry_date", "logged_at")})
     ranked = rank_values(histogram(delays, keys, "delay"), keys, "delay")

@@ -33,7 +33,8 @@ def approx_active_users(spark: SparkSession, source: str, target: str | None = N
     )
     stored = Store(spark, target).write("sketches/daily_users", days)
 
-    day, everything = F.col("day").cast("string"), F.lit("all")
+    day = F.col("day").cast("string")
+    everything = F.lit("all")
     periods = F.array(F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), everything)
     return (
         stored.withColumn("data_source", F.explode(F.array("data_source", everything)))

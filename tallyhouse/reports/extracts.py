@@ -75,7 +75,8 @@ def sample_users_extract(
     A hash of the user id decides, so every table is thinned as it is read, reruns choose the same users, and keys
     still join. The extract has the layout of a warehouse's staging, so the reports can run on it.
     """
-    staging, store = Facts(spark, source).staging, Store(spark, target)
+    staging = Facts(spark, source).staging
+    store = Store(spark, target)
     is_chosen = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "user_id"), 32) < fraction * 2**32
 
     def extract(table: str) -> DataFrame:

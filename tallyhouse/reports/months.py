@@ -7,7 +7,8 @@ numbered 1 to 12 within the report year; 0 is the December before and -1 stands
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EARLIEST, _LAST = -1, 12
+_EARLIEST = -1
+_LAST = 12
 
 
 def month_number(time: str, year: int) -> Column:

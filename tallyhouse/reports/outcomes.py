@@ -19,8 +19,13 @@ from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_FITBIT, STG_STRAVA
 
 
 def goal_success_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Give success rates by goal type, tracking and the owner's plan, with every subtotal marked `all`."""
-    facts, dimensions = Facts(spark, source), ["goal_type", "tracking", "plan"]
+    """Give success rates by goal type, tracking and the owner's plan, with every subtotal marked `all`.
+
+    Each goal version counts once. `success_rate` is the share won among the finished goals, so ongoing ones don't
+    lower it.
+    """
+    facts = Facts(spark, source)
+    dimensions = ["goal_type", "tracking", "plan"]
     # Counting first leaves a few rows per user to join, however many goals one user owns.
     per_user = facts.goals.groupBy("user_id", goal_type(), tracking()).agg(
         F.count("*").alias("goals"), *won_and_lost(), count_status(ONGOING, "ongoing")
@@ -75,7 +80,11 @@ def goal_restart_outcomes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tracking_method_comparison(spark: SparkSession, source: str) -> DataFrame:
-    """Compare manual logging and each integration by goals, users, entries per goal, derailments and success."""
+    """Compare manual logging and each integration by goals, users, entries per goal, derailments and success.
+
+    A goal's `method` is its integration, or `manual`. `median_entries` is exact and counts goals without entries as 0,
+    so that a few script-fed goals can't make a method look busy.
+    """
     facts = Facts(spark, source)
     goals = facts.goals.withColumn("method", F.coalesce(F.lower("autodata_source"), F.lit("manual")))
     derailments = facts.derailments.groupBy(*GOAL_KEY).agg(F.count("*").alias("derailments"))
@@ -124,8 +133,13 @@ def strava_group_outcomes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fitbit_metric_trends(spark: SparkSession, source: str) -> DataFrame:
-    """Give the mean and the exact median of the values logged for each fitbit metric in each month."""
-    facts, keys = Facts(spark, source), ["metric", "month"]
+    """Give the mean and the exact median of the values logged for each fitbit metric in each month.
+
+    Entries of any feed are matched to the metrics of their goal, and dated by the day that they count for. A goal with
+    two metrics counts under both. A mean far from the median points to typing slips.
+    """
+    facts = Facts(spark, source)
+    keys = ["metric", "month"]
     metrics = facts.staging[STG_FITBIT].select(*GOAL_KEY, known_label(FITBIT_METRICS, "metrics").alias("metric"))
     entries = facts.entries.where(is_finite("value")).select(*GOAL_KEY, month_of("entry_date").alias("month"), "value")
     measured = spread_join(entries, filled_rows(metrics, metrics.columns).distinct(), GOAL_KEY)

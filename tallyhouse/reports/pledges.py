@@ -16,7 +16,11 @@ from tallyhouse.sources.literals import literal_table
 
 
 def monthly_derailments(spark: SparkSession, source: str) -> DataFrame:
-    """Count derailments, the goals and users behind them and the money charged, by month and goal type."""
+    """Count derailments, the goals and users behind them and the money charged, by month and goal type.
+
+    A derailment is paid if there was money at stake. Those of unlisted goals or types count under `unknown`, so the
+    charges add up to the ledger's.
+    """
     facts = Facts(spark, source)
     goal_months = (
         facts.ledger.where(is_derailment())
@@ -41,7 +45,11 @@ def monthly_derailments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pledge_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count the moves from one stake to another by event code, with their share and the mean time since the last."""
+    """Count the moves from one stake to another by event code, with their share and the mean time since the last.
+
+    `share` is taken among all moves from the same stake. A goal's first event is no move, and a missing code is shown
+    as `-`. This is the best evidence that the exports give for what the codes mean.
+    """
     moves = reusable(
         Facts(spark, source)
         .ledger.where("seq > 1")
@@ -55,7 +63,11 @@ def pledge_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def entries_by_pledge_level(spark: SparkSession, source: str) -> DataFrame:
-    """Count each month's entries, goals and logged goal-days by the stake that was in force at the time of logging."""
+    """Count each month's entries, goals and logged goal-days by the stake that was in force at the time of logging.
+
+    An entry gets the last stake stated at or before its logging time, or 0. `entries` per goal or per goal-day then
+    shows whether people log more when more is at stake.
+    """
     facts = Facts(spark, source)
     columns = [*GOAL_KEY, "logged_at"]
     stakes = facts.pledge_events.groupBy(*columns).agg(last_stated_amount().alias("stake"))
@@ -75,7 +87,8 @@ def entries_around_derailments(spark: SparkSession, source: str, year: int = REP
 
     Both sides are counted per goal and day, and meet only within blocks of days as long as the span looked at.
     """
-    facts, span = Facts(spark, source), 2 * days + 1
+    facts = Facts(spark, source)
+    span = 2 * days + 1
     derailed = reusable(
         facts.derailments.where(F.year("logged_at") == year)
         .groupBy(*GOAL_KEY, F.unix_date(day_of("logged_at")).alias("derailed_on"))

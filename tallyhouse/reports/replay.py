@@ -137,7 +137,8 @@ def replay_goal_derailments(
     )
 
     nearby = Window.partitionBy(*GOAL_KEY).orderBy(F.unix_date("day")).rangeBetween(-tolerance_days, tolerance_days)
-    slip_nearby, record_nearby = F.count("shortfall").over(nearby) > 0, F.sum("recorded_derailments").over(nearby) > 0
+    slip_nearby = F.count("shortfall").over(nearby) > 0
+    record_nearby = F.sum("recorded_derailments").over(nearby) > 0
     finding = (
         F.when(slip_nearby & record_nearby, "confirmed")
         .when(slip_nearby, "unrecorded")

@@ -11,7 +11,9 @@ from tallyhouse.reports.months import for_each_month, has_month, month_number, m
 from tallyhouse.sources.literals import calendar
 
 # Days since a user's first goal: the early days, the days that follow, and those in which logging counts as retained.
-EARLY_DAYS, LATER_DAYS, RETENTION_DAYS = (0, 29), (30, 89), (60, 89)
+EARLY_DAYS = (0, 29)
+LATER_DAYS = (30, 89)
+RETENTION_DAYS = (60, 89)
 # The fewest early days with entries that reach each level of activity.
 ACTIVITY_LEVELS = {"high": 20, "medium": 10, "low": 1, "none": 0}
 
@@ -22,7 +24,11 @@ def _active_months(facts: Facts, year: int) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Give the share of each cohort that logs in each month of a year. A user's first goal decides their cohort."""
+    """Give the share of each cohort that logs in each month of a year. A user's first goal decides their cohort.
+
+    Every cohort has a row for each month from its own on, also if nobody was active. Cohorts of earlier years are
+    included, and `months_since` lines the cohorts up by age.
+    """
     facts = Facts(spark, source)
     patterns = (
         facts.signups.join(_active_months(facts, year), "user_id", "left")
@@ -43,10 +49,15 @@ def cohort_retention(spark: SparkSession, source: str, year: int = REPORT_YEAR)
 
 
 def monthly_user_flows(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Split each month's active users into new, retained and returned ones, and count those who just left."""
+    """Split each month's active users into new, retained and returned ones, and count those who just left.
+
+    A user is active in a month if they log an entry in it. They are new if they never did before, retained if they
+    also did in the previous month, and otherwise returned. Churned users were active in the previous month only.
+    """
     patterns = _active_months(Facts(spark, source), year).groupBy("months").agg(F.count("*").alias("users"))
     number = F.col("number")
-    is_active, was_active = has_month("months", number), has_month("months", number - 1)
+    is_active = has_month("months", number)
+    was_active = has_month("months", number - 1)
     has_history = F.col("months").bitwiseAND(months_before(number)) != 0
     flows = {
         "active_users": is_active,
@@ -72,7 +83,8 @@ def retention_by_early_behavior(spark: SparkSession, source: str, year: int = RE
     charges = derailments.groupBy("user_id", day_of("logged_at").alias("day")).agg(F.sum("charge").alias("charge"))
     days = facts.daily_entries("user_id").unionByName(charges, allowMissingColumns=True)
 
-    age, logged = F.datediff("day", "first_day"), F.isnotnull("entries")
+    age = F.datediff("day", "first_day")
+    logged = F.isnotnull("entries")
     users = (
         newcomers.join(days, "user_id", "left")
         .groupBy("user_id")

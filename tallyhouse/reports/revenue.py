@@ -20,8 +20,13 @@ REVENUE = "decimal(20,2)"
 
 
 def plan_subscription_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Count each plan's users, their cards and ongoing goals, and the fees that they pay per month."""
-    facts, plans = Facts(spark, source), lookup_table(spark, PREMIUM_PLANS)
+    """Count each plan's users, their cards and ongoing goals, and the fees that they pay per month.
+
+    Users without a plan, or with one that isn't on the price list, are listed under `none`, so that all users are
+    counted.
+    """
+    facts = Facts(spark, source)
+    plans = lookup_table(spark, PREMIUM_PLANS)
     ongoing = facts.goals.groupBy("user_id").agg(count_status(ONGOING, "ongoing_goals"))
     subscribers = (
         facts.users.join(ongoing, "user_id", "left")
@@ -104,7 +109,10 @@ def cohort_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) ->
 
 
 def revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """Split the paying users into tenths, heaviest payers first, and give each tenth's share of all charges."""
+    """Split the paying users into tenths, heaviest payers first, and give each tenth's share of all charges.
+
+    `cumulative_share` covers a tenth and all heavier ones, which shows how much revenue rests on few users.
+    """
     totals = Facts(spark, source).charges_by("user_id").where("charged > 0")
     ranked = surrogate_key(totals.selectExpr("charged AS total", "-charged AS descending"), ["descending"], "rank")
     deciles = (
@@ -128,7 +136,8 @@ def daily_money_at_stake(spark: SparkSession, source: str, year: int = REPORT_YE
     Goals aren't expanded into days. Opening a goal and changing its stake are steps, which its end takes back; the
     steps are summed per day and then accumulated over the calendar.
     """
-    facts, new_year = Facts(spark, source), F.lit(date(year, 1, 1))
+    facts = Facts(spark, source)
+    new_year = F.lit(date(year, 1, 1))
     measures = ["open_goals", "staked_goals", "amount_at_stake"]
     stake_steps = facts.ledger.groupBy(*GOAL_KEY, day_of("logged_at").alias("day")).agg(
         F.expr("sum(int(amount_after > 0) - int(amount_before > 0)) AS staked_goals"),

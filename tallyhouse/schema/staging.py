@@ -16,7 +16,9 @@ STG_STRAVA = "stg_strava_autodata"
 STAGING_TABLES = [STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, STG_SLOPE_HISTORY, STG_FITBIT, STG_STRAVA]
 
 # Values of completion_status.
-LOST, WON, ONGOING = 0, 1, 2
+LOST = 0
+WON = 1
+ONGOING = 2
 
 # Raw rows that agree in these columns are duplicates.
 DUPLICATE_KEYS = {

@@ -28,12 +28,14 @@ def write_csv(df: DataFrame, target: str) -> None:
         df.write.options(**_DIALECT, lineSep="\n").csv(pending)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_separator: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_separator: str = "\n", multi_line: bool = True
+) -> DataFrame:
     """Read CSV files by position under a declared schema, with `MALFORMED_RECORD` as a last column.
 
-    Text may hold line breaks, so a file can't be split: large exports should come as many files.
+    With `multi_line`, text may hold line breaks, but a file can't be split between tasks.
     """
     # Spark reads quoted empty text as null too, unless null has a spelling of its own. No file can contain this one.
     options = {**_DIALECT, "nullValue": uuid4().hex, "columnNameOfCorruptRecord": MALFORMED_RECORD}
     reader = spark.read.schema(StructType(list(schema)).add(MALFORMED_RECORD, "string"))
-    return reader.options(**options, multiLine=True, lineSep=line_separator, mode="PERMISSIVE").csv(path)
+    return reader.options(**options, multiLine=multi_line, lineSep=line_separator, mode="PERMISSIVE").csv(path)

@@ -8,7 +8,7 @@ from tallyhouse.operators.columns import project_columns
 from tallyhouse.operators.loading import stage_load, union_sources
 from tallyhouse.schema.exports import EXPORT_SCHEMAS, FEED_COLUMN, FEEDS, INTEGRATION_COLUMNS
 from tallyhouse.schema.staging import STAGING_TABLES, entity_of
-from tallyhouse.sources.files import exists, join_path
+from tallyhouse.sources.files import bytes_in, exists, join_path
 from tallyhouse.sources.tables import TableSet
 
 
@@ -17,13 +17,19 @@ def export_path(source: str, name: str) -> str:
     return join_path(source, f"{name}.parquet")
 
 
+def export_bytes(spark: SparkSession, source: str) -> int:
+    """The size of the exports in a folder, later deliveries aside."""
+    return sum(bytes_in(spark, export_path(source, name)) for name in EXPORT_SCHEMAS if not name.startswith("next_"))
+
+
 def scan_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One export under its declared schema.
 
     Feeds are bound by position, since their headers vary. The integration exports are read by name, since they
     carry further columns; some call the user column `user`.
     """
-    raw, schema = spark.read.parquet(export_path(source, name)), EXPORT_SCHEMAS[name]
+    raw = spark.read.parquet(export_path(source, name))
+    schema = EXPORT_SCHEMAS[name]
     if name in INTEGRATION_COLUMNS:
         found = {column.lower(): column for column in raw.columns}
         found.setdefault("username", found.get("user", "username"))

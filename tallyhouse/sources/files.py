@@ -27,6 +27,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toString()
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of a file or of everything in a folder; 0 if it is missing."""
+    system, resolved = _resolve(spark, path)
+    return system.getContentSummary(resolved).getLength() if system.exists(resolved) else 0
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, resolved = _resolve(spark, folder)

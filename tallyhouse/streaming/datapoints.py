@@ -22,7 +22,8 @@ def stream_clean_datapoints(
 ) -> DataFrame:
     """Clean datapoint files as they arrive and append them to a staging table, each row exactly once."""
     job = StreamJob("clean_datapoints", spark, source, target, files_per_batch, every)
-    rows, path = job.datapoints(), job.store.path(STG_DATAPOINTS)
+    rows = job.datapoints()
+    path = job.store.path(STG_DATAPOINTS)
     job.run(rows.writeStream.format("parquet").option("path", path))
     return spark.read.schema(rows.schema).parquet(path)
 

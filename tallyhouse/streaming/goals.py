@@ -35,7 +35,8 @@ def stream_goal_upserts(
     """
     job = StreamJob("goal_upserts", spark, delivery or source, target, files_per_batch, every)
     changes = standardize(STG_GOALS, job.read("next_goals")).withColumn("is_streamed", F.lit(True))
-    table, staging = job.table("goals", changes.schema, key=GOAL_KEY), open_staging(spark, source)
+    table = job.table("goals", changes.schema, key=GOAL_KEY)
+    staging = open_staging(spark, source)
     table.read_or_start(lambda: unique_goals(staging[STG_GOALS]).withColumn("is_streamed", F.lit(False)))
 
     def merge(rows: DataFrame, batch: int) -> None:

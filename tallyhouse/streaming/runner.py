@@ -58,7 +58,8 @@ class StreamJob:
         files_per_batch: int | None,
         every: str | None,
     ):
-        self.spark, self.source = spark, source
+        self.spark = spark
+        self.source = source
         self.store = Store(spark, Store(spark, target).path(f"streams/{name}"))
         self._files_per_batch = files_per_batch
         self._trigger = {"processingTime": every} if every else {"availableNow": True}

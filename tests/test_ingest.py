@@ -55,10 +55,11 @@ def test_csv_keeps_any_mix_of_special_characters(spark, rows):
     _assert_round_trip(spark, "a string, b string, c string", rows)
 
 
+@pytest.mark.parametrize("single_line", [False, True])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_malformed_records_are_quarantined(spark, tmp_path, target, line_end):
+def test_malformed_records_are_quarantined(spark, tmp_path, target, line_end, single_line):
     (tmp_path / "main_datapoints.csv").write_text(DATAPOINT_CSV, newline=line_end)
-    profile = ingest_csv(spark, str(tmp_path), target, crlf=line_end == "\r\n")
+    profile = ingest_csv(spark, str(tmp_path), target, crlf=line_end == "\r\n", single_line=single_line)
 
     assert_same_rows(scan_raw(spark, target, "main_datapoints"), [("ann", "read", None, "", 1.5, "-")])
     quarantined = Store(spark, target).read("quarantine/malformed/main_datapoints").collect()

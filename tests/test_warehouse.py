@@ -63,10 +63,26 @@ def test_building_again_changes_nothing(spark, built, messy, job):
 
 
 def test_a_build_is_not_continued_from_other_exports(spark, built, empty):
-    with pytest.raises(TableExistsError, match="other settings"):
+    with pytest.raises(TableExistsError, match="other exports"):
         warehouse.build_warehouse(spark, empty, built.location)
 
 
+def test_a_build_is_not_continued_after_its_exports_changed(spark, tmp_path, target):
+    warehouse.WarehouseBuild(Store(spark, target), write_exports(tmp_path))
+    write_exports(tmp_path, main_goals=[SOUND_GOAL])
+    with pytest.raises(TableExistsError, match="other exports"):
+        warehouse.resume_warehouse(spark, target)
+
+
+def test_resuming_builds_only_the_missing_tables(spark, messy, built, target):
+    warehouse.WarehouseBuild(Store(spark, target), messy).model.load("users")
+    before = file_states(target)
+    resumed = warehouse.resume_warehouse(spark, target)
+    assert {row.table_name for row in resumed.where("reused").collect()} == {"stg_goals", "users"}
+    assert before.items() < file_states(target).items()
+    assert_same_rows(Store(spark, target).read("model/datapoints"), built.read("model/datapoints"))
+
+
 def test_the_model_can_be_queried_in_sql(spark, built):
     sql = "SELECT count(*) FROM goals JOIN completion_status AS s ON status_id = s.id WHERE s.type = 'won'"
     won = built.read("staging/stg_goals").where("completion_status = 1").count()
