@@ -1,5 +1,7 @@
 """Streams of datapoints: cleaned, deduplicated, counted and validated. See `runner` for the common options."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def stream_dedupe_datapoints(
         .drop("is_new")
     )
     table = job.table("entries", first_sightings.schema)
-    job.for_each_batch(first_sightings, lambda rows, batch: write_batch(table, rows, batch))
+    job.for_each_batch(first_sightings, partial(write_batch, table), large_state=True)
     return table.read()
 
 
@@ -73,7 +75,7 @@ def stream_hourly_entry_counts(
         )
     )
     table = job.table("counts", counts.schema, key=[FEED_COLUMN, "hour_start"])
-    job.for_each_batch(counts, lambda rows, batch: write_batch(table, rows, batch))
+    job.for_each_batch(counts, partial(write_batch, table))
     return table.read()
 
 

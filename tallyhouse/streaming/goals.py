@@ -1,6 +1,7 @@
 """Streams of goal changes. See `runner` for the common options."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,5 +83,5 @@ def stream_new_goal_activation(
         .withColumn("seconds_to_first", seconds_between("created_at", "first_logged_at"))
     )
     table = job.table("activation", activation.schema, key=GOAL_KEY)
-    job.for_each_batch(activation, lambda rows, batch: write_batch(table, rows, batch))
+    job.for_each_batch(activation, partial(write_batch, table), large_state=True)
     return table.read()

@@ -4,8 +4,8 @@ Every job takes the same options. `target` holds its tables and its checkpoint;
 continues where it stopped. By default it processes the files that are there and returns. With `every`, such as
 `"5 minutes"`, it keeps watching for more. `files_per_batch` limits the files read from each export per micro-batch.
 
-No job sets a watermark: exports are resent and back-filled months late, and such rows must still count. State is
-therefore kept in RocksDB instead of the executors' memory, unless the session names a state store of its own.
+No job sets a watermark: exports are resent and back-filled months late, and such rows must still count. State that
+grows with the data is therefore kept in RocksDB, unless the session names a state store of its own, or in a table.
 """
 
 from collections.abc import Callable
@@ -77,9 +77,10 @@ class StreamJob:
         """One of the job's tables."""
         return VersionedTable(self.spark, self.store.path(name), key or [], schema)
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Start the query and wait for it."""
-        unset = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
+    def run(self, writer: DataStreamWriter, large_state: bool = False) -> None:
+        """Start the query and wait for it. `large_state` says that its state may outgrow the executors' memory."""
+        wanted = _STATE_ON_DISK if large_state else {}
+        unset = {name: value for name, value in wanted.items() if self.spark.conf.get(name, None) is None}
         # A query copies the session's settings when it starts.
         with changed_settings(self.spark, unset):
             query = writer.option("checkpointLocation", self.store.path("checkpoint")).trigger(**self._trigger).start()
@@ -88,11 +89,13 @@ class StreamJob:
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], large_state: bool = False
+    ) -> None:
         """Run the query, passing each micro-batch's new or changed rows and its number to `handle`."""
 
         def handle_and_tidy(rows: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):
                 handle(rows, batch)
 
-        self.run(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy))
+        self.run(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy), large_state)

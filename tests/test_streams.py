@@ -97,7 +97,8 @@ def test_a_stream_binds_columns_by_position_and_can_start_on_an_empty_folder(spa
     assert_same_rows(cleaned, [("2", "2", None, None, 2.0, None, "main")])
 
 
-def test_a_stream_leaves_the_session_settings_alone(spark, empty):
+def test_large_state_goes_to_rocksdb_without_changing_the_session(spark, empty, target):
     before = spark.conf.getAll
-    datapoints.stream_hourly_entry_counts(spark, empty)
+    datapoints.stream_dedupe_datapoints(spark, empty, target)
+    assert "RocksDBStateStoreProvider" in Path(target, "streams/dedupe_datapoints/checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == before
