@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import IntegrityError
 from tallyhouse.sources.files import join_path, names_in
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.tables import create_table_as
@@ -50,8 +51,11 @@ class VersionedTable:
         return bool(self._versions())
 
     def has_batch(self, batch: int) -> bool:
-        """Whether a stream's micro-batch is already in the table."""
-        return any(version.batch >= batch for version in self._versions())
+        """Whether a stream's micro-batch is already in the table. Only the last one can ever be replayed."""
+        last = max((version.batch for version in self._versions()), default=-1)
+        if batch < last:
+            raise IntegrityError(f"{self.path} holds micro-batch {last}, but its stream's checkpoint is at {batch}")
+        return batch == last
 
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The current rows, after writing `first_rows` if the table doesn't exist yet."""

@@ -117,7 +117,7 @@ def test_no_single_typo_slips_through(spark):
     assert_maps(spark, lambda df: conversions.parse_date(df, ["x"], "null"), dates)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 2**33), st.integers(-840, 840)), min_size=30, max_size=60))
 def test_every_spelling_of_an_instant_gives_that_instant(spark, spellings):
     instants, offsets = {}, {}

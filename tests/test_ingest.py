@@ -49,7 +49,7 @@ def test_csv_keeps_every_kind_of_number(spark):
     _assert_round_trip(spark, "value double, days int", [(value, days) for value in doubles for days in (-1, None)])
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.none() | st.text('a ,"\\\r\n\0#é', max_size=5)] * 3), min_size=50, max_size=100))
 def test_csv_keeps_any_mix_of_special_characters(spark, rows):
     _assert_round_trip(spark, "a string, b string, c string", rows)

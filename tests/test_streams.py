@@ -1,5 +1,7 @@
 """Streams give the same tables however the rows arrive and wherever a run stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -89,6 +91,23 @@ def test_a_late_raise_changes_an_earlier_charge(spark, tmp_path, target):
     assert arrive("late", ("2019-02-01", "P++", "30")) == (10, 30)
 
 
+def test_a_watching_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, target):
+    source = _deliver(tmp_path, "first", main_datapoints=[{"value": 1.0}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(datapoints.stream_clean_datapoints, spark, source, target, every="200 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                write_export(tmp_path / "upload.parquet", "main_datapoints", [{"value": 2.0}])
+                (tmp_path / "upload.parquet").rename(tmp_path / "main_datapoints.parquet" / "second.parquet")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result().select("value"), [(1.0,), (2.0,)])
+
+
 def test_a_stream_binds_columns_by_position_and_can_start_on_an_empty_folder(spark, tmp_path):
     for feed in FEEDS:
         (tmp_path / f"{feed}_datapoints.parquet").mkdir()

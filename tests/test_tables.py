@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.errors import TableExistsError
+from tallyhouse.errors import IntegrityError, TableExistsError
 from tallyhouse.sources import versioned
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.tables import Store, TableSet, clone_table, create_table_as, fingerprint
@@ -78,6 +78,13 @@ def test_upserts_replace_delete_and_are_folded_in_time(spark, target, monkeypatc
     assert_same_rows(first, [("a", 1), ("b", 1), ("c", 1)])
 
 
+def test_a_stream_that_lost_its_checkpoint_is_not_silently_skipped(spark, target):
+    stakes = VersionedTable(spark, target)
+    stakes.append(_stakes(spark, ("a", 1)), batch=7)
+    with pytest.raises(IntegrityError, match="checkpoint is at 0"):
+        stakes.has_batch(0)
+
+
 def test_a_failed_change_leaves_the_table_readable(spark, target):
     stakes = VersionedTable(spark, target, key=["goal"])
     stakes.replace(_stakes(spark, ("a", 5)))
