@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 RIDGE_PENALTY = 0.01
 
+# Merging the tasks' partial sums can give a constant column a standard deviation up to this instead of 0.
+ROUNDING_NOISE = 1e-12
+
 
 def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
     labelled = examples.select(F.col(label).cast("double").alias("label"), *features)

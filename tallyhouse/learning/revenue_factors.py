@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.fitting import ROUNDING_NOISE
 from tallyhouse.reports.engagement import engagement_by_user
 from tallyhouse.reports.facts import Facts
 from tallyhouse.sources.literals import literal_table
@@ -20,7 +21,9 @@ def _solve(rows: int, means: np.ndarray, covariances: np.ndarray) -> list[tuple[
     with_response = covariances[:-1, -1]
     freedom = rows - len(means)
     spreads = np.sqrt(np.diag(terms))
-    if freedom < 1 or not spreads.all() or np.linalg.eigvalsh(terms / np.outer(spreads, spreads))[0] < _DEPENDENCE:
+    if freedom < 1 or spreads.min() < ROUNDING_NOISE:
+        return None
+    if np.linalg.eigvalsh(terms / np.outer(spreads, spreads)).min() < _DEPENDENCE:
         return None
     inverse = np.linalg.inv(terms)
     slopes = inverse @ with_response

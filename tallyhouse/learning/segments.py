@@ -2,10 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
+from tallyhouse.learning.fitting import ROUNDING_NOISE
 from tallyhouse.reports.engagement import engagement_by_user
 from tallyhouse.reports.facts import Facts
 from tallyhouse.sources.literals import literal_table
@@ -25,6 +26,11 @@ def _scaling(users: DataFrame) -> list[tuple[str, float, float]]:
     return [(measure, mean, deviation) for measure, (mean, deviation) in zip(MEASURES, moments.first(), strict=True)]
 
 
+def _standardized(measure: str, mean: float | None, deviation: float | None) -> Column:
+    is_constant = deviation is None or deviation < ROUNDING_NOISE
+    return F.lit(0.0) if is_constant else (F.log1p(measure) - mean) / deviation
+
+
 def _with_segments(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(1))
@@ -42,7 +48,7 @@ def segment_users(spark: SparkSession, source: str, target: str | None = None, s
     """
     users = materialize(engagement_by_user(Facts(spark, source)).select("user_id", *MEASURES))
     scaling = _scaling(users)
-    scaled = [(F.log1p(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
+    scaled = [_standardized(*measure) for measure in scaling]
     placed = _with_segments(users.withColumns(dict(zip(_AXES, scaled, strict=True))), segments)
 
     means = placed.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
@@ -52,5 +58,6 @@ def segment_users(spark: SparkSession, source: str, target: str | None = None, s
         draft.write("scaling", literal_table(spark, scaling, "measure string, log_mean double, log_deviation double"))
         draft.write("centers", centers)
 
+    # There is one center per segment, however many users there are.
     distance = sum(F.pow(F.col(axis) - F.col(f"mean_{axis}"), 2) for axis in _AXES).alias("squared_distance")
     return placed.join(F.broadcast(centers), "segment").select(*users.columns, "segment", distance)

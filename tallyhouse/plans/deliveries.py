@@ -14,7 +14,7 @@ from tallyhouse.operators.columns import add_constant
 from tallyhouse.operators.dimensions import label_counts, number_by_frequency
 from tallyhouse.operators.duplicates import unseen_rows
 from tallyhouse.operators.integrity import is_incomplete
-from tallyhouse.operators.loading import union_all, union_sources
+from tallyhouse.operators.loading import stack_reports, union_all, union_sources
 from tallyhouse.operators.numbering import surrogate_key
 from tallyhouse.plans.cleaning import RAW_ROW, open_staging, standardize, standardize_beside_raw
 from tallyhouse.plans.model import derive_model, lookup_table, unique_goals, user_rows
@@ -66,25 +66,29 @@ def upsert_goals(spark: SparkSession, source: str, target: str | None = None, de
     return _apply(table, changes.select(*stored.columns, action.alias("action")))
 
 
+def dated_users(staged_goals: DataFrame) -> DataFrame:
+    """The users, each with the latest `updated_at` of their goal rows."""
+    latest = staged_goals.groupBy(F.col("user_id").alias("id")).agg(F.max("updated_at").alias("updated_at"))
+    return user_rows(staged_goals).join(latest, "id")
+
+
+def newer_users(users: DataFrame, delivery: str) -> DataFrame:
+    """What a delivery says about each user, if that is newer than their row in `dated_users`, given as `stored`."""
+    delivered = standardize(STG_GOALS, scan_raw(users.sparkSession, delivery, "next_goals"))
+    return _newer_rows(user_rows(delivered, prefer_latest=True), users, ["id"])
+
+
 def upsert_users(spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None) -> DataFrame:
     """Add a delivery's new users and apply its plan and card changes; return all users with the `action` taken.
 
     The stored table also remembers each user's latest `updated_at`, so that a resent old row can't undo a change.
     """
-
-    def first_users() -> DataFrame:
-        goals = open_staging(spark, source)[STG_GOALS]
-        latest = goals.groupBy(F.col("user_id").alias("id")).agg(F.max("updated_at").alias("updated_at"))
-        return user_rows(goals).join(latest, "id")
-
     table = VersionedTable(spark, Store(spark, target).path("current/users"), ["id"])
-    stored = table.read_or_start(first_users)
-    delivered = standardize(STG_GOALS, scan_raw(spark, delivery or source, "next_goals"))
+    stored = table.read_or_start(lambda: dated_users(open_staging(spark, source)[STG_GOALS]))
 
     is_same = F.expr("has_credit_card = stored.has_credit_card AND premium_plan_id <=> stored.premium_plan_id")
     action = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
-    changes = _newer_rows(user_rows(delivered, prefer_latest=True), stored, ["id"])
-    users = _apply(table, changes.select(*stored.columns, action.alias("action")))
+    users = _apply(table, newer_users(stored, delivery or source).select(*stored.columns, action.alias("action")))
 
     tables = {"users": table.read(), "premium_plans": lookup_table(spark, PREMIUM_PLANS)}
     check_keys(spark, tables, [key for key in ALL_KEYS if key.table == "users"], strict=True)
@@ -129,6 +133,25 @@ def append_datapoints(
     return table.append(surrogate_key(unseen_rows(delivered.select(*ENTRY_COLUMNS), stored), start=_next_id(stored)))
 
 
+def merge_delivery(
+    spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Merge a whole delivery, and count the rows that it inserted or updated in each table.
+
+    Each table is merged before those that refer to it, so a stop in between leaves no new row without its parent.
+    """
+    arguments = spark, source, Store(spark, target).location, delivery
+    inserted = F.lit("inserted").alias("action")
+    actions = {
+        "autodata_integrations": extend_integrations(*arguments).where("is_new").select(inserted),
+        "users": upsert_users(*arguments).select("action"),
+        "goals": upsert_goals(*arguments).select("action"),
+        "datapoints": append_datapoints(*arguments).select(inserted),
+    }
+    changes = stack_reports(actions, "table_name").where("action != 'kept'")
+    return changes.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))
+
+
 def replace_feed(source: str, feed: str, export: DataFrame, target: str | None = None) -> DataFrame:
     """Replace one feed of the staged datapoints by a raw export, and compare the rows per feed and month.
 

@@ -38,6 +38,7 @@ def ledger_rows(staged_pledges: DataFrame) -> DataFrame:
     hot = hot_goals(staged_pledges)
     ordered = OrderedGroups.of(events, GOAL_KEY, EVENT_ORDER, hot, reduce=DataFrame.distinct).scan(
         earlier_events=sum_before(F.lit(1)),
+        earlier_derailments=sum_before(is_derailment().cast("int")),
         last_amount=last_before(F.col("new_amount")),
         previous_logged_at=last_before(F.col("logged_at")),
     )
@@ -50,6 +51,7 @@ def ledger_rows(staged_pledges: DataFrame) -> DataFrame:
         F.coalesce("new_amount", amount_before).alias("amount_after"),
         F.greatest(F.when(is_derailment(), amount_before), F.lit(0)).alias("charge"),
         "previous_logged_at",
+        "earlier_derailments",
     )
 
 
@@ -60,4 +62,4 @@ def pledge_ledger(spark: SparkSession, source: str) -> DataFrame:
     `amount_after` the stake that the event leaves. A derailment's `charge` is the stake before it, if positive. Events
     without a complete goal key or a time are left out. All revenue reports build on this ledger.
     """
-    return ledger_rows(open_staging(spark, source)[STG_PLEDGES]).drop("previous_logged_at")
+    return ledger_rows(open_staging(spark, source)[STG_PLEDGES]).drop("previous_logged_at", "earlier_derailments")

@@ -128,6 +128,7 @@ def audit_delivery_drift(spark: SparkSession, source: str, delivery: str | None
 
     A changed export format shows only as more nulls, so this is worth running before a merge. `z_score` is the
     difference between the two shares in standard errors; it is null if a side is empty or all cells are alike.
+    Optional columns also move with the mix of goals: a delivery has fewer end dates because its goals are younger.
     """
     staging = open_staging(spark, source)
 

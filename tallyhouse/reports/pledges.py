@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import bit_set
-from tallyhouse.functions.times import day_of, month_of, seconds_between
+from tallyhouse.functions.numbers import bit_set, total_if
+from tallyhouse.functions.times import day_of, days_between, month_of, seconds_between
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import hot_goals
 from tallyhouse.plans.ledger import is_derailment, last_stated_amount
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
-from tallyhouse.schema.staging import GOAL_KEY, STG_PLEDGES
+from tallyhouse.schema.staging import GOAL_KEY, LOST, STG_PLEDGES
 from tallyhouse.sources.literals import literal_table
 
 
@@ -44,6 +44,32 @@ def monthly_derailments(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def derailment_ladder(spark: SparkSession, source: str, last_step: int = 10, quit_days: int = 14) -> DataFrame:
+    """Show what a goal's first, second and later derailments earn, and how often the owner then gives up.
+
+    Giving up means that the goal ends as lost within `quit_days`. The `last_step` also holds all later derailments.
+    Those of unlisted goals are left out, since their outcome is unknown.
+    """
+    facts = Facts(spark, source)
+    step = F.least(F.col("earlier_derailments") + 1, F.lit(last_step)).cast("int")
+    per_day = (
+        facts.ledger.where(is_derailment())
+        .groupBy(*GOAL_KEY, step.alias("step"), day_of("logged_at").alias("day"))
+        .agg(F.count("*").alias("derailments"), F.sum("charge").alias("charged"))
+    )
+    gave_up = (F.col("completion_status") == LOST) & days_between("day", "end_date").between(0, quit_days)
+    return (
+        per_day.join(facts.goals, GOAL_KEY)
+        .groupBy("step")
+        .agg(
+            F.sum("derailments").alias("derailments"),
+            F.sum("charged").alias("charged"),
+            total_if(gave_up, "derailments").alias("followed_by_quit"),
+        )
+        .selectExpr("*", "charged / derailments AS mean_charge", "followed_by_quit / derailments AS quit_rate")
+    )
+
+
 def pledge_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count the moves from one stake to another by event code, with their share and the mean time since the last.
 

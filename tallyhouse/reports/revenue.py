@@ -2,23 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import translate
+from tallyhouse.functions.labels import label_of, translate
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.numbering import surrogate_key
+from tallyhouse.plans.deliveries import dated_users, newer_users
 from tallyhouse.plans.model import lookup_table
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, count_status
 from tallyhouse.reports.months import for_each_month, has_month, month_number, month_span
 from tallyhouse.schema.lookups import PLAN_FEES, PREMIUM_PLANS
-from tallyhouse.schema.staging import GOAL_KEY, ONGOING
+from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_GOALS
 from tallyhouse.sources.literals import calendar, literal_table
 
 REVENUE = "decimal(20,2)"
 
 
+def _monthly_fee(plan_id: Column) -> Column:
+    return F.coalesce(translate(plan_id, dict(enumerate(PLAN_FEES.values(), start=1))), F.lit(0))
+
+
 def plan_subscription_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Count each plan's users, their cards and ongoing goals, and the fees that they pay per month.
 
@@ -46,6 +51,23 @@ def plan_subscription_revenue(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def plan_changes(spark: SparkSession, source: str, delivery: str | None = None) -> DataFrame:
+    """Count the signups, upgrades and cancellations in a delivery, and what they do to the monthly fees.
+
+    Users who weren't there before come from the plan `new`. Nothing is merged or written.
+    """
+    users = newer_users(dated_users(Facts(spark, source).staging[STG_GOALS]), delivery or source)
+    old_id = F.col("stored.premium_plan_id")
+    new_id = F.col("premium_plan_id")
+    old_plan = F.when(F.isnull("stored"), "new").otherwise(label_of(PREMIUM_PLANS, old_id, "none"))
+    change = F.sum(_monthly_fee(new_id) - _monthly_fee(old_id)).cast(REVENUE)
+    return (
+        users.groupBy(old_plan.alias("from_plan"), label_of(PREMIUM_PLANS, new_id, "none").alias("to_plan"))
+        .agg(F.count("*").alias("users"), change.alias("monthly_revenue_change"))
+        .where("from_plan != to_plan")
+    )
+
+
 def monthly_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
     """Estimate each month's revenue from subscriptions and derailment charges.
 
@@ -54,7 +76,7 @@ def monthly_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -
     """
     facts = Facts(spark, source)
     open_months = F.bit_or(month_span(month_number("created_at", year), month_number("end_date", year)))
-    fee = translate(F.col("premium_plan_id"), dict(enumerate(PLAN_FEES.values(), start=1)))
+    fee = _monthly_fee(F.col("premium_plan_id"))
     patterns = (
         without_nulls(facts.users, ["premium_plan_id"])
         .join(facts.goals.groupBy("user_id").agg(open_months.alias("months")), "user_id")

@@ -7,11 +7,12 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tallyhouse.learning.goal_success import predict_goal_success
 from tallyhouse.learning.patterns import goal_name_families
 from tallyhouse.learning.pledge_effect import estimate_pledge_effect
-from tallyhouse.learning.revenue_factors import fit_revenue_drivers
+from tallyhouse.learning.revenue_factors import fit_revenue_drivers, least_squares
 from tallyhouse.learning.segments import segment_users
 from tallyhouse.learning.user_activity import forecast_user_entries, predict_user_churn
 from tallyhouse.operators.linking import connected_components
@@ -131,6 +132,13 @@ def test_too_few_users_or_dependent_terms_give_no_estimates(spark, tmp_path, use
     assert [row[1:] for row in fit.collect()] == [(None, None, users)] * 5
 
 
+@pytest.mark.parametrize("rows", [98, 147, 1000])
+def test_a_constant_term_is_dependent_despite_floating_point_error(spark, rows):
+    terms = {"varying": F.col("id") % 5, "constant": F.lit(1)}
+    fit = least_squares(spark.range(rows, numPartitions=rows // 49), F.col("id") % 7, terms)
+    assert [row.coefficient for row in fit.collect()] == [None] * 3
+
+
 def test_matching_recovers_a_planted_effect_that_a_plain_comparison_overstates(spark, tmp_path):
     # Made-up goals: keen owners log more and raise more often, and a raise adds three active days.
     draw, goals, entries, pledges = random.Random(0), [], [], []
