@@ -12,7 +12,7 @@ from tallyhouse.operators.skew import spread_join
 from tallyhouse.reports.facts import Facts
 from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
 from tallyhouse.schema.lookups import GOAL_TYPES
-from tallyhouse.schema.staging import GOAL_KEY, ONGOING, WON
+from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_DATAPOINTS, STG_GOALS, WON
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Store
 
@@ -55,7 +55,7 @@ def predict_goal_success(
 
     Finished goals created before `test_from` train the model and later ones test it; ongoing goals are only scored.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS)
     measures = _measures()
     is_finished = F.col("completion_status") != ONGOING
     role = F.when(~is_finished, "score").when(F.col("created_at") < midnight(test_from), "train").otherwise("test")

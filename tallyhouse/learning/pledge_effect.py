@@ -13,7 +13,7 @@ from tallyhouse.functions.times import day_of, days_between
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.plans.ledger import is_derailment
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type, tracking
-from tallyhouse.schema.staging import GOAL_KEY, ONGOING, WON
+from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, WON
 from tallyhouse.sources.literals import literal_table
 
 # First and last day of each period, counted from the goal's creation.
@@ -97,7 +97,9 @@ def estimate_pledge_effect(spark: SparkSession, source: str, year: int = REPORT_
     A raised goal is compared with unchanged goals of the same type and tracking that were logged as often, had a stake
     or not and had derailed or not in their first two weeks. The row `baseline_active_days` is a check: it precedes the
     raise, so its effect should be near zero. What the exports don't show, such as a change of heart, isn't matched.
+    The 95% interval treats goals as independent, so it is somewhat too narrow where one user owns many.
     """
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     outcomes = {
         "baseline_active_days": F.col("baseline_days"),
         "active_days": F.col("follow_up_days"),
@@ -105,7 +107,7 @@ def estimate_pledge_effect(spark: SparkSession, source: str, year: int = REPORT_
         "won": F.when(F.col("completion_status") != ONGOING, F.col("completion_status") == WON),
     }
     band = F.floor(F.col("baseline_days") / ACTIVITY_BAND)
-    goals = _eligible_goals(Facts(spark, source), year).select(
+    goals = _eligible_goals(facts, year).select(
         F.struct("goal_type", "tracking", "had_stake", "had_derailed", band).alias("stratum"),
         "raised",
         *(outcome.cast("double").alias(name) for name, outcome in outcomes.items()),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.learning.fitting import ROUNDING_NOISE
 from tallyhouse.reports.engagement import engagement_by_user
 from tallyhouse.reports.facts import Facts
+from tallyhouse.schema.staging import STG_DATAPOINTS, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.literals import literal_table
 
 # Terms count as linearly dependent if their correlation matrix has an eigenvalue below this.
@@ -59,11 +60,12 @@ def fit_revenue_drivers(spark: SparkSession, source: str) -> DataFrame:
     Counts enter as the logarithm of 1 plus the count, so their coefficients read as elasticities. They describe what
     goes together, not what causes what.
     """
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     terms = {
         "log_goals": F.log1p("goals"),
         "log_active_days": F.log1p("active_days"),
         "has_plan": F.isnotnull("premium_plan_id"),
         "has_card": F.col("has_credit_card"),
     }
-    fit = least_squares(engagement_by_user(Facts(spark, source)), F.log1p("charged"), terms)
+    fit = least_squares(engagement_by_user(facts), F.log1p("charged"), terms)
     return fit.withColumnRenamed("rows", "users")

@@ -9,6 +9,7 @@ from tallyhouse.concurrency import for_each
 from tallyhouse.learning.fitting import ROUNDING_NOISE
 from tallyhouse.reports.engagement import engagement_by_user
 from tallyhouse.reports.facts import Facts
+from tallyhouse.schema.staging import STG_DATAPOINTS, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Store, pending_folder
@@ -46,7 +47,8 @@ def segment_users(spark: SparkSession, source: str, target: str | None = None, s
 
     `models/user_segments` gets the `scaling` and the `centers`, which suffice to place further users.
     """
-    users = materialize(engagement_by_user(Facts(spark, source)).select("user_id", *MEASURES))
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
+    users = materialize(engagement_by_user(facts).select("user_id", *MEASURES))
     scaling = _scaling(users)
     scaled = [_standardized(*measure) for measure in scaling]
     placed = _with_segments(users.withColumns(dict(zip(_AXES, scaled, strict=True))), segments)

@@ -22,6 +22,7 @@ from tallyhouse.learning.fitting import (
 )
 from tallyhouse.plans.ledger import is_derailment
 from tallyhouse.reports.facts import Facts
+from tallyhouse.schema.staging import STG_DATAPOINTS, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Store
 
@@ -92,7 +93,7 @@ def predict_user_churn(
     `churned` is what really happened, as far as the data reaches. The model and its quality on these users are saved
     in `models/user_churn`.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     features = _features("pledge_events", "derailments")
     pledging = (
         _seen_from(facts.pledge_events.distinct(), "logged_at", _cutoffs(cutoff, CHURN_DAYS))
@@ -121,10 +122,11 @@ def forecast_user_entries(
     Counts are modelled on a log scale, so that a few scripts don't outweigh everyone else. The saved quality compares
     the forecast with simply repeating the previous count.
     """
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS)
     features = _features()
     counts = {"previous_entries": F.col(f"entries_{FORECAST_DAYS}"), "actual_entries": F.col("entries_ahead")}
     users = materialize(
-        _snapshots(Facts(spark, source), cutoff, FORECAST_DAYS)
+        _snapshots(facts, cutoff, FORECAST_DAYS)
         .withColumns({**counts, "log_actual": F.log1p("entries_ahead"), **features})
         .select(*_SNAPSHOT_KEY, *counts, "log_actual", *features)
     )

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.sources.scratch import materialize
 
@@ -55,5 +56,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = merges.pop() if merges else links.toDF("node", "component")
     while merges:
-        components = materialize(_relabel(merges.pop(), "component", components))
+        components = reusable(_relabel(merges.pop(), "component", components))
     return components

@@ -1,12 +1,13 @@
 """Choosing a plan by a table's size. The choice never changes a result."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import TINY_TABLE_BYTES
 from tallyhouse.sources.scratch import materialize
 
 
-def _estimate(plan) -> int:
+def _estimate(plan: JavaObject) -> int:
     return int(plan.stats().sizeInBytes())
 
 

@@ -14,7 +14,7 @@ from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.ledger import last_stated_amount
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, tracking, won_and_lost
-from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_DATAPOINTS
+from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_DATAPOINTS, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.exports import merged_exports
 from tallyhouse.sources.literals import calendar
 
@@ -82,7 +82,8 @@ def user_engagement_summary(spark: SparkSession, source: str) -> DataFrame:
     Everything is matched by user alone, so `entries` includes repeats and entries of unknown goals. `active_days`
     counts the UTC days on which the user logged anything. The segments and the revenue regression start from this.
     """
-    return engagement_by_user(Facts(spark, source)).drop("has_credit_card")
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
+    return engagement_by_user(facts).drop("has_credit_card")
 
 
 def _runs_within_months(entries: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def dormant_goals(
     `idle_days` runs from the last entry before `as_of`, or from the goal's creation if it has none. Entries and pledge
     events from `as_of` on are ignored, so the list can be made for a past day.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     now = midnight(as_of)
     is_past = F.col("logged_at") < now
     entries = facts.entries_with(*GOAL_KEY, "logged_at").where(is_past)

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import is_finite
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.reports.facts import Facts, goal_type
-from tallyhouse.schema.staging import GOAL_KEY
+from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_GOALS
 from tallyhouse.sources.tables import Store
 
 # 2^14 HyperLogLog registers: at most 16 kB per sketch, and a standard error of 0.8%.
@@ -46,7 +46,7 @@ def approx_active_users(spark: SparkSession, source: str, target: str | None = N
 
 def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate five percentiles of the entry values of each goal type, to within 0.05% of the entries in rank."""
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS)
     values = facts.entries.where(is_finite("value")).select(*GOAL_KEY, "value")
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in PERCENTILES], QUANTILE_ACCURACY)
     return (

@@ -11,6 +11,7 @@ from tallyhouse.operators.skew import keep_matching, spread_join
 from tallyhouse.reports.facts import Facts, goal_type, plan
 from tallyhouse.schema.staging import (
     GOAL_KEY,
+    STAGING_TABLES,
     STG_DATAPOINTS,
     STG_FITBIT,
     STG_GOALS,
@@ -42,8 +43,7 @@ def goal_reporting_extract(spark: SparkSession, source: str, target: str | None
 
     Each child table is reduced to one row per goal before the join, so none multiplies another's counts.
     """
-    facts = Facts(spark, source)
-    facts.staging.load()
+    facts = Facts(spark, source, *STAGING_TABLES)
     goals = facts.goals.select(*GOAL_KEY, "completion_status", "goal_type", "autodata_source")
     extract = spread_join(goals, facts.users.select("user_id", plan(None)), ["user_id"], "left").select(
         *GOAL_KEY,

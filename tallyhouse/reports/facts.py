@@ -20,10 +20,16 @@ REPORT_YEAR = 2019
 
 
 class Facts:
-    """Views of a folder of exports or a built warehouse. Only those that a report uses are read."""
+    """Views of a folder of exports or a built warehouse.
 
-    def __init__(self, spark: SparkSession, source: str):
+    A staging table is opened on first use. Opening lists its files, so a report that needs several tables names them
+    to have that done concurrently.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, *tables: str):
         self.staging = open_staging(spark, source)
+        if tables:
+            self.staging.load(*tables)
 
     @cached_property
     def goals(self) -> DataFrame:

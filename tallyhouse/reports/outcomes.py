@@ -15,7 +15,7 @@ from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.repairs import goal_version_history
 from tallyhouse.reports.facts import Facts, count_status, goal_type, plan, success_rate, tracking, won_and_lost
 from tallyhouse.schema.lookups import FITBIT_METRICS, STRAVA_METRICS
-from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_FITBIT, STG_STRAVA
+from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_DATAPOINTS, STG_FITBIT, STG_GOALS, STG_PLEDGES, STG_STRAVA
 
 
 def goal_success_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -85,7 +85,7 @@ def tracking_method_comparison(spark: SparkSession, source: str) -> DataFrame:
     A goal's `method` is its integration, or `manual`. `median_entries` is exact and counts goals without entries as 0,
     so that a few script-fed goals can't make a method look busy.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     goals = facts.goals.withColumn("method", F.coalesce(F.lower("autodata_source"), F.lit("manual")))
     derailments = facts.derailments.groupBy(*GOAL_KEY).agg(F.count("*").alias("derailments"))
     by_volume = (
@@ -112,7 +112,7 @@ def tracking_method_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def strava_group_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Compare activity groups and metrics by goals, outcomes and entries. A goal counts once in each that it has."""
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_STRAVA)
     memberships = filled_rows(facts.staging[STG_STRAVA], GOAL_KEY).select(
         *GOAL_KEY,
         F.coalesce("activity_group", F.lit("ungrouped")).alias("activity_group"),
@@ -138,7 +138,7 @@ def fitbit_metric_trends(spark: SparkSession, source: str) -> DataFrame:
     Entries of any feed are matched to the metrics of their goal, and dated by the day that they count for. A goal with
     two metrics counts under both. A mean far from the median points to typing slips.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_DATAPOINTS, STG_FITBIT)
     keys = ["metric", "month"]
     metrics = facts.staging[STG_FITBIT].select(*GOAL_KEY, known_label(FITBIT_METRICS, "metrics").alias("metric"))
     entries = facts.entries.where(is_finite("value")).select(*GOAL_KEY, month_of("entry_date").alias("month"), "value")

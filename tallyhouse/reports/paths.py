@@ -9,7 +9,7 @@ from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.ordered import OrderedGroups, last_before, sum_before
 from tallyhouse.plans.cleaning import hot_goals
 from tallyhouse.reports.facts import Facts
-from tallyhouse.schema.staging import GOAL_KEY, STG_SLOPE_HISTORY
+from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_GOALS, STG_SLOPE_HISTORY
 
 
 def _one_row_per_end_date(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def weekly_progress_vs_rate(spark: SparkSession, source: str) -> DataFrame:
 
     The rate is that of the path segment in force on Monday or, if none is left, the goal's own slope.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_SLOPE_HISTORY)
     goals = facts.goals.where(F.lower("goal_type") == "hustler").select(*GOAL_KEY, "slope")
     weeks = (
         facts.dated_values.groupBy(*GOAL_KEY, F.trunc("entry_date", "week").alias("week_start"))

@@ -11,7 +11,7 @@ from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import hot_goals
 from tallyhouse.plans.ledger import is_derailment, last_stated_amount
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
-from tallyhouse.schema.staging import GOAL_KEY, LOST, STG_PLEDGES
+from tallyhouse.schema.staging import GOAL_KEY, LOST, STG_DATAPOINTS, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.literals import literal_table
 
 
@@ -21,7 +21,7 @@ def monthly_derailments(spark: SparkSession, source: str) -> DataFrame:
     A derailment is paid if there was money at stake. Those of unlisted goals or types count under `unknown`, so the
     charges add up to the ledger's.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_PLEDGES)
     goal_months = (
         facts.ledger.where(is_derailment())
         .groupBy(*GOAL_KEY, month_of("logged_at").alias("month"))
@@ -50,7 +50,7 @@ def derailment_ladder(spark: SparkSession, source: str, last_step: int = 10, qui
     Giving up means that the goal ends as lost within `quit_days`. The `last_step` also holds all later derailments.
     Those of unlisted goals are left out, since their outcome is unknown.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_PLEDGES)
     step = F.least(F.col("earlier_derailments") + 1, F.lit(last_step)).cast("int")
     per_day = (
         facts.ledger.where(is_derailment())
@@ -94,7 +94,7 @@ def entries_by_pledge_level(spark: SparkSession, source: str) -> DataFrame:
     An entry gets the last stake stated at or before its logging time, or 0. `entries` per goal or per goal-day then
     shows whether people log more when more is at stake.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_DATAPOINTS, STG_PLEDGES)
     columns = [*GOAL_KEY, "logged_at"]
     stakes = facts.pledge_events.groupBy(*columns).agg(last_stated_amount().alias("stake"))
     entries = facts.entries_with(*columns).select(*columns)
@@ -113,7 +113,7 @@ def entries_around_derailments(spark: SparkSession, source: str, year: int = REP
 
     Both sides are counted per goal and day, and meet only within blocks of days as long as the span looked at.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_DATAPOINTS, STG_PLEDGES)
     span = 2 * days + 1
     derailed = reusable(
         facts.derailments.where(F.year("logged_at") == year)

@@ -18,7 +18,7 @@ from tallyhouse.operators.columns import without_nulls
 from tallyhouse.plans.ledger import is_derailment
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
 from tallyhouse.reports.paths import path_segments
-from tallyhouse.schema.staging import GOAL_KEY, STG_SLOPE_HISTORY
+from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, STG_SLOPE_HISTORY
 from tallyhouse.session import shuffle_partitions
 
 # Types whose entries add up. For the others an entry is a level or running total, and a day's best one counts.
@@ -116,7 +116,7 @@ def replay_goal_derailments(
     `unrecorded`, which may be lost revenue, and a recorded one is `unexplained`, which may call for a refund, or
     `not_replayed` if the goal had no path or value to check on that day.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES, STG_SLOPE_HISTORY)
     records = (
         facts.ledger.where(is_derailment() & (F.year("logged_at") == year))
         .groupBy(*GOAL_KEY, day_of("logged_at").alias("day"))

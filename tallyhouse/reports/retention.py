@@ -8,6 +8,7 @@ from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.plans.ledger import is_derailment
 from tallyhouse.reports.facts import REPORT_YEAR, Facts
 from tallyhouse.reports.months import for_each_month, has_month, month_number, months_before, single_month
+from tallyhouse.schema.staging import STG_DATAPOINTS, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.literals import calendar
 
 # Days since a user's first goal: the early days, the days that follow, and those in which logging counts as retained.
@@ -29,7 +30,7 @@ def cohort_retention(spark: SparkSession, source: str, year: int = REPORT_YEAR)
     Every cohort has a row for each month from its own on, also if nobody was active. Cohorts of earlier years are
     included, and `months_since` lines the cohorts up by age.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS)
     patterns = (
         facts.signups.join(_active_months(facts, year), "user_id", "left")
         .groupBy(month_of("first_day").alias("cohort_month"), "months")
@@ -76,7 +77,7 @@ def retention_by_early_behavior(spark: SparkSession, source: str, year: int = RE
 
     Only users whose first 90 days all lie in the year are used, so that none looks lost merely for being new.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     last_day = F.date_add("first_day", LATER_DAYS[1])
     newcomers = facts.signups.where((F.year("first_day") == year) & (F.year(last_day) == year))
     derailments = facts.ledger.where(is_derailment())

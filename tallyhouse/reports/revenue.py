@@ -14,7 +14,7 @@ from tallyhouse.plans.model import lookup_table
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, count_status
 from tallyhouse.reports.months import for_each_month, has_month, month_number, month_span
 from tallyhouse.schema.lookups import PLAN_FEES, PREMIUM_PLANS
-from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_GOALS
+from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.literals import calendar, literal_table
 
 REVENUE = "decimal(20,2)"
@@ -74,7 +74,7 @@ def monthly_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -
     The exports have no billing dates, so a user with a plan is taken to pay in the months in which they have an open
     goal.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_PLEDGES)
     open_months = F.bit_or(month_span(month_number("created_at", year), month_number("end_date", year)))
     fee = _monthly_fee(F.col("premium_plan_id"))
     patterns = (
@@ -108,7 +108,7 @@ def cohort_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) ->
 
     A user's first goal decides their cohort. The last figure of a cohort is what winning one user has earned so far.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_PLEDGES)
     newcomers = facts.signups.where(F.year("first_day") == year).withColumn("cohort_month", month_of("first_day"))
     charges = (
         facts.ledger.where("charge > 0")
@@ -158,7 +158,7 @@ def daily_money_at_stake(spark: SparkSession, source: str, year: int = REPORT_YE
     Goals aren't expanded into days. Opening a goal and changing its stake are steps, which its end takes back; the
     steps are summed per day and then accumulated over the calendar.
     """
-    facts = Facts(spark, source)
+    facts = Facts(spark, source, STG_GOALS, STG_PLEDGES)
     new_year = F.lit(date(year, 1, 1))
     measures = ["open_goals", "staked_goals", "amount_at_stake"]
     stake_steps = facts.ledger.groupBy(*GOAL_KEY, day_of("logged_at").alias("day")).agg(

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,8 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that a path lies on, and the path as Hadoop takes it."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
