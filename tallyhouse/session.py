@@ -26,6 +26,7 @@ TINY_TABLE_BYTES = Setting("spark.tallyhouse.tinyTableBytes", 1 << 20)
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # Export files compress well, so even small ones are worth splitting across the cores.
     "spark.sql.files.openCostInBytes": "512k",

@@ -1,6 +1,7 @@
 """Comparing results, and forcing the code paths that only large data would take."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.crosscheck import crosscheck_sql
+from tallyhouse.schema.exports import EXPORT_SCHEMAS
 
 # Nothing is broadcast or counts as tiny, and any key above a task's fair share is split.
 AT_SCALE = {
@@ -52,9 +54,13 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]
 
 
+def _tuples(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    return list(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
 def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, in an order that depends only on their values."""
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+    return sorted(_tuples(rows), key=_sort_key)
 
 
 def _is_same(value: object, other: object) -> bool:
@@ -65,8 +71,10 @@ def _is_same(value: object, other: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Check that two tables hold the same rows, repeats included, up to floating-point error."""
-    actual, expected = rows_of(actual), rows_of(expected)
-    for found, wanted in zip(actual, expected, strict=False):
+    actual, expected = _tuples(actual), _tuples(expected)
+    if Counter(actual) == Counter(expected):
+        return
+    for found, wanted in zip(rows_of(actual), rows_of(expected), strict=False):
         if len(found) != len(wanted) or not all(map(_is_same, found, wanted)):
             pytest.fail(f"found {found}\nwanted {wanted}\n({len(actual)} rows found, {len(expected)} wanted)")
     assert len(actual) == len(expected)
@@ -74,9 +82,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 def query(source: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB, with a view for each export in a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for path in Path(source).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        if path.stem in EXPORT_SCHEMAS and path.stem in sql:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.sql(sql)
 
 
