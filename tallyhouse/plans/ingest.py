@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import total, total_if
 from tallyhouse.operators.loading import stack_reports
 from tallyhouse.operators.profiling import value_counts
 from tallyhouse.schema.exports import EXPORT_SCHEMAS
-from tallyhouse.sources.delimited import MALFORMED_RECORD, read_csv
+from tallyhouse.sources.delimited import MALFORMED_RECORD, line_separator_of, read_csv
 from tallyhouse.sources.exports import export_path
 from tallyhouse.sources.files import join_path, names_in
 from tallyhouse.sources.literals import literal_table
@@ -38,17 +38,12 @@ def _text_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def ingest_csv(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    strict: bool = False,
-    crlf: bool = False,
-    single_line: bool = False,
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, single_line: bool = False
 ) -> DataFrame:
     """Load each `<export>.csv` file or folder in `source`, and profile the text columns for comparison with the sender.
 
     `target` becomes a folder of exports. A record with the wrong field count or an unreadable number goes to
-    `quarantine/malformed`, or with `strict` stops its table from being written. Set `crlf` for Windows line endings.
+    `quarantine/malformed`, or with `strict` stops its table from being written.
 
     Text may hold line breaks, so each file is read by one task and a large export should come as many files. If no
     text does, set `single_line` to have large files split.
@@ -62,8 +57,8 @@ def ingest_csv(
     def load(name: str) -> DataFrame:
         schema = EXPORT_SCHEMAS[name]
         path = export_path(store.location, name)
-        line_separator = "\r\n" if crlf else "\n"
-        records = read_csv(spark, join_path(source, f"{name}.csv"), schema, line_separator, multi_line=not single_line)
+        files = join_path(source, f"{name}.csv")
+        records = read_csv(spark, files, schema, line_separator_of(spark, files), multi_line=not single_line)
         with pending_folder(spark, path) as pending:
             seen = Observation()
             counted = records.observe(seen, F.count(MALFORMED_RECORD).alias("malformed"))

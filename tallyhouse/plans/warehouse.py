@@ -50,10 +50,15 @@ class WarehouseBuild:
     def _record_settings(self, source: str) -> None:
         """Refuse to mix the tables of two different builds. The size tells if exports were added or replaced."""
         settings = (source, export_bytes(self.spark, source), self.strict)
-        if not self.store.has(_SETTINGS):
+        location = self.store.location
+        if self.store.has(_SETTINGS):
+            begun = self.store.read(_SETTINGS).first()
+            if begun != settings:
+                raise TableExistsError(f"{location} was built from other exports or settings: {begun.asDict()}")
+        elif self.store.has("staging") or self.store.has("model"):
+            raise TableExistsError(f"{location} holds tables that another job wrote")
+        else:
             self.store.write(_SETTINGS, literal_table(self.spark, [settings], _SETTINGS_COLUMNS))
-        elif (begun := self.store.read(_SETTINGS).first()) != settings:
-            raise TableExistsError(f"{self.store.location} was built from other exports or settings: {begun.asDict()}")
 
     def _stage(self, table: str) -> DataFrame:
         return self.store.ensure(f"staging/{table}", lambda: clean(table, self.exports[table], self.strict))

@@ -26,6 +26,7 @@ def rolling_active_users(spark: SparkSession, source: str, year: int = REPORT_YE
     """Count the entries and the exact daily, weekly and four-week active users on each day of a year.
 
     A user is counted through their latest active day only, so the counts add up without comparing sets of users.
+    A user's window holds one row per day, however much they log.
     """
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     days_as_latest = F.least(F.datediff(next_day, "day"), F.lit(max(ACTIVITY_SPANS.values())))
@@ -136,7 +137,7 @@ def dormant_goals(
     """List the ongoing, unarchived goals that have gone unlogged, with the money still at stake on each.
 
     `idle_days` runs from the last entry before `as_of`, or from the goal's creation if it has none. Entries and pledge
-    events from `as_of` on are ignored, so the list can be made for a past day.
+    events from `as_of` on are ignored.
     """
     facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
     now = midnight(as_of)

@@ -28,6 +28,12 @@ def write_csv(df: DataFrame, target: str) -> None:
         df.write.options(**_DIALECT, lineSep="\n").csv(pending)
 
 
+def line_separator_of(spark: SparkSession, path: str) -> str:
+    """The line ending of CSV files, going by the first header."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, line_separator: str = "\n", multi_line: bool = True
 ) -> DataFrame:

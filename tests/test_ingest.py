@@ -59,7 +59,7 @@ def test_csv_keeps_any_mix_of_special_characters(spark, rows):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_malformed_records_are_quarantined(spark, tmp_path, target, line_end, single_line):
     (tmp_path / "main_datapoints.csv").write_text(DATAPOINT_CSV, newline=line_end)
-    profile = ingest_csv(spark, str(tmp_path), target, crlf=line_end == "\r\n", single_line=single_line)
+    profile = ingest_csv(spark, str(tmp_path), target, single_line=single_line)
 
     assert_same_rows(scan_raw(spark, target, "main_datapoints"), [("ann", "read", None, "", 1.5, "-")])
     quarantined = Store(spark, target).read("quarantine/malformed/main_datapoints").collect()
@@ -68,6 +68,12 @@ def test_malformed_records_are_quarantined(spark, tmp_path, target, line_end, si
     assert (measures["created_at"], measures["logged_at"]) == ((1, 1, 0, 0, 0), (1, 0, 1, 1, 0))
 
 
+def test_line_breaks_inside_text_survive_in_a_windows_file(spark, tmp_path, target):
+    (tmp_path / "fitbit_autodata.csv").write_bytes(b'a,b,c,d\r\n"x\r\ny","x\ny","x\ry",steps\r\n')
+    ingest_csv(spark, str(tmp_path), target)
+    assert_same_rows(scan_raw(spark, target, "fitbit_autodata"), [("x\r\ny", "x\ny", "x\ry", "steps")])
+
+
 def test_strict_ingest_writes_no_table_with_malformed_records(spark, tmp_path, target):
     (tmp_path / "main_datapoints.csv").write_text(DATAPOINT_CSV)
     with pytest.raises(SchemaError, match="3 malformed records"):

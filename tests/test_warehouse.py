@@ -74,6 +74,12 @@ def test_a_build_is_not_continued_after_its_exports_changed(spark, tmp_path, tar
         warehouse.resume_warehouse(spark, target)
 
 
+def test_a_build_does_not_adopt_the_tables_of_another_job(spark, empty, messy, target):
+    cleaning.clean_fitbit(spark, empty, target)
+    with pytest.raises(TableExistsError, match="another job wrote"):
+        warehouse.build_warehouse(spark, messy, target)
+
+
 def test_resuming_builds_only_the_missing_tables(spark, messy, built, target):
     warehouse.WarehouseBuild(Store(spark, target), messy).model.load("users")
     before = file_states(target)
