@@ -86,10 +86,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = captures.where("record_type = 'response' AND url IS NOT NULL AND date IS NOT NULL").drop("record_type")
     revisits = captures.where("record_type = 'revisit'").drop("record_type", "payload")
 
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instant = F.timestamp_diff("MICROSECOND", epoch, F.col("date").cast("timestamp_ntz"))
-    history = responses.select("url", instant.alias("instant"), "date").distinct()
-    just_before = revisits.withColumn("instant", F.coalesce(instant - 1, F.lit(-(1 << 63))))
+    history = responses.selectExpr("url", "date AS instant", "date").distinct()
+    just_before = revisits.selectExpr("*", "coalesce(date, TIMESTAMP_NTZ '0001') - INTERVAL 1 MICROSECOND AS instant")
     matched = materialize(asof_join(just_before, history, ["url"], "instant", "date", before="original_date"))
 
     originals = keep_first(responses, ["url", "date"]).toDF("original_id", "url", "original_date", "stored", "payload")
