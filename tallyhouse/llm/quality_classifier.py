@@ -6,6 +6,7 @@ a lasso logistic regression keeps the few that matter, and those are compiled in
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
@@ -33,7 +34,7 @@ _CHARACTER_CLASSES = {
     "symbol_share": "".join(mark for mark in punctuation if mark not in _PROSE_MARKS),
     "line_break_share": "\n",
 }
-STATISTICS = ("n_words", "word_bytes", "distinct_word_share", "distinct_triple_share", *_CHARACTER_CLASSES)
+STATISTICS = ("n_words", "word_bytes", "doubled_word_share", "distinct_triple_share", *_CHARACTER_CLASSES)
 
 _TREE_BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
@@ -74,10 +75,12 @@ class RuleEnsemble(NamedTuple):
 def _measure(texts: pa.Array) -> list[pa.Array]:
     raw, words = Ragged.of_bytes(texts), Words.of(texts)
     histograms = np.array([np.bincount(raw.row(text), minlength=256) for text in range(len(texts))]).reshape(-1, 256)
-    n_words = words.counts()
+    n_words, hashes = words.counts(), words.hashes()
+    owners = Ragged(hashes, words.offsets).owners()
+    doubled = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
     fractions = [
         (raw.lengths(), n_words),
-        (words.shingle_sets(1).lengths(), n_words),
+        (np.bincount(doubled, minlength=len(texts)), n_words),
         (words.shingle_sets(3).lengths(), n_words - 2),
         *((histograms[:, list(marks.encode())].sum(axis=1), raw.lengths()) for marks in _CHARACTER_CLASSES.values()),
     ]
@@ -113,6 +116,17 @@ def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select("label", array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
 
 
+def _distinct_rules(rules: Sequence[Rule], rows: DataFrame) -> list[Rule]:
+    """Of the sorted rules that hold for just the same rows, keep the middle one of the shortest."""
+    tests = ", ".join(_holds(rule, "statistics") for rule in rules)
+    covered = rows.selectExpr("id", f"posexplode(array({tests})) AS (rule, holds)").where("holds IS TRUE")
+    alike = defaultdict(list)
+    for number, fingerprint in sorted(covered.groupBy("rule").agg(F.bit_xor(F.xxhash64("id"))).collect()):
+        alike[fingerprint].append(rules[number])
+    shortest = ([rule for rule in group if len(rule) == min(map(len, group))] for group in alike.values())
+    return [group[len(group) // 2] for group in shortest]
+
+
 def fit_rule_ensemble(
     documents: DataFrame,
     labels: DataFrame,
@@ -137,13 +151,16 @@ def fit_rule_ensemble(
     if good and bad:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, minInstancesPerNode=2, seed=seed)
         grown = forest.fit(_examples(rows, [f"statistics.{name}" for name in STATISTICS]))
-        rules = sorted({rule for tree in grown.trees for rule in tree_rules(tree.toDebugString)})
+        rules = _distinct_rules(sorted({rule for tree in grown.trees for rule in tree_rules(tree.toDebugString)}), rows)
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
 
+    # Documents that meet the same rules become one weighted example, which makes the lasso's many passes cheap.
+    indicators = _examples(rows, [f"double({_holds(rule, 'statistics')})" for rule in rules])
+    patterns = materialize(indicators.coalesce(1).groupBy("label", "features").count())
     # Without standardization, a rule that covers few documents has to earn its weight like any other.
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False)
-    fitted = lasso.fit(_examples(rows, [f"double({_holds(rule, 'statistics')})" for rule in rules]))
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1, standardization=False, weightCol="count", tol=1e-4)
+    fitted = lasso.fit(patterns)
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
