@@ -73,7 +73,8 @@ class Vocabulary:
         tokens, offsets = self.merges.encode(Ragged.of_bytes(words.dictionary))
         # Each added token follows the distinct words as a word of its own.
         extra = np.arange(len(added))
-        ids = Ragged(np.append(self._ids[tokens], added_ids.astype(np.int32)), np.append(offsets, len(tokens) + extra + 1))
+        values = np.append(self._ids[tokens], added_ids.astype(np.int32))
+        ids = Ragged(values, np.append(offsets, len(tokens) + extra + 1))
         choices = words.indices.to_numpy().copy()
         choices[np.searchsorted(starts, added_starts)] = len(words.dictionary) + extra
         by_word = ids.take(choices)

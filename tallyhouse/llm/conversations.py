@@ -79,7 +79,7 @@ def link_replies(
     min_chars: int = 20,
     follow_previous: bool = True,
 ) -> DataFrame:
-    """Give each message its `text` without quotations, the `parent_id` that it answers, and its place in a conversation.
+    """Give each message its `text` without quotations, the `parent_id` that it answers, and a place in a conversation.
 
     A quoted sentence is traced to the latest earlier message of the thread that has it as its own. The parent is the
     message with most traced text at the shallowest `quote_depth` where that is `min_chars` long or the whole quotation;

@@ -7,7 +7,6 @@ of all windows are broadcast, and the documents are scanned where they lie. Ever
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np

@@ -113,7 +113,8 @@ def _matches(texts: DataFrame, templates: Sequence[Template], banding: Banding)
     passage = F.slice("shingles", F.greatest(first, F.lit(0)) + 1, F.size("wording") + 2 * slack + banding.window)
     found = F.size(F.array_intersect("wording", passage))
     confirmed = retrieved.where((found >= F.col("needed")) & (F.size(F.array_except("required", passage)) == 0))
-    return confirmed.select("id", "license", "terms", (found / F.size(F.array_distinct("wording"))).alias("containment"))
+    containment = found / F.size(F.array_distinct("wording"))
+    return confirmed.select("id", "license", "terms", containment.alias("containment"))
 
 
 def _bounded_sets(templates: Sequence[Template], max_chars: int) -> list[list[Template]]:

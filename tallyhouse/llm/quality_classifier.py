@@ -68,7 +68,8 @@ class RuleEnsemble(NamedTuple):
     def __str__(self) -> str:
         lines = [f"{self.intercept:+.2f} always"]
         for rule, weight in sorted(self.weights.items(), key=lambda item: -abs(item[1])):
-            lines.append(f"{weight:+.2f} if " + " and ".join(f"{name} {sign} {bound:.4g}" for name, sign, bound in rule))
+            conditions = " and ".join(f"{name} {operator} {bound:.4g}" for name, operator, bound in rule)
+            lines.append(f"{weight:+.2f} if {conditions}")
         return "\n".join(lines)
 
 

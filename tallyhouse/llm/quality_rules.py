@@ -73,7 +73,8 @@ def _trials(holdout: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     levels = F.lit([step / _LEVELS for step in range(_LEVELS + 1)])
 
     def levels_failed(rule: Rule) -> Column:
-        return F.when(rule.fails(F.lit(rule.strictest)), F.size(F.filter(levels, lambda at: rule.fails(rule.cutoff(at)))))
+        failed = F.filter(levels, lambda level: rule.fails(rule.cutoff(level)))
+        return F.when(rule.fails(F.lit(rule.strictest)), F.size(failed))
 
     profile = F.array(*map(levels_failed, rules)).alias("profile")
     profiles = holdout.groupBy("stratum", "is_good", profile).count()

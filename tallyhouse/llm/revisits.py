@@ -36,8 +36,12 @@ _IS_FULL_RESPONSE = "record_type = 'response' AND status = 200 AND is_partial IS
 _IS_REVISIT = "record_type = 'revisit' AND endswith(profile, '/revisit/server-not-modified')"
 
 
+def _name(header: Column) -> Column:
+    return F.lower(header["name"])
+
+
 def _values(headers: Column, name: str) -> Column:
-    return F.filter(headers, lambda header: F.lower(header["name"]) == name)["value"]
+    return F.filter(headers, lambda header: _name(header) == name)["value"]
 
 
 def validators_agree(stored: Column, fresh: Column) -> Column:
@@ -60,11 +64,11 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers, with all values of a name replaced if a 304 has that name and may change it."""
 
     def without(headers: Column, names: Column) -> Column:
-        return bind(names, lambda bound: F.filter(headers, lambda item: ~F.array_contains(bound, F.lower(item["name"]))))
+        return bind(names, lambda barred: F.filter(headers, lambda item: ~F.array_contains(barred, _name(item))))
 
     named_by_connection = F.split(F.lower(F.array_join(_values(fresh, "connection"), ",")), r"\s*,\s*")
     updates = without(fresh, F.concat(F.lit(_PROTECTED_HEADERS), named_by_connection))
-    return bind(updates, lambda new: F.concat(without(stored, F.transform(new["name"], F.lower)), new))
+    return bind(updates, lambda new: F.concat(without(stored, F.transform(new, _name)), new))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def url_parts(url: Column) -> tuple[Column, Column, Column]:
-    """The host with A-Z in lower case, the path, and the query with its `?`. All are empty for null or without `://`."""
+    """The host with A-Z in lower case, the path, and the query with its `?`; all empty for null or without `://`."""
     host, path, query = (F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, group) for group in (1, 2, 3))
     return _ascii_lower(host), path, query
 

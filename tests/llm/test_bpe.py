@@ -19,7 +19,7 @@ from tallyhouse.llm.ragged import Ragged
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_extras
 from tests.support import physical_plan, table
 
-FRAGMENTS = [*"'' sStdm\n\t1!é中\u00a0\u3000\x1c\x85²", "  ", "re", "ve", "ll", "the", "<|endoftext|>", "<|", "😀", "\u0558"]
+FRAGMENTS = [*"'' sStdm\n\t1!é中😀 　\x1c\x85²՘", "  ", "re", "ve", "ll", "the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,8 @@ def _quote(text: str) -> str:
 
 
 def test_nested_quotations_are_split_by_depth():
-    text = "Hi,\r\n\r\nKim wrote:\r\n\r\n> Sam schrieb am Montag:\n> > Is it\n>> raining? YES.\n>No!\nShe wrote:\n  a > b"
+    text = "Hi,\r\n\r\nKim wrote:\r\n\r\n> Sam schrieb am Montag:\n> > Is it\n>> raining? YES.\n>No!\n"
+    text += "She wrote:\n  a > b"
     own, passages = split_message(text)
     assert own == "Hi,\n\nShe wrote:\n  a > b"
     assert passages == [(0, "hi"), (2, "is it raining"), (2, "yes"), (1, "no"), (0, "she wrote a b")]

@@ -53,7 +53,7 @@ def _write_corpus(spark, folder: Path, documents: list, labels: list, benchmark:
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
-    clean = {number: " ".join(prose(number, 100 + number)) for number in range(150)} | {150: " ".join(prose(0.5, 50_000))}
+    clean = {number: " ".join(prose(number, 100 + number if number else 50_000)) for number in range(150)}
     junk = {200 + number: "$$$ ".join(prose(("junk", number), 100)) for number in range(40)}
     short = dict(enumerate(ODD_TEXTS, start=300))
     copies = {400: clean[1], 401: " ".join(edited(clean[2].split(), 0, 1))}

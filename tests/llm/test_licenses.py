@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from tallyhouse.llm.jobs import find_licenses
 from tallyhouse.llm.license_templates import TEMPLATES, Template
 from tallyhouse.llm.licenses import Banding, scan_licenses

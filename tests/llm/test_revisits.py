@@ -102,7 +102,7 @@ def test_validators(spark):
 
 def test_a_304_replaces_only_the_permitted_headers(spark):
     stored = [("Content-Length", "9"), ("Set-Cookie", "a"), ("Set-Cookie", "b"), ("X-Hop", "old"), ("Server", "s")]
-    fresh = [("content-length", "0"), ("set-cookie", "c"), ("Connection", "close, X-Hop"), ("x-hop", "new"), ("Age", "1")]
+    fresh = [("content-length", "0"), ("set-cookie", "c"), ("Connection", "close, X-Hop"), ("x-hop", "1"), ("Age", "1")]
     pair = table(spark, f"stored {HEADERS}, fresh {HEADERS}", [(stored, fresh)])
     merged = pair.select(merge_headers(F.col("stored"), F.col("fresh"))).first()[0]
     assert merged == [stored[0], *stored[3:], ("set-cookie", "c"), ("Age", "1")]
@@ -122,7 +122,8 @@ def test_a_revisit_in_one_file_is_restored_from_a_gzipped_other(spark, tmp_path)
 
 def test_a_damaged_archive_keeps_its_whole_records_and_reports_the_rest(spark):
     good, cut = _warc("resource", 1, b"whole"), _warc("response", 2, b"never ends", "WARC-Truncated: time")
-    damaged = [good + cut[:-9], good + b"junk\n" + good, gzip.compress(good) + gzip.compress(cut)[:30], good + b"WARC/1"]
+    damaged = [good + tail for tail in (cut[:-9], b"junk\n" + good, b"WARC/1")]
+    damaged.append(gzip.compress(good) + gzip.compress(cut)[:30])
     records = parse_warc(table(spark, "content binary", [(content,) for content in (*damaged, cut, b"", None)]))
     expected = [("<1>", False, False), (None, None, True)] * len(damaged) + [("<2>", True, False)]
     assert_same_rows(records.selectExpr("record_id", "is_partial", "error IS NOT NULL"), expected)
