@@ -44,7 +44,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and `token_ids`. A null or empty text has no tokens."""
-    return encode_texts(docs, read_vocabulary()).selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    encoded = encode_texts(docs, read_vocabulary())
+    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
 
 
 STAGES = [
