@@ -2,7 +2,9 @@
 
 The exports don't state the app's rules, so these are our own:
 
-- A goal is checked at the end of each UTC day on which it is open and has a planned value.
+- A goal is checked at the end of each UTC day from its creation until it ends or the data does.
+- Before and after the segments of its path, and if it has none, it is to move at its own slope. Without any segment,
+  that line starts at nothing for a goal that adds up, and at the first reading for any other.
 - It falls off track when it is further on the wrong side of its path than ever before. Earlier shortfalls don't count
   again, because a derailment moves the path to where the goal is.
 - It can't fall off again during its respite days.
@@ -13,10 +15,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import SECONDS_PER_DAY, day_of, midnight, seconds_between
+from tallyhouse.functions.numbers import is_finite
+from tallyhouse.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.ledger import is_derailment
-from tallyhouse.reports.facts import REPORT_YEAR, Facts, goal_type
+from tallyhouse.reports.facts import Facts, goal_type
 from tallyhouse.reports.paths import path_segments
 from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, STG_SLOPE_HISTORY
 from tallyhouse.session import shuffle_partitions
@@ -30,45 +35,70 @@ CEILING_TYPES = ["fatloser", "drinker", "inboxer", "netcalorie"]
 _TOLERANCE = 1e-6
 
 
-def _open_segments(facts: Facts, year: int) -> DataFrame:
-    """The path segments that hold the end of a day to check, with the `first_day` and `last_day` for which they do."""
-    # A day's end lies in one segment only, so the segments that remain number at most the days of the year.
-    segments = (
-        without_nulls(path_segments(facts.staging[STG_SLOPE_HISTORY]), ["start_date", "end_value", "daily_rate"])
-        .withColumn("first_day", day_of(F.greatest("start_date", "created_at", midnight(date(year, 1, 1)))))
-        .withColumn("last_day", F.least(F.date_sub(day_of("end_date"), 1), F.lit(date(year, 12, 31))))
-        .where("first_day <= last_day")
+def _last_observed_day(facts: Facts) -> date | None:
+    """The last day on which an entry or a pledge event was logged. A time in the future can only be a slip."""
+    times = facts.entries.select("logged_at").union(facts.staging[STG_PLEDGES].select("logged_at"))
+    days = times.select(day_of("logged_at").alias("day"))
+    return days.agg(F.max(F.when(F.col("day") <= F.current_date(), F.col("day")))).first()[0]
+
+
+def _planned_at(time: Column | str) -> Column:
+    """The value on the line through `end_value` at `end_date` that moves at `daily_rate`."""
+    return F.col("end_value") - F.col("daily_rate") * seconds_between(time, "end_date") / SECONDS_PER_DAY
+
+
+def _slope_lines(goals: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each goal with a slope, the line that leads up to its path and the one that continues or replaces it."""
+    start = F.struct(F.col("start_date").alias("end_date"), _planned_at("start_date").alias("end_value"))
+    end = F.struct("end_date", "end_value")
+    ends = segments.groupBy(*GOAL_KEY).agg(F.min(start).alias("head"), F.max(end).alias("tail"))
+    lead_in = "struct(created_at AS start_date, head.end_date AS until, head AS point)"
+    origin = "struct(created_at AS end_date, 0D AS end_value)"
+    sequel = f"struct(tail.end_date AS start_date, NULL AS until, coalesce(tail, {origin}) AS point)"
+    sloped = goals.where(is_finite("slope")).join(ends, GOAL_KEY, "left")
+    lines = sloped.selectExpr("*", f"inline(array({lead_in}, {sequel}))")
+    return without_nulls(lines, ["point"]).selectExpr(
+        *goals.columns, "start_date", "until", "point.*", "slope AS daily_rate", "tail IS NULL AS lacks_path"
     )
-    goals = facts.goals.select(*GOAL_KEY, goal_type(None), "respite_days", day_of("end_date").alias("closed_on"))
+
+
+def _open_segments(facts: Facts, last_day: date | None) -> DataFrame:
+    """The pieces of plan that hold the end of a day to check, with the `first_day` and `last_day` for which they do.
+
+    A day's end lies in one piece only, so a goal has no more of them than days.
+    """
+    path = path_segments(facts.staging[STG_SLOPE_HISTORY])
+    segments = reusable(without_nulls(path, ["start_date", "end_value", "daily_rate"]))
+    goals = facts.goals.select(*GOAL_KEY, goal_type(None), "slope", "respite_days", F.expr("end_date AS closed_at"))
+    goals = reusable(without_nulls(goals, ["goal_type"]))
+    given = spread_join(segments, goals, GOAL_KEY).selectExpr("*", "end_date AS until", "false AS lacks_path")
+    start, observed = F.greatest("start_date", "created_at"), F.lit(last_day).cast("date")
     return (
-        segments.join(without_nulls(goals, ["goal_type"]), GOAL_KEY)
+        given.unionByName(_slope_lines(goals, segments))
         .withColumns(
             {
-                "last_day": F.least("last_day", F.date_sub("closed_on", 1)),
-                "opening_value": _planned_at(F.greatest("start_date", midnight(date(year, 1, 1)))),
+                "first_day": day_of(start),
+                "last_day": F.least(F.date_sub(day_of(F.least("until", "closed_at")), 1), observed),
+                "opening_value": _planned_at(start),
                 "adds_up": F.col("goal_type").isin(ADDING_TYPES),
                 "is_ceiling": F.col("goal_type").isin(CEILING_TYPES),
                 "respite_days": F.greatest("respite_days", F.lit(0)),
             }
         )
-        .where("first_day <= last_day")
+        .where(observed.isNotNull() & F.expr("first_day <= last_day"))
     )
 
 
-def _planned_at(time: Column) -> Column:
-    return F.col("end_value") - F.col("daily_rate") * seconds_between(time, "end_date") / SECONDS_PER_DAY
-
-
-def _replayed_days(facts: Facts, year: int) -> DataFrame:
-    """The days to check, with the `shortfall` that is new on each. A goal that adds up starts the year on its path."""
+def _replayed_days(facts: Facts, last_day: date | None) -> DataFrame:
+    """The days to check, with the `shortfall` that is new on each. A goal that adds up is created on its path."""
     logged_days = (
-        facts.dated_values.where(F.year("entry_date") == year)
+        facts.dated_values.where(F.col("entry_date") <= last_day)
         .groupBy(*GOAL_KEY, F.col("entry_date").alias("first_day"), F.col("entry_date").alias("last_day"))
         .agg(F.sum("value").alias("added"), F.max("value").alias("highest"), F.min("value").alias("lowest"))
     )
     # Segments become days only after the shuffle. A goal then has at most two rows per day, its entries first.
     timeline = (
-        _open_segments(facts, year)
+        _open_segments(facts, last_day)
         .unionByName(logged_days, allowMissingColumns=True)
         .repartition(shuffle_partitions(logged_days.sparkSession), *GOAL_KEY)
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
@@ -81,15 +111,17 @@ def _replayed_days(facts: Facts, year: int) -> DataFrame:
     lowest, highest = (F.last(reading, ignorenulls=True).over(so_far) for reading in ("lowest", "highest"))
     actual = F.when(F.col("adds_up"), added).when(F.col("is_ceiling"), lowest).otherwise(highest)
     behind = (F.col("planned") - actual) * F.when(F.col("is_ceiling"), -1).otherwise(1)
-    checked = without_nulls(timeline.withColumn("behind", behind), ["behind"])
+    head_start = F.when(F.expr("lacks_path AND NOT adds_up"), F.first("behind").over(so_far)).otherwise(0)
+    measured = without_nulls(timeline.withColumn("behind", behind), ["behind"])
+    checked = measured.withColumn("behind", F.col("behind") - head_start)
     return checked.withColumn("shortfall", F.col("behind") - F.greatest(F.max("behind").over(before), F.lit(0)))
 
 
-def _replays(facts: Facts, year: int) -> DataFrame:
+def _replays(facts: Facts, last_day: date | None) -> DataFrame:
     """One row per replayed goal, with the span that was replayed and the `slips` in it: at most one per day."""
     lows = F.when(F.col("shortfall") > _TOLERANCE, F.struct("day", "shortfall"))
     goals = (
-        _replayed_days(facts, year)
+        _replayed_days(facts, last_day)
         .groupBy(*GOAL_KEY)
         .agg(
             F.min("day").alias("replayed_from"),
@@ -108,23 +140,25 @@ def _replays(facts: Facts, year: int) -> DataFrame:
 
 
 def replay_goal_derailments(
-    spark: SparkSession, source: str, year: int = REPORT_YEAR, tolerance_days: int = 2
+    spark: SparkSession, source: str, last_day: date | None = None, tolerance_days: int = 2
 ) -> DataFrame:
     """List each goal's days with a replayed or a recorded derailment, and say whether the two agree.
 
     The `finding` is `confirmed` if both kinds occur within `tolerance_days`. Otherwise a replayed derailment is
     `unrecorded`, which may be lost revenue, and a recorded one is `unexplained`, which may call for a refund, or
-    `not_replayed` if the goal had no path or value to check on that day.
+    `not_replayed` if the goal had no path or value to check on that day. Every derailment of the ledger is listed.
+    Goals are replayed up to `last_day`, by default the last on which anything was logged.
     """
     facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES, STG_SLOPE_HISTORY)
     records = (
-        facts.ledger.where(is_derailment() & (F.year("logged_at") == year))
+        facts.ledger.where(is_derailment())
         .groupBy(*GOAL_KEY, day_of("logged_at").alias("day"))
         .agg(F.struct(F.count("*").alias("derailments"), F.sum("charge").alias("charged")).alias("record"))
         .groupBy(*GOAL_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "record"))).alias("records"))
     )
-    goals = _replays(facts, year).withColumn("slips", F.map_from_entries("slips")).join(records, GOAL_KEY, "full")
+    replays = _replays(facts, last_day or _last_observed_day(facts))
+    goals = replays.withColumn("slips", F.map_from_entries("slips")).join(records, GOAL_KEY, "full")
     eventful = F.array_union(*(F.coalesce(F.map_keys(days), F.array()) for days in ("slips", "records")))
     record = F.try_element_at("records", F.col("day"))
     days = goals.withColumn("day", F.explode(eventful)).select(

@@ -2,11 +2,12 @@
 
 import random
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
+from tallyhouse.plans.ledger import pledge_ledger
 from tallyhouse.reports.replay import ADDING_TYPES, CEILING_TYPES, replay_goal_derailments
 from tests.exports import KEY, epoch, write_exports
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, expected_rows
 
 PATH_DAYS = 40
 # Day, value and rate: from 100, up by 2 a day for 20 days and then down to 120.
@@ -87,6 +88,43 @@ def test_replay_equals_a_walk_through_the_days(spark, tmp_path, either_scale):
     assert_same_rows(replay_goal_derailments(spark, write_exports(tmp_path, **tables)), expected)
 
 
-def test_replay_gives_one_row_per_goal_and_day(spark, any_exports):
-    days = [row[:4] for row in replay_goal_derailments(spark, any_exports).collect()]
-    assert len(days) == len(set(days))
+def test_replay_lists_every_derailment_of_the_ledger_on_one_row_per_goal_and_day(spark, any_exports):
+    days = replay_goal_derailments(spark, any_exports).collect()
+    charges = [row.charge for row in expected_rows(pledge_ledger, any_exports) if row.event == "RCM"]
+    assert len(days) == len({row[:4] for row in days})
+    assert sum(row.recorded_derailments for row in days) == len(charges)
+    assert sum(row.charged for row in days) == sum(charges)
+
+
+def test_a_goal_carries_its_lead_from_2018_into_2020_and_stops_with_the_data(spark, tmp_path):
+    key = {"created_at": "2018-12-01T00:00:00+00:00"}
+    path = [{"end_date": epoch("2018-12-01"), "value": "0"}, {"end_date": epoch("2100-01-01"), "rate": "1"}]
+    recorded = "2018-11-30", "2018-12-24", "2020-01-06"
+    tables = {
+        "main_goals": [{"goal_type": "hustler", "respite_days": 7}],
+        # Enough for 400 days, so the goal is first short at the end of 5 January 2020.
+        "main_datapoints": [{"entry_date": "2018-12-01", "value": 400.0}, {"logged_at": "2020-01-15T00:00:00Z"}],
+        "raw_pledges": [{"logged_at": epoch(day), "event": "RCM"} for day in recorded],
+        "raw_slope_history": path,
+    }
+    source = write_exports(tmp_path, **{name: [row | key for row in rows] for name, rows in tables.items()})
+    expected = [
+        (date(2018, 11, 30), "not_replayed"),
+        (date(2018, 12, 24), "unexplained"),
+        (date(2020, 1, 5), "confirmed"),
+        (date(2020, 1, 6), "confirmed"),
+        (date(2020, 1, 13), "unrecorded"),
+    ]
+    assert_same_rows(replay_goal_derailments(spark, source).select("day", "finding"), expected)
+
+
+def test_the_slope_stands_in_for_a_missing_path_and_continues_a_short_one(spark, tmp_path):
+    kinds = {"adding": "hustler", "level": "gainer", "short path": "hustler"}
+    goals = [{"goal_id": name, "goal_type": kind, "slope": 2.0, "respite_days": 30} for name, kind in kinds.items()]
+    readings = [("adding", 1, 5.0), ("level", 3, 100.0), ("level", 4, 105.0), ("short path", 1, 17.0)]
+    entries = [{"goal_id": name, "entry_date": f"2019-01-0{day}", "value": value} for name, day, value in readings]
+    path = [{"goal_id": "short path", "end_date": epoch(f"2019-01-0{day}"), "value": f"{day}0"} for day in (3, 4)]
+    source = write_exports(tmp_path, main_goals=goals, main_datapoints=entries, raw_slope_history=path)
+    replayed = replay_goal_derailments(spark, source, last_day=date(2019, 1, 20))
+    slips = replayed.selectExpr("goal_id", "day(day)", "shortfall")
+    assert_same_rows(slips, [("adding", 3, 1.0), ("level", 6, 1.0), ("short path", 5, 1.0)])
