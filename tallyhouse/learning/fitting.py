@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +24,12 @@ ROUNDING_NOISE = 1e-12
 
 
 def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
+    """Without any examples, the model is a constant: a prediction of 0, which as a chance is one half."""
+    if examples.isEmpty():
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
     labelled = examples.select(F.col(label).cast("double").alias("label"), *features)
-    # Laplace smoothing: with a blank example of label 0 and one of label 1, even no history gives a usable model.
-    prior = literal_table(examples.sparkSession, [(value, *[0] * len(features)) for value in (0, 1)], labelled.schema)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(labelled.union(prior))
+    return Pipeline(stages=[assembler, estimator]).fit(labelled)
 
 
 def fit_classifier(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineModel:
@@ -43,6 +44,8 @@ def fit_regression(examples: DataFrame, label: str, features: Sequence[str]) ->
 
 def prediction(model: PipelineModel) -> Column:
     """A model's weighted sum of its features. Unlike `transform`, this builds no vectors."""
+    if isinstance(model.stages[0], SQLTransformer):
+        return F.lit(0.0)
     assembler, fitted = model.stages
     weights = zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(feature) * weight for feature, weight in weights), F.lit(fitted.intercept))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.fitting import fit_classifier, fit_regression, prediction, probability
 from tallyhouse.learning.goal_success import predict_goal_success
 from tallyhouse.learning.patterns import goal_name_families
 from tallyhouse.learning.pledge_effect import estimate_pledge_effect
@@ -52,6 +53,13 @@ def test_goal_success(spark, any_exports, realistic, target):
         assert len(PipelineModel.load(f"{target}/models/goal_success/pipeline").stages) == 2
 
 
+@pytest.mark.parametrize(("labels", "chance", "mean"), [([], 0.5, 0.0), ([True] * 3, 1.0, 1.0), ([False], 0.0, 0.0)])
+def test_with_nothing_to_tell_apart_a_model_is_constant(spark, labels, chance, mean):
+    examples = table(spark, "x double, y boolean", [(float(x), y) for x, y in enumerate(labels)])
+    estimates = probability(fit_classifier(examples, "y", ["x"])), prediction(fit_regression(examples, "y", ["x"]))
+    assert table(spark, "x double", [(9.0,)]).select(*estimates).first() == (chance, mean)
+
+
 def test_user_churn(spark, any_exports, realistic):
     cutoff, span = datetime(2019, 11, 1), timedelta(days=60)
     active, staying = (_entries_between(any_exports, start, start + span) for start in (cutoff - span, cutoff))
