@@ -92,6 +92,7 @@ class OrderedGroups:
     order: Sequence[str]
     ordinary: DataFrame
     sliced: DataFrame | None
+    is_scanned: bool = False
 
     @classmethod
     def of(
@@ -136,7 +137,7 @@ class OrderedGroups:
     def reorder(self, order: Sequence[str]) -> Self:
         """The same groups in another order. Ordinary groups aren't shuffled again."""
         sliced = None if self.sliced is None else _slice(self.sliced, self.keys, order)
-        return replace(self, order=order, sliced=sliced)
+        return replace(self, order=order, sliced=sliced, is_scanned=False)
 
     def scan(self, within: Sequence[str] = (), **scans: Scan) -> Self:
         """Add one column per scan. The scans start afresh for each value of the `within` columns."""
@@ -146,14 +147,17 @@ class OrderedGroups:
         if valued.sliced is None:
             return replace(self, ordinary=ordinary)
 
+        # A scan reads the slices twice, so without storing them each would double the plan of the one before.
+        slices = materialize(valued.sliced) if self.is_scanned else valued.sliced
         position = F.struct(*self.order)
-        summaries = valued.sliced.groupBy(*groups, SLICE).agg(
+        summaries = slices.groupBy(*groups, SLICE).agg(
             *(scan.summarize(F.col(name), position).alias(name) for name, scan in scans.items())
         )
         seeds = _evaluate(summaries, scans, groups, [SLICE]).withColumn("_follows_seed", F.lit(False))
-        seeded = valued.sliced.withColumn("_follows_seed", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+        seeded = slices.withColumn("_follows_seed", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
         sliced = _evaluate(seeded, scans, [*groups, SLICE], self.order, first=["_follows_seed"])
-        return replace(self, ordinary=ordinary, sliced=sliced.where("_follows_seed").drop("_follows_seed"))
+        sliced = sliced.where("_follows_seed").drop("_follows_seed")
+        return replace(self, ordinary=ordinary, sliced=sliced, is_scanned=True)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
