@@ -49,6 +49,8 @@ def target(tmp_path: Path) -> str:
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds generated exports at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
