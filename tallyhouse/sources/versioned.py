@@ -5,54 +5,77 @@ see the table before or after it, and a stopped change can simply be made again.
 """
 
 import re
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import IntegrityError
-from tallyhouse.sources.files import join_path, names_in
+from tallyhouse.sources.files import bytes_in, join_path, names_in
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.tables import create_table_as
+from tallyhouse.sources.tables import pending_folder
 
 # Marks a row given to `upsert` as the removal of its key.
 DELETED = "_deleted"
 
-# Readers reconcile at most this many sets of changes; then they are folded into a new full version.
+# Readers open at most this many folders; then the newest are folded into one.
 MAX_OPEN_CHANGES = 16
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-batch(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-from(\d+))?(?:-batch(\d+))?")
+_PERIOD = "filed_under"
+NO_PERIOD = "none"
 
 
 class _Version(NamedTuple):
+    """A folder that stands for the changes from `first` to `number`. A full one starts at 0."""
+
     number: int
-    is_full: bool
+    first: int
     batch: int
     path: str
 
 
+def _period_name(period: Column) -> Column:
+    return F.coalesce(period.cast("string"), F.lit(NO_PERIOD))
+
+
+def periods_of(rows: DataFrame, *periods: Column) -> set[str]:
+    """The values that some calendar periods, such as months, take in a table, as `VersionedTable.read` expects them."""
+    return {name for (name,) in rows.select(F.explode(F.array(*map(_period_name, periods)))).distinct().collect()}
+
+
 class VersionedTable:
     """A table that is replaced, appended to (without a `key`) or upserted into (with one).
 
-    Appends and upserts write only the rows given. `schema` lets the table be read before its first write.
+    Appends and upserts write only the rows given. `schema` lets the table be read before its first write. With a
+    `period`, such as the month of a time, rows are filed by its value, so that a change can read just those near it.
+    The folders are listed once, so an instance doesn't see what another writes later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        period: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.period = period
         self._schema = schema
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._versions())
+        return bool(self._live)
 
     def has_batch(self, batch: int) -> bool:
         """Whether a stream's micro-batch is already in the table. Only the last one can ever be replayed."""
-        last = max((version.batch for version in self._versions()), default=-1)
+        last = self._live[-1].batch if self._live else -1
         if batch < last:
             raise IntegrityError(f"{self.path} holds micro-batch {last}, but its stream's checkpoint is at {batch}")
         return batch == last
@@ -61,70 +84,110 @@ class VersionedTable:
         """The current rows, after writing `first_rows` if the table doesn't exist yet."""
         return self.read() if self.exists() else self.replace(first_rows())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes don't affect what is returned."""
-        live = self._live_versions()
-        if not live:
-            if self._schema is None:
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or only those filed under some periods. Later changes don't affect what is returned."""
+        if self._schema is None:
+            if not self._live:
                 raise FileNotFoundError(f"no table at {self.path}")
-            return literal_table(self.spark, [], self._schema)
-        self._schema = self._schema or self.spark.read.parquet(live[0].path).drop(DELETED).schema
-        reader = self.spark.read.schema(self._schema)
-        deltas = [version for version in live if not version.is_full]
+            self._schema = self.spark.read.parquet(self._live[0].path, recursiveFileLookup=True).drop(DELETED).schema
+        deltas = [version for version in self._live if version.first]
         if not (self.key and deltas):
-            return reader.parquet(*(version.path for version in live))
+            return self._scan(self._live, self._schema, periods)
 
-        changes = self._latest_changes(deltas)
+        changes = self._latest_changes(deltas, periods)
         rows = changes.where(~F.col(DELETED)).drop(DELETED)
-        if live[0].is_full:
-            rows = rows.unionByName(reader.parquet(live[0].path).join(changes, self.key, "left_anti"))
+        if not self._live[0].first:
+            rows = rows.unionByName(self._scan(self._live[:1], self._schema, periods).join(changes, self.key, "anti"))
         return rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as read back."""
         self._schema = rows.schema
-        return self._commit(rows, "full")
+        return self._commit(rows, first=0)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, and return them as read back."""
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
-        return self._commit(rows, "delta", batch)
+        return self._change(rows, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows by key, or remove those marked `DELETED`. Keys must be unique and not null."""
         if not self.key:
             raise ValueError("upserts need a table with a key")
-        self._commit(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), "delta", batch)
-        if len(self._live_versions()) > MAX_OPEN_CHANGES:
-            self.replace(self.read())
+        self._change(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), batch)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. They are left for the owner's retention policy to remove."""
-        live = self._live_versions()
-        return [version.path for version in self._versions() if version not in live]
-
-    def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.path)))
-        return sorted(
-            _Version(int(match[1]), match[2] == "full", int(match[3] or -1), join_path(self.path, match[0]))
-            for match in matches
-        )
-
-    def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
-
-    def _latest_changes(self, deltas: list[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self._schema)).add(DELETED, "boolean"))
+        return [version.path for version in self._listed() if version not in self._live and version < self._live[-1]]
+
+    def _listed(self) -> list[_Version]:
+        versions, batch = [], -1
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.path))):
+            first, batch = 0 if match[2] == "full" else int(match[3] or match[1]), int(match[4] or batch)
+            versions.append(_Version(int(match[1]), first, batch, join_path(self.path, match[0])))
+        return versions
+
+    @cached_property
+    def _live(self) -> list[_Version]:
+        return reduce(_supersede, self._listed(), [])
+
+    def _scan(self, versions: list[_Version], schema: StructType, periods: Collection[str] | None = None) -> DataFrame:
+        paths = [version.path for version in versions]
+        if periods is not None:
+            wanted = {f"{_PERIOD}={period}" for period in periods}
+            paths = [join_path(path, name) for path in paths for name in names_in(self.spark, path) if name in wanted]
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _latest_changes(self, deltas: list[_Version], periods: Collection[str] | None = None) -> DataFrame:
+        schema = StructType(list(self._schema)).add(DELETED, "boolean")
         if len(deltas) == 1:
-            return reader.parquet(deltas[0].path)
-        numbered = (reader.parquet(delta.path).withColumn("_version", F.lit(delta.number)) for delta in deltas)
+            return self._scan(deltas, schema, periods)
+        numbered = (self._scan([one], schema, periods).withColumn("_version", F.lit(one.number)) for one in deltas)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
 
-    def _commit(self, rows: DataFrame, kind: str, batch: int | None = None) -> DataFrame:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:08d}-{kind}" + ("" if batch is None else f"-batch{batch}")
-        return create_table_as(rows, join_path(self.path, name))
+    def _change(self, rows: DataFrame, batch: int | None) -> DataFrame:
+        self._schema = self._schema or rows.drop(DELETED).schema
+        written = self._commit(rows, batch=batch)
+        if len(self._live) > MAX_OPEN_CHANGES:
+            self._fold()
+        return written
+
+    def _fold(self) -> None:
+        """Rewrite a folder only along with at least as many newer bytes, so that a large table is left alone."""
+        sizes = [bytes_in(self.spark, version.path) for version in self._live]
+        start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        newest = self._live[start:]
+        if start == 0:
+            self.replace(self.read())
+        else:
+            changes = self._latest_changes(newest) if self.key else self._scan(newest, self._schema)
+            self._commit(changes, newest[0].first)
+
+    def _commit(self, rows: DataFrame, first: int | None = None, batch: int | None = None) -> DataFrame:
+        last = self._live[-1] if self._live else _Version(0, 0, -1, "")
+        number = last.number + 1
+        kind = "delta" if first is None else f"delta-from{first}" if first else "full"
+        path = join_path(self.path, f"{number:08d}-{kind}" + ("" if batch is None else f"-batch{batch}"))
+        with pending_folder(self.spark, path) as pending:
+            self._write(rows, pending, is_full=first == 0)
+        version = _Version(number, number if first is None else first, last.batch if batch is None else batch, path)
+        self._live = _supersede(self._live, version)
+        return self._scan([version], rows.schema)
+
+    def _write(self, rows: DataFrame, path: str, is_full: bool) -> None:
+        if self.period is None:
+            rows.write.parquet(path)
+            return
+        filed = rows.withColumn(_PERIOD, _period_name(self.period))
+        # A change is gathered by period, lest every task write a tiny file for each.
+        (filed if is_full else filed.hint("rebalance", _PERIOD)).write.partitionBy(_PERIOD).parquet(path)
+        if not any(name.startswith(_PERIOD) for name in names_in(self.spark, path)):
+            literal_table(self.spark, [], rows.schema).write.parquet(join_path(path, f"{_PERIOD}={NO_PERIOD}"))
+
+
+def _supersede(live: list[_Version], newer: _Version) -> list[_Version]:
+    return [*(version for version in live if version.number < newer.first), newer]

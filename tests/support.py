@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.crosscheck import crosscheck_sql
 from tallyhouse.schema.exports import EXPORT_SCHEMAS
+from tallyhouse.sources.versioned import VersionedTable
 
 # Nothing is broadcast or counts as tiny, and any key above a task's fair share is split.
 AT_SCALE = {
@@ -109,6 +112,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def periods_read() -> Iterator[set[str]]:
+    """Collect the periods whose files the block's partial reads of versioned tables would open."""
+    periods, read = set(), VersionedTable.read
+
+    def recording(stored: VersionedTable, wanted: set[str] | None = None) -> DataFrame:
+        rows = read(stored, wanted)
+        if wanted is not None:
+            periods.update(Path(file).parent.name.partition("=")[2] for file in rows.inputFiles())
+        return rows
+
+    with patch.object(VersionedTable, "read", recording):
+        yield periods
+
+
 def file_states(folder: Path | str) -> dict[Path, int]:
     """Every file under a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

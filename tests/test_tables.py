@@ -78,6 +78,27 @@ def test_upserts_replace_delete_and_are_folded_in_time(spark, target, monkeypatc
     assert_same_rows(first, [("a", 1), ("b", 1), ("c", 1)])
 
 
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_small_changes_keep_few_folders_open_and_leave_a_large_table_alone(spark, target, monkeypatch, key):
+    def opened():
+        return VersionedTable(spark, target, key, period=F.col("id") % 2)
+
+    monkeypatch.setattr(versioned, "MAX_OPEN_CHANGES", 6)
+    base = set(opened().replace(spark.range(40, 100_000, numPartitions=1)).inputFiles())
+    numbers = opened()
+    for batch in range(40):
+        rows = spark.range(batch, batch + 1, numPartitions=1)
+        if key:
+            numbers.upsert(rows.selectExpr(f"stack(2, id, false, id + 40, true) AS (id, {DELETED})"), batch)
+        else:
+            numbers.append(rows, batch)
+        assert len(list(Path(target).iterdir())) - len(numbers.superseded()) <= 6
+
+    assert base < set(opened().read().inputFiles()) and opened().has_batch(39)
+    odd = opened().read(["1"]).where("id < 100")
+    assert_same_rows(odd, [(number,) for number in range(1, 100, 2) if not (key and 40 <= number < 80)])
+
+
 def test_a_stream_that_lost_its_checkpoint_is_not_silently_skipped(spark, target):
     stakes = VersionedTable(spark, target)
     stakes.append(_stakes(spark, ("a", 1)), batch=7)
