@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,10 +18,12 @@ CONCURRENT_ACTIONS = 20
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Call `action` on every item and return the results by item.
 
-    The calls inherit the caller's job group and tags. A failure is raised once all calls have ended.
+    The calls inherit the caller's job group, tags and context variables. A failure is raised once all calls have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}
 
 

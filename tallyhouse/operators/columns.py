@@ -9,6 +9,8 @@ from pyspark.sql.types import DataType
 from tallyhouse.errors import SchemaError
 from tallyhouse.functions.names import quoted
 
+_STORED = "stored"
+
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Fail unless the table has all of the columns."""
@@ -44,9 +46,15 @@ def without_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filter_rows(df, " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns))
 
 
-def typed_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of the columns that aren't text, and so may take parsing to compute."""
-    return [name for name, dtype in df.dtypes if name in columns and dtype != "string"]
+def as_stored(df: DataFrame) -> DataFrame:
+    """Mark the columns of a table that was just read as taking no parsing. Computing a column drops its mark."""
+    return df.select(*(F.col(quoted(name)).alias(name, metadata={_STORED: True}) for name in df.columns))
+
+
+def parsed_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that are neither text nor `as_stored`, and so may take parsing to compute."""
+    typed = (field for field in df.schema if field.name in columns and field.dataType.typeName() != "string")
+    return [field.name for field in typed if _STORED not in field.metadata]
 
 
 def filled_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,8 +62,9 @@ def filled_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Catalyst moves filters, also those that it infers from a join, below the projection, where they parse every value
     a second time. It can't move them below a generator, so the typed columns pass through one that yields one row.
+    Stored columns don't, so that filters on them reach the scan.
     """
-    typed = typed_columns(df, columns)
+    typed = parsed_columns(df, columns)
     if not typed:
         return without_nulls(df, columns)
     others = [quoted(name) for name in df.columns if name not in typed]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import as_column, quoted
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.numbering import number_copies, repeat_rows
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.sources.scratch import materialize
 
 
 def duplicate_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,13 +68,14 @@ def subtract_rows(df: DataFrame, other: DataFrame) -> DataFrame:
     return repeat_rows(_count_in_both(df, other).select(*df.columns, F.expr("_here - _there AS _left")), "_left")
 
 
-def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived rows, repeats included, that equal no stored row.
+def unseen_rows(arrived: DataFrame, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The arrived rows, repeats included, that equal no stored row in the given columns, by default all.
 
-    If their hashes fit a broadcast, the stored table is only scanned and just its likely matches are shuffled.
+    The tables first meet as 8-byte hashes. Only the stored rows with a hash that both have are then compared whole.
     """
-    if fits_broadcast(arrived):
-        row_hash = F.xxhash64(*arrived.columns)
-        hashes = arrived.select(row_hash.alias("_hash")).distinct()
-        stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
-    return repeat_rows(_count_in_both(arrived, stored).where("_there = 0").drop("_there"), "_here")
+    columns = columns or arrived.columns
+    row_hash, row = F.xxhash64(*columns).alias("_hash"), F.struct(*columns).alias("_row")
+    common = _count_in_both(arrived.select(row_hash), stored.select(row_hash)).where("_here > 0 AND _there > 0")
+    candidates = spread_join(stored.select(*columns, row_hash), materialize(common.select("_hash")), ["_hash"], "inner")
+    seen = materialize(candidates.distinct().select(row))
+    return spread_join(arrived.select("*", row), seen, ["_row"], "left_anti").drop("_row")

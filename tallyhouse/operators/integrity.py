@@ -10,7 +10,7 @@ from tallyhouse.functions.names import quoted
 from tallyhouse.functions.numbers import bit_set, total, total_if
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_all
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.sources.scratch import materialize
 
@@ -28,6 +28,11 @@ def is_incomplete(keys: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
 
 
+def known_keys(parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct complete keys of a table, which foreign keys may name."""
+    return filled_rows(parent.select(*keys), keys).distinct()
+
+
 def check_primary_key(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The keys that are incomplete or repeated, with their `problem`, `row_count` and any further aggregates."""
     groups = df.groupBy(*keys).agg(F.count("*").alias("row_count"), *details)
@@ -43,7 +48,7 @@ def check_composite_foreign_key(
     A key with a null field passes. Both sides are grouped before they meet, so a hot key costs no more than another.
     """
     named = filled_rows(child, keys).groupBy(*per, *keys).agg(F.count("*").alias("row_count"))
-    known = filled_rows(parent.select(*keys), keys).distinct().withColumn("_known", F.lit(True))
+    known = known_keys(parent, keys).withColumn("_known", F.lit(True))
     # Catalyst would move an anti join below the grouping, where it would handle every child row.
     return named.join(known, list(keys), "left").where("_known IS NULL").select(*named.columns)
 
@@ -85,17 +90,18 @@ def count_key_violations(parent: DataFrame, children: Sequence[DataFrame] = ())
     return KeyCounts(rows, not_unique, dangling)
 
 
-def flag_missing(child: DataFrame, parent: DataFrame, keys_by_flag: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add a boolean column per foreign key that says whether the row violates it.
+def flag_missing(child: DataFrame, known_by_flag: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a boolean column per table of `known_keys` that says whether the row names a key that isn't in it.
 
-    A large parent is first reduced to the violating keys. They are usually few, and then the child isn't shuffled.
+    All checks run on the child's distinct keys. Those that fail are usually few, and then the child isn't shuffled.
     """
-    flagged = child
-    for flag, keys in keys_by_flag.items():
-        listed = filled_rows(parent.select(*keys), keys).distinct()
-        is_missing = ~is_incomplete(keys) & F.isnull(flag)
-        if not fits_broadcast(listed):
-            listed = materialize(check_composite_foreign_key(child, parent, keys).select(*keys))
-            is_missing = F.isnotnull(flag)
-        flagged = spread_join(flagged, listed.withColumn(flag, F.lit(True)), keys, "left").withColumn(flag, is_missing)
-    return flagged
+    columns = list(dict.fromkeys(column for known in known_by_flag.values() for column in known.columns))
+    named = reusable(child.select(*columns).distinct())
+    for flag, known in known_by_flag.items():
+        matched = spread_join(named, known.withColumn(flag, F.lit(True)), known.columns, "left")
+        named = matched.withColumn(flag, ~is_incomplete(known.columns) & F.isnull(flag))
+    # Inside a struct, null equals null.
+    key = F.struct(*columns).alias("_key")
+    failing = materialize(named.where(" OR ".join(map(quoted, known_by_flag))).select(key, *known_by_flag))
+    flagged = spread_join(child.select("*", key), failing, ["_key"], "left")
+    return flagged.drop("_key").fillna(False, list(known_by_flag))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
-from tallyhouse.operators.columns import filled_rows, typed_columns
+from tallyhouse.operators.columns import filled_rows, parsed_columns
 from tallyhouse.operators.sizing import fits_broadcast, is_tiny, likely_bytes
 from tallyhouse.session import MIN_HOT_KEY_ROWS, shuffle_partitions
 
@@ -68,7 +68,7 @@ class HotKeys:
 
 def _hot_join_keys(facts: DataFrame, keys: Sequence[str]) -> HotKeys:
     """A key can only be hot if its text part is, so only the rows with such a part need to be parsed."""
-    texts = [key for key in keys if key not in typed_columns(facts, keys)]
+    texts = [key for key in keys if key not in parsed_columns(facts, keys)]
     if len(texts) in (0, len(keys)):
         return HotKeys.find(facts, keys)
     suspects = HotKeys.find(facts, texts)

@@ -19,6 +19,7 @@ from tallyhouse.plans.validation import check_keys, key_report
 from tallyhouse.schema.keys import ALL_KEYS, CHILD_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 from tallyhouse.schema.lookups import LOOKUPS
 from tallyhouse.schema.staging import STG_GOALS
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Store
 
 
@@ -34,11 +35,12 @@ def _writing(store: Store, tables: Collection[str]) -> Callable[[str, Callable[[
 def _build(spark: SparkSession, source: str, name: str, target: str | None, strict: bool) -> DataFrame:
     store = Store(spark, target)
     staging = open_staging(spark, source, strict, reread=[f"stg_{name}"] if name in CHILD_TABLES else [])
-    tables = derive_model(staging, _writing(store, [name]))
+    tables = derive_model(staging, _writing(store, [name]), strict=strict)
     if name in CHILD_TABLES and not store.has("model/goals"):
         # The checks need only the goal keys, which staging already has.
         tables = ChainMap({"goals": staging[STG_GOALS]}, tables)
-    check = check_keys(spark, tables, [key for key in ALL_KEYS if key.table == name], strict)
+    with scratch_scope(spark):
+        check = check_keys(spark, tables, [key for key in ALL_KEYS if key.table == name], strict)
     store.write(f"checks/{name}", key_report(spark, check))
     return tables[name]
 
@@ -46,7 +48,7 @@ def _build(spark: SparkSession, source: str, name: str, target: str | None, stri
 def build_lookups(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Write the eight fixed lookups, and return their members with the number of model rows that use each."""
     store = Store(spark, target)
-    model = derive_model(open_staging(spark, source, strict), _writing(store, LOOKUPS), with_ids=False)
+    model = derive_model(open_staging(spark, source, strict), _writing(store, LOOKUPS), with_ids=False, strict=strict)
     references = [key for key in FOREIGN_KEYS if key.parent in LOOKUPS]
     check = check_keys(spark, model, [*references, *(PRIMARY_KEYS[name] for name in LOOKUPS)], strict)
     store.write("checks/lookups", key_report(spark, check))
@@ -61,9 +63,9 @@ def build_lookups(spark: SparkSession, source: str, target: str | None = None, s
     return listed.join(uses, ["lookup_name", "id"], "left").fillna({"uses": 0})
 
 
-def build_integrations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_integrations(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Write the lookup of the integrations that log entries, numbered from the most used, and return their use."""
-    integrations = integration_rows(open_staging(spark, source)[STG_GOALS])
+    integrations = integration_rows(open_staging(spark, source, strict)[STG_GOALS], strict)
     Store(spark, target).write("model/autodata_integrations", integrations.select("id", "name"))
     return integrations
 

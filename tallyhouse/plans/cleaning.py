@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import conversions, values
-from tallyhouse.operators.columns import rename_columns
+from tallyhouse.operators.columns import as_stored, rename_columns
 from tallyhouse.operators.conversions import OnError
 from tallyhouse.operators.loading import enforce_widths, union_all
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.plans.current import with_deliveries
 from tallyhouse.schema.lookups import ACTIVITIES_BY_GROUP
 from tallyhouse.schema.staging import (
     GOAL_NAME,
@@ -113,17 +114,21 @@ def clean(table: str, raw: DataFrame, strict: bool = False) -> DataFrame:
     return standardize(table, raw)
 
 
-def open_staging(spark: SparkSession, source: str, strict: bool = False, reread: Collection[str] = ()) -> TableSet:
+def open_staging(
+    spark: SparkSession, source: str, strict: bool = False, reread: Collection[str] = (), as_built: bool = False
+) -> TableSet:
     """The staging tables: as stored if `source` is a built warehouse, else cleaned on the fly from its exports.
 
-    A job names in `reread` the tables that it passes over several times, so that their text is parsed only once.
+    A warehouse's tables include the deliveries merged into it, unless they are wanted `as_built`. A job names in
+    `reread` the tables that it passes over several times, so that their text is parsed only once.
     """
     warehouse = Store(spark, source)
     exports = merged_exports(spark, source)
 
     def stage(table: str) -> DataFrame:
         if warehouse.has(f"staging/{table}"):
-            return warehouse.read(f"staging/{table}")
+            stored = as_stored(warehouse.read(f"staging/{table}"))
+            return stored if as_built else with_deliveries(warehouse, table, stored)
         rows = clean(table, exports[table], strict)
         return reusable(rows) if table in reread else rows
 

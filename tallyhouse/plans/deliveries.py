@@ -2,7 +2,8 @@
 
 The tables lie in `current/` under `target`. If one isn't there yet, it starts from the data in `source`. `delivery`
 is the folder with the `next_` exports, by default `source` too. Only the changed rows are written, in one step, so
-every job here can be stopped and rerun, and merging the same delivery twice changes nothing.
+every job here can be stopped and rerun, and merging the same delivery twice changes nothing. With a built
+warehouse as `target`, its reports, checks and SQL views see the merged rows from then on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +11,46 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.functions.times import is_later, month_of
-from tallyhouse.operators.columns import add_constant
+from tallyhouse.operators.columns import add_constant, rename_columns
 from tallyhouse.operators.dimensions import label_counts, number_by_frequency
 from tallyhouse.operators.duplicates import unseen_rows
 from tallyhouse.operators.integrity import is_incomplete
 from tallyhouse.operators.loading import stack_reports, union_all, union_sources
 from tallyhouse.operators.numbering import surrogate_key
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import RAW_ROW, open_staging, standardize, standardize_beside_raw
-from tallyhouse.plans.model import derive_model, lookup_table, unique_goals, user_rows
+from tallyhouse.plans.current import DELIVERED_BY, current_table, merged_rows, open_model
+from tallyhouse.plans.model import lookup_table, unique_goals, user_rows
 from tallyhouse.plans.validation import check_keys
 from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
 from tallyhouse.schema.keys import ALL_KEYS
 from tallyhouse.schema.lookups import PREMIUM_PLANS
 from tallyhouse.schema.staging import ENTRY_COLUMNS, GOAL_KEY, STG_DATAPOINTS, STG_GOALS
 from tallyhouse.sources.exports import scan_raw
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Store
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.tables import Store, TableSet
+from tallyhouse.sources.versioned import VersionedTable, periods_of
+
+
+def stored_rows(source: Store, name: str) -> DataFrame:
+    """A table that deliveries change, as it stands in a warehouse or follows from a folder of exports."""
+    if merged := merged_rows(source, name):
+        return merged
+    staging = open_staging(source.spark, source.location, reread=[STG_DATAPOINTS], as_built=True)
+    if name == "goals":
+        return unique_goals(staging[STG_GOALS])
+    rows = open_model(source, staging)[name]
+    if name == "users":
+        owners = staging[STG_GOALS].groupBy(F.col("user_id").alias("id"))
+        return rows.join(owners.agg(F.max("updated_at").alias("updated_at")), "id")
+    return add_constant(rows, DELIVERED_BY, None, "string") if name == "datapoints" else rows
+
+
+def _open_table(store: Store, source: str, name: str) -> tuple[VersionedTable, DataFrame]:
+    """The table to merge into and its rows, starting it from `source` if need be."""
+    table = current_table(store, name)
+    with scratch_scope(store.spark):
+        return table, table.read_or_start(lambda: stored_rows(Store(store.spark, source), name))
 
 
 def _newer_rows(candidates: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -43,18 +67,13 @@ def _apply(table: VersionedTable, changes: DataFrame) -> DataFrame:
     return merged.select(*changes.columns).fillna({"action": "kept"})
 
 
-def _next_id(stored: DataFrame) -> int:
-    return (stored.agg(F.max("id")).first()[0] or 0) + 1
-
-
 def upsert_goals(spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None) -> DataFrame:
     """Insert a delivery's new goals and apply its newer rows; return all stored goals with the `action` taken.
 
     Delivered rows without a complete key go to `quarantine/delivered_goals` as they came.
     """
     store = Store(spark, target)
-    table = VersionedTable(spark, store.path("current/goals"), GOAL_KEY)
-    stored = table.read_or_start(lambda: unique_goals(open_staging(spark, source)[STG_GOALS]))
+    table, stored = _open_table(store, source, "goals")
     delivered = standardize_beside_raw(STG_GOALS, scan_raw(spark, delivery or source, "next_goals"))
 
     keyless = delivered.where(is_incomplete(GOAL_KEY)).select(f"{RAW_ROW}.*")
@@ -66,14 +85,8 @@ def upsert_goals(spark: SparkSession, source: str, target: str | None = None, de
     return _apply(table, changes.select(*stored.columns, action.alias("action")))
 
 
-def dated_users(staged_goals: DataFrame) -> DataFrame:
-    """The users, each with the latest `updated_at` of their goal rows."""
-    latest = staged_goals.groupBy(F.col("user_id").alias("id")).agg(F.max("updated_at").alias("updated_at"))
-    return user_rows(staged_goals).join(latest, "id")
-
-
 def newer_users(users: DataFrame, delivery: str) -> DataFrame:
-    """What a delivery says about each user, if that is newer than their row in `dated_users`, given as `stored`."""
+    """What a delivery says about each user, if that is newer than their row in `stored_rows`, given as `stored`."""
     delivered = standardize(STG_GOALS, scan_raw(users.sparkSession, delivery, "next_goals"))
     return _newer_rows(user_rows(delivered, prefer_latest=True), users, ["id"])
 
@@ -83,8 +96,7 @@ def upsert_users(spark: SparkSession, source: str, target: str | None = None, de
 
     The stored table also remembers each user's latest `updated_at`, so that a resent old row can't undo a change.
     """
-    table = VersionedTable(spark, Store(spark, target).path("current/users"), ["id"])
-    stored = table.read_or_start(lambda: dated_users(open_staging(spark, source)[STG_GOALS]))
+    table, stored = _open_table(Store(spark, target), source, "users")
 
     is_same = F.expr("has_credit_card = stored.has_credit_card AND premium_plan_id <=> stored.premium_plan_id")
     action = F.when(F.isnull("stored"), "inserted").when(is_same, "kept").otherwise("updated")
@@ -99,12 +111,11 @@ def extend_integrations(
     spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Give a delivery's new integrations the next free ids. Stored ids never change, since goals refer to them."""
-    table = VersionedTable(spark, Store(spark, target).path("current/autodata_integrations"))
-    stored = table.read_or_start(lambda: derive_model(open_staging(spark, source))["autodata_integrations"])
+    table, stored = _open_table(Store(spark, target), source, "autodata_integrations")
     goals = standardize(STG_GOALS, scan_raw(spark, delivery or source, "next_goals"))
     delivered = label_counts(goals, "autodata_source")
 
-    first_new_id = _next_id(stored)
+    first_new_id = (stored.agg(F.max("id")).first()[0] or 0) + 1
     table.append(number_by_frequency(delivered.join(stored, "name", "left_anti"), first_new_id).select("id", "name"))
     return (
         table.read()
@@ -124,13 +135,23 @@ def append_datapoints(
     """Append the delivered datapoints that aren't stored yet, continuing the ids, and return the appended rows.
 
     A row is skipped only if a stored row equals it in all six columns. Late entries, entries of unknown goals and
-    repeats within the delivery are all appended.
+    repeats within the delivery are all appended. Only the stored months that the delivery has entries of are compared.
     """
-    table = VersionedTable(spark, Store(spark, target).path("current/datapoints"))
-    staging = open_staging(spark, source, reread=[STG_DATAPOINTS])
-    stored = table.read_or_start(lambda: derive_model(staging)["datapoints"])
+    table, stored = _open_table(Store(spark, target), source, "datapoints")
     delivered = standardize(STG_DATAPOINTS, scan_raw(spark, delivery or source, "next_datapoints"))
-    return table.append(surrogate_key(unseen_rows(delivered.select(*ENTRY_COLUMNS), stored), start=_next_id(stored)))
+    with scratch_scope(spark):
+        arrived = reusable(rename_columns(delivered, {FEED_COLUMN: DELIVERED_BY}))
+        unseen = unseen_rows(arrived, table.read(periods_of(arrived, table.period)), ENTRY_COLUMNS)
+        # The ids have no gaps, and counting rows takes only the files' footers.
+        return table.append(surrogate_key(unseen, start=stored.count() + 1)).drop(DELIVERED_BY)
+
+
+def _check_merged_goals(store: Store) -> None:
+    """Fail unless the merged goals have unique keys, and users and lookup members for all of their ids."""
+    staging = TableSet(store.spark, [STG_GOALS], lambda _: reusable(merged_rows(store, "goals")))
+    keys = [key for key in ALL_KEYS if key.table in ("goals", "autodata_integrations")]
+    with scratch_scope(store.spark):
+        check_keys(store.spark, open_model(store, staging), keys, strict=True)
 
 
 def merge_delivery(
@@ -139,8 +160,10 @@ def merge_delivery(
     """Merge a whole delivery, and count the rows that it inserted or updated in each table.
 
     Each table is merged before those that refer to it, so a stop in between leaves no new row without its parent.
+    The keys of integrations, users and goals are checked. As in a build, datapoints of unknown goals are kept.
     """
-    arguments = spark, source, Store(spark, target).location, delivery
+    store = Store(spark, target)
+    arguments = spark, source, store.location, delivery
     inserted = F.lit("inserted").alias("action")
     actions = {
         "autodata_integrations": extend_integrations(*arguments).where("is_new").select(inserted),
@@ -148,6 +171,7 @@ def merge_delivery(
         "goals": upsert_goals(*arguments).select("action"),
         "datapoints": append_datapoints(*arguments).select(inserted),
     }
+    _check_merged_goals(store)
     changes = stack_reports(actions, "table_name").where("action != 'kept'")
     return changes.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))
 
@@ -164,10 +188,10 @@ def replace_feed(source: str, feed: str, export: DataFrame, target: str | None =
     staging = open_staging(spark, source)
     tables = {name: VersionedTable(spark, store.path(f"current/{STG_DATAPOINTS}/{name}")) for name in FEEDS}
 
-    def stored_rows(name: str) -> DataFrame:
+    def feed_rows(name: str) -> DataFrame:
         return tables[name].read_or_start(lambda: staging[STG_DATAPOINTS].where(F.col(FEED_COLUMN) == name))
 
-    before = for_each(spark, stored_rows, FEEDS)
+    before = for_each(spark, feed_rows, FEEDS)
     fresh = tables[feed].replace(standardize(STG_DATAPOINTS, add_constant(export, FEED_COLUMN, feed, "string")))
 
     old = before.pop(feed)

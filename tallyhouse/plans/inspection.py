@@ -1,83 +1,110 @@
 """Looking into the model without writing to it.
 
-Given a built warehouse, these jobs read its tables. Given raw exports, they show what a build would produce.
+Given a built warehouse, these jobs read its tables, with any merged deliveries. Given raw exports, they show what a
+build would produce.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.functions.labels import label_of
+from tallyhouse.functions.labels import status_label
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.loading import stack_reports
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import open_staging
-from tallyhouse.plans.model import derive_model
-from tallyhouse.plans.validation import check_keys, key_report
-from tallyhouse.schema import lookups
-from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES
-from tallyhouse.schema.staging import STAGING_TABLES
+from tallyhouse.plans.current import open_model
+from tallyhouse.plans.validation import KeyCheck, check_keys, key_report
+from tallyhouse.schema.keys import ALL_KEYS, CHILD_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
+from tallyhouse.schema.staging import STG_GOALS
 from tallyhouse.sources.tables import Store, TableSet
 
-# The staged labels that the model keeps only as an id: table, staged column, id column, lookup.
-ENCODED_LABELS = [
-    ("goals", "premium_plan", "premium_plan_id", lookups.PREMIUM_PLANS),
-    ("goals", "goal_type", "goal_type_id", lookups.GOAL_TYPES),
-    ("pledges", "event", "event_id", lookups.EVENTS),
-    ("strava_autodata", "metrics", "metric_id", lookups.STRAVA_METRICS),
-    ("fitbit_autodata", "metrics", "metric_id", lookups.FITBIT_METRICS),
-]
 
+class MovedColumn(NamedTuple):
+    """A staged `column` that the model keeps as `label` in the last of the tables that foreign keys lead `via`."""
 
-def _open_model(warehouse: Store, staging: TableSet, with_ids: bool) -> TableSet:
-    if warehouse.has("model"):
-        return TableSet(warehouse.spark, MODEL_TABLES, lambda name: warehouse.read(f"model/{name}"))
-    return derive_model(staging, with_ids=with_ids)
+    table: str
+    column: str
+    via: tuple[str, ...]
+    label: str
+
+
+MOVED_COLUMNS = [
+    MovedColumn("goals", "has_credit_card", ("users",), "has_credit_card"),
+    MovedColumn("goals", "premium_plan", ("users", "premium_plans"), "type"),
+    MovedColumn("goals", "completion_status", ("completion_status",), "type"),
+    MovedColumn("goals", "goal_type", ("goal_types",), "name"),
+    MovedColumn("goals", "autodata_source", ("autodata_integrations",), "name"),
+    MovedColumn("goals", "data_source", ("data_sources",), "name"),
+    MovedColumn("pledges", "event", ("events",), "type"),
+    MovedColumn("strava_autodata", "metrics", ("strava_metrics",), "type"),
+    MovedColumn("strava_autodata", "activity_type", ("activities",), "type"),
+    MovedColumn("strava_autodata", "activity_group", ("activities", "activity_groups"), "name"),
+    MovedColumn("fitbit_autodata", "metrics", ("fitbit_metrics",), "type"),
+]
 
 
 def query_warehouse(spark: SparkSession, source: str, sql: str = "SHOW VIEWS") -> DataFrame:
     """Run Spark SQL over a built warehouse. Its staging and model tables become temporary views of the same names."""
     warehouse = Store(spark, source)
-    names = [f"staging/{table}" for table in STAGING_TABLES] + [f"model/{table}" for table in MODEL_TABLES]
-    stored = for_each(spark, warehouse.read, filter(warehouse.has, names))
-    if not stored:
+    if not (warehouse.has("staging") or warehouse.has("model")):
         raise FileNotFoundError(f"no warehouse in {source}")
-    for name, rows in stored.items():
-        rows.createOrReplaceTempView(name.partition("/")[2])
+    staging = open_staging(spark, source)
+    for folder, tables in (("staging", staging), ("model", open_model(warehouse, staging))):
+        stored = [name for name in tables if warehouse.has(f"{folder}/{name}")]
+        for name, rows in for_each(spark, tables.__getitem__, stored).items():
+            rows.createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
 def check_model_keys(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
-    """Count the rows that violate each of the model's 38 keys. With `strict`, any violation is an error."""
-    model = _open_model(Store(spark, source), open_staging(spark, source, reread=STAGING_TABLES), with_ids=True)
+    """Count the rows that violate each of the model's 38 keys. With `strict`, any violation is an error.
+
+    A child table that isn't built yet would get ids 1 to n, so it isn't sorted and numbered just to check those.
+    """
+    warehouse = Store(spark, source)
+    model = open_model(warehouse, open_staging(spark, source, reread=[STG_GOALS]), with_ids=False)
     model.load()
-    return key_report(spark, check_keys(spark, model, ALL_KEYS, strict))
+    unnumbered = {PRIMARY_KEYS[table] for table in CHILD_TABLES if "id" not in model[table].columns}
+    found = check_keys(spark, model, [key for key in ALL_KEYS if key not in unnumbered], strict)
+    return key_report(spark, KeyCheck(dict.fromkeys(ALL_KEYS, 0) | found.violations, found.row_counts))
+
 
+def _recovered(model: TableSet, moved: MovedColumn) -> DataFrame:
+    """Each user's number of `rows` per `value` that following the foreign keys through the model's tables gives."""
+    references = {(key.table, key.parent): key.columns[0] for key in FOREIGN_KEYS}
+    first, *further = (references[hop] for hop in zip([moved.table, *moved.via], moved.via, strict=False))
+    rows = model[moved.table].groupBy("user_id", F.col(first).alias("value")).agg(F.count("*").alias("rows"))
+    for parent, wanted in zip(moved.via, [*further, moved.label], strict=True):
+        joined = spread_join(rows, model[parent].select("id", wanted).toDF("value", "found"), ["value"], "left")
+        rows = joined.selectExpr("user_id", "found AS value", "rows")
+    return rows
 
-def _count_lost(staged: DataFrame, original: Column, rebuilt: DataFrame, recovered: Column) -> DataFrame:
+
+def _count_lost(staging: TableSet, model: TableSet, moved: MovedColumn) -> DataFrame:
     """One row with the staged `row_count`, and how many of each user's values have no equal among the recovered."""
-    both = staged.select("user_id", F.lower(original.cast("string")).alias("value"), F.lit(1).alias("sign")).union(
-        rebuilt.select("user_id", F.lower(recovered.cast("string")), F.lit(-1))
-    )
-    values = both.groupBy("user_id", "value").agg(F.expr("count_if(sign > 0) AS rows"), F.sum("sign").alias("excess"))
+    original = status_label(moved.column) if moved.column == "completion_status" else F.col(moved.column)
+    staged = staging[f"stg_{moved.table}"].select("user_id", original.cast("string"), F.lit(1))
+    both = _recovered(model, moved).selectExpr("user_id", "string(value) AS value", "-rows AS rows").union(staged)
+    counts = F.expr("count_if(rows > 0) AS rows"), F.sum("rows").alias("excess")
+    values = both.groupBy("user_id", F.lower("value")).agg(*counts)
     return values.agg(total("rows").alias("row_count"), total(F.greatest("excess", F.lit(0))).alias("lost_values"))
 
 
+def count_lost_values(staging: TableSet, model: TableSet, columns: Sequence[MovedColumn] = MOVED_COLUMNS) -> DataFrame:
+    """The rows of `audit_normalization_loss`."""
+    counts = for_each(staging.spark, lambda moved: _count_lost(staging, model, moved), columns)
+    return stack_reports({f"stg_{moved.table}.{moved.column}": rows for moved, rows in counts.items()}, "column_name")
+
+
 def audit_normalization_loss(spark: SparkSession, source: str) -> DataFrame:
-    """Join the model back together, and count the staged values that don't come back, case aside.
+    """Join the model's own tables back together, and count the staged values that don't come back, case aside.
 
-    Values are lost where a label is in no lookup, or where a user's goal rows disagree and only one of them decides.
+    Values are lost where a label is in no lookup, where a user's goal rows disagree and only one of them decides, and
+    where a stored id or lookup is damaged.
     """
     staging = open_staging(spark, source)
-    model = _open_model(Store(spark, source), staging, with_ids=False)
-    rebuilt = for_each(spark, model.__getitem__, {table for table, *_ in ENCODED_LABELS})
-    owners = model["users"].withColumnRenamed("id", "user_id")
-    rebuilt["goals"] = spread_join(rebuilt["goals"], owners, ["user_id"], "left")
-
-    recovered = {("goals", "has_credit_card"): F.col("has_credit_card")}
-    recovered |= {(table, column): label_of(lookup, F.col(ids)) for table, column, ids, lookup in ENCODED_LABELS}
-    counts = {
-        f"stg_{table}.{column}": _count_lost(staging[f"stg_{table}"], F.col(column), rebuilt[table], value)
-        for (table, column), value in recovered.items()
-    }
-    return stack_reports(counts, "column_name")
+    return count_lost_values(staging, open_model(Store(spark, source), staging, with_ids=False))

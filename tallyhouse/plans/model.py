@@ -14,12 +14,13 @@ from tallyhouse.operators.columns import change_column, drop_columns, filled_row
 from tallyhouse.operators.conversions import MONEY
 from tallyhouse.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode
 from tallyhouse.operators.duplicates import keep_first
+from tallyhouse.operators.loading import enforce_widths
 from tallyhouse.operators.numbering import surrogate_key
 from tallyhouse.operators.values import classify_values, shift_code
 from tallyhouse.schema import lookups
 from tallyhouse.schema.keys import CHILD_TABLES, MODEL_TABLES
 from tallyhouse.schema.lookups import LOOKUPS, Lookup
-from tallyhouse.schema.staging import GOAL_KEY, STG_GOALS, STG_STRAVA
+from tallyhouse.schema.staging import GOAL_KEY, INTEGRATION_NAME_WIDTH, STG_GOALS, STG_STRAVA
 from tallyhouse.sources.literals import seed_dimension
 from tallyhouse.sources.tables import TableSet
 
@@ -64,9 +65,10 @@ def plan_id() -> Column:
     return id_of(lookups.PREMIUM_PLANS, "premium_plan").alias("premium_plan_id")
 
 
-def integration_rows(staged_goals: DataFrame) -> DataFrame:
-    """The integrations as `id`, `name` and `goal_rows`, most used first."""
-    return rename_columns(frequency_dimension(staged_goals, "autodata_source"), {"row_count": "goal_rows"})
+def integration_rows(staged_goals: DataFrame, strict: bool = False) -> DataFrame:
+    """The integrations as `id`, `name` and `goal_rows`, most used first. With `strict`, a long name stops the job."""
+    goals = enforce_widths(staged_goals, {"autodata_source": INTEGRATION_NAME_WIDTH}) if strict else staged_goals
+    return rename_columns(frequency_dimension(goals, "autodata_source"), {"row_count": "goal_rows"})
 
 
 def _encode(df: DataFrame, column: str, lookup: Lookup, output: str) -> DataFrame:
@@ -129,12 +131,13 @@ def derive_model(
     keep: Callable[[str, Callable[[], DataFrame]], DataFrame] = lambda _, derive: derive(),
     admit: Callable[[str, DataFrame], DataFrame] = lambda _, rows: rows,
     with_ids: bool = True,
+    strict: bool = False,
 ) -> TableSet:
     """The model's tables, each derived when it is first asked for.
 
     `keep` gets a table's name and its derivation, and can store the result or supply a stored one. `admit` chooses
     which staged rows enter goals and its child tables. Without `with_ids` the child tables lack their surrogate key,
-    which spares sorting them.
+    which spares sorting them. `strict` enforces the width of integration names.
     """
 
     def derive(name: str) -> DataFrame:
@@ -143,7 +146,7 @@ def derive_model(
         if name == "users":
             return user_rows(staging[STG_GOALS])
         if name == "autodata_integrations":
-            return integration_rows(staging[STG_GOALS]).select("id", "name")
+            return integration_rows(staging[STG_GOALS], strict).select("id", "name")
         if name == "activities":
             return activity_rows(staging[STG_STRAVA])
         rows = _ENCODERS[name](admit(name, staging[f"stg_{name}"]), model)

@@ -1,5 +1,7 @@
 """Publishing a model that readers can rely on: all of its keys hold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tallyhouse.operators.loading import stack_reports
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.plans.model import derive_model, unique_goals
-from tallyhouse.plans.validation import check_keys, sift_child_rows
+from tallyhouse.plans.validation import check_keys, parent_keys, sift_child_rows
 from tallyhouse.schema.keys import ALL_KEYS, CHILD_TABLES
-from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS
+from tallyhouse.schema.staging import GOAL_KEY, STG_GOALS
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Store, pending_folder
 
 
@@ -27,17 +30,22 @@ def publish_valid_warehouse(spark: SparkSession, source: str, target: str | None
     The folder `published` holds `model/` and, in `quarantine/`, each offending staged row with its `reason`. It
     appears in one rename, and only after all 38 keys have been checked on the written tables.
     """
-    staging = open_staging(spark, source, reread=STAGING_TABLES)
+    staging = open_staging(spark, source, reread=[STG_GOALS])
     release = Store(spark, target).path("published")
-    with pending_folder(spark, release) as pending:
+    with scratch_scope(spark), pending_folder(spark, release) as pending:
         draft = Store(spark, pending)
+        parents = parent_keys(staging[STG_GOALS])
 
         def admit(name: str, staged: DataFrame) -> DataFrame:
-            valid, offending = _sift_goals(staged) if name == "goals" else sift_child_rows(staged, staging[STG_GOALS])
+            valid, offending = _sift_goals(staged) if name == "goals" else sift_child_rows(staged, parents)
             draft.write(f"quarantine/{name}", offending)
             return valid
 
-        model = derive_model(staging, lambda name, derive: draft.write(f"model/{name}", derive()), admit)
+        def keep(name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+            with scratch_scope(spark):
+                return draft.write(f"model/{name}", derive())
+
+        model = derive_model(staging, keep, admit)
         model.load()
         check_keys(spark, model, ALL_KEYS, strict=True)
 

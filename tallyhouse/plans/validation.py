@@ -15,6 +15,7 @@ from tallyhouse.operators.integrity import (
     check_primary_key,
     count_key_violations,
     flag_missing,
+    known_keys,
 )
 from tallyhouse.operators.loading import stack_reports
 from tallyhouse.operators.sizing import reusable
@@ -24,6 +25,7 @@ from tallyhouse.schema.keys import CHILD_TABLES, PRIMARY_KEYS, Key
 from tallyhouse.schema.staging import GOAL_KEY, GOAL_NAME, STG_GOALS
 from tallyhouse.sources.exports import merged_exports
 from tallyhouse.sources.literals import literal_table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
@@ -68,11 +70,16 @@ def key_report(spark: SparkSession, check: KeyCheck) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def sift_child_rows(child: DataFrame, staged_goals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose foreign keys hold, and the others with their `reason`: `unknown_user`, else `unknown_goal`."""
-    flagged = flag_missing(child, staged_goals, {"_no_user": ["user_id"], "_no_goal": GOAL_KEY})
-    reason = F.when(F.col("_no_user"), "unknown_user").when(F.col("_no_goal"), "unknown_goal")
-    rows = flagged.select(*child.columns, reason.alias("reason"))
+def parent_keys(staged_goals: DataFrame) -> dict[str, DataFrame]:
+    """The users and the goal keys that child rows may name, each stored once under the reason for naming another."""
+    keys = {"unknown_user": ["user_id"], "unknown_goal": GOAL_KEY}
+    return for_each(staged_goals.sparkSession, lambda reason: materialize(known_keys(staged_goals, keys[reason])), keys)
+
+
+def sift_child_rows(child: DataFrame, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows that name only `parent_keys`, and the others with the first `reason` that applies. Both are stored."""
+    reason = F.coalesce(*(F.when(F.col(name), name) for name in parents))
+    rows = materialize(flag_missing(child, parents).select(*child.columns, reason.alias("reason")))
     return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
 
 

@@ -7,10 +7,14 @@ A warehouse is a folder:
     staging/    six typed tables
     model/      17 normalized tables
     checks/     violations per key
+    reporting/  one row per goal key and the pledge ledger, which most reports start from
 
 Tables appear only when they are finished and are never rewritten, so a stopped build continues where it was.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +25,22 @@ from tallyhouse.operators.integrity import is_incomplete
 from tallyhouse.operators.loading import is_overlong, stack_reports
 from tallyhouse.plans.audits import plan_conflicts, surplus_rows
 from tallyhouse.plans.cleaning import clean, standardize
-from tallyhouse.plans.model import derive_model
+from tallyhouse.plans.ledger import ledger_rows
+from tallyhouse.plans.model import derive_model, unique_goals
 from tallyhouse.plans.validation import KeyCheck, check_keys, key_report
 from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES
-from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS, entity_of, text_widths
-from tallyhouse.sources.exports import export_bytes, merged_exports
+from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS, STG_PLEDGES, entity_of, text_widths
+from tallyhouse.sources.exports import export_fingerprint, merged_exports
 from tallyhouse.sources.files import absolute
 from tallyhouse.sources.literals import literal_table
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Store, TableSet, clone_table
 
 _SETTINGS = "build/settings"
-_SETTINGS_COLUMNS = "source string, export_bytes bigint, strict boolean"
+_SETTINGS_COLUMNS = "source string, export_fingerprint bigint, strict boolean"
+
+# The tables in `reporting/`: each one's staging table, and how it follows from that.
+REPORTING_TABLES = {"goals": (STG_GOALS, unique_goals), "ledger": (STG_PLEDGES, ledger_rows)}
 
 
 class WarehouseBuild:
@@ -45,11 +54,12 @@ class WarehouseBuild:
         self.exports = merged_exports(self.spark, source)
         self.staging = TableSet(self.spark, STAGING_TABLES, self._stage)
         self.duplicates = TableSet(self.spark, STAGING_TABLES, self._audit)
-        self.model = derive_model(self.staging, lambda name, derive: store.ensure(f"model/{name}", derive))
+        self.reporting = TableSet(self.spark, list(REPORTING_TABLES), self._prepare)
+        self.model = derive_model(self.staging, partial(self._ensure, "model"), strict=strict)
 
     def _record_settings(self, source: str) -> None:
-        """Refuse to mix the tables of two different builds. The size tells if exports were added or replaced."""
-        settings = (source, export_bytes(self.spark, source), self.strict)
+        """Refuse to mix the tables of two different builds. The fingerprint tells if exports were changed."""
+        settings = (source, export_fingerprint(self.spark, source), self.strict)
         location = self.store.location
         if self.store.has(_SETTINGS):
             begun = self.store.read(_SETTINGS).first()
@@ -60,6 +70,15 @@ class WarehouseBuild:
         else:
             self.store.write(_SETTINGS, literal_table(self.spark, [settings], _SETTINGS_COLUMNS))
 
+    def _ensure(self, folder: str, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """Finish a table, and then release the intermediate tables that it took."""
+        with scratch_scope(self.spark):
+            return self.store.ensure(f"{folder}/{name}", derive)
+
+    def _prepare(self, name: str) -> DataFrame:
+        table, derive = REPORTING_TABLES[name]
+        return self._ensure("reporting", name, lambda: derive(self.staging[table]))
+
     def _stage(self, table: str) -> DataFrame:
         return self.store.ensure(f"staging/{table}", lambda: clean(table, self.exports[table], self.strict))
 
@@ -71,7 +90,7 @@ class WarehouseBuild:
 
     def run(self) -> KeyCheck:
         """Build everything, then check all 38 keys on the written tables."""
-        together(self.spark, self.staging.load, self.duplicates.load, self.model.load)
+        together(self.spark, self.staging.load, self.duplicates.load, self.model.load, self.reporting.load)
         check = check_keys(self.spark, self.model, ALL_KEYS, self.strict)
         self.store.ensure("checks/model", lambda: key_report(self.spark, check))
         return check

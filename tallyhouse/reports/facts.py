@@ -8,33 +8,42 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import known_label, label_of
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.columns import filled_rows, rename_columns
+from tallyhouse.operators.columns import as_stored, filled_rows, rename_columns
 from tallyhouse.plans.cleaning import open_staging
-from tallyhouse.plans.ledger import is_derailment, ledger_rows, pledge_events
-from tallyhouse.plans.model import unique_goals, user_rows
+from tallyhouse.plans.current import merged_rows, open_model
+from tallyhouse.plans.ledger import is_derailment, pledge_events
+from tallyhouse.plans.warehouse import REPORTING_TABLES
 from tallyhouse.schema.lookups import GOAL_TYPES, PREMIUM_PLANS
 from tallyhouse.schema.staging import GOAL_KEY, LOST, STG_DATAPOINTS, STG_GOALS, STG_PLEDGES, WON
+from tallyhouse.sources.tables import Store
 
 # The year that the reports cover unless they are given another.
 REPORT_YEAR = 2019
 
 
 class Facts:
-    """Views of a folder of exports or a built warehouse.
+    """Views of a folder of exports, or of a built warehouse with the deliveries merged into it.
 
     A staging table is opened on first use. Opening lists its files, so a report that needs several tables names them
     to have that done concurrently.
     """
 
     def __init__(self, spark: SparkSession, source: str, *tables: str):
+        self._warehouse = Store(spark, source)
         self.staging = open_staging(spark, source)
         if tables:
             self.staging.load(*tables)
 
+    def _prepared(self, name: str) -> DataFrame:
+        if self._warehouse.has(f"reporting/{name}"):
+            return as_stored(self._warehouse.read(f"reporting/{name}"))
+        table, derive = REPORTING_TABLES[name]
+        return derive(self.staging[table])
+
     @cached_property
     def goals(self) -> DataFrame:
         """One row per goal key, so that joining to it never multiplies rows."""
-        return unique_goals(self.staging[STG_GOALS])
+        return merged_rows(self._warehouse, "goals") or self._prepared("goals")
 
     @cached_property
     def goal_keys(self) -> DataFrame:
@@ -44,7 +53,7 @@ class Facts:
     @cached_property
     def users(self) -> DataFrame:
         """One row per `user_id`, with card flag and plan id."""
-        return rename_columns(user_rows(self.staging[STG_GOALS]), {"id": "user_id"})
+        return rename_columns(open_model(self._warehouse, self.staging)["users"], {"id": "user_id"})
 
     @cached_property
     def signups(self) -> DataFrame:
@@ -66,9 +75,9 @@ class Facts:
         """The entries with a goal key, a finite value and a date that they count for."""
         return self.entries_with(*GOAL_KEY, "entry_date").where(is_finite("value"))
 
-    def daily_entries(self, *keys: str) -> DataFrame:
-        """The number of `entries` per key and UTC `day` of logging."""
-        days = self.entries_with(*keys, "logged_at").groupBy(*keys, day_of("logged_at").alias("day"))
+    def daily_entries(self, *keys: str, only: Column | str = "true") -> DataFrame:
+        """The number of `entries` per key and UTC `day` of logging, of all entries or `only` some."""
+        days = self.entries_with(*keys, "logged_at").where(only).groupBy(*keys, day_of("logged_at").alias("day"))
         return days.agg(F.count("*").alias("entries"))
 
     @cached_property
@@ -90,7 +99,7 @@ class Facts:
     @cached_property
     def ledger(self) -> DataFrame:
         """The distinct pledge events with their order, stakes and charges."""
-        return ledger_rows(self.staging[STG_PLEDGES])
+        return self._prepared("ledger")
 
     def charges_by(self, *keys: str) -> DataFrame:
         """The number of `derailments` and the money `charged` for them, per key that has any."""

@@ -9,13 +9,14 @@ from tallyhouse.functions.labels import label_of, translate
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.numbering import surrogate_key
-from tallyhouse.plans.deliveries import dated_users, newer_users
+from tallyhouse.plans.deliveries import newer_users, stored_rows
 from tallyhouse.plans.model import lookup_table
 from tallyhouse.reports.facts import REPORT_YEAR, Facts, count_status
 from tallyhouse.reports.months import for_each_month, has_month, month_number, month_span
 from tallyhouse.schema.lookups import PLAN_FEES, PREMIUM_PLANS
 from tallyhouse.schema.staging import GOAL_KEY, ONGOING, STG_GOALS, STG_PLEDGES
 from tallyhouse.sources.literals import calendar, literal_table
+from tallyhouse.sources.tables import Store
 
 REVENUE = "decimal(20,2)"
 
@@ -56,7 +57,7 @@ def plan_changes(spark: SparkSession, source: str, delivery: str | None = None)
 
     Users who weren't there before come from the plan `new`. Nothing is merged or written.
     """
-    users = newer_users(dated_users(Facts(spark, source).staging[STG_GOALS]), delivery or source)
+    users = newer_users(stored_rows(Store(spark, source), "users"), delivery or source)
     old_id = F.col("stored.premium_plan_id")
     new_id = F.col("premium_plan_id")
     old_plan = F.when(F.isnull("stored"), "new").otherwise(label_of(PREMIUM_PLANS, old_id, "none"))

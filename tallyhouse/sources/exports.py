@@ -1,60 +1,97 @@
 """Reading the app's raw exports: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
-from pyspark.errors import AnalysisException
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import for_each
+from tallyhouse.errors import SchemaError
 from tallyhouse.operators.columns import project_columns
-from tallyhouse.operators.loading import stage_load, union_sources
+from tallyhouse.operators.loading import stage_load, union_all, union_sources
 from tallyhouse.schema.exports import EXPORT_SCHEMAS, FEED_COLUMN, FEEDS, INTEGRATION_COLUMNS
 from tallyhouse.schema.staging import STAGING_TABLES, entity_of
-from tallyhouse.sources.files import bytes_in, exists, join_path
+from tallyhouse.sources.files import exists, is_file, join_path
+from tallyhouse.sources.layouts import files_in, find_layouts, read_complete
 from tallyhouse.sources.tables import TableSet
 
+# Other names under which the integration exports carry a column.
+_ALIASES = {"user": "username"}
+
 
 def export_path(source: str, name: str) -> str:
     """Where an export lies in a folder of exports."""
     return join_path(source, f"{name}.parquet")
 
 
-def export_bytes(spark: SparkSession, source: str) -> int:
-    """The size of the exports in a folder, later deliveries aside."""
-    return sum(bytes_in(spark, export_path(source, name)) for name in EXPORT_SCHEMAS if not name.startswith("next_"))
+def export_fingerprint(spark: SparkSession, source: str) -> int | None:
+    """A hash of the path, size and modification time of every export file, later deliveries aside. None is opened."""
+    names = ",".join(name for name in EXPORT_SCHEMAS if not name.startswith("next_"))
+    files = spark.read.load(export_path(source, "{" + names + "}"), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _headers_by_column(name: str, layout: StructType) -> dict[str, list[str]]:
+    """The headers that can stand for each column of an integration export, its own name first."""
+    headers = sorted(layout.names, key=lambda header: header.lower() in _ALIASES)
+    meanings = {header: _ALIASES.get(header.lower(), header.lower()) for header in headers}
+    columns = EXPORT_SCHEMAS[name].names
+    return {column: [header for header in headers if meanings[header] == column] for column in columns}
+
+
+def _fits(name: str, layout: StructType) -> bool:
+    if name in INTEGRATION_COLUMNS:
+        return all(len(headers) == 1 for headers in _headers_by_column(name, layout).values())
+    return len(layout) == len(EXPORT_SCHEMAS[name])
+
+
+def _bind(raw: DataFrame, name: str, path: str) -> DataFrame:
+    if name in INTEGRATION_COLUMNS:
+        found = _headers_by_column(name, raw.schema)
+        raw = project_columns(raw, {column: headers[0] for column, headers in found.items() if headers})
+    try:
+        return stage_load(raw, EXPORT_SCHEMAS[name])
+    except SchemaError as error:
+        raise SchemaError(f"{path}: {error}") from None
 
 
 def scan_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One export under its declared schema.
+    """One export under its declared schema. A file with a wrong number of columns is refused by name.
 
-    Feeds are bound by position, since their headers vary. The integration exports are read by name, since they
-    carry further columns; some call the user column `user`.
+    Feeds are bound by position, since their headers vary, also between the files of one export. The integration
+    exports are read by name, since they carry further columns.
     """
-    raw = spark.read.parquet(export_path(source, name))
-    schema = EXPORT_SCHEMAS[name]
-    if name in INTEGRATION_COLUMNS:
-        found = {column.lower(): column for column in raw.columns}
-        found.setdefault("username", found.get("user", "username"))
-        raw = project_columns(raw, {column: found.get(column, column) for column in schema.names})
-    return stage_load(raw, schema)
+    path = export_path(source, name)
+    if is_file(spark, path):
+        return _bind(spark.read.parquet(path), name, path)
+
+    def read(layout: StructType, paths: list[str]) -> DataFrame:
+        return _bind(read_complete(lambda schema: spark.read.schema(schema).parquet(*paths), layout), name, paths[0])
+
+    return union_all(read(*found) for found in find_layouts(spark, path, partial(_fits, name)).items())
 
 
 def stream_raw(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream of the files that are there and that arrive, bound to its declared schema by position.
 
-    All files must have the headers of those already there, or the declared ones if the folder is still empty.
+    All files must have the headers of those already there, or the declared ones if the folder is still empty. Any other
+    file is refused by name, before its rows are committed. Only a surplus column goes unnoticed until the next start.
     """
-    declared = EXPORT_SCHEMAS[name]
-    try:
-        exported = spark.read.parquet(export_path(source, name)).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        exported = declared
+    path = export_path(source, name)
+    declared = {EXPORT_SCHEMAS[name]: [path]}
+    layouts = find_layouts(spark, path, partial(_fits, name)) if files_in(spark, path) else declared
+    if len(layouts) > 1:
+        examples = "; ".join(f"{paths[0]} has {layout.simpleString()}" for layout, paths in layouts.items())
+        raise SchemaError(f"the files of a stream must have the same headers, but {examples}")
     # By default, Spark ignores files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema(exported).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; a glob may also match a single file.
-    return stage_load(reader.parquet(export_path(source, "{" + name + "}")), declared)
+    pattern = export_path(source, "{" + name + "}")
+    ((layout, paths),) = layouts.items()
+    return _bind(read_complete(lambda schema: reader.schema(schema).parquet(pattern), layout), name, paths[0])
 
 
 def merged_exports(spark: SparkSession, source: str) -> TableSet:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    system, resolved = _resolve(spark, path)
+    return system.isFile(resolved)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same in a later run."""
     system, resolved = _resolve(spark, path)

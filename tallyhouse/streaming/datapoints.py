@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import SECONDS_PER_HOUR, floor_time
 from tallyhouse.operators.columns import add_constant, filled_rows
 from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.skew import keep_matching
 from tallyhouse.plans.cleaning import open_staging, standardize
-from tallyhouse.plans.validation import sift_child_rows
+from tallyhouse.plans.validation import parent_keys, sift_child_rows
 from tallyhouse.schema.exports import FEED_COLUMN
-from tallyhouse.schema.staging import ENTRY_COLUMNS, GOAL_KEY, STG_DATAPOINTS, STG_GOALS
+from tallyhouse.schema.staging import ENTRY_COLUMNS, STG_DATAPOINTS, STG_GOALS
 from tallyhouse.streaming.runner import StreamJob, write_batch
 
 
@@ -39,17 +40,18 @@ def stream_dedupe_datapoints(
 ) -> DataFrame:
     """Append each distinct entry of the feeds and of later deliveries once, however late its copies come.
 
-    `dropDuplicates` would send all copies of an entry to one task. An aggregate combines them first: an entry is new
-    if the first and the last micro-batch that held it are the same.
+    Copies are first dropped among the rows that one task read, so that those of a hot entry don't all meet in one task.
     """
     job = StreamJob("dedupe_datapoints", spark, source, target, files_per_batch, every)
     entries = job.datapoints().union(standardize(STG_DATAPOINTS, job.read("next_datapoints")))
+    # The state compares doubles by their bits, so zero and NaN each get one spelling.
+    value = F.nanvl(F.col("value") + 0.0, F.lit(float("nan")))
     first_sightings = (
-        entries.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ENTRY_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        entries.select(*ENTRY_COLUMNS)
+        .withColumns({"value": value, "reader": F.spark_partition_id()})
+        .dropDuplicates()
+        .drop("reader")
+        .dropDuplicates()
     )
     table = job.table("entries", first_sightings.schema)
     job.for_each_batch(first_sightings, partial(write_batch, table), large_state=True)
@@ -93,13 +95,16 @@ def stream_validate_datapoints(
     for `delivery`. Returns the rows so far by feed and outcome.
     """
     job = StreamJob("validate_datapoints", spark, delivery or source, target, files_per_batch, every)
-    goals = reusable(open_staging(spark, source)[STG_GOALS].select(*GOAL_KEY))
+    parents = parent_keys(open_staging(spark, source)[STG_GOALS])
     entries = standardize(STG_DATAPOINTS, job.read("next_datapoints"))
     accepted = job.table("accepted", entries.schema)
     quarantine = job.table("quarantine", add_constant(entries, "reason", None, "string").schema)
 
     def route(rows: DataFrame, batch: int) -> None:
-        valid, offending = sift_child_rows(reusable(rows), goals)
+        arrived = reusable(rows)
+        # A small micro-batch is broadcast to the stored keys, which then aren't shuffled.
+        named = {reason: keep_matching(known, arrived, known.columns) for reason, known in parents.items()}
+        valid, offending = sift_child_rows(arrived, named)
         write_batch(accepted, valid, batch)
         write_batch(quarantine, offending, batch)
 

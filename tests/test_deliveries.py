@@ -4,12 +4,15 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.plans import deliveries
+from tallyhouse.plans import deliveries, inspection
 from tallyhouse.plans.cleaning import clean_datapoints
 from tallyhouse.plans.quality import audit_delivery_drift
+from tallyhouse.plans.warehouse import build_warehouse
+from tallyhouse.reports.engagement import user_engagement_summary
+from tallyhouse.reports.revenue import plan_changes
 from tallyhouse.sources.versioned import VersionedTable
 from tests.exports import write_exports
-from tests.support import assert_same_rows, expected_rows, file_states
+from tests.support import assert_same_rows, expected_rows, file_states, periods_read
 
 
 @pytest.mark.parametrize("job", [deliveries.upsert_goals, deliveries.upsert_users])
@@ -52,6 +55,47 @@ def test_appending_again_doubles_neither_rows_nor_ids(spark, messy, target):
     assert ids == list(range(1, len(expected_rows(clean_datapoints, messy)) + appended + 1))
 
 
+def test_a_delivery_is_compared_only_with_the_months_that_it_touches(spark, tmp_path, target):
+    stored = [{}, *({"logged_at": f"{month}-02T00:00:00Z"} for month in ("2019-01", "2019-12", "2020-01"))]
+    delivered = [stored[0], stored[3], stored[3] | {"value": 1.0}]
+    with periods_read() as periods:
+        source = write_exports(tmp_path, main_datapoints=stored, next_datapoints=delivered)
+        assert_same_rows(deliveries.append_datapoints(spark, source, target).select("id", "value"), [(5, 1.0)])
+    assert periods == {"2020-01-01", "none"}
+
+
+def test_merged_deliveries_reach_the_reports_the_model_and_its_checks(spark, tmp_path, target):
+    def exports(folder, prefix, *goals):
+        entries = [{"user_id": goal["user_id"], "logged_at": goal["updated_at"][:19] + "Z"} for goal in goals]
+        return write_exports(tmp_path / folder, **{f"{prefix}_goals": goals, f"{prefix}_datapoints": entries})
+
+    def goal(user, plan, integration, month):
+        updated = f"2019-{month}-01T00:00:00+00:00"
+        return {"user_id": user, "premium_plan": plan, "autodata_source": integration, "updated_at": updated}
+
+    def summary():
+        return user_engagement_summary(spark, target).select("user_id", "premium_plan_id", "goals", "entries")
+
+    build_warehouse(spark, exports("first", "main", goal("ann", "beelite", "watch", "01")), target)
+    february = exports("february", "next", goal("ann", "beemium", "watch", "02"), goal("bo", "", "Scale", "02"))
+    deliveries.merge_delivery(spark, target, target, february)
+    assert_same_rows(summary(), [("ann", 5, 1, 2), ("bo", None, 1, 1)])
+    assert plan_changes(spark, target, february).isEmpty()
+    assert deliveries.merge_delivery(spark, target, target, february).isEmpty()
+
+    deliveries.merge_delivery(spark, target, target, exports("march", "next", goal("ann", "", "app", "03")))
+    assert_same_rows(summary(), [("ann", None, 1, 3), ("bo", None, 1, 1)])
+    sql = """SELECT user_id, i.id, i.name, count(*) FROM datapoints JOIN goals USING (user_id, goal_id, created_at)
+             JOIN autodata_integrations AS i ON i.id = autodata_id GROUP BY ALL"""
+    assert_same_rows(inspection.query_warehouse(spark, target, sql), [("ann", 3, "app", 3), ("bo", 2, "scale", 1)])
+    assert inspection.audit_normalization_loss(spark, target).where("lost_values > 0").isEmpty()
+
+    orphan = write_exports(tmp_path / "april", next_datapoints=[{"goal_id": "unlisted"}])
+    deliveries.append_datapoints(spark, target, target, orphan)
+    violations = inspection.check_model_keys(spark, target).where("violating_rows > 0").drop("key_columns")
+    assert_same_rows(violations, [("datapoints", "goals", 1)])
+
+
 def test_reloading_a_feed_does_not_touch_the_others(spark, tmp_path, target):
     source = write_exports(tmp_path / "old", main_datapoints=[{}] * 2, fitbit_datapoints=[{}] * 3)
     fresh = write_exports(tmp_path / "fresh", fitbit_datapoints=[{}] * 5)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.errors import SchemaError
 from tallyhouse.plans.ingest import ingest_csv
@@ -94,6 +95,35 @@ def test_feeds_are_bound_by_position_and_must_have_all_columns(spark, tmp_path):
         scan_raw(spark, str(tmp_path), "strava_datapoints")
 
 
+def _write_files(folder: Path, **tables: dict) -> str:
+    folder.mkdir()
+    for file, columns in tables.items():
+        pq.write_table(pa.table({name: [value] for name, value in columns.items()}), folder / f"{file} 1.parquet")
+    return str(folder.parent)
+
+
+def test_each_file_of_a_feed_is_bound_by_its_own_headers(spark, tmp_path):
+    first, other = dict.fromkeys("uvwxyz", "1"), dict.fromkeys("abcdef", "2")
+    source = _write_files(tmp_path / "main_datapoints.parquet", a=first, b=other, c=first, d=first | {"y": 3})
+    entries = scan_raw(spark, source, "main_datapoints")
+    assert_same_rows(entries.select("user_id", "value"), [("1", 1.0), ("2", 2.0), ("1", 1.0), ("1", 3.0)])
+
+
+@pytest.mark.parametrize("headers", ["uvwxy", "uvwxyz_", "abcde"])
+def test_a_file_with_a_wrong_column_count_is_refused_by_name(spark, tmp_path, headers):
+    sound, odd = dict.fromkeys("uvwxyz", "1"), dict.fromkeys(headers, "1")
+    source = _write_files(tmp_path / "main_datapoints.parquet", a=sound, odd=odd, z=sound)
+    with pytest.raises((SchemaError, SparkRuntimeException), match="odd.*1.parquet"):
+        scan_raw(spark, source, "main_datapoints").collect()
+
+
+def test_the_files_of_an_integration_may_name_the_user_differently(spark, tmp_path):
+    rest = {"slug": "walk", "createdat": "then", "fitbit_field": "steps"}
+    files = {"a": rest | {"user": "ann", "n": 1}, "b": rest | {"username": "bo"}}
+    source = _write_files(tmp_path / "fitbit_autodata.parquet", **files)
+    assert_same_rows(scan_raw(spark, source, "fitbit_autodata"), [(user, *rest.values()) for user in ("ann", "bo")])
+
+
 def test_integration_exports_are_read_by_name(spark, tmp_path):
     export = {"token": ["-"], "fitbit_field": ["steps"], "createdAt": ["then"], "slug": ["walk"], "user": ["ann"]}
     pq.write_table(pa.table(export), tmp_path / "fitbit_autodata.parquet")

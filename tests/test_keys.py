@@ -65,7 +65,8 @@ def test_composite_keys_are_listed_counted_and_flagged_alike(spark, either_scale
 
     assert_same_rows(integrity.check_composite_foreign_key(child, parent, keys), [("a", 2, 2)])
     assert integrity.count_key_violations(parent, [child, parent]) == (4, 3, [2, 0])
-    flags = integrity.flag_missing(child, parent, {"no_user": ["user"], "no_goal": keys}).drop("goal")
+    known = {"no_user": integrity.known_keys(parent, ["user"]), "no_goal": integrity.known_keys(parent, keys)}
+    flags = integrity.flag_missing(child, known).drop("goal")
     assert_same_rows(flags, [("a", False, False), *[("a", False, True)] * 2, ("b", False, False), ("z", True, False)])
 
 

@@ -1,18 +1,25 @@
 """What the builds write, refuse and leave alone."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError, TableExistsError
 from tallyhouse.plans import audits, builds, cleaning, inspection, publishing, quality, repairs, warehouse
-from tallyhouse.reports.engagement import user_engagement_summary
-from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES
-from tallyhouse.sources.tables import Store
+from tallyhouse.reports.engagement import dormant_goals, user_engagement_summary
+from tallyhouse.reports.outcomes import goal_survival_curve
+from tallyhouse.reports.pledges import entries_around_derailments
+from tallyhouse.schema.keys import ALL_KEYS, FOREIGN_KEYS, MODEL_TABLES
+from tallyhouse.session import changed_settings
+from tallyhouse.sources import scratch
+from tallyhouse.sources.files import exists
+from tallyhouse.sources.tables import Store, TableSet
 from tallyhouse.sources.versioned import VersionedTable
-from tests.exports import CREATED, KEY, write_exports
-from tests.support import assert_same_rows, expected_rows, file_states
+from tests.exports import CREATED, KEY, write_export, write_exports
+from tests.support import assert_same_rows, expected_rows, file_states, physical_plan
 
 SOUND_GOAL = {"target_date": CREATED, "updated_at": CREATED}
 
@@ -50,11 +57,45 @@ def test_the_model_has_17_tables_and_38_keys(built):
     assert built.read("checks/model").count() == len(set(ALL_KEYS)) == 38
 
 
-@pytest.mark.parametrize("job", [user_engagement_summary, inspection.audit_normalization_loss])
+@pytest.mark.parametrize("job", [user_engagement_summary, dormant_goals, inspection.audit_normalization_loss])
 def test_a_warehouse_can_stand_in_for_its_exports(spark, built, messy, job):
     assert_same_rows(job(spark, built.location), expected_rows(job, messy))
 
 
+@pytest.mark.parametrize("job", [dormant_goals, entries_around_derailments])
+def test_time_bounds_reach_the_stored_entries(spark, built, job):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (scan,) = [line for line in physical_plan(job(spark, built.location)).splitlines() if "stg_datapoints" in line]
+    assert re.search(r"PushedFilters: [^\]]*LessThan\(logged_at,2020-01", scan)
+
+
+def test_a_report_reads_only_its_columns_of_the_stored_goals(spark, built):
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(goal_survival_curve(spark, built.location)))
+    assert re.findall(r"(\w+)#", columns) == ["created_at", "completion_status", "end_date", "goal_type"]
+
+
+@pytest.mark.parametrize("moved", inspection.MOVED_COLUMNS, ids=lambda moved: f"{moved.table}.{moved.column}")
+def test_a_damaged_id_or_lookup_shows_as_lost_values(spark, built, moved):
+    def lost(**damaged):
+        model = TableSet(spark, MODEL_TABLES, lambda name: damaged.get(name) or built.read(f"model/{name}"))
+        return inspection.count_lost_values(staging, model, [moved]).first().lost_values
+
+    staging, (child, parent) = cleaning.open_staging(spark, built.location), (moved.table, *moved.via)[-2:]
+    (ids,) = next(key.columns for key in FOREIGN_KEYS if (key.table, key.parent) == (child, parent))
+    without_ids = built.read(f"model/{child}").withColumn(ids, F.when(F.lit(False), F.col(ids)))
+    assert lost() < min(lost(**{child: without_ids}), lost(**{parent: built.read(f"model/{parent}").limit(0)}))
+
+
+@pytest.mark.parametrize(
+    "job", [warehouse.build_warehouse, builds.build_datapoints, publishing.publish_valid_warehouse]
+)
+def test_intermediate_tables_go_once_their_table_is_committed(spark, messy, target, monkeypatch, job):
+    made, scratch_path = [], scratch.scratch_path
+    monkeypatch.setattr(scratch, "scratch_path", lambda session: made.append(path := scratch_path(session)) or path)
+    assert not job(spark, messy, target).isEmpty()
+    assert made and not any(exists(spark, path) for path in made)
+
+
 @pytest.mark.parametrize("job", [warehouse.build_staging, warehouse.build_warehouse])
 def test_building_again_changes_nothing(spark, built, messy, job):
     before = file_states(built.location)
@@ -74,6 +115,26 @@ def test_a_build_is_not_continued_after_its_exports_changed(spark, tmp_path, tar
         warehouse.resume_warehouse(spark, target)
 
 
+def test_a_build_is_not_continued_after_an_export_was_replaced_by_one_of_equal_size(spark, tmp_path, target):
+    warehouse.WarehouseBuild(Store(spark, target), write_exports(tmp_path, main_goals=[{"user_id": "ann"}]))
+    size = (tmp_path / "main_goals.parquet").stat().st_size
+    write_export(tmp_path / "main_goals.parquet", "main_goals", [{"user_id": "amy"}])
+    assert (tmp_path / "main_goals.parquet").stat().st_size == size
+    with pytest.raises(TableExistsError, match="other exports"):
+        warehouse.resume_warehouse(spark, target)
+
+
+def test_only_a_strict_build_refuses_an_integration_name_of_over_50_characters(spark, tmp_path):
+    def exports(width):
+        return write_exports(tmp_path / str(width), main_goals=[SOUND_GOAL | {"autodata_source": "x" * width}])
+
+    fitting, long = exports(50), exports(51)
+    assert builds.build_integrations(spark, fitting, strict=True).first().name == "x" * 50
+    assert builds.build_integrations(spark, long).first().name == "x" * 51
+    with pytest.raises(SparkRuntimeException, match="autodata_source is longer than 50"):
+        warehouse.build_warehouse(spark, long, strict=True)
+
+
 def test_a_build_does_not_adopt_the_tables_of_another_job(spark, empty, messy, target):
     cleaning.clean_fitbit(spark, empty, target)
     with pytest.raises(TableExistsError, match="another job wrote"):
