@@ -10,8 +10,6 @@ from tallyhouse.functions.labels import feed_rank
 from tallyhouse.functions.times import SECONDS_PER_DAY, midnight, seconds_between
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.duplicates import keep_first
-from tallyhouse.operators.sizing import reusable
-from tallyhouse.operators.skew import keep_matching
 from tallyhouse.plans.cleaning import open_staging, standardize
 from tallyhouse.plans.model import latest_first, unique_goals
 from tallyhouse.schema.staging import GOAL_KEY, STG_DATAPOINTS, STG_GOALS
@@ -32,22 +30,18 @@ def stream_goal_upserts(
     """Merge the goal rows that arrive in `delivery` into the goals of `source`, keeping each key's newest state.
 
     Streamed rows compete with each other as in `dedupe_goals`, but must be strictly newer to replace a row that the
-    table started with. The table remembers which kind each row is, and so is all the state that the query needs.
+    table started with. Those rows enter the query's keyed state in its first micro-batch, so a later one looks up only
+    the goals that it names and never reads the table.
     """
     job = StreamJob("goal_upserts", spark, delivery or source, target, files_per_batch, every)
-    changes = standardize(STG_GOALS, job.read("next_goals")).withColumn("is_streamed", F.lit(True))
-    table = job.table("goals", changes.schema, key=GOAL_KEY)
-    staging = open_staging(spark, source)
-    table.read_or_start(lambda: unique_goals(staging[STG_GOALS]).withColumn("is_streamed", F.lit(False)))
-
-    def merge(rows: DataFrame, batch: int) -> None:
-        arrived = reusable(filled_rows(rows, GOAL_KEY))
-        contenders = keep_matching(table.read(), arrived, GOAL_KEY).union(arrived)
-        winners = keep_first(contenders, GOAL_KEY, [latest_first(), "is_streamed", feed_rank()])
-        write_batch(table, winners.where("is_streamed"), batch)
-
-    job.for_each_batch(changes, merge)
-    return table.read().drop("is_streamed")
+    schema = job.store.ensure("starting_goals", lambda: unique_goals(open_staging(spark, source)[STG_GOALS])).schema
+    starting = spark.readStream.schema(schema).parquet(job.store.path("starting_goals"))
+    changes = standardize(STG_GOALS, job.read("next_goals"))
+    contenders = starting.withColumn("is_streamed", F.lit(False)).union(changes.withColumn("is_streamed", F.lit(True)))
+    winners = keep_first(filled_rows(contenders, GOAL_KEY), GOAL_KEY, [latest_first(), "is_streamed", feed_rank()])
+    table = job.table("goals", schema, key=GOAL_KEY)
+    job.for_each_batch(winners.drop("is_streamed"), partial(write_batch, table), large_state=True)
+    return table.read()
 
 
 def stream_new_goal_activation(

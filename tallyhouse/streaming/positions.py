@@ -1,33 +1,65 @@
-"""The current pledge of each goal, kept up to date from a stream of events. See `runner` for the common options."""
+"""The current pledge of each goal, kept up to date from a stream of events. See `runner` for the common options.
 
-from pyspark.sql import DataFrame, SparkSession
+A late event can change what a later derailment cost. But all that one month hands on to the next is the last stake
+stated in it. So each goal's row keeps a summary per month, and a micro-batch rereads only the months that it touches.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.numbers import total_if
+from tallyhouse.functions.times import month_of
+from tallyhouse.operators.ordered import OrderedGroups, last_before
 from tallyhouse.operators.sizing import reusable
-from tallyhouse.operators.skew import keep_matching
+from tallyhouse.operators.skew import delete_matching, keep_matching
 from tallyhouse.plans.cleaning import standardize
-from tallyhouse.plans.ledger import is_derailment, ledger_rows, pledge_events
+from tallyhouse.plans.ledger import EVENT_ORDER, is_derailment, last_stated_amount, pledge_events
 from tallyhouse.schema.staging import GOAL_KEY, STG_PLEDGES
+from tallyhouse.sources.versioned import periods_of
 from tallyhouse.streaming.runner import StreamJob, write_batch
 
+_GOAL_MONTH = [*GOAL_KEY, "month"]
 _POSITION_COLUMNS = (
     "user_id string, goal_id string, created_at timestamp_ntz, events bigint, last_event_at timestamp_ntz, "
-    "current_amount int, derailments bigint, charged bigint"
+    "current_amount int, derailments bigint, charged bigint, months array<struct<month: date, events: bigint, "
+    "last_event_at: timestamp_ntz, last_amount: int, derailments: bigint, at_old_stake: bigint, charged: bigint>>"
 )
 
 
-def pledge_positions(events: DataFrame) -> DataFrame:
-    """Where each goal stands after its pledge events."""
+def _summarize_months(events: DataFrame) -> DataFrame:
+    """One row per goal and month. Derailments before the month's first stated stake are counted `at_old_stake`."""
+    groups = OrderedGroups.of(events, _GOAL_MONTH, EVENT_ORDER, reduce=DataFrame.distinct)
+    stake = F.col("stake")
     return (
-        ledger_rows(events)
-        .groupBy(*GOAL_KEY)
+        groups.scan(stake=last_before(F.col("new_amount")))
+        .rows()
+        .groupBy(*_GOAL_MONTH)
         .agg(
             F.count("*").alias("events"),
             F.max("logged_at").alias("last_event_at"),
-            F.max_by("amount_after", "seq").alias("current_amount"),
+            last_stated_amount().alias("last_amount"),
             F.count_if(is_derailment()).alias("derailments"),
-            F.sum("charge").alias("charged"),
+            F.count_if(is_derailment() & stake.isNull()).alias("at_old_stake"),
+            total_if(is_derailment() & (stake > 0), "stake").alias("charged"),
+        )
+    )
+
+
+def _positions(months: DataFrame) -> DataFrame:
+    """Where each goal stands after all of its months. Its window holds one row per month."""
+    earlier = Window.partitionBy(*GOAL_KEY).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    old_stake = F.greatest(F.last("last_amount", ignorenulls=True).over(earlier), F.lit(0))
+    return (
+        months.withColumn("old_stake", old_stake)
+        .groupBy(*GOAL_KEY)
+        .agg(
+            F.sum("events").alias("events"),
+            F.max("last_event_at").alias("last_event_at"),
+            F.expr("coalesce(max_by(last_amount, if(last_amount IS NULL, NULL, month)), 0) AS current_amount"),
+            F.sum("derailments").alias("derailments"),
+            F.expr("sum(charged + at_old_stake * old_stake) AS charged"),
+            F.collect_list(F.struct(*months.drop(*GOAL_KEY).columns)).alias("months"),
         )
     )
 
@@ -39,20 +71,19 @@ def stream_current_pledge(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each goal's current stake and total charges up to date as pledge events arrive in any order.
-
-    A late event can change what an earlier derailment cost, so a goal's whole history is needed. It is kept in a
-    table, not in one state entry that would grow with the goal, and only the goals with new events are redone.
-    """
+    """Keep each goal's current stake and total charges up to date as pledge events arrive in any order."""
     job = StreamJob("current_pledge", spark, source, target, files_per_batch, every)
-    pledges = standardize(STG_PLEDGES, job.read("raw_pledges"))
-    history = job.table("events", pledge_events(pledges).schema)
-    positions = job.table("positions", StructType.fromDDL(_POSITION_COLUMNS), key=GOAL_KEY)
+    events = pledge_events(standardize(STG_PLEDGES, job.read("raw_pledges"))).withColumn("month", month_of("logged_at"))
+    history = job.table("events", events.schema, period=F.col("month"))
+    positions = job.table("positions", StructType.fromDDL(_POSITION_COLUMNS), GOAL_KEY, month_of("created_at"))
 
     def update(rows: DataFrame, batch: int) -> None:
-        arrived = pledge_events(rows)
+        arrived = reusable(rows)
         write_batch(history, arrived, batch)
-        write_batch(positions, pledge_positions(reusable(keep_matching(history.read(), arrived, GOAL_KEY))), batch)
+        touched = keep_matching(history.read(periods_of(arrived, history.period)), arrived, _GOAL_MONTH)
+        goals = keep_matching(positions.read(periods_of(arrived, positions.period)), arrived, GOAL_KEY)
+        untouched = delete_matching(goals.select(*GOAL_KEY, F.inline("months")), arrived, _GOAL_MONTH)
+        write_batch(positions, _positions(_summarize_months(touched).unionByName(untouched)), batch)
 
-    job.for_each_batch(pledges, update)
-    return positions.read()
+    job.for_each_batch(events, update)
+    return positions.read().drop("months")

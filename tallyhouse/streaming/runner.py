@@ -8,9 +8,9 @@ No job sets a watermark: exports are resent and back-filled months late, and suc
 grows with the data is therefore kept in RocksDB, unless the session names a state store of its own, or in a table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -73,9 +73,11 @@ class StreamJob:
         feeds = for_each(self.spark, lambda feed: self.read(f"{feed}_datapoints"), FEEDS)
         return standardize(STG_DATAPOINTS, union_sources(feeds, FEED_COLUMN))
 
-    def table(self, name: str, schema: StructType, key: list[str] | None = None) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), period: Column | None = None
+    ) -> VersionedTable:
         """One of the job's tables."""
-        return VersionedTable(self.spark, self.store.path(name), key or [], schema)
+        return VersionedTable(self.spark, self.store.path(name), key, schema, period)
 
     def run(self, writer: DataStreamWriter, large_state: bool = False) -> None:
         """Start the query and wait for it. `large_state` says that its state may outgrow the executors' memory."""

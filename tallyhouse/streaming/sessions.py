@@ -2,16 +2,19 @@
 
 Spark's session windows either drop late rows or rewrite all sessions in every micro-batch. Here the stored sessions
 are the state: a micro-batch is merged with those of its users, and only the sessions that change are written.
+
+Sessions are filed by month, and a micro-batch reads only the months that it touches. The few sessions that run from one
+month into another are filed apart and always read. A session only ever grows, so it never moves back from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import floor_time, seconds_between
+from tallyhouse.functions.times import floor_time, month_of, seconds_between
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_sources
 from tallyhouse.operators.sizing import reusable
-from tallyhouse.sources.versioned import DELETED
+from tallyhouse.sources.versioned import DELETED, NO_PERIOD, periods_of
 from tallyhouse.streaming.runner import StreamJob
 
 # The longest pause between two entries of one session, in seconds.
@@ -69,12 +72,16 @@ def stream_logging_sessions(
     """Group each user's arriving entries into sessions. A late entry can extend a session or join two."""
     job = StreamJob("logging_sessions", spark, source, target, files_per_batch, every)
     entries = filled_rows(job.datapoints(), ["user_id", "logged_at"]).select("user_id", "logged_at")
-    table = job.table("sessions", _bursts(entries).schema, key=["user_id", "session_start"])
+    month = F.when(month_of("session_start") == month_of("session_end"), month_of("session_start"))
+    table = job.table("sessions", _bursts(entries).schema, key=["user_id", "session_start"], period=month)
+    gap = F.lit(SESSION_GAP).cast("interval second")
+    edges = month_of(F.col("session_start") - gap), month_of(F.col("session_end") + gap)
 
     def merge(rows: DataFrame, batch: int) -> None:
         if not table.has_batch(batch):
             arrived = reusable(_bursts(rows))
-            table.upsert(session_changes(_within_reach(table.read(), arrived), arrived), batch)
+            nearby = table.read(periods_of(arrived, *edges) | {NO_PERIOD})
+            table.upsert(session_changes(_within_reach(nearby, arrived), arrived), batch)
 
     job.for_each_batch(entries, merge)
     return table.read()

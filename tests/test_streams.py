@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.schema.exports import FEEDS
+from tallyhouse.errors import SchemaError
+from tallyhouse.schema.exports import DATAPOINTS, FEEDS
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import datapoints, goals, positions, sessions
 from tests.exports import EXPORTS, epoch, messy_rows, write_export
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, periods_read
 
 JOBS_WITH_OWN_SINK = [
     datapoints.stream_dedupe_datapoints,
@@ -80,6 +81,51 @@ def test_a_late_entry_joins_two_sessions(spark, tmp_path, target):
     assert arrive("late", "10:30:00") == [("10:00:00", 3), ("11:30:01", 1)]
 
 
+def test_a_day_of_entries_reads_only_its_month_and_the_sessions_that_span_months(spark, tmp_path, target):
+    def arrive(file, *times):
+        source = _deliver(tmp_path, file, main_datapoints=[{"logged_at": f"2019-{time}:00Z"} for time in times])
+        with periods_read() as periods:
+            found = sessions.stream_logging_sessions(spark, source, target)
+        assert_same_rows(found, expected_rows(sessions.stream_logging_sessions, source))
+        return periods
+
+    arrive("first", "01-15T10:00", "02-28T23:10", "02-28T23:50", "03-15T10:00")
+    assert arrive("across", "03-01T00:20") == {"2019-02-01", "2019-03-01"}
+    assert arrive("day", "03-01T00:50", "03-01T09:00") == {"2019-03-01", "none"}
+    assert arrive("late", "02-28T23:25") == {"2019-02-01", "none"}
+
+
+def test_a_pledge_event_rereads_only_its_month(spark, tmp_path, target):
+    def event(month, code, amount):
+        return {"logged_at": epoch(f"2019-{month}-05"), "event": code, "new_amount": amount}
+
+    job = positions.stream_current_pledge
+    events = [event("02", "CRD", "5"), event("03", "SDN", "-"), event("04", "RCM", "-")]
+    job(spark, _deliver(tmp_path, "first", raw_pledges=events), target)
+    with periods_read() as periods:
+        source = _deliver(tmp_path, "late", raw_pledges=[event("03", "P++", "9"), events[1]])
+        (position,) = job(spark, source, target).collect()
+    # The goal's own row is filed under January, when it was created.
+    assert periods == {"2019-01-01", "2019-03-01"} and (position.events, position.charged) == (4, 9)
+
+
+@pytest.mark.parametrize("headers", [list("abcdef"), ["user_id", "goal_id"], [*DATAPOINTS.names, "surplus"]])
+def test_a_restarted_stream_refuses_a_file_with_other_headers_by_name(spark, tmp_path, target, headers):
+    source = _deliver(tmp_path, "first", main_datapoints=[{"value": 1.0}])
+    datapoints.stream_clean_datapoints(spark, source, target)
+    columns = {name: [2.0 if name == "value" else "2"] for name in headers}
+    pq.write_table(pa.table(columns), tmp_path / "main_datapoints.parquet" / "odd.parquet")
+    with pytest.raises((SchemaError, StreamingQueryException), match="odd.parquet"):
+        datapoints.stream_clean_datapoints(spark, source, target)
+    assert_same_rows(spark.read.parquet(f"{target}/streams/clean_datapoints/stg_datapoints").select("value"), [(1.0,)])
+
+
+def test_copies_are_dropped_across_batches_whatever_the_sign_of_their_zero(spark, tmp_path, target):
+    for file, value in (("first", 0.0), ("second", -0.0)):
+        source = _deliver(tmp_path, file, main_datapoints=[{"value": value}] * 2, next_datapoints=[{"value": -value}])
+    assert datapoints.stream_dedupe_datapoints(spark, source, target, files_per_batch=1).count() == 1
+
+
 def test_a_late_raise_changes_an_earlier_charge(spark, tmp_path, target):
     def arrive(file, *events):
         rows = [{"logged_at": epoch(day), "event": event, "new_amount": amount} for day, event, amount in events]
