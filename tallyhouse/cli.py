@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.errors import IntegrityError, SchemaError, TableExistsError
-from tallyhouse.jobs import JOBS
+from tallyhouse.jobs import JOBS, Job
 from tallyhouse.session import local_session
 from tallyhouse.sources.tables import create_table_as
 
@@ -38,10 +38,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(flag, type=parse, default=parameter.default, required=is_required, help=about)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source", help="the folder to read")
@@ -59,10 +59,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or local_session(os.cpu_count() or 1)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    options = vars(_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     save = options.pop("save")
     show = options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -63,7 +63,8 @@ _MODULES = [
 ]
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -75,4 +76,4 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in jobs_in(module).items()}
