@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bounds import bounded_runs
 from tallyhouse.llm.columns import bind, column
 from tallyhouse.llm.license_templates import TEMPLATES, TERMS, Template
 from tallyhouse.sources.literals import literal_table
@@ -117,17 +118,6 @@ def _matches(texts: DataFrame, templates: Sequence[Template], banding: Banding)
     return confirmed.select("id", "license", "terms", containment.alias("containment"))
 
 
-def _bounded_sets(templates: Sequence[Template], max_chars: int) -> list[list[Template]]:
-    sets, load = [], math.inf
-    for template in templates:
-        if load + len(template.text) > max_chars:
-            sets.append([])
-            load = 0
-        sets[-1].append(template)
-        load += len(template.text)
-    return sets
-
-
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -144,7 +134,7 @@ def scan_licenses(
     ids = documents.select(column(key).alias("id"), column(text).alias("text"))
     texts = ids.select("id", _shingles(F.col("text")).alias("shingles"))
     rows = ids.selectExpr("id", "string(NULL) AS license", "string(NULL) AS terms", "double(NULL) AS containment")
-    for some_templates in _bounded_sets(templates, max_template_chars):
+    for some_templates in bounded_runs(templates, lambda template: len(template.text), max_template_chars):
         rows = rows.union(_matches(texts, some_templates, banding))
     return rows.groupBy(F.col("id").alias(key)).agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),

@@ -10,14 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bounds import bounded_runs
 from tallyhouse.llm.columns import column, unused_name, with_computed
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.urls import canonical_url, url_parts
+from tallyhouse.sources.scratch import materialize
 
 VERDICTS = ("block", "allow")
+# An automaton takes 64 bytes per bit, and a rule about one bit per character.
+MAX_AUTOMATON_BITS = 1 << 20
 
 # The automaton reads `.host#path?query#`. No part can hold the separator, and no wildcard matches it.
 _SEPARATOR = "#"
@@ -110,28 +115,44 @@ class WildcardAutomaton:
         return states
 
 
+def _judge_undecided(df: DataFrame, subject: Column, ranked: Sequence[UrlRule]) -> DataFrame:
+    """Give the rows that have no `rule` yet the first one that fits, with its `verdict`."""
+    automaton = WildcardAutomaton(ranked)
+    names, verdicts = pa.array([rule.name for rule in ranked]), pa.array([rule.verdict for rule in ranked])
+
+    def judge(subjects: pa.Array, earlier_names: pa.Array, earlier_verdicts: pa.Array) -> list[pa.Array]:
+        matches = automaton.first_matches(Ragged.of_bytes(subjects))
+        chosen = pa.array(matches, mask=(matches < 0) | np.asarray(earlier_names.is_valid()))
+        return [pc.coalesce(names.take(chosen), earlier_names), pc.coalesce(verdicts.take(chosen), earlier_verdicts)]
+
+    return with_computed(df, [subject, F.col("rule"), F.col("verdict")], judge, "rule string, verdict string")
+
+
 def judge_urls(
-    df: DataFrame, rules: Sequence[UrlRule], url: str = "url", default: str = "allow", canonical: bool = True
+    df: DataFrame,
+    rules: Sequence[UrlRule],
+    url: str = "url",
+    default: str = "allow",
+    canonical: bool = True,
+    max_bits: int = MAX_AUTOMATON_BITS,
 ) -> DataFrame:
     """Add each URL's `host` and `path`, the longest `rule` that fits it, and that rule's `verdict` or the default.
 
     Among equally long rules, blocking wins, and then the first. Rules see the whole canonical URL without its port, so
     another spelling can't evade them; with `canonical=False` they see it as written, but for the case of the host.
     A null URL or one without `://` has an empty host and path. Every row is judged on its own, repeated or not.
+    Rules beyond `max_bits` go into further automata, each of which takes a pass of its own.
     """
     if not {default, *(rule.verdict for rule in rules)} <= set(VERDICTS):
         raise ValueError(f"a verdict is one of {VERDICTS}")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), VERDICTS.index(rule.verdict)))
-    automaton = WildcardAutomaton(ranked)
-    outcomes = np.array([*((rule.name, rule.verdict) for rule in ranked), (None, default)], object)
-
-    def judge(subjects: pa.Array) -> np.ndarray:
-        return outcomes[automaton.first_matches(Ragged.of_bytes(subjects))].T
-
     name = unused_name(df, "judged_url")
     host, path, query = url_parts(F.col(name))
     host = F.regexp_replace(host, r":\d*\z", "") if canonical else host
     spelled = df.withColumn(name, canonical_url(column(url)) if canonical else column(url))
     subject = F.concat(F.lit("."), "host", F.lit(_SEPARATOR), "path", query, F.lit(_SEPARATOR))
-    split = spelled.withColumns({"host": host, "path": path})
-    return with_computed(split, [subject], judge, "rule string, verdict string").drop(name)
+    undecided = {"rule": F.expr("string(NULL)"), "verdict": F.lit(default)}
+    judged = spelled.withColumns({"host": host, "path": path, **undecided})
+    for number, some_rules in enumerate(bounded_runs(ranked, lambda rule: len(rule.name.encode()) + 3, max_bits)):
+        judged = _judge_undecided(materialize(judged) if number else judged, subject, some_rules)
+    return judged.drop(name)

@@ -34,7 +34,8 @@ def test_canonical_urls(spark):
     assert_maps(spark, lambda df: df.withColumn("x", canonical_url(F.col("x"))), spellings)
 
 
-def test_hundreds_of_random_globs_decide_as_each_does_alone(spark):
+@pytest.mark.parametrize("max_bits", [1 << 20, 1_000])
+def test_hundreds_of_random_globs_decide_as_each_does_alone(spark, max_bits):
     draw, letters = random.Random(0), ["a", "b", "é", "."]
 
     def spell(elements, shortest, longest):
@@ -52,7 +53,7 @@ def test_hundreds_of_random_globs_decide_as_each_does_alone(spark):
     best = [_best_rule(rules, *place) for place in places]
     assert len(set(best)) > 100 and best.count(None) > 100
     outcomes = [(rule.name, rule.verdict) if rule else (None, "block") for rule in best]
-    judged = judge_urls(urls, rules, default="block", canonical=False)
+    judged = judge_urls(urls, rules, default="block", canonical=False, max_bits=max_bits)
     assert_same_rows(judged.drop("url"), [(*place, *outcome) for place, outcome in zip(places, outcomes, strict=True)])
 
 
