@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import column, with_computed
 from tallyhouse.llm.merges import MergeTable
@@ -102,8 +103,10 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     """Add each row's `token_ids`. A null or empty text has none, and no text is truncated.
 
     No special token is added, but one that is spelled out in a text gets its id. Every row is kept, also repeated ones.
+    Bytes that aren't UTF-8 are read as U+FFFD.
     """
-    return with_computed(df, [column(text)], lambda texts: [vocabulary.encode(texts)], "token_ids array<int>")
+    valid = F.make_valid_utf8(column(text))
+    return with_computed(df, [valid], lambda texts: [vocabulary.encode(texts)], "token_ids array<int>")
 
 
 def decode_tokens(df: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:

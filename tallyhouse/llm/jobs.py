@@ -1,17 +1,11 @@
-"""The operators applied to a corpus folder, which holds its tables as `<table>.parquet`.
-
-The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality), `benchmark` (item_id, text) and `pages`
-(page_id, url). Each job reports on every row, with digests in place of bulky outputs.
-"""
-
-import os
-from pathlib import Path
+"""The operators applied to a corpus folder. Each job reports on every row, with digests in place of bulky outputs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tallyhouse.llm.bpe import decode_tokens, encode_texts
 from tallyhouse.llm.decontamination import Decontaminator
+from tallyhouse.llm.inputs import read_table, read_vocabulary
 from tallyhouse.llm.jaccard import near_duplicate_groups
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble, score_documents
@@ -19,11 +13,8 @@ from tallyhouse.llm.quality_rules import apply_rules, calibrate
 from tallyhouse.llm.sharding import shuffle_into_shards
 from tallyhouse.llm.text_counts import with_text_counts
 from tallyhouse.llm.url_filters import UrlRule, judge_urls
-from tallyhouse.sources.files import join_path
 from tallyhouse.sources.scratch import materialize
 
-VOCABULARY_FILE = "byte_bpe_50k.json"
-
 SITE_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -41,16 +32,6 @@ BLOCKLIST = (
 )
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(join_path(source, f"{name}.parquet"))
-
-
-def read_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The vocabulary in a folder of tokenizers, by default the one that `TOKENIZER_DIR` names."""
-    return Vocabulary(Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
-
-
 def is_held_out() -> Column:
     """Whether a document is in the third whose labels the classifier never sees."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.bpe import Vocabulary, decode_tokens, encode_texts
-from tallyhouse.llm.jobs import VOCABULARY_FILE, read_vocabulary
+from tallyhouse.llm.inputs import VOCABULARY_FILE, read_vocabulary
 from tallyhouse.llm.merges import MergeTable
 from tallyhouse.llm.ragged import Ragged
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_extras
@@ -108,6 +108,11 @@ def test_broken_id_lists_decode_as_in_the_library(spark, vocabulary, library):
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", "."]
 
 
+def test_invalid_bytes_are_encoded_as_replacement_characters(spark, vocabulary, library):
+    encoded = encode_texts(spark.sql("SELECT string(X'61FF62') AS text"), vocabulary)
+    assert [encoded.first().token_ids] == _library_ids(library, ["a\ufffdb"])
+
+
 def test_encoding_shuffles_nothing_and_takes_an_empty_table(spark, vocabulary):
     encoded = encode_texts(spark.range(5).selectExpr("string(id) AS text"), vocabulary)
     assert "Exchange" not in physical_plan(encoded)

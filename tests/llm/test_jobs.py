@@ -9,12 +9,15 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyhouse.cli import main
 from tallyhouse.crosscheck import crosscheck_sql
+from tallyhouse.jobs import jobs_in
 from tallyhouse.llm import jobs
 from tallyhouse.llm.bpe import decode_tokens
+from tallyhouse.llm.inputs import VOCABULARY_FILE, read_table, read_vocabulary
 from tallyhouse.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, edited, prose, run_sql, stored_rows, with_extras
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, file_states, table
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -34,7 +37,7 @@ def test_sharded_texts_are_the_stored_ones(spark, realistic):
 
 
 def test_token_digests_are_those_of_the_library(spark, realistic):
-    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / jobs.VOCABULARY_FILE))
+    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE))
 
     def digests(row):
         ids = library.encode(row["text"], add_special_tokens=False).ids
@@ -63,16 +66,24 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     labels = [(key, int(key not in junk)) for key in (*clean, *short, *list(junk)[::2])]
     source = _write_corpus(spark, tmp_path, [*rows, rows[3]], labels, [(1, item)])
 
-    documents, left = jobs.read_table(spark, source, "documents"), set(texts)
+    documents, left = read_table(spark, source, "documents"), set(texts)
     for (_, stage), planted in zip(corpus_pipeline.STAGES[:-1], (junk, short, copies, [500]), strict=True):
         kept = materialize(stage(spark, documents, source))
         left -= set(planted)
         assert kept.dtypes == documents.dtypes and {row.doc_id for row in kept.select("doc_id").collect()} == left
         documents = kept
-    decoded = decode_tokens(corpus_pipeline.encode(spark, documents, source), jobs.read_vocabulary())
+    decoded = decode_tokens(corpus_pipeline.encode(spark, documents, source), read_vocabulary())
     assert_same_rows(decoded.select("doc_id", "decoded"), clean.items())
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
-    tokens = corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], []))
+def test_an_empty_corpus_gives_no_tokens_and_finished_stages_are_not_redone(spark, tmp_path, target):
+    source = _write_corpus(spark, tmp_path, [], [], [])
+    tokens = corpus_pipeline.run(spark, source, target)
     assert tokens.columns == ["doc_id", "n_tokens", "token_ids"] and tokens.isEmpty()
+    before = file_states(target)
+    assert corpus_pipeline.run(spark, source, target).isEmpty() and file_states(target) == before
+
+
+def test_a_job_runs_from_the_command_line(spark, realistic, target):
+    main(["shard_documents", realistic, "--shards", "3", "--save", target], jobs_in(jobs))
+    assert spark.read.parquet(target).select("shard").distinct().count() == 3
