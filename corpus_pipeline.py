@@ -4,17 +4,21 @@ Each stage takes a session, the documents that the stage before it kept, and the
 `benchmark`. All but the last return whole input rows with just the columns that came in, and none for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import encode_texts
 from tallyhouse.llm.decontamination import Decontaminator
+from tallyhouse.llm.inputs import read_table, read_vocabulary
 from tallyhouse.llm.jaccard import drop_near_duplicates
-from tallyhouse.llm.jobs import fit_quality_model, read_table, read_vocabulary
+from tallyhouse.llm.jobs import fit_quality_model
 from tallyhouse.llm.quality_classifier import score_documents
 from tallyhouse.llm.quality_rules import apply_rules, calibrate
 from tallyhouse.llm.text_counts import with_text_counts
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.tables import Store
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result as Parquet in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, storing each result as Parquet under the stage's name.
+
+    The results go to `target`, where a stopped run continues after its last finished stage, or else to the cluster's
+    shared folder. A stage's intermediate tables are released as soon as its result is stored.
+    """
+    store, docs = Store(spark, target), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = store.ensure(name, partial(stage, spark, docs, sf_dir))
     return docs
