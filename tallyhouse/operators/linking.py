@@ -40,6 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass merges each node into the first of its neighbors in a fresh pseudo-random order. That shrinks every
     component by a constant share, so even a long chain takes a logarithmic number of ever cheaper passes (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020). Each pass is written to the shared folder.
+
+    In every other pass, a node can't choose itself. All spokes of a hub then choose alike, and so merge at once.
     """
     links = materialize(links.select("node", "neighbor").where("node != neighbor"))
     merges = []
@@ -48,7 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         ends = F.array("node", "neighbor")
         first = F.when(F.xxhash64(F.lit(seed), "node") < F.xxhash64(F.lit(seed), "neighbor"), F.col("node"))
-        offers = links.select(F.explode(ends).alias("node"), F.coalesce(first, "neighbor").alias("offer"))
+        other_end = F.when(F.col("end") == F.col("neighbor"), F.col("node"))
+        offer = F.coalesce(other_end if seed % 2 else first, "neighbor")
+        offers = links.withColumn("end", F.explode(ends)).select("end", offer).toDF("node", "offer")
         merged = offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
         merges.append(materialize(merged))
         links = _relabel(_relabel(links, "node", merges[-1]), "neighbor", merges[-1]).where("node != neighbor")
