@@ -21,6 +21,7 @@ from tallyhouse.llm.columns import column, unused_name, with_computed
 from tallyhouse.llm.partenum import PartEnum
 from tallyhouse.llm.signature_index import SKETCH_WORDS, distinct_texts, find_suspects, text_digest
 from tallyhouse.operators.linking import connected_components
+from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.session import Setting, changed_settings
 from tallyhouse.sources.scratch import materialize
@@ -93,7 +94,7 @@ def _pairs_across_components(suspects: DataFrame, scheme: PartEnum) -> DataFrame
     is_near = differences * scheme.tolerance.denominator <= F.expr("a.size + b.size") * scheme.tolerance.numerator
     pairs = seekers.join(partners, ["signature", "rows", "columns"])
     pairs = pairs.where(F.expr("b.component = b.largest OR a.component < b.component") & is_near)
-    return pairs.select("a.node", F.col("b.node").alias("neighbor")).distinct()
+    return pairs.selectExpr("a.node", "b.node AS neighbor", "a.component", "b.component AS other_component").distinct()
 
 
 def _verify(pairs: DataFrame, suspects: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
@@ -113,7 +114,7 @@ def _verify(pairs: DataFrame, suspects: DataFrame, scheme: PartEnum, width: int)
     compared = with_computed(both, [F.col("text"), F.col("other")], compare, "common long, total long")
     common, union = F.col("common"), F.col("total") - F.col("common")
     similar = compared.where(common * scheme.threshold.denominator >= union * scheme.threshold.numerator)
-    return similar.select("node", "neighbor", (common / union).alias("jaccard"))
+    return similar.select(*pairs.columns, (common / union).alias("jaccard"))
 
 
 def _merge(df: DataFrame, name: str, components: DataFrame) -> DataFrame:
@@ -124,17 +125,18 @@ def _merge(df: DataFrame, name: str, components: DataFrame) -> DataFrame:
 
 def _grouped_texts(documents: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """Each distinct text's `digest` and `size`, and its group's `leader`: the smallest id, with its text's digest."""
+    identity = F.struct(F.col("first_id").alias("id"), "digest")
     with _indexed(documents, scheme, width) as (texts, suspects):
         cores = connected_components(_verify(_pairs_with_centers(suspects), suspects, scheme, width))
         placed = materialize(_merge(suspects.drop("text").withColumn("component", F.col("node")), "component", cores))
-        bridges = materialize(_verify(_pairs_across_components(placed, scheme), suspects, scheme, width))
-        groups = connected_components(_merge(_merge(bridges, "node", cores), "neighbor", cores))
-
-        members = texts.select("digest", "size", "first_id", F.col("node").alias("component"))
-        members = materialize(_merge(_merge(members, "component", cores), "component", groups))
-        first = F.min(F.struct(F.isnull("first_id"), F.struct(F.col("first_id").alias("id"), "digest").alias("leader")))
-        leaders = members.groupBy("component").agg(first["leader"].alias("leader"))
-        return materialize(spread_join(members, leaders, ["component"]).select("digest", "size", "leader"))
+        bridges = _verify(_pairs_across_components(placed, scheme), suspects, scheme, width)
+        groups = connected_components(bridges.select("component", "other_component").toDF("node", "neighbor"))
+
+        members = reusable(_merge(placed.select("node", "component", identity.alias("leader")), "component", groups))
+        first = F.min(F.struct(F.isnull("leader.id"), "leader"))["leader"]
+        leaders = materialize(members.groupBy("component").agg(first.alias("leader")))
+        led = spread_join(members.drop("leader"), leaders, ["component"])
+    return texts.join(led, "node", "left").select("digest", "size", F.coalesce("leader", identity).alias("leader"))
 
 
 def _with_text_facts(documents: DataFrame, texts: DataFrame) -> DataFrame:
