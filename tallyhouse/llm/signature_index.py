@@ -25,7 +25,7 @@ SKETCH_WORDS = 8
 
 _SIGNATURES_PER_BUCKET = 250_000
 _BUCKETS_PER_TASK = 8
-_SIGNATURES_PER_FLUSH = 2_000_000
+_SIGNATURES_PER_FLUSH = 1_000_000
 _PARCEL_SCHEMA = "route long, bucket long, is_shared boolean, remainders array<int>, nodes array<long>"
 
 
@@ -139,4 +139,4 @@ def find_suspects(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     schema = "probes array<long>, novelty double, sketch array<long>"
     described = with_computed(candidates, [F.col("text"), F.col("shared")], signer.describe, schema)
     suspects = described.withColumn("probes", F.array_distinct("probes")).where(F.size("probes") > 0)
-    return materialize(suspects.select("node", "text", "size", "probes", "novelty", "sketch"))
+    return materialize(suspects.select("node", "first_id", "digest", "text", "size", "probes", "novelty", "sketch"))
