@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filtering, deduplicating, tokenizing and sharding it.
 
-Operators that add columns keep all others, and replace any that already has the name of an added one.
+Operators that add columns keep all others, and replace any that already has the name of an added one. They
+read every text whole, and give an empty result for an empty table.
 """
 
 import sys

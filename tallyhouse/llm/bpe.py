@@ -103,7 +103,7 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     """Add each row's `token_ids`. A null or empty text has none, and no text is truncated.
 
     No special token is added, but one that is spelled out in a text gets its id. Every row is kept, also repeated ones.
-    Bytes that aren't UTF-8 are read as U+FFFD.
+    Bytes that aren't UTF-8 are read as U+FFFD. A column `token_ids` is replaced, and an empty table stays empty.
     """
     valid = F.make_valid_utf8(column(text))
     return with_computed(df, [valid], lambda texts: [vocabulary.encode(texts)], "token_ids array<int>")

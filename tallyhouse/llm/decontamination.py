@@ -161,6 +161,7 @@ class Decontaminator:
         """Add `n_words`, the `n_hit` words inside any window, their `spans`, and the sorted `item_ids` that occur.
 
         A span has its `first_word` and `n_words`, and runs from character `start` up to `stop`, all counted from 0.
+        Columns of these four names are replaced. The other two methods return just the columns that they are given.
         """
         scanned, findings = self._scan(documents, text)
         return with_fields(scanned, F.col(findings)).drop(findings)

@@ -129,7 +129,8 @@ def scan_licenses(
     """For each key, the sorted `licenses` stated anywhere in its text, their strictest `terms`, and best `containment`.
 
     Without a match, as for a null or empty text, the list is empty and the other two are null. A passage exactly at
-    the threshold matches. Rows with the same key, null included, are one document. Other columns are ignored.
+    the threshold matches. Rows with the same key, null included, are one document. Other columns are ignored, and an
+    empty table gives no rows. The time that a text takes is in proportion to its length.
     """
     ids = documents.select(column(key).alias("id"), column(text).alias("text"))
     texts = ids.select("id", _shingles(F.col("text")).alias("shingles"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from tallyhouse.llm.ragged import Ragged, ranges, run_starts
 
 _NO_MERGE = (1 << 31) - 1
-# Array code takes one round per byte of its longest word. Longer words are proposed in pieces and merged on a heap.
+# Array code takes one step per byte of its longest word. Longer words are proposed in pieces and merged on a heap.
 _LONG_WORD = 64
 
 

@@ -170,6 +170,7 @@ def score_documents(documents: DataFrame, model: RuleEnsemble, text: str = "text
     """Add each whole text's `score` from 0 to 1, and `predicted`: 1 from a score of 0.5 up.
 
     A null text scores as an empty one, all of whose statistics are 0. Equal texts score alike; nothing is shuffled.
+    Columns of the two names are replaced, and an empty table stays empty.
     """
     name = unused_name(documents, "statistics")
     scored = _with_statistics(documents, text, name).withColumn("score", model.score(name)).drop(name)

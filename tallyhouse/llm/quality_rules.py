@@ -130,8 +130,10 @@ def calibrate(
 def apply_rules(counted: DataFrame, calibration: DataFrame, stratum: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `base_failed`, the calibrated `failed_rules`, and `kept` to every row of a table `with_text_counts`.
 
-    Null and empty texts fail the base rule. In a stratum without cutoffs, nothing else fails. The calibration is a
-    stored table, so Spark broadcasts it if its size allows, and otherwise splits the join for a hot stratum.
+    Null and empty texts fail the base rule. In a stratum without cutoffs, nothing else fails, and a value right at its
+    cutoff passes. Repeated rows are judged alike, columns of the three names are replaced, and no rows give no rows.
+
+    The calibration is a stored table, so Spark broadcasts it if its size allows, and else splits a hot stratum's join.
     """
     own, cutoffs = unused_name(counted, "stratum"), unused_name(counted, "cutoffs")
     settings = calibration.select("stratum", "cutoffs").toDF(own, cutoffs)

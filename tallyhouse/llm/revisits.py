@@ -79,8 +79,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `no_original`: no complete 200 response for the canonical `url` is strictly earlier, or URL or date is null.
 
     Of responses at the same instant, that with the smallest id counts. A repeated revisit is answered each time, null
-    headers count as none, and other columns are ignored. A URL may have any number of captures. The as-of join sees
-    only URLs and dates of the responses, so their payloads are shuffled once.
+    headers count as none, and an empty payload is restored like any other. Other columns are ignored, and without
+    revisits there are no rows.
+
+    A URL may have any number of captures. The as-of join sees only the URLs and dates of the responses, so their
+    payloads are shuffled once.
     """
     relevant = records.where(f"({_IS_FULL_RESPONSE}) OR ({_IS_REVISIT})")
     tidied = {"url": canonical_url(F.col("url")), "headers": F.coalesce("headers", F.array())}

@@ -73,7 +73,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     The shards' row counts are at most one apart, the lower shards being the larger. A shard is made of several runs of
     slots, each built by its own task, so its size is not limited by one machine. The values in a row play no part:
-    null, empty, long and repeated rows are dealt like any other, and an empty table stays empty.
+    null, empty, long and repeated rows are dealt like any other, and an empty table stays empty. All columns stay,
+    but for any that is itself named `shard` or `slot`.
 
     The locally permuted rows are stored first, so a retried task deals just what the lost one did. The same seed gives
     the same result for the same partitions of the input.

@@ -58,6 +58,8 @@ def with_text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     - `n_symbols`, `n_capitals` and `n_digits`: characters among `#*$%&|<>`, upper-case letters, and 0-9.
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words inside any three-word window that occurs twice or more, its first occurrence included.
+
+    Columns of these names are replaced.
     """
     content = F.coalesce(column(text), F.lit(""))
 

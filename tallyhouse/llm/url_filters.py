@@ -141,6 +141,8 @@ def judge_urls(
     Among equally long rules, blocking wins, and then the first. Rules see the whole canonical URL without its port, so
     another spelling can't evade them; with `canonical=False` they see it as written, but for the case of the host.
     A null URL or one without `://` has an empty host and path. Every row is judged on its own, repeated or not.
+    Columns of the four names are replaced, and an empty table stays empty.
+
     Rules beyond `max_bits` go into further automata, each of which takes a pass of its own.
     """
     if not {default, *(rule.verdict for rule in rules)} <= set(VERDICTS):
