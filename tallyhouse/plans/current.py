@@ -18,18 +18,19 @@ from tallyhouse.sources.versioned import VersionedTable
 # The feed of a delivered datapoint. It is null in the rows of the build, whose feed is in staging.
 DELIVERED_BY = "delivered_by"
 
-_KEYS = {"autodata_integrations": [], "users": ["id"], "goals": GOAL_KEY, "datapoints": []}
+# The tables that deliveries change, each with the key to upsert by, or none if it is appended to.
+CHANGING_TABLES = {"autodata_integrations": [], "users": ["id"], "goals": GOAL_KEY, "datapoints": []}
 
 
 def current_table(warehouse: Store, name: str) -> VersionedTable:
     """One of the tables that deliveries change. Datapoints are filed by the month in which they were logged."""
     period = month_of("logged_at") if name == "datapoints" else None
-    return VersionedTable(warehouse.spark, warehouse.path(f"current/{name}"), _KEYS[name], period=period)
+    return VersionedTable(warehouse.spark, warehouse.path(f"current/{name}"), CHANGING_TABLES[name], period=period)
 
 
 def merged_rows(warehouse: Store, name: str) -> DataFrame | None:
     """The rows of a table that deliveries have changed, or None if they haven't."""
-    if name in _KEYS and (table := current_table(warehouse, name)).exists():
+    if name in CHANGING_TABLES and (table := current_table(warehouse, name)).exists():
         return as_stored(table.read())
     return None
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.loading import stack_reports, union_all, union_sources
 from tallyhouse.operators.numbering import surrogate_key
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.plans.cleaning import RAW_ROW, open_staging, standardize, standardize_beside_raw
-from tallyhouse.plans.current import DELIVERED_BY, current_table, merged_rows, open_model
+from tallyhouse.plans.current import CHANGING_TABLES, DELIVERED_BY, current_table, merged_rows, open_model
 from tallyhouse.plans.model import lookup_table, unique_goals, user_rows
 from tallyhouse.plans.validation import check_keys
 from tallyhouse.schema.exports import FEED_COLUMN, FEEDS
@@ -163,6 +163,7 @@ def merge_delivery(
     The keys of integrations, users and goals are checked. As in a build, datapoints of unknown goals are kept.
     """
     store = Store(spark, target)
+    for_each(spark, lambda name: _open_table(store, source, name), CHANGING_TABLES)
     arguments = spark, source, store.location, delivery
     inserted = F.lit("inserted").alias("action")
     actions = {
