@@ -21,7 +21,7 @@ _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Number the messages in thread order, strip their quotations, and hash their sentences along with the thread."""
+    """Strip the quotations, hash each sentence along with its thread, and number the messages in thread order."""
 
     def split_all(texts: pa.Array) -> list[list]:
         return list(map(list, zip(*map(split_message, texts.to_pylist()), strict=True)))
@@ -30,10 +30,10 @@ def _parse(messages: DataFrame) -> DataFrame:
         key, chars = F.xxhash64("thread", passage["words"]), F.length(passage["words"])
         return F.struct(passage["depth"].alias("depth"), key.alias("passage"), chars.alias("chars"))
 
-    numbered = surrogate_key(messages, ["thread", "sent"], "message_id")
     schema = "text string, passages array<struct<depth: int, words: string>>"
-    parsed = with_computed(numbered, [F.col("text")], split_all, schema)
-    return materialize(parsed.withColumn("passages", F.transform("passages", hashed)))
+    parsed = with_computed(messages, [F.make_valid_utf8("text")], split_all, schema)
+    stripped = materialize(parsed.withColumn("passages", F.transform("passages", hashed)))
+    return surrogate_key(stripped, ["thread", "sent"], "message_id")
 
 
 def _quoted_messages(parsed: DataFrame, min_chars: int) -> DataFrame:
@@ -91,12 +91,11 @@ def link_replies(
     """
     parsed = _parse(messages.select(*map(column, (thread, sent, role, text))).toDF("thread", "sent", "role", "text"))
     successors = parsed.selectExpr("message_id + 1 AS message_id", "struct(thread) AS previous")
-    linked = parsed.drop("passages").join(_quoted_messages(parsed, min_chars), "message_id", "left")
+    linked = parsed.select("message_id", "thread").join(_quoted_messages(parsed, min_chars), "message_id", "left")
     is_sequel = F.expr("previous = struct(thread)") & F.lit(follow_previous)
-    parent = F.coalesce("quoted", F.when(is_sequel, F.col("message_id") - 1))
-    replies = linked.join(successors, "message_id", "left").withColumn("parent_id", parent).drop("quoted", "previous")
-    replies = materialize(replies)
-    return materialize(replies.join(_rank_chains(replies), "message_id"))
+    parent = F.coalesce("quoted", F.when(is_sequel, F.col("message_id") - 1)).alias("parent_id")
+    replies = materialize(linked.join(successors, "message_id", "left").select("message_id", parent, "quote_depth"))
+    return materialize(parsed.drop("passages").join(replies, "message_id").join(_rank_chains(replies), "message_id"))
 
 
 def format_chats(linked: DataFrame, max_messages: int = 256) -> DataFrame:
