@@ -30,6 +30,8 @@ from tallyhouse.sources.scratch import materialize
 TILE_TEXTS = Setting("spark.tallyhouse.jaccard.tileTexts", 2048)
 
 _CENTERS_TRIED = 2
+# Texts that are still apart are held against this many holders of each signature, then this many times more, and so on.
+_WIDENING = 64
 
 
 class JaccardJoin(NamedTuple):
@@ -69,32 +71,41 @@ def _pairs_with_centers(suspects: DataFrame) -> DataFrame:
     return offers.groupBy("node").agg(best.alias("best")).select("node", F.explode("best.neighbor").alias("neighbor"))
 
 
-def _pairs_across_components(suspects: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Every pair that shares a signature, lies in two components, and isn't ruled out by its sizes or sketches.
-
-    Under each signature, only the texts outside its largest component look for partners.
-    """
-    tile = TILE_TEXTS.of(suspects.sparkSession)
-    postings = _postings(suspects, "component", "size", "sketch")
-    contested = postings.groupBy("signature", "component").count().groupBy("signature").agg(
+def _contested(postings: DataFrame) -> DataFrame:
+    """Store the postings of the signatures whose `holders` include `outsiders` of their `largest` component."""
+    tallies = postings.groupBy("signature", "component").count().groupBy("signature").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / tile).alias("rows"),
-        F.ceil(F.sum("count") / tile).alias("columns"),
+        F.sum("count").alias("holders"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    members = materialize(spread_join(postings, contested.where("rows > 0"), ["signature"]))
+    return materialize(spread_join(postings, tallies.where("outsiders > 0"), ["signature"]))
+
+
+def _pairs_across_components(contested: DataFrame, scheme: PartEnum, reach: int | None = None) -> DataFrame:
+    """The pairs that share a signature, lie in two components, and aren't ruled out by their sizes or sketches.
+
+    Only a signature's outsiders look for partners: among about `reach` of its holders, or all if it has no more.
+    """
+    tile, offered = TILE_TEXTS.of(contested.sparkSession), F.least("holders", F.lit(reach))
+    is_offered = F.shiftrightunsigned(F.xxhash64("node"), 32) / (1 << 32) < offered / F.col("holders")
+    members = contested.withColumns({"rows": F.ceil(F.col("outsiders") / tile), "columns": F.ceil(offered / tile)})
 
     def tiled(texts: DataFrame, own: str, other: str) -> DataFrame:
         placed = texts.withColumn(own, F.pmod(F.xxhash64("node"), own))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
     seekers = tiled(members.where("component != largest"), "rows", "columns").alias("a")
-    partners = tiled(members, "columns", "rows").alias("b")
+    partners = tiled(members.where(is_offered), "columns", "rows").alias("b")
     flipped = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(SKETCH_WORDS))
     differences = F.expr(f"greatest({flipped}, abs(a.size - b.size))")
     is_near = differences * scheme.tolerance.denominator <= F.expr("a.size + b.size") * scheme.tolerance.numerator
     pairs = seekers.join(partners, ["signature", "rows", "columns"])
     pairs = pairs.where(F.expr("b.component = b.largest OR a.component < b.component") & is_near)
-    return pairs.selectExpr("a.node", "b.node AS neighbor", "a.component", "b.component AS other_component").distinct()
+    # Where a signature will be searched again, the nearest text of each component is enough for now.
+    required = F.when(F.col("a.holders") <= F.coalesce(F.lit(reach), "a.holders"), F.col("b.node"))
+    choices = pairs.groupBy("a.node", "a.component", F.col("b.component").alias("other_component"), required)
+    nearest = choices.agg(F.min_by("b.node", differences).alias("neighbor"))
+    return nearest.select("node", "neighbor", "component", "other_component")
 
 
 def _verify(pairs: DataFrame, suspects: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
@@ -123,16 +134,27 @@ def _merge(df: DataFrame, name: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce("merged", name)).drop("merged")
 
 
+def _components(suspects: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+    """Each suspect's `component`. A text with many links finds one early, and then stops looking for the others."""
+    cores = connected_components(_verify(_pairs_with_centers(suspects), suspects, scheme, width))
+    placed = materialize(_merge(suspects.drop("text").withColumn("component", F.col("node")), "component", cores))
+    members = placed.select("node", "first_id", "digest", "component")
+    postings, reach = _postings(placed, "component", "size", "sketch"), _WIDENING
+    while not postings.isEmpty():
+        contested = _contested(postings)
+        bridges = _verify(_pairs_across_components(contested, scheme, reach), suspects, scheme, width)
+        groups = connected_components(bridges.select("component", "other_component").toDF("node", "neighbor"))
+        unfinished = contested.where(F.col("holders") > reach).select(*postings.columns)
+        members, postings = (reusable(_merge(rows, "component", groups)) for rows in (members, unfinished))
+        reach *= _WIDENING
+    return members
+
+
 def _grouped_texts(documents: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """Each distinct text's `digest` and `size`, and its group's `leader`: the smallest id, with its text's digest."""
     identity = F.struct(F.col("first_id").alias("id"), "digest")
     with _indexed(documents, scheme, width) as (texts, suspects):
-        cores = connected_components(_verify(_pairs_with_centers(suspects), suspects, scheme, width))
-        placed = materialize(_merge(suspects.drop("text").withColumn("component", F.col("node")), "component", cores))
-        bridges = _verify(_pairs_across_components(placed, scheme), suspects, scheme, width)
-        groups = connected_components(bridges.select("component", "other_component").toDF("node", "neighbor"))
-
-        members = reusable(_merge(placed.select("node", "component", identity.alias("leader")), "component", groups))
+        members = _components(suspects, scheme, width).select("node", "component", identity.alias("leader"))
         first = F.min(F.struct(F.isnull("leader.id"), "leader"))["leader"]
         leaders = materialize(members.groupBy("component").agg(first.alias("leader")))
         led = spread_join(members.drop("leader"), leaders, ["component"])
@@ -153,8 +175,8 @@ def jaccard_join(
     """
     scheme, documents = PartEnum(threshold), _ids_and_texts(documents, key, text)
     with _indexed(documents, scheme, width) as (texts, suspects):
-        pairs = _pairs_across_components(suspects.withColumn("component", F.col("node")), scheme)
-        links = materialize(_verify(pairs, suspects, scheme, width))
+        contested = _contested(_postings(suspects, F.col("node").alias("component"), "size", "sketch"))
+        links = materialize(_verify(_pairs_across_components(contested, scheme), suspects, scheme, width))
     for end in ("node", "neighbor"):
         links = spread_join(links, texts.select("node", "first_id").toDF(end, f"{end}_id"), [end])
     ends = F.array_sort(F.array("node_id", "neighbor_id"))
@@ -171,8 +193,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each input row its key, `n_shingles`, and `component_id`: the smallest key that similar pairs lead to.
 
-    Each text is first checked against two likely centers of its group. Then all remaining candidates are checked,
-    except for those that are connected already. So the groups are exact, and near copies cost linear time.
+    Each text is first checked against two likely centers of its group, then against ever more candidates, and at last
+    against all that it isn't connected with yet. So the groups are exact, but most links within them are never listed.
 
     Keys only name the groups: a repeated key links nothing, and a null one names a group only if it has no other.
     """

@@ -101,17 +101,34 @@ def test_the_join_has_every_link_between_different_texts(spark, threshold, width
     assert_same_rows(members, [(n, sizes[n], texts.index(text) if sizes[n] else n) for n, text in enumerate(texts)])
 
 
-def test_a_group_of_near_copies_takes_a_linear_number_of_checks(spark, monkeypatch):
-    verify, checked = jaccard._verify, []
+@pytest.fixture
+def checked_pairs(monkeypatch) -> list[int]:
+    """The number of pairs in each batch that is compared word by word."""
+    verify, counts = jaccard._verify, []
 
     def counting(pairs, *arguments):
-        checked.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return counts
+
+
+def test_a_group_of_near_copies_takes_a_linear_number_of_checks(spark, checked_pairs):
     texts = [" ".join(edited(prose("base", 300), number, 1)) for number in range(600)]
     assert near_duplicate_groups(documents_of(spark, texts)).where("component_id = 0").count() == 600
-    assert sum(checked) <= 3 * 600
+    assert sum(checked_pairs) <= 3 * 600
+
+
+def test_a_large_group_without_a_center_is_joined_from_a_fraction_of_its_links(spark, checked_pairs):
+    # Each text differs from a missing original in two of eight places, and is similar to those that share a place.
+    base, places = prose("original", 150), list(combinations(range(10, 90, 10), 2))
+    texts = [
+        " ".join(f"own{number}" if place in places[number % 28] else word for place, word in enumerate(base))
+        for number in range(3_000)
+    ]
+    assert near_duplicate_groups(documents_of(spark, texts)).where("component_id = 0").count() == 3_000
+    assert sum(checked_pairs) < 0.1 * (13 / 28 * 3_000**2 / 2)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
