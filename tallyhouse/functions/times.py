@@ -4,7 +4,7 @@ Spark's `date_trunc`, `timestampdiff` and `unix_timestamp` pass through the sess
 around its clock changes. These don't.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,11 +20,9 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
-def in_year(time: str, year: int, margin_days: int = 0) -> Column:
-    """Whether a time lies in a year, or within some days of it. Unlike `year(time) = ...`, a range reaches the scan."""
-    margin = timedelta(days=margin_days)
-    start, end = date(year, 1, 1) - margin, date(year + 1, 1, 1) + margin
-    return (F.col(time) >= midnight(start)) & (F.col(time) < midnight(end))
+def on_days(time: str, first: date, last: date) -> Column:
+    """Whether a time lies on one of a span of days. Unlike a test of its year or day, a range reaches the scan."""
+    return (F.col(time) >= midnight(first)) & (F.col(time) < midnight(last) + F.expr("INTERVAL 1 DAY"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -5,6 +5,7 @@ unless the job is `strict`; then it stops at the first unreadable or over-long v
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,19 +116,25 @@ def clean(table: str, raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def open_staging(
-    spark: SparkSession, source: str, strict: bool = False, reread: Collection[str] = (), as_built: bool = False
+    spark: SparkSession,
+    source: str,
+    strict: bool = False,
+    reread: Collection[str] = (),
+    as_built: bool = False,
+    logged: tuple[date, date] | None = None,
 ) -> TableSet:
     """The staging tables: as stored if `source` is a built warehouse, else cleaned on the fly from its exports.
 
     A warehouse's tables include the deliveries merged into it, unless they are wanted `as_built`. A job names in
-    `reread` the tables that it passes over several times, so that their text is parsed only once.
+    `reread` the tables that it passes over several times, so that their text is parsed only once. One that needs
+    only the entries `logged` from a first to a last day says so, and a warehouse's other months aren't opened.
     """
     warehouse = Store(spark, source)
     exports = merged_exports(spark, source)
 
     def stage(table: str) -> DataFrame:
         if warehouse.has(f"staging/{table}"):
-            stored = as_stored(warehouse.read(f"staging/{table}"))
+            stored = as_stored(warehouse.read(f"staging/{table}", logged))
             return stored if as_built else with_deliveries(warehouse, table, stored)
         rows = clean(table, exports[table], strict)
         return reusable(rows) if table in reread else rows

@@ -27,9 +27,10 @@ from tallyhouse.schema.keys import ALL_KEYS
 from tallyhouse.schema.lookups import PREMIUM_PLANS
 from tallyhouse.schema.staging import ENTRY_COLUMNS, GOAL_KEY, STG_DATAPOINTS, STG_GOALS
 from tallyhouse.sources.exports import scan_raw
+from tallyhouse.sources.periods import periods_of
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Store, TableSet
-from tallyhouse.sources.versioned import VersionedTable, periods_of
+from tallyhouse.sources.versioned import VersionedTable
 
 
 def stored_rows(source: Store, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ A warehouse is a folder:
 
     build/      the source and mode of the build
     audits/     six duplicate reports and the plan conflicts, taken on the raw text
-    staging/    six typed tables
+    staging/    six typed tables, the datapoints filed by the month of logging
     model/      17 normalized tables
     checks/     violations per key
     reporting/  one row per goal key and the pledge ledger, which most reports start from
@@ -15,11 +15,12 @@ Tables appear only when they are finished and are never rewritten, so a stopped
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each, together
 from tallyhouse.errors import TableExistsError
+from tallyhouse.functions.times import month_of
 from tallyhouse.operators.conversions import unreadable_columns
 from tallyhouse.operators.integrity import is_incomplete
 from tallyhouse.operators.loading import is_overlong, stack_reports
@@ -29,7 +30,15 @@ from tallyhouse.plans.ledger import ledger_rows
 from tallyhouse.plans.model import derive_model, unique_goals
 from tallyhouse.plans.validation import KeyCheck, check_keys, key_report
 from tallyhouse.schema.keys import ALL_KEYS, MODEL_TABLES
-from tallyhouse.schema.staging import GOAL_KEY, STAGING_TABLES, STG_GOALS, STG_PLEDGES, entity_of, text_widths
+from tallyhouse.schema.staging import (
+    GOAL_KEY,
+    STAGING_TABLES,
+    STG_DATAPOINTS,
+    STG_GOALS,
+    STG_PLEDGES,
+    entity_of,
+    text_widths,
+)
 from tallyhouse.sources.exports import export_fingerprint, merged_exports
 from tallyhouse.sources.files import absolute
 from tallyhouse.sources.literals import literal_table
@@ -43,6 +52,10 @@ _SETTINGS_COLUMNS = "source string, export_fingerprint bigint, strict boolean"
 REPORTING_TABLES = {"goals": (STG_GOALS, unique_goals), "ledger": (STG_PLEDGES, ledger_rows)}
 
 
+def _period(table: str) -> Column | None:
+    return month_of("logged_at") if table == STG_DATAPOINTS else None
+
+
 class WarehouseBuild:
     """The tables of one warehouse. Asking for a table builds it, and what it depends on, unless it is finished."""
 
@@ -80,7 +93,8 @@ class WarehouseBuild:
         return self._ensure("reporting", name, lambda: derive(self.staging[table]))
 
     def _stage(self, table: str) -> DataFrame:
-        return self.store.ensure(f"staging/{table}", lambda: clean(table, self.exports[table], self.strict))
+        name = f"staging/{table}"
+        return self.store.ensure(name, lambda: clean(table, self.exports[table], self.strict), _period(table))
 
     def _audit(self, table: str) -> DataFrame:
         if table == STG_GOALS:
@@ -110,7 +124,7 @@ def _stage_and_count(store: Store, table: str, raw: DataFrame, strict: bool) ->
     if store.has(f"staging/{table}"):
         return rows.agg(*counts).first().asDict()
     seen = Observation()
-    store.write(f"staging/{table}", rows.observe(seen, *counts).drop("_overlong", *companions))
+    store.write(f"staging/{table}", rows.observe(seen, *counts).drop("_overlong", *companions), _period(table))
     return seen.get
 
 

@@ -1,6 +1,6 @@
 """How much, how steadily and when people log."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -139,7 +139,7 @@ def dormant_goals(
     `idle_days` runs from the last entry before `as_of`, or from the goal's creation if it has none. Entries and pledge
     events from `as_of` on are ignored.
     """
-    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES)
+    facts = Facts(spark, source, STG_GOALS, STG_DATAPOINTS, STG_PLEDGES, logged=(date.min, as_of - timedelta(days=1)))
     now = midnight(as_of)
     is_past = F.col("logged_at") < now
     entries = facts.entries_with(*GOAL_KEY, "logged_at").where(is_past)

@@ -1,5 +1,6 @@
 """The tables and terms that the reports share, so that all of them count the same way."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +26,12 @@ class Facts:
     """Views of a folder of exports, or of a built warehouse with the deliveries merged into it.
 
     A staging table is opened on first use. Opening lists its files, so a report that needs several tables names them
-    to have that done concurrently.
+    to have that done concurrently. Entries that weren't `logged` between a given first and last day may be left out.
     """
 
-    def __init__(self, spark: SparkSession, source: str, *tables: str):
+    def __init__(self, spark: SparkSession, source: str, *tables: str, logged: tuple[date, date] | None = None):
         self._warehouse = Store(spark, source)
-        self.staging = open_staging(spark, source)
+        self.staging = open_staging(spark, source, logged=logged)
         if tables:
             self.staging.load(*tables)
 

@@ -1,10 +1,12 @@
 """How pledges move, and how they go together with logging."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import bit_set, total_if
-from tallyhouse.functions.times import day_of, days_between, in_year, month_of, seconds_between
+from tallyhouse.functions.times import day_of, days_between, month_of, on_days, seconds_between
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.sizing import reusable
 from tallyhouse.operators.skew import spread_join
@@ -113,16 +115,18 @@ def entries_around_derailments(spark: SparkSession, source: str, year: int = REP
 
     Both sides are counted per goal and day, and meet only within blocks of days as long as the span looked at.
     """
-    facts = Facts(spark, source, STG_DATAPOINTS, STG_PLEDGES)
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    logged = first - timedelta(days), last + timedelta(days)
+    facts = Facts(spark, source, STG_DATAPOINTS, STG_PLEDGES, logged=logged)
     span = 2 * days + 1
     derailed = reusable(
-        facts.derailments.where(in_year("logged_at", year))
+        facts.derailments.where(on_days("logged_at", first, last))
         .groupBy(*GOAL_KEY, F.unix_date(day_of("logged_at")).alias("derailed_on"))
         .agg(F.count("*").alias("derailments"))
     )
     reach = F.sequence(*(F.floor((F.col("derailed_on") + edge) / span) for edge in (-days, days)))
     by_offset = (
-        facts.daily_entries(*GOAL_KEY, only=in_year("logged_at", year, margin_days=days))
+        facts.daily_entries(*GOAL_KEY, only=on_days("logged_at", *logged))
         .withColumn("block", F.floor(F.unix_date("day") / span))
         .join(derailed.withColumn("block", F.explode(reach)), [*GOAL_KEY, "block"])
         .groupBy((F.unix_date("day") - F.col("derailed_on")).alias("day_offset"))

@@ -7,14 +7,16 @@ is all the record that a restarted job needs, and a stopped write leaves nothing
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from threading import Lock
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.errors import IntegrityError, TableExistsError
 from tallyhouse.sources.files import PendingFolder, exists, join_path
+from tallyhouse.sources.periods import PERIOD, write_filed
 from tallyhouse.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -31,11 +33,11 @@ def pending_folder(spark: SparkSession, target: str) -> Iterator[str]:
     log.info("wrote %s", target)
 
 
-def create_table_as(df: DataFrame, target: str) -> DataFrame:
-    """Store rows as a new table and return it as read back."""
+def create_table_as(df: DataFrame, target: str, period: Column | None = None) -> DataFrame:
+    """Store rows as a new table, filed by `period` if there is one, and return it as read back."""
     with pending_folder(df.sparkSession, target) as pending:
-        df.write.parquet(pending)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+        write_filed(df, pending, period)
+    return df.sparkSession.read.schema(df.schema).parquet(target, recursiveFileLookup=True)
 
 
 def fingerprint(df: DataFrame) -> Row:
@@ -47,7 +49,7 @@ def fingerprint(df: DataFrame) -> Row:
 
 def clone_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a table's schema and rows to a new location, verify the copy and return it."""
-    original = spark.read.parquet(source)
+    original = spark.read.parquet(source).drop(PERIOD)
     create_table_as(original, target)
     copy = spark.read.parquet(target)
     if copy.schema != original.schema or fingerprint(copy) != fingerprint(original):
@@ -70,17 +72,20 @@ class Store:
         """Whether the table is finished."""
         return exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A finished table."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """A finished table. If it is filed by month, the months outside a first and last of `days` are left out."""
+        rows = self.spark.read.parquet(self.path(name))
+        if days and PERIOD in rows.columns:
+            rows = rows.where(F.col(PERIOD).cast("string").between(*(str(day.replace(day=1)) for day in days)))
+        return rows.drop(PERIOD)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, period: Column | None = None) -> DataFrame:
         """Store a new table and return it as read back."""
-        return create_table_as(df, self.path(name))
+        return create_table_as(df, self.path(name), period)
 
-    def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def ensure(self, name: str, build: Callable[[], DataFrame], period: Column | None = None) -> DataFrame:
         """The table, which is built and stored first unless it is finished."""
-        return self.read(name) if self.has(name) else self.write(name, build())
+        return self.read(name) if self.has(name) else self.write(name, build(), period)
 
 
 class TableSet(Mapping[str, DataFrame]):

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import IntegrityError
 from tallyhouse.sources.files import bytes_in, join_path, names_in
 from tallyhouse.sources.literals import literal_table
+from tallyhouse.sources.periods import period_folders, write_filed
 from tallyhouse.sources.tables import pending_folder
 
 # Marks a row given to `upsert` as the removal of its key.
@@ -25,8 +26,6 @@ DELETED = "_deleted"
 MAX_OPEN_CHANGES = 16
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-from(\d+))?(?:-batch(\d+))?")
-_PERIOD = "filed_under"
-NO_PERIOD = "none"
 
 
 class _Version(NamedTuple):
@@ -38,15 +37,6 @@ class _Version(NamedTuple):
     path: str
 
 
-def _period_name(period: Column) -> Column:
-    return F.coalesce(period.cast("string"), F.lit(NO_PERIOD))
-
-
-def periods_of(rows: DataFrame, *periods: Column) -> set[str]:
-    """The values that some calendar periods, such as months, take in a table, as `VersionedTable.read` expects them."""
-    return {name for (name,) in rows.select(F.explode(F.array(*map(_period_name, periods)))).distinct().collect()}
-
-
 class VersionedTable:
     """A table that is replaced, appended to (without a `key`) or upserted into (with one).
 
@@ -135,8 +125,7 @@ class VersionedTable:
     def _scan(self, versions: list[_Version], schema: StructType, periods: Collection[str] | None = None) -> DataFrame:
         paths = [version.path for version in versions]
         if periods is not None:
-            wanted = {f"{_PERIOD}={period}" for period in periods}
-            paths = [join_path(path, name) for path in paths for name in names_in(self.spark, path) if name in wanted]
+            paths = [folder for path in paths for folder in period_folders(self.spark, path, periods)]
         if not paths:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
@@ -173,21 +162,11 @@ class VersionedTable:
         kind = "delta" if first is None else f"delta-from{first}" if first else "full"
         path = join_path(self.path, f"{number:08d}-{kind}" + ("" if batch is None else f"-batch{batch}"))
         with pending_folder(self.spark, path) as pending:
-            self._write(rows, pending, is_full=first == 0)
+            write_filed(rows, pending, self.period, gather=first != 0)
         version = _Version(number, number if first is None else first, last.batch if batch is None else batch, path)
         self._live = _supersede(self._live, version)
         return self._scan([version], rows.schema)
 
-    def _write(self, rows: DataFrame, path: str, is_full: bool) -> None:
-        if self.period is None:
-            rows.write.parquet(path)
-            return
-        filed = rows.withColumn(_PERIOD, _period_name(self.period))
-        # A change is gathered by period, lest every task write a tiny file for each.
-        (filed if is_full else filed.hint("rebalance", _PERIOD)).write.partitionBy(_PERIOD).parquet(path)
-        if not any(name.startswith(_PERIOD) for name in names_in(self.spark, path)):
-            literal_table(self.spark, [], rows.schema).write.parquet(join_path(path, f"{_PERIOD}={NO_PERIOD}"))
-
 
 def _supersede(live: list[_Version], newer: _Version) -> list[_Version]:
     return [*(version for version in live if version.number < newer.first), newer]

@@ -16,7 +16,7 @@ from tallyhouse.operators.skew import delete_matching, keep_matching
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.ledger import EVENT_ORDER, is_derailment, last_stated_amount, pledge_events
 from tallyhouse.schema.staging import GOAL_KEY, STG_PLEDGES
-from tallyhouse.sources.versioned import periods_of
+from tallyhouse.sources.periods import periods_of
 from tallyhouse.streaming.runner import StreamJob, write_batch
 
 _GOAL_MONTH = [*GOAL_KEY, "month"]

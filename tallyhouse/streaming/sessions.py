@@ -14,7 +14,8 @@ from tallyhouse.functions.times import floor_time, month_of, seconds_between
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_sources
 from tallyhouse.operators.sizing import reusable
-from tallyhouse.sources.versioned import DELETED, NO_PERIOD, periods_of
+from tallyhouse.sources.periods import NO_PERIOD, periods_of
+from tallyhouse.sources.versioned import DELETED
 from tallyhouse.streaming.runner import StreamJob
 
 # The longest pause between two entries of one session, in seconds.

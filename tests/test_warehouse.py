@@ -1,6 +1,7 @@
 """What the builds write, refuse and leave alone."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,15 @@ def test_time_bounds_reach_the_stored_entries(spark, built, job):
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         (scan,) = [line for line in physical_plan(job(spark, built.location)).splitlines() if "stg_datapoints" in line]
     assert re.search(r"PushedFilters: [^\]]*LessThan\(logged_at,2020-01", scan)
+    assert re.search(r"PartitionFilters: [^\]]*filed_under", scan)
+
+
+def test_a_span_of_days_opens_only_its_months_of_the_stored_entries(spark, built):
+    def months(**span):
+        entries = cleaning.open_staging(spark, built.location, **span)["stg_datapoints"]
+        return {row.logged_at and row.logged_at.strftime("%Y-%m") for row in entries.collect()}
+
+    assert months(logged=(date(2019, 2, 28), date(2019, 3, 1))) == {"2019-02", "2019-03"} < months()
 
 
 def test_a_report_reads_only_its_columns_of_the_stored_goals(spark, built):
