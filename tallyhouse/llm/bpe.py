@@ -115,3 +115,13 @@ def decode_tokens(df: DataFrame, vocabulary: Vocabulary, token_ids: str = "token
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
     return with_computed(df, [column(token_ids)], lambda ids: [vocabulary.decode(ids)], "decoded string")
+
+
+def encode_and_decode(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, with one Python worker per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary.encode(texts)
+        return [ids, vocabulary.decode(ids)]
+
+    return with_computed(df, [F.make_valid_utf8(column(text))], round_trip, "token_ids array<int>, decoded string")

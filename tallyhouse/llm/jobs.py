@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import decode_tokens, encode_texts
+from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.decontamination import Decontaminator
 from tallyhouse.llm.inputs import read_table, read_vocabulary
 from tallyhouse.llm.jaccard import near_duplicate_groups
@@ -63,9 +63,7 @@ def shard_documents(spark: SparkSession, source: str, shards: int = 8) -> DataFr
 
 def tokenize_documents(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
-    vocabulary = read_vocabulary(tokenizers)
-    encoded = encode_texts(read_table(spark, source, "documents"), vocabulary).select("doc_id", "token_ids")
-    return decode_tokens(encoded, vocabulary).selectExpr(
+    return encode_and_decode(read_table(spark, source, "documents"), read_vocabulary(tokenizers)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
