@@ -24,9 +24,8 @@ from tallyhouse.sources.scratch import materialize
 SKETCH_WORDS = 8
 
 _SIGNATURES_PER_BUCKET = 250_000
-_BUCKETS_PER_TASK = 8
 _SIGNATURES_PER_FLUSH = 1_000_000
-_PARCEL_SCHEMA = "route long, bucket long, is_shared boolean, remainders array<int>, nodes array<long>"
+_PARCEL_SCHEMA = "route int, bucket long, is_shared boolean, remainders array<int>, nodes array<long>"
 
 
 def text_digest(text: Column) -> Column:
@@ -86,8 +85,9 @@ class _Signer:
         starts = run_starts(parcel[order])
         offsets, first = np.append(starts, len(order)), order[starts]
         bucket = keys[first] >> 32
+        route = (bucket + is_shared[first] * (nodes[first] + keys[first])) % self.buckets
         return pa.record_batch({
-            "route": (bucket + is_shared[first] * (nodes[first] + keys[first])) % self.buckets,
+            "route": route.astype(np.int32),
             "bucket": bucket,
             "is_shared": is_shared[first],
             "remainders": Ragged(keys[order].astype(np.int32), offsets).to_lists(),
@@ -128,9 +128,10 @@ def find_suspects(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     from, and `sketch` bounds the difference between two texts from below.
     """
     shingles = texts.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shingles // _SIGNATURES_PER_BUCKET, _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession))
-    signer = _Signer(scheme, width, buckets)
-    parcels = texts.select("node", "text").mapInArrow(signer.pack, _PARCEL_SCHEMA)
+    tasks = shuffle_partitions(texts.sparkSession)
+    signer = _Signer(scheme, width, buckets=tasks * (shingles // (tasks * _SIGNATURES_PER_BUCKET) + 1))
+    # Hashing so few buckets would give some tasks twice their share, so they are dealt out in turn.
+    parcels = texts.select("node", "text").mapInArrow(signer.pack, _PARCEL_SCHEMA).repartitionById(tasks, "route")
     shared = materialize(parcels.groupBy("route").applyInArrow(_unpack_shared, "signature long, node long"))
 
     counted = spread_join(shared, shared.groupBy("signature").count(), ["signature"])
