@@ -19,7 +19,7 @@ from tallyhouse.plans.cleaning import open_staging
 from tallyhouse.plans.current import open_model
 from tallyhouse.plans.validation import KeyCheck, check_keys, key_report
 from tallyhouse.schema.keys import ALL_KEYS, CHILD_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
-from tallyhouse.schema.staging import STG_GOALS
+from tallyhouse.schema.staging import LABEL_WIDTH, STG_GOALS
 from tallyhouse.sources.tables import Store, TableSet
 
 
@@ -46,6 +46,9 @@ MOVED_COLUMNS = [
     MovedColumn("fitbit_autodata", "metrics", ("fitbit_metrics",), "type"),
 ]
 
+# The lookups whose members come from the data, with the column that holds their labels.
+DERIVED_LOOKUPS = {"autodata_integrations": "name", "activities": "type"}
+
 
 def query_warehouse(spark: SparkSession, source: str, sql: str = "SHOW VIEWS") -> DataFrame:
     """Run Spark SQL over a built warehouse. Its staging and model tables become temporary views of the same names."""
@@ -73,6 +76,24 @@ def check_model_keys(spark: SparkSession, source: str, strict: bool = False) ->
     return key_report(spark, KeyCheck(dict.fromkeys(ALL_KEYS, 0) | found.violations, found.row_counts))
 
 
+def check_model_widths(spark: SparkSession, source: str) -> DataFrame:
+    """List the integrations and activities whose label is too long for the model, with the rows that refer to each.
+
+    The model allows 50 characters. Text that fits staging can still fail here: an integration's name may have 255
+    there, and snake case lengthens an activity. A default build keeps such labels whole, and a strict one stops.
+    """
+    model = open_model(Store(spark, source), open_staging(spark, source), with_ids=False)
+
+    def overlong(lookup: str) -> DataFrame:
+        (key,) = (key for key in FOREIGN_KEYS if key.parent == lookup)
+        label = DERIVED_LOOKUPS[lookup]
+        members = model[lookup].select("id", label, F.length(label)).toDF("id", "label", "label_length")
+        uses = model[key.table].groupBy(*key.columns).count().toDF("id", "referring_rows")
+        return members.where(F.col("label_length") > LABEL_WIDTH).join(uses, "id", "left")
+
+    return stack_reports(for_each(spark, overlong, DERIVED_LOOKUPS), "table_name").fillna({"referring_rows": 0})
+
+
 def _recovered(model: TableSet, moved: MovedColumn) -> DataFrame:
     """Each user's number of `rows` per `value` that following the foreign keys through the model's tables gives."""
     references = {(key.table, key.parent): key.columns[0] for key in FOREIGN_KEYS}

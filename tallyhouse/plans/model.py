@@ -20,7 +20,7 @@ from tallyhouse.operators.values import classify_values, shift_code
 from tallyhouse.schema import lookups
 from tallyhouse.schema.keys import CHILD_TABLES, MODEL_TABLES
 from tallyhouse.schema.lookups import LOOKUPS, Lookup
-from tallyhouse.schema.staging import GOAL_KEY, INTEGRATION_NAME_WIDTH, STG_GOALS, STG_STRAVA
+from tallyhouse.schema.staging import GOAL_KEY, LABEL_WIDTH, STG_GOALS, STG_STRAVA
 from tallyhouse.sources.literals import seed_dimension
 from tallyhouse.sources.tables import TableSet
 
@@ -65,9 +65,14 @@ def plan_id() -> Column:
     return id_of(lookups.PREMIUM_PLANS, "premium_plan").alias("premium_plan_id")
 
 
+def _fitting_labels(staged: DataFrame, column: str) -> DataFrame:
+    """A column's labels in lower case, which can lengthen them. One that is too long for a lookup stops the job."""
+    return enforce_widths(staged.select(F.lower(column).alias(column)), {column: LABEL_WIDTH})
+
+
 def integration_rows(staged_goals: DataFrame, strict: bool = False) -> DataFrame:
     """The integrations as `id`, `name` and `goal_rows`, most used first. With `strict`, a long name stops the job."""
-    goals = enforce_widths(staged_goals, {"autodata_source": INTEGRATION_NAME_WIDTH}) if strict else staged_goals
+    goals = _fitting_labels(staged_goals, "autodata_source") if strict else staged_goals
     return rename_columns(frequency_dimension(goals, "autodata_source"), {"row_count": "goal_rows"})
 
 
@@ -75,9 +80,10 @@ def _encode(df: DataFrame, column: str, lookup: Lookup, output: str) -> DataFram
     return rename_columns(df.withColumn(column, id_of(lookup, column)), {column: output})
 
 
-def activity_rows(staged_strava: DataFrame) -> DataFrame:
-    """The activities as `id`, `type` and `group_id`."""
-    types = distinct_dimension(staged_strava, "activity_type")
+def activity_rows(staged_strava: DataFrame, strict: bool = False) -> DataFrame:
+    """The activities as `id`, `type` and `group_id`. With `strict`, a long type stops the job."""
+    strava = _fitting_labels(staged_strava, "activity_type") if strict else staged_strava
+    types = distinct_dimension(strava, "activity_type")
     grouped = classify_values(types, "type", lookups.ACTIVITIES_BY_GROUP, "group")
     return _encode(grouped, "group", lookups.ACTIVITY_GROUPS, "group_id")
 
@@ -137,7 +143,7 @@ def derive_model(
 
     `keep` gets a table's name and its derivation, and can store the result or supply a stored one. `admit` chooses
     which staged rows enter goals and its child tables. Without `with_ids` the child tables lack their surrogate key,
-    which spares sorting them. `strict` enforces the width of integration names.
+    which spares sorting them. `strict` enforces the width of the derived lookups' labels.
     """
 
     def derive(name: str) -> DataFrame:
@@ -148,7 +154,7 @@ def derive_model(
         if name == "autodata_integrations":
             return integration_rows(staging[STG_GOALS], strict).select("id", "name")
         if name == "activities":
-            return activity_rows(staging[STG_STRAVA])
+            return activity_rows(staging[STG_STRAVA], strict)
         rows = _ENCODERS[name](admit(name, staging[f"stg_{name}"]), model)
         return surrogate_key(rows) if with_ids and name in CHILD_TABLES else rows
 

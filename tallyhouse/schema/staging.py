@@ -33,8 +33,8 @@ DUPLICATE_KEYS = {
 # Declared text widths, in characters: the usual width, and the columns that differ from it.
 _GOAL_WIDTHS = 255, {"end_state": 50, "is_archived": 50, "goal_type": 50, "has_no_excuses": 50, "data_source": 50}
 _CHILD_WIDTHS = 50, {"user_id": 64, "goal_id": 64}
-# The model's lookup of integrations is narrower than the staged column.
-INTEGRATION_NAME_WIDTH = 50
+# The labels of the model's two derived lookups. For integrations that is narrower than the staged column.
+LABEL_WIDTH = 50
 
 
 def text_widths(table: str, schema: StructType) -> dict[str, int]:

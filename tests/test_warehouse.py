@@ -145,6 +145,25 @@ def test_only_a_strict_build_refuses_an_integration_name_of_over_50_characters(s
         warehouse.build_warehouse(spark, long, strict=True)
 
 
+def test_labels_are_measured_as_the_lookups_hold_them(spark, tmp_path):
+    names = ["x" * 51, "X" * 51, "é" * 50, "İ" * 26, None]
+    goals = [SOUND_GOAL | {"autodata_source": name} for name in names]
+    source = write_exports(tmp_path / "all", main_goals=goals, strava_autodata=[{"activitytypes": "aB" * 17}, {}])
+    assert quality.check_staging_widths(spark, source).isEmpty()
+    assert_same_rows(
+        inspection.check_model_widths(spark, source),
+        [
+            ("autodata_integrations", 1, "x" * 51, 51, 2),
+            ("autodata_integrations", 2, "İ".lower() * 26, 52, 1),
+            ("activities", 1, "a_b" * 17, 51, 1),
+        ],
+    )
+    with pytest.raises(SparkRuntimeException, match="activity_type is longer than 50"):
+        builds.build_activities(spark, source, strict=True)
+    with pytest.raises(SparkRuntimeException, match="autodata_source is longer than 50"):
+        builds.build_integrations(spark, write_exports(tmp_path / "dotted", main_goals=goals[2:]), strict=True)
+
+
 def test_a_build_does_not_adopt_the_tables_of_another_job(spark, empty, messy, target):
     cleaning.clean_fitbit(spark, empty, target)
     with pytest.raises(TableExistsError, match="another job wrote"):
