@@ -58,9 +58,10 @@ class Facts:
 
     @cached_property
     def signups(self) -> DataFrame:
-        """The day on which each user created their first goal, as `first_day`."""
+        """When each user created their first goal, as `signed_up_at` and as `first_day`."""
         keyed = filled_rows(self.staging[STG_GOALS], GOAL_KEY)
-        return keyed.groupBy("user_id").agg(day_of(F.min("created_at")).alias("first_day"))
+        first = F.min("created_at")
+        return keyed.groupBy("user_id").agg(first.alias("signed_up_at"), day_of(first).alias("first_day"))
 
     @property
     def entries(self) -> DataFrame:
