@@ -130,6 +130,12 @@ def extend_integrations(
     )
 
 
+def _last_id(rows: DataFrame) -> int:
+    """The greatest id. Unless an erasure left gaps, that is the row count, and only the files' footers are read."""
+    count = rows.count()
+    return rows.where(F.col("id") > count).agg(F.max("id")).first()[0] or count
+
+
 def append_datapoints(
     spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None
 ) -> DataFrame:
@@ -143,8 +149,7 @@ def append_datapoints(
     with scratch_scope(spark):
         arrived = reusable(rename_columns(delivered, {FEED_COLUMN: DELIVERED_BY}))
         unseen = unseen_rows(arrived, table.read(periods_of(arrived, table.period)), ENTRY_COLUMNS)
-        # The ids have no gaps, and counting rows takes only the files' footers.
-        return table.append(surrogate_key(unseen, start=stored.count() + 1)).drop(DELIVERED_BY)
+        return table.append(surrogate_key(unseen, start=_last_id(stored) + 1)).drop(DELIVERED_BY)
 
 
 def _check_merged_goals(store: Store) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each, together
-from tallyhouse.errors import TableExistsError
+from tallyhouse.errors import IntegrityError, TableExistsError
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.conversions import unreadable_columns
 from tallyhouse.operators.integrity import is_incomplete
@@ -52,7 +52,8 @@ _SETTINGS_COLUMNS = "source string, export_fingerprint bigint, strict boolean"
 REPORTING_TABLES = {"goals": (STG_GOALS, unique_goals), "ledger": (STG_PLEDGES, ledger_rows)}
 
 
-def _period(table: str) -> Column | None:
+def staging_period(table: str) -> Column | None:
+    """What a staging table's rows are filed by, if anything."""
     return month_of("logged_at") if table == STG_DATAPOINTS else None
 
 
@@ -62,6 +63,7 @@ class WarehouseBuild:
     def __init__(self, store: Store, source: str, strict: bool = False):
         self.store = store
         self.spark = store.spark
+        self.source = source
         self.strict = strict
         self._record_settings(absolute(self.spark, source))
         self.exports = merged_exports(self.spark, source)
@@ -94,7 +96,7 @@ class WarehouseBuild:
 
     def _stage(self, table: str) -> DataFrame:
         name = f"staging/{table}"
-        return self.store.ensure(name, lambda: clean(table, self.exports[table], self.strict), _period(table))
+        return self.store.ensure(name, lambda: clean(table, self.exports[table], self.strict), staging_period(table))
 
     def _audit(self, table: str) -> DataFrame:
         if table == STG_GOALS:
@@ -102,6 +104,13 @@ class WarehouseBuild:
         name = f"audits/duplicate_{entity_of(table)}"
         return self.store.ensure(name, lambda: surplus_rows(table, self.exports[table]))
 
+    def require_same_data(self) -> None:
+        """Fail unless the warehouse and its exports still hold the same data, so that a job can read both."""
+        if self.store.has("current"):
+            raise IntegrityError(f"deliveries were merged into {self.store.location}, which {self.source} lacks")
+        if self.store.read(_SETTINGS).first().export_fingerprint != export_fingerprint(self.spark, self.source):
+            raise IntegrityError(f"{self.source} has changed since {self.store.location} was built from it")
+
     def run(self) -> KeyCheck:
         """Build everything, then check all 38 keys on the written tables."""
         together(self.spark, self.staging.load, self.duplicates.load, self.model.load, self.reporting.load)
@@ -124,7 +133,8 @@ def _stage_and_count(store: Store, table: str, raw: DataFrame, strict: bool) ->
     if store.has(f"staging/{table}"):
         return rows.agg(*counts).first().asDict()
     seen = Observation()
-    store.write(f"staging/{table}", rows.observe(seen, *counts).drop("_overlong", *companions), _period(table))
+    observed = rows.observe(seen, *counts).drop("_overlong", *companions)
+    store.write(f"staging/{table}", observed, staging_period(table))
     return seen.get
 
 

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import for_each
@@ -12,7 +11,7 @@ from tallyhouse.operators.columns import project_columns
 from tallyhouse.operators.loading import stage_load, union_all, union_sources
 from tallyhouse.schema.exports import EXPORT_SCHEMAS, FEED_COLUMN, FEEDS, INTEGRATION_COLUMNS
 from tallyhouse.schema.staging import STAGING_TABLES, entity_of
-from tallyhouse.sources.files import exists, is_file, join_path
+from tallyhouse.sources.files import exists, files_fingerprint, is_file, join_path
 from tallyhouse.sources.layouts import files_in, find_layouts, read_complete
 from tallyhouse.sources.tables import TableSet
 
@@ -26,10 +25,9 @@ def export_path(source: str, name: str) -> str:
 
 
 def export_fingerprint(spark: SparkSession, source: str) -> int | None:
-    """A hash of the path, size and modification time of every export file, later deliveries aside. None is opened."""
+    """A hash that changes with any export file, later deliveries aside."""
     names = ",".join(name for name in EXPORT_SCHEMAS if not name.startswith("next_"))
-    files = spark.read.load(export_path(source, "{" + names + "}"), "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return files_fingerprint(spark, export_path(source, "{" + names + "}"))
 
 
 def _headers_by_column(name: str, layout: StructType) -> dict[str, list[str]]:

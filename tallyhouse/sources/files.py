@@ -4,6 +4,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -49,6 +50,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
 
+def files_fingerprint(spark: SparkSession, pattern: str) -> int | None:
+    """A hash of the path, size and modification time of every file at or under a pattern. None is opened."""
+    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 class PendingFolder:
     """A hidden, uniquely named folder beside a target. Spark's readers pass over it until it is committed."""
 
