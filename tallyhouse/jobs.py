@@ -12,6 +12,7 @@ from tallyhouse.plans import (
     builds,
     cleaning,
     deliveries,
+    erasure,
     ingest,
     inspection,
     ledger,
@@ -19,10 +20,23 @@ from tallyhouse.plans import (
     quality,
     repairs,
     steps,
+    summaries,
     validation,
     warehouse,
 )
-from tallyhouse.reports import engagement, estimates, extracts, outcomes, paths, pledges, replay, retention, revenue
+from tallyhouse.reports import (
+    engagement,
+    estimates,
+    extracts,
+    funnel,
+    outcomes,
+    paths,
+    pledges,
+    replay,
+    retention,
+    revenue,
+    team,
+)
 from tallyhouse.streaming import datapoints, goals, positions, sessions
 
 Job = Callable[..., DataFrame]
@@ -30,6 +44,7 @@ Job = Callable[..., DataFrame]
 _MODULES = [
     warehouse,
     publishing,
+    team,
     inspection,
     ingest,
     cleaning,
@@ -39,12 +54,15 @@ _MODULES = [
     quality,
     repairs,
     deliveries,
+    summaries,
+    erasure,
     datapoints,
     sessions,
     positions,
     goals,
     engagement,
     retention,
+    funnel,
     ledger,
     pledges,
     revenue,

@@ -155,23 +155,26 @@ def dormant_goals(
     )
 
 
-def entry_time_heatmap(spark: SparkSession, source: str) -> DataFrame:
-    """Count manual and automatic entries by local weekday (Monday is 1) and hour.
-
-    The only trace of a user's zone is the offset in a datapoint's raw goal key, so `source` must hold raw exports.
-    """
-    raw = merged_exports(spark, source)[STG_DATAPOINTS]
+def heatmap_cells(raw: DataFrame, goals: DataFrame) -> DataFrame:
+    """The rows of `entry_time_heatmap`, from raw datapoints and one row per goal."""
     entries = standardize(STG_DATAPOINTS, raw.withColumn("offset", utc_offset("created_at")))
     local = entries.select(*GOAL_KEY, (F.col("logged_at") + F.col("offset")).alias("local_time"))
-    goals = Facts(spark, source).goals.select(*GOAL_KEY, tracking())
     cells = (
-        filled_rows(spread_join(local, goals, GOAL_KEY), ["local_time"])
+        filled_rows(spread_join(local, goals.select(*GOAL_KEY, tracking()), GOAL_KEY), ["local_time"])
         .groupBy("tracking", (F.weekday("local_time") + 1).alias("weekday"), F.hour("local_time").alias("hour"))
         .agg(F.count("*").alias("entries"), F.count_distinct("user_id").alias("users"))
     )
     return cells.withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("tracking")))
 
 
+def entry_time_heatmap(spark: SparkSession, source: str) -> DataFrame:
+    """Count manual and automatic entries by local weekday (Monday is 1) and hour.
+
+    The only trace of a user's zone is the offset in a datapoint's raw goal key, so `source` must hold raw exports.
+    """
+    return heatmap_cells(merged_exports(spark, source)[STG_DATAPOINTS], Facts(spark, source).goals)
+
+
 def entry_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     """Show, per feed and month, how many days after the day they count for entries are logged.
 
