@@ -6,22 +6,24 @@ No step gathers a thread, a sentence's occurrences or a message's replies in one
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import column, with_computed
 from tallyhouse.llm.quotations import split_message
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.numbering import surrogate_key
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import HotKeys, keep_matching, spread_join
 from tallyhouse.sources.scratch import materialize
 
 # The control tokens of the ChatML format.
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
+# Replies that directly follow their parents are chained within blocks of this many messages.
+_BLOCK_MESSAGES = 256
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Strip the quotations, hash each sentence along with its thread, and number the messages in thread order."""
+    """Store the messages without their quotations, each under a `row` number and with its sentences' hashes."""
 
     def split_all(texts: pa.Array) -> list[list]:
         return list(map(list, zip(*map(split_message, texts.to_pylist()), strict=True)))
@@ -32,17 +34,27 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     schema = "text string, passages array<struct<depth: int, words: string>>"
     parsed = with_computed(messages, [F.make_valid_utf8("text")], split_all, schema)
-    stripped = materialize(parsed.withColumn("passages", F.transform("passages", hashed)))
-    return surrogate_key(stripped, ["thread", "sent"], "message_id")
+    added = {"passages": F.transform("passages", hashed), "row": F.monotonically_increasing_id()}
+    return materialize(parsed.withColumns(added))
 
 
-def _quoted_messages(parsed: DataFrame, min_chars: int) -> DataFrame:
-    """For each message with a traceable quotation, the message that it `quoted` and the `quote_depth`."""
-    passages = parsed.select("message_id", F.inline("passages"))
-    originals = passages.where("depth = 0").selectExpr("passage", "message_id AS latest", "message_id")
-    quotes = passages.where("depth > 0").withColumn("latest", F.col("message_id") - 1)
-    traced = asof_join(quotes, originals, ["passage"], "latest", "message_id", before="quoted")
-    votes = traced.groupBy("message_id", "depth", "quoted").agg(F.sum("chars").alias("chars"))
+def _number(parsed: DataFrame) -> DataFrame:
+    """Give each `row` its `message_id`, in thread order. The texts stay where they are."""
+    keys = parsed.select("thread", "sent", "role", F.xxhash64("text").alias("text_hash"), "passages", "row")
+    return surrogate_key(keys, name="message_id").drop("text_hash")
+
+
+def _sentences(messages: DataFrame) -> DataFrame:
+    return messages.select("message_id", F.inline("passages"))
+
+
+def _trace(quotes: DataFrame, originals: DataFrame, hot: HotKeys, min_chars: int) -> DataFrame:
+    """For each message whose quotations are traceable, the message that it `quoted` and the `quote_depth`."""
+    history = originals.withColumn("latest", F.col("message_id"))
+    quotes = quotes.withColumn("latest", F.col("message_id") - 1)
+    traced = asof_join(quotes, history, ["passage"], "latest", "message_id", before="quoted", hot=hot)
+    # One exchange serves all three tallies, and a message's sentences already fitted in one task when it was parsed.
+    votes = traced.repartition("message_id").groupBy("message_id", "depth", "quoted").agg(F.sum("chars").alias("chars"))
     levels = votes.groupBy("message_id", "depth").agg(
         F.expr("max(if(quoted IS NULL, NULL, struct(chars, quoted))) AS best"), F.sum("chars").alias("all_chars")
     )
@@ -52,15 +64,49 @@ def _quoted_messages(parsed: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def _quoted_messages(numbered: DataFrame, min_chars: int) -> DataFrame:
+    """Trace the direct quotations, and then the nested ones of only those messages that this leaves without a parent.
+
+    Where every reply quotes the whole history, nested sentences grow with the square of a thread's length. Few of them
+    ever decide anything, and the others are never shuffled.
+    """
+    sentences = _sentences(numbered)
+    originals, hot = sentences.where("depth = 0"), HotKeys.find(sentences, ["passage"])
+    direct = materialize(_trace(sentences.where("depth = 1"), originals, hot, min_chars))
+    nesting = numbered.where("array_max(passages.depth) > 1").select("message_id")
+    untraced = materialize(nesting.join(direct, "message_id", "left_anti"))
+    if untraced.isEmpty():
+        return direct
+    nested = materialize(_sentences(numbered.join(untraced, "message_id")).where("depth > 1"))
+    return direct.union(_trace(nested, keep_matching(originals, nested, ["passage"]), hot, min_chars))
+
+
+def _chain_runs(replies: DataFrame) -> DataFrame:
+    """Each message's `position` after a `head` in its conversation, which `is_settled` if that is the first message.
+
+    Most first replies come right after their parents. The head lies beyond a whole run of those, up to a block's edge.
+    """
+    first_replies = replies.where("parent_id IS NOT NULL").groupBy("parent_id").agg(F.min("message_id"))
+    links = replies.selectExpr("bigint(NULL) AS follows", "message_id").union(first_replies)
+    blocks = links.withColumn("block", F.expr(f"message_id DIV {_BLOCK_MESSAGES}")).repartition("block")
+    chained = blocks.groupBy("block", "message_id").agg(F.max("follows").alias("follows"))
+    in_block = Window.partitionBy("block").orderBy("message_id")
+    opens_run = F.expr(f"NOT follows <=> message_id - 1 OR message_id % {_BLOCK_MESSAGES} = 0")
+    opener = F.last(F.when(opens_run, F.struct("message_id", "follows")), ignorenulls=True).over(in_block)
+    return chained.withColumn("opener", opener).selectExpr(
+        "message_id",
+        "coalesce(opener.follows, opener.message_id) AS head",
+        "message_id - opener.message_id + int(opener.follows IS NOT NULL) AS position",
+        "opener.follows IS NULL AS is_settled",
+    )
+
+
 def _rank_chains(replies: DataFrame) -> DataFrame:
     """Each message's `conversation_id` and `position`, where a message's first reply continues its conversation.
 
-    Every pass doubles how far back the unsettled messages see, so a chain of n takes log n passes.
+    Every pass doubles how far back the unsettled messages see, so a chain of n runs takes log n passes.
     """
-    first_replies = replies.where("parent_id IS NOT NULL").groupBy("parent_id").agg(F.min("message_id"))
-    chained = replies.select("message_id").join(first_replies.toDF("follows", "message_id"), "message_id", "left")
-    steps = "coalesce(follows, message_id) AS head", "bigint(follows IS NOT NULL) AS position"
-    latest, settled = materialize(chained.selectExpr("message_id", *steps, "follows IS NULL AS is_settled")), []
+    latest, settled = materialize(_chain_runs(replies)), []
     while not latest.where("NOT is_settled").isEmpty():
         earlier = reduce(DataFrame.union, settled, latest).toDF("head", "next_head", "further", "ends")
         settled.append(latest.where("is_settled"))
@@ -87,15 +133,17 @@ def link_replies(
     The first reply to a message takes the next `position` under its `conversation_id`; other replies start a new one.
 
     Every row is a message, also a repeated one. A null text is empty, null threads are one thread, a null `sent` comes
-    last, and ties are ordered by role and text. The four inputs come back as `thread`, `sent`, `role` and `text`.
+    last, and ties go by role and a hash of the text. The four inputs come back as `thread`, `sent`, `role` and `text`.
     """
     parsed = _parse(messages.select(*map(column, (thread, sent, role, text))).toDF("thread", "sent", "role", "text"))
-    successors = parsed.selectExpr("message_id + 1 AS message_id", "struct(thread) AS previous")
-    linked = parsed.select("message_id", "thread").join(_quoted_messages(parsed, min_chars), "message_id", "left")
+    numbered = _number(parsed)
+    successors = numbered.selectExpr("message_id + 1 AS message_id", "struct(thread) AS previous")
+    linked = numbered.select("message_id", "thread").join(_quoted_messages(numbered, min_chars), "message_id", "left")
     is_sequel = F.expr("previous = struct(thread)") & F.lit(follow_previous)
     parent = F.coalesce("quoted", F.when(is_sequel, F.col("message_id") - 1)).alias("parent_id")
     replies = materialize(linked.join(successors, "message_id", "left").select("message_id", parent, "quote_depth"))
-    return materialize(parsed.drop("passages").join(replies, "message_id").join(_rank_chains(replies), "message_id"))
+    placed = numbered.select("message_id", "row").join(replies, "message_id").join(_rank_chains(replies), "message_id")
+    return materialize(parsed.drop("passages").join(placed, "row").drop("row"))
 
 
 def format_chats(linked: DataFrame, max_messages: int = 256) -> DataFrame:
@@ -107,7 +155,8 @@ def format_chats(linked: DataFrame, max_messages: int = 256) -> DataFrame:
     """
     message = F.struct("sent", "role", F.col("text").alias("content")).alias("message")
     branches = linked.where("position = 0 AND parent_id IS NOT NULL").select("thread", "conversation_id", "parent_id")
-    openings = spread_join(branches, linked.select(F.col("message_id").alias("parent_id"), message), ["parent_id"])
+    parents = linked.select(F.col("message_id").alias("parent_id"), message)
+    openings = spread_join(materialize(branches), parents, ["parent_id"])
     turns = linked.select("thread", "conversation_id", "position", message).union(
         openings.select("thread", "conversation_id", F.lit(-1), "message")
     )

@@ -45,6 +45,12 @@ def test_a_random_tree_is_recovered_from_rewrapped_nested_quotations(spark, at_s
         assert [parents[turn] for turn in turns[1:]] == turns[:-1]
 
 
+def test_a_long_exchange_is_one_conversation_across_blocks(spark):
+    linked = link_replies(table(spark, MESSAGES, [(turn // 700, turn, "user", "Go on.") for turn in range(800)]))
+    expected = [(turn, 1, turn) if turn < 700 else (turn, 701, turn - 700) for turn in range(800)]
+    assert_same_rows(linked.select("sent", "conversation_id", "position"), expected)
+
+
 def test_doubtful_quotations_fall_back_in_order(spark):
     lost = "This long passage is from a mail that the archive lacks."
     rows = [
