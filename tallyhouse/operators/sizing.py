@@ -1,11 +1,16 @@
 """Choosing a plan by a table's size. The choice never changes a result."""
 
+import math
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from tallyhouse.session import TINY_TABLE_BYTES
+from tallyhouse.session import TASK_BYTES, TINY_TABLE_BYTES, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
+# Spark takes a table that it knows nothing about to be far larger than this.
+_LARGEST_KNOWN_SIZE = 1 << 50
+
 
 def _estimate(plan: JavaObject) -> int:
     return int(plan.stats().sizeInBytes())
@@ -28,6 +33,23 @@ def is_tiny(df: DataFrame) -> bool:
     return likely_bytes(df) < TINY_TABLE_BYTES.of(df.sparkSession)
 
 
+def tasks_needed(df: DataFrame) -> int | None:
+    """How many tasks it takes to give each at most `TASK_BYTES`; None if Spark uses as many anyway, or can't tell."""
+    spark, size = df.sparkSession, likely_bytes(df)
+    tasks = math.ceil(size / TASK_BYTES.of(spark))
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return tasks if tasks > fewest and size < _LARGEST_KNOWN_SIZE else None
+
+
+def shuffle_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, in more tasks the larger the table is.
+
+    Adaptive execution fills tasks by compressed size, which gives each millions of rows if they compress well.
+    """
+    tasks = tasks_needed(df)
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """The same rows, cheap to read several times."""
     return df if is_tiny(df) else materialize(df)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.columns import filled_rows, parsed_columns
-from tallyhouse.operators.sizing import fits_broadcast, is_tiny, likely_bytes
+from tallyhouse.operators.sizing import fits_broadcast, is_tiny, likely_bytes, tasks_needed
 from tallyhouse.session import MIN_HOT_KEY_ROWS, shuffle_partitions
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, so that they even out.
@@ -43,8 +43,9 @@ class HotKeys:
         """Count the keys in one pass that reads only their columns."""
         if is_tiny(df):
             return cls(columns, {})
-        tasks = shuffle_partitions(df.sparkSession)
-        fraction = min(tasks * _COUNTED_BYTES_PER_TASK / max(likely_bytes(df), 1), 1.0)
+        partitions = shuffle_partitions(df.sparkSession)
+        tasks = max(partitions, tasks_needed(df) or 0)
+        fraction = min(partitions * _COUNTED_BYTES_PER_TASK / max(likely_bytes(df), 1), 1.0)
         hashes = df.selectExpr(f"{_hash_sql(columns)} AS hash")
         counted = hashes if fraction == 1 else hashes.sample(fraction, seed=0)
         largest = dict(counted.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1))
@@ -75,23 +76,32 @@ def _hot_join_keys(facts: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys.find(facts.where(suspects.is_hot()), keys) if suspects else suspects
 
 
-def spread_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join facts, in which a key may be hot, to a dimension with few rows per key. The facts' columns come first.
 
     If Spark broadcasts the dimension, the facts aren't shuffled and skew does no harm. Otherwise the rows of hot keys
-    are salted, and only their dimension rows are repeated.
+    are salted, and only their dimension rows are repeated. `tasks` fixes the number of partitions of that shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be spread, as it would return the repeated dimension rows")
     keys = list(keys)
     rows = filled_rows(facts, keys) if how in ("inner", "left_semi") else facts
-    if not fits_broadcast(dimension) and (hot := _hot_join_keys(facts, keys)):
+    is_shuffled = not fits_broadcast(dimension)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if is_shuffled and tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
+    if is_shuffled and (hot := _hot_join_keys(facts, keys)):
         # The partition id parts identical rows, and unlike a random number it is the same when a task is retried.
         salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), hot.pieces()).cast("int")
         repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-        joined = rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        joined = join(rows.withColumn("_salt", salt), repeated, [*keys, "_salt"]).drop("_salt")
     else:
-        joined = rows.join(dimension, keys, how)
+        joined = join(rows, dimension, keys)
     return joined.select(*facts.columns, *(column for column in joined.columns if column not in facts.columns))
 
 

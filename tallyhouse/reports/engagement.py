@@ -10,6 +10,7 @@ from tallyhouse.functions.parsing import utc_offset
 from tallyhouse.functions.times import days_between, midnight, month_of
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.quantiles import WEIGHT, histogram, percentile_of, rank_values
+from tallyhouse.operators.sizing import tasks_needed
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.ledger import last_stated_amount
@@ -159,10 +160,13 @@ def heatmap_cells(raw: DataFrame, goals: DataFrame) -> DataFrame:
     """The rows of `entry_time_heatmap`, from raw datapoints and one row per goal."""
     entries = standardize(STG_DATAPOINTS, raw.withColumn("offset", utc_offset("created_at")))
     local = entries.select(*GOAL_KEY, (F.col("logged_at") + F.col("offset")).alias("local_time"))
+    hour_of_week = F.weekday("local_time") * 24 + F.hour("local_time")
+    timed = filled_rows(local, ["local_time"]).select(*GOAL_KEY, hour_of_week.alias("cell"))
     cells = (
-        filled_rows(spread_join(local, goals.select(*GOAL_KEY, tracking()), GOAL_KEY), ["local_time"])
-        .groupBy("tracking", (F.weekday("local_time") + 1).alias("weekday"), F.hour("local_time").alias("hour"))
+        spread_join(timed, goals.select(*GOAL_KEY, tracking()), GOAL_KEY, tasks=tasks_needed(raw))
+        .groupBy("tracking", "cell")
         .agg(F.count("*").alias("entries"), F.count_distinct("user_id").alias("users"))
+        .selectExpr("tracking", "int(cell DIV 24) + 1 AS weekday", "cell % 24 AS hour", "entries", "users")
     )
     return cells.withColumn("share", F.col("entries") / F.sum("entries").over(Window.partitionBy("tracking")))
 

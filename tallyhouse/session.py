@@ -22,6 +22,8 @@ class Setting(NamedTuple):
 MIN_HOT_KEY_ROWS = Setting("spark.tallyhouse.minHotKeyRows", 10_000)
 # A table of fewer bytes than this is cheaper to process as it is than to store or to search for hot keys.
 TINY_TABLE_BYTES = Setting("spark.tallyhouse.tinyTableBytes", 1 << 20)
+# A task that sorts or groups rows gets about this many bytes of their files. In memory they take some 20 times as much.
+TASK_BYTES = Setting("spark.tallyhouse.taskBytes", 8 << 20)
 
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
