@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import floor_time, month_of, seconds_between
 from tallyhouse.operators.columns import filled_rows
 from tallyhouse.operators.loading import union_sources
-from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.sizing import reusable, shuffle_by
 from tallyhouse.sources.periods import NO_PERIOD, periods_of
 from tallyhouse.sources.versioned import DELETED
 from tallyhouse.streaming.runner import StreamJob
@@ -38,7 +38,7 @@ def session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(seconds_between(reach, "session_start") <= SESSION_GAP, F.lit(False))
     spans = (
-        union_sources({"stored": stored, "arrived": arrived}, "origin")
+        shuffle_by(union_sources({"stored": stored, "arrived": arrived}, "origin"), "user_id")
         .withColumn("own_start", F.when(~continues, F.col("session_start")))
         .withColumn("joint_start", F.max("own_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     )

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.reports.engagement import entry_time_heatmap
 from tallyhouse.session import TASK_BYTES, changed_settings, shuffle_partitions
+from tallyhouse.streaming.sessions import session_changes
 from tests.support import assert_same_rows, expected_rows, physical_plan
 
 
@@ -25,3 +26,11 @@ def test_the_heatmap_joins_many_entries_in_more_tasks(spark, realistic, small_ta
     cells = entry_time_heatmap(spark, realistic)
     assert _has_extra_tasks(cells, "user_id")
     assert_same_rows(cells, expected_rows(entry_time_heatmap, realistic))
+
+
+def test_many_sessions_are_merged_in_more_tasks(spark, small_tasks):
+    times = [f"timestamp_ntz'2019-01-01 10:00:00' AS session_{end}" for end in ("start", "end")]
+    arrived = spark.range(40_000).selectExpr("string(id DIV 2) AS user_id", *times, "1L AS entries")
+    changes = session_changes(arrived.limit(0), arrived)
+    assert _has_extra_tasks(changes, "user_id")
+    assert_same_rows(changes.groupBy("entries").count(), [(2, 20_000)])
