@@ -1,6 +1,6 @@
 """Reporting, resolving and subtracting repeated rows.
 
-All of it is built on aggregates instead of windows. Each task first reduces its own rows, so a group of any size
+All of it is built on aggregates instead of windows. Each task first reduces its own rows of a large group, which so
 crosses the network as one row per task. Null equals null throughout.
 """
 
@@ -12,13 +12,29 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import as_column, quoted
 from tallyhouse.operators.columns import without_nulls
 from tallyhouse.operators.numbering import number_copies, repeat_rows
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.sizing import shuffle_by
+from tallyhouse.operators.skew import HotKeys, spread_join
 from tallyhouse.sources.scratch import materialize
 
 
+def _count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row with its `_copies`, for a table in which most rows occur once.
+
+    Counting those before the shuffle would hold a task's whole input in memory and save nothing, so only hot rows are.
+    The others travel by their first column, which keeps similar neighbors together, where they compress well.
+    """
+    columns, copies = df.columns, F.count("*").alias("_copies")
+    crowded = HotKeys.find(df, columns[:1])
+    hot = HotKeys.find(df.where(crowded.is_hot()), columns) if crowded else crowded
+    piece = F.pmod(F.xxhash64(*columns), crowded.pieces()) if crowded else F.lit(0)
+    ordinary = (df.where(~hot.is_hot()) if hot else df).withColumn("_route", F.hash(columns[0]).cast("long") + piece)
+    counts = shuffle_by(ordinary, "_route").groupBy("_route", *columns).agg(copies).drop("_route")
+    return counts.union(df.where(hot.is_hot()).groupBy(*columns).agg(copies)) if hot else counts
+
+
 def duplicate_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The surplus rows per key: a key that occurs n times is listed with `row_num` 2 to n."""
-    return number_copies(df.groupBy(*keys).agg(F.count("*").alias("_copies")), "_copies", "row_num", first=2)
+    return number_copies(_count_copies(df.select(*keys)), "_copies", "row_num", first=2)
 
 
 def sort_report(df: DataFrame, keys: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.operators.duplicates import duplicate_report
 from tallyhouse.reports.engagement import entry_time_heatmap
 from tallyhouse.session import TASK_BYTES, changed_settings, shuffle_partitions
 from tallyhouse.streaming.sessions import session_changes
@@ -34,3 +35,12 @@ def test_many_sessions_are_merged_in_more_tasks(spark, small_tasks):
     changes = session_changes(arrived.limit(0), arrived)
     assert _has_extra_tasks(changes, "user_id")
     assert_same_rows(changes.groupBy("entries").count(), [(2, 20_000)])
+
+
+def test_copies_are_counted_in_more_tasks_also_under_a_hot_user_and_a_hot_row(spark, small_tasks):
+    user = "if(id < 30000, NULL, id DIV 2) AS user"
+    rows = spark.range(40_000).selectExpr(user, "if(id < 10000, NULL, id DIV 2) AS value")
+    report = duplicate_report(rows, ["user", "value"])
+    assert _has_extra_tasks(report, "_route")
+    pairs = [(None if value < 15_000 else value, value, 2) for value in range(5_000, 20_000)]
+    assert_same_rows(report, [*pairs, *((None, None, number) for number in range(2, 10_001))])
