@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.numbering import SLICE, partition_in_order
-from tallyhouse.operators.sizing import reusable
+from tallyhouse.operators.sizing import reusable, shuffle_by
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import materialize
 
@@ -117,7 +117,7 @@ class OrderedGroups:
             hot = HotKeys.find(df, keys)
         ordinary = df.where(~hot.is_hot()) if hot else df
         if reduce:
-            ordinary = reduce(ordinary.repartition(*keys))
+            ordinary = reduce(shuffle_by(ordinary, *keys))
         if not hot:
             return cls(keys, order, ordinary, None)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.operators.duplicates import duplicate_report
+from tallyhouse.plans.quality import report_value_outliers
 from tallyhouse.reports.engagement import entry_time_heatmap
 from tallyhouse.session import TASK_BYTES, changed_settings, shuffle_partitions
 from tallyhouse.streaming.sessions import session_changes
@@ -44,3 +45,9 @@ def test_copies_are_counted_in_more_tasks_also_under_a_hot_user_and_a_hot_row(sp
     assert _has_extra_tasks(report, "_route")
     pairs = [(None if value < 15_000 else value, value, 2) for value in range(5_000, 20_000)]
     assert_same_rows(report, [*pairs, *((None, None, number) for number in range(2, 10_001))])
+
+
+def test_the_medians_of_many_entries_are_found_in_more_tasks(spark, realistic, small_tasks):
+    outliers = report_value_outliers(spark, realistic)
+    assert _has_extra_tasks(outliers, "user_id")
+    assert_same_rows(outliers, expected_rows(report_value_outliers, realistic))
