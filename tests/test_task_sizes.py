@@ -4,8 +4,10 @@ import pytest
 
 from tallyhouse.operators.duplicates import duplicate_report
 from tallyhouse.plans.quality import report_value_outliers
+from tallyhouse.plans.warehouse import WarehouseBuild
 from tallyhouse.reports.engagement import entry_time_heatmap
 from tallyhouse.session import TASK_BYTES, changed_settings, shuffle_partitions
+from tallyhouse.sources.tables import Store
 from tallyhouse.streaming.sessions import session_changes
 from tests.support import assert_same_rows, expected_rows, physical_plan
 
@@ -51,3 +53,17 @@ def test_the_medians_of_many_entries_are_found_in_more_tasks(spark, realistic, s
     outliers = report_value_outliers(spark, realistic)
     assert _has_extra_tasks(outliers, "user_id")
     assert_same_rows(outliers, expected_rows(report_value_outliers, realistic))
+
+
+def test_a_resumed_build_audits_many_entries_in_more_tasks(spark, realistic, target, small_tasks):
+    written = {}
+
+    class RecordingStore(Store):
+        def write(self, name, df, period=None):
+            written[name] = df
+            return super().write(name, df, period)
+
+    WarehouseBuild(Store(spark, target), realistic)
+    WarehouseBuild(RecordingStore(spark, target), realistic).duplicates.load("stg_datapoints")
+    assert list(written) == ["audits/duplicate_datapoints"]
+    assert _has_extra_tasks(written["audits/duplicate_datapoints"], "_route")
