@@ -1,7 +1,9 @@
 """Spark sessions with the settings that suit these jobs. The jobs also run on any other session."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,9 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = Lock()
+
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, with one shuffle partition per core."""
@@ -67,3 +72,22 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a value to a setting that the session leaves unset, until the last of any concurrent such blocks ends."""
+    key = spark, name
+    with _default_users_lock:
+        if applies := key in _default_users or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _default_users[key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _default_users_lock:
+                _default_users[key] -= 1
+                if not _default_users[key]:
+                    del _default_users[key]
+                    spark.conf.unset(name)

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import default_setting
 from tallyhouse.sources.files import join_path, names_in
 from tallyhouse.sources.literals import literal_table
 
@@ -12,6 +13,9 @@ from tallyhouse.sources.literals import literal_table
 PERIOD = "filed_under"
 NO_PERIOD = "none"
 
+# A task writes to the files of this many periods at once. Only if it meets more does it sort its remaining rows.
+_OPEN_FILES = 32
+
 
 def _name(period: Column) -> Column:
     return F.coalesce(period.cast("string"), F.lit(NO_PERIOD))
@@ -34,7 +38,8 @@ def write_filed(rows: DataFrame, path: str, period: Column | None, gather: bool
         rows.write.parquet(path)
         return
     filed = rows.withColumn(PERIOD, _name(period))
-    (filed.hint("rebalance", PERIOD) if gather else filed).write.partitionBy(PERIOD).parquet(path)
+    with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+        (filed.hint("rebalance", PERIOD) if gather else filed).write.partitionBy(PERIOD).parquet(path)
     if not any(name.startswith(PERIOD) for name in names_in(rows.sparkSession, path)):
         # Without rows Spark writes no file, and the schema would be lost.
         literal_table(rows.sparkSession, [], rows.schema).write.parquet(join_path(path, f"{PERIOD}={NO_PERIOD}"))

@@ -1,7 +1,9 @@
 """Larger tables get more tasks and files, not larger ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators.duplicates import duplicate_report
 from tallyhouse.plans.quality import report_value_outliers
 from tallyhouse.plans.warehouse import WarehouseBuild
@@ -67,3 +69,19 @@ def test_a_resumed_build_audits_many_entries_in_more_tasks(spark, realistic, tar
     WarehouseBuild(RecordingStore(spark, target), realistic).duplicates.load("stg_datapoints")
     assert list(written) == ["audits/duplicate_datapoints"]
     assert _has_extra_tasks(written["audits/duplicate_datapoints"], "_route")
+
+
+def test_concurrent_writes_file_rows_unsorted_and_leave_the_session_as_it_was(spark, target, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows, writer = spark.range(0, 120, 1, 1), type(spark.range(0).write)
+    parquet = writer.parquet
+
+    def recording(*arguments, **options):
+        parquet(*arguments, **options)
+        seen.append(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(writer, "parquet", recording)
+    stored = for_each(spark, lambda n: Store(spark, target).write(f"in_{n}", rows, F.col("id") % n), [3, 40])
+    assert len(seen) == 2 and min(seen) > 12 and spark.conf.get(setting, None) is None
+    for table in stored.values():
+        assert_same_rows(table, rows)
