@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import quoted
+from tallyhouse.operators.sizing import tasks_needed
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -22,7 +23,8 @@ def partition_in_order(df: DataFrame, order: Sequence[Column | str]) -> DataFram
     Tied rows are parted by the partition that they came from, so no task receives more of them than one task read.
     The boundaries are sampled anew on each evaluation: materialize anything that depends on them.
     """
-    return df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    marked, order, tasks = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"], tasks_needed(df)
+    return (marked.repartitionByRange(tasks, *order) if tasks else marked.repartitionByRange(*order)).drop("_origin")
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str] = (), name: str = "id", start: int = 1) -> DataFrame:

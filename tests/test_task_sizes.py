@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.duplicates import duplicate_report
+from tallyhouse.operators.numbering import partition_in_order, surrogate_key
 from tallyhouse.plans.quality import report_value_outliers
 from tallyhouse.plans.warehouse import WarehouseBuild
 from tallyhouse.reports.engagement import entry_time_heatmap
@@ -85,3 +86,9 @@ def test_concurrent_writes_file_rows_unsorted_and_leave_the_session_as_it_was(sp
     assert len(seen) == 2 and min(seen) > 12 and spark.conf.get(setting, None) is None
     for table in stored.values():
         assert_same_rows(table, rows)
+
+
+def test_many_rows_are_numbered_in_more_tasks(spark, small_tasks):
+    rows = spark.range(40_000).selectExpr("40000 - id AS value")
+    assert _has_extra_tasks(partition_in_order(rows, ["value"]), "value")
+    assert surrogate_key(rows).where("id = value").count() == 40_000
