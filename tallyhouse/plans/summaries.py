@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.columns import without_nulls
+from tallyhouse.operators.sizing import shuffle_by
 from tallyhouse.plans.current import DELIVERED_BY, current_table
 from tallyhouse.plans.deliveries import append_datapoints
 from tallyhouse.schema.staging import GOAL_KEY
@@ -46,15 +47,18 @@ def _merge(summaries: DataFrame) -> DataFrame:
 
 def _summarize(entries: DataFrame) -> DataFrame:
     arrival = F.when(F.isnull(DELIVERED_BY), 0).otherwise(F.col("id"))
-    singles = without_nulls(entries, [*GOAL_KEY, "entry_date"]).select(
-        *GOAL_KEY,
-        month_of("entry_date").alias("month"),
+    dated = without_nulls(entries, [*GOAL_KEY, "entry_date"]).withColumns(
+        {"month": month_of("entry_date"), "arrival": arrival, "origin": F.spark_partition_id()}
+    )
+    # Finding the latest entries sorts all rows of a task, so they are dealt out first. `origin` parts a hot goal.
+    singles = shuffle_by(dated, *SUMMARY_KEY, "origin").select(
+        *SUMMARY_KEY,
         F.lit(1).alias("entries"),
         F.expr("shiftleft(1L, day(entry_date)) AS days"),
         F.when(is_finite("value"), F.col("value")).alias("total_value"),
         F.when(is_finite("value"), F.struct("entry_date", "logged_at", "value")).alias("latest"),
-        arrival.alias("first_arrival"),
-        arrival.alias("last_arrival"),
+        F.col("arrival").alias("first_arrival"),
+        F.col("arrival").alias("last_arrival"),
     )
     return _merge(singles)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.duplicates import duplicate_report
 from tallyhouse.operators.numbering import partition_in_order, surrogate_key
+from tallyhouse.plans import summaries
 from tallyhouse.plans.quality import report_value_outliers
 from tallyhouse.plans.warehouse import WarehouseBuild
 from tallyhouse.reports.engagement import entry_time_heatmap
@@ -92,3 +93,12 @@ def test_many_rows_are_numbered_in_more_tasks(spark, small_tasks):
     rows = spark.range(40_000).selectExpr("40000 - id AS value")
     assert _has_extra_tasks(partition_in_order(rows, ["value"]), "value")
     assert surrogate_key(rows).where("id = value").count() == 40_000
+
+
+def test_many_entries_are_summarized_in_more_tasks(spark, small_tasks):
+    times = [f"timestamp_ntz'2019-01-01 10:00:00' AS {name}" for name in ("created_at", "logged_at")]
+    entry = ["double(id) AS value", "date'2019-01-01' AS entry_date", "string(NULL) AS delivered_by"]
+    entries = spark.range(40_000).selectExpr("id", "string(id % 2) AS user_id", "'run' AS goal_id", *times, *entry)
+    summary = summaries._summarize(entries)
+    assert _has_extra_tasks(summary, "user_id")
+    assert_same_rows(summary.select("entries", "latest.value"), [(20_000, 39_998.0), (20_000, 39_999.0)])
