@@ -10,6 +10,9 @@ from tallyhouse.sources.tables import pending_folder
 # Holds the text of a record that has the wrong field count or an unreadable number, and is null otherwise.
 MALFORMED_RECORD = "malformed_record"
 
+# Text may hold line breaks, so a reader can't split a file between tasks. No file gets more records than this.
+RECORDS_PER_FILE = 250_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,9 +26,9 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, target: str) -> None:
-    """Write a new folder of CSV files, each with a header."""
+    """Write a new folder of CSV files of bounded length, each with a header."""
     with pending_folder(df.sparkSession, target) as pending:
-        df.write.options(**_DIALECT, lineSep="\n").csv(pending)
+        df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(pending)
 
 
 def line_separator_of(spark: SparkSession, path: str) -> str:

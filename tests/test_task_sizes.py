@@ -11,6 +11,7 @@ from tallyhouse.plans.quality import report_value_outliers
 from tallyhouse.plans.warehouse import WarehouseBuild
 from tallyhouse.reports.engagement import entry_time_heatmap
 from tallyhouse.session import TASK_BYTES, changed_settings, shuffle_partitions
+from tallyhouse.sources.delimited import write_csv
 from tallyhouse.sources.tables import Store
 from tallyhouse.streaming.sessions import session_changes
 from tests.support import assert_same_rows, expected_rows, physical_plan
@@ -102,3 +103,9 @@ def test_many_entries_are_summarized_in_more_tasks(spark, small_tasks):
     summary = summaries._summarize(entries)
     assert _has_extra_tasks(summary, "user_id")
     assert_same_rows(summary.select("entries", "latest.value"), [(20_000, 39_998.0), (20_000, 39_999.0)])
+
+
+def test_one_task_writes_a_long_table_as_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(0, 300_000, 1, 1), str(tmp_path / "long"))
+    files = [path.read_text().split() for path in sorted((tmp_path / "long").glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [("id", 250_000), ("id", 50_000)]
