@@ -13,6 +13,9 @@ from tallyhouse.sources.literals import literal_table
 PERIOD = "filed_under"
 NO_PERIOD = "none"
 
+# Times and ids make up most of a stored table, and Spark's default codec barely shrinks them.
+TABLE_CODEC = "zstd"
+
 # A task writes to the files of this many periods at once. Only if it meets more does it sort its remaining rows.
 _OPEN_FILES = 32
 
@@ -35,11 +38,12 @@ def period_folders(spark: SparkSession, path: str, periods: Collection[str]) ->
 def write_filed(rows: DataFrame, path: str, period: Column | None, gather: bool = False) -> None:
     """Write rows, by period if there is one. `gather` shuffles them first, which keeps a small table in few files."""
     if period is None:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=TABLE_CODEC)
         return
     filed = rows.withColumn(PERIOD, _name(period))
     with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
-        (filed.hint("rebalance", PERIOD) if gather else filed).write.partitionBy(PERIOD).parquet(path)
+        writer = (filed.hint("rebalance", PERIOD) if gather else filed).write
+        writer.partitionBy(PERIOD).parquet(path, compression=TABLE_CODEC)
     if not any(name.startswith(PERIOD) for name in names_in(rows.sparkSession, path)):
         # Without rows Spark writes no file, and the schema would be lost.
         literal_table(rows.sparkSession, [], rows.schema).write.parquet(join_path(path, f"{PERIOD}={NO_PERIOD}"))

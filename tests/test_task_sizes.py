@@ -12,6 +12,8 @@ from tallyhouse.plans.warehouse import WarehouseBuild
 from tallyhouse.reports.engagement import entry_time_heatmap
 from tallyhouse.session import TASK_BYTES, changed_settings, shuffle_partitions
 from tallyhouse.sources.delimited import write_csv
+from tallyhouse.sources.files import bytes_in
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Store
 from tallyhouse.streaming.sessions import session_changes
 from tests.support import assert_same_rows, expected_rows, physical_plan
@@ -109,3 +111,14 @@ def test_one_task_writes_a_long_table_as_several_csv_files(spark, tmp_path):
     write_csv(spark.range(0, 300_000, 1, 1), str(tmp_path / "long"))
     files = [path.read_text().split() for path in sorted((tmp_path / "long").glob("*.csv"))]
     assert [(lines[0], len(lines) - 1) for lines in files] == [("id", 250_000), ("id", 50_000)]
+
+
+def _stored_bytes(df) -> int:
+    return sum(bytes_in(df.sparkSession, file) for file in df.inputFiles())
+
+
+@pytest.mark.parametrize("is_filed", [False, True])
+def test_stored_tables_are_smaller_than_by_default(spark, target, is_filed):
+    rows = spark.range(0, 100_000, 1, 1)
+    stored = Store(spark, target).write("ids", rows, F.col("id") % 2 if is_filed else None)
+    assert _stored_bytes(stored) < 0.7 * _stored_bytes(materialize(rows))
