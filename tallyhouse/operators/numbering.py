@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import quoted
 from tallyhouse.operators.sizing import tasks_needed
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.periods import TABLE_CODEC
 from tallyhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -35,7 +36,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str] = (), name: str = "id",
     """
     order = [F.asc_nulls_last(column) for column in dict.fromkeys([*order_by, *df.columns])]
     place = {SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
-    placed = materialize(partition_in_order(df, order).sortWithinPartitions(*order).withColumns(place))
+    placed = materialize(partition_in_order(df, order).sortWithinPartitions(*order).withColumns(place), TABLE_CODEC)
     sizes = dict(placed.groupBy(SLICE).count().collect())
     first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_id = f"array({', '.join(map(str, first_ids))})[{SLICE}]"

@@ -39,10 +39,10 @@ def scratch_path(spark: SparkSession) -> str:
     return join_path((_scope_folder.get() or _application_folder(spark)).path, uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute the rows now and read them back: this cuts lineage, fixes the rows and reveals their size."""
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -122,3 +122,8 @@ def test_stored_tables_are_smaller_than_by_default(spark, target, is_filed):
     rows = spark.range(0, 100_000, 1, 1)
     stored = Store(spark, target).write("ids", rows, F.col("id") % 2 if is_filed else None)
     assert _stored_bytes(stored) < 0.7 * _stored_bytes(materialize(rows))
+
+
+def test_numbering_keeps_a_compact_copy_of_its_table(spark):
+    numbered = surrogate_key(spark.range(100_000).toDF("value"))
+    assert _stored_bytes(numbered) < 0.7 * _stored_bytes(materialize(numbered))
