@@ -81,6 +81,10 @@ def _contested(postings: DataFrame) -> DataFrame:
     return materialize(spread_join(postings, tallies.where("outsiders > 0"), ["signature"]))
 
 
+def _is_near(differences: Column, sizes: Column, scheme: PartEnum) -> Column:
+    return differences * scheme.tolerance.denominator <= sizes * scheme.tolerance.numerator
+
+
 def _pairs_across_components(contested: DataFrame, scheme: PartEnum, reach: int | None = None) -> DataFrame:
     """The pairs that share a signature, lie in two components, and aren't ruled out by their sizes or sketches.
 
@@ -89,6 +93,8 @@ def _pairs_across_components(contested: DataFrame, scheme: PartEnum, reach: int
     tile, offered = TILE_TEXTS.of(contested.sparkSession), F.least("holders", F.lit(reach))
     is_offered = F.shiftrightunsigned(F.xxhash64("node"), 32) / (1 << 32) < offered / F.col("holders")
     members = contested.withColumns({"rows": F.ceil(F.col("outsiders") / tile), "columns": F.ceil(offered / tile)})
+    # The join reads the sketches once per pair, which is far cheaper from columns than from an array.
+    members = members.withColumns({f"word{word}": F.col("sketch")[word] for word in range(SKETCH_WORDS)})
 
     def tiled(texts: DataFrame, own: str, other: str) -> DataFrame:
         placed = texts.withColumn(own, F.pmod(F.xxhash64("node"), own))
@@ -96,9 +102,9 @@ def _pairs_across_components(contested: DataFrame, scheme: PartEnum, reach: int
 
     seekers = tiled(members.where("component != largest"), "rows", "columns").alias("a")
     partners = tiled(members.where(is_offered), "columns", "rows").alias("b")
-    flipped = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(SKETCH_WORDS))
+    flipped = " + ".join(f"bit_count(a.word{word} ^ b.word{word})" for word in range(SKETCH_WORDS))
     differences = F.expr(f"greatest({flipped}, abs(a.size - b.size))")
-    is_near = differences * scheme.tolerance.denominator <= F.expr("a.size + b.size") * scheme.tolerance.numerator
+    is_near = _is_near(differences, F.expr("a.size + b.size"), scheme)
     pairs = seekers.join(partners, ["signature", "rows", "columns"])
     pairs = pairs.where(F.expr("b.component = b.largest OR a.component < b.component") & is_near)
     # Where a signature will be searched again, the nearest text of each component is enough for now.
@@ -108,6 +114,26 @@ def _pairs_across_components(contested: DataFrame, scheme: PartEnum, reach: int
     return nearest.select("node", "neighbor", "component", "other_component")
 
 
+def _sift(pairs: DataFrame, suspects: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The pairs that their fine sketches don't rule out.
+
+    Among variants of one text, the pairs that narrowly miss the threshold grow with the square of their number. They
+    end here, before any text is fetched for them.
+    """
+    sketches = suspects.select("node", "size", "fine_sketch")
+    halves = spread_join(materialize(pairs), sketches, ["node"])
+    both = spread_join(halves, sketches.toDF("neighbor", "other_size", "other_sketch"), ["neighbor"])
+    # The longer sketch is folded onto the length of the shorter.
+    words, length = F.concat("fine_sketch", "other_sketch"), F.least(F.size("fine_sketch"), F.size("other_sketch"))
+    flips = F.aggregate(
+        F.sequence(length + 1, F.size(words), length),
+        F.slice(words, 1, length),
+        lambda folded, start: F.zip_with(folded, F.slice(words, start, length), lambda a, b: a.bitwiseXOR(b)),
+    )
+    differences = F.aggregate(flips, F.lit(0).cast("long"), lambda total, word: total + F.bit_count(word))
+    return both.where(_is_near(differences, F.col("size") + F.col("other_size"), scheme)).select(*pairs.columns)
+
+
 def _verify(pairs: DataFrame, suspects: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """The pairs that are similar, with their `jaccard`."""
 
@@ -137,12 +163,14 @@ def _merge(df: DataFrame, name: str, components: DataFrame) -> DataFrame:
 def _components(suspects: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """Each suspect's `component`. A text with many links finds one early, and then stops looking for the others."""
     cores = connected_components(_verify(_pairs_with_centers(suspects), suspects, scheme, width))
-    placed = materialize(_merge(suspects.drop("text").withColumn("component", F.col("node")), "component", cores))
+    alone = suspects.drop("text", "fine_sketch").withColumn("component", F.col("node"))
+    placed = materialize(_merge(alone, "component", cores))
     members = placed.select("node", "first_id", "digest", "component")
     postings, reach = _postings(placed, "component", "size", "sketch"), _WIDENING
     while not postings.isEmpty():
         contested = _contested(postings)
-        bridges = _verify(_pairs_across_components(contested, scheme, reach), suspects, scheme, width)
+        pairs = _sift(_pairs_across_components(contested, scheme, reach), suspects, scheme)
+        bridges = _verify(pairs, suspects, scheme, width)
         groups = connected_components(bridges.select("component", "other_component").toDF("node", "neighbor"))
         unfinished = contested.where(F.col("holders") > reach).select(*postings.columns)
         members, postings = (reusable(_merge(rows, "component", groups)) for rows in (members, unfinished))
@@ -176,7 +204,8 @@ def jaccard_join(
     scheme, documents = PartEnum(threshold), _ids_and_texts(documents, key, text)
     with _indexed(documents, scheme, width) as (texts, suspects):
         contested = _contested(_postings(suspects, F.col("node").alias("component"), "size", "sketch"))
-        links = materialize(_verify(_pairs_across_components(contested, scheme), suspects, scheme, width))
+        pairs = _sift(_pairs_across_components(contested, scheme), suspects, scheme)
+        links = materialize(_verify(pairs, suspects, scheme, width))
     for end in ("node", "neighbor"):
         links = spread_join(links, texts.select("node", "first_id").toDF(end, f"{end}_id"), [end])
     ends = F.array_sort(F.array("node_id", "neighbor_id"))

@@ -113,14 +113,27 @@ def _training_rows(documents: DataFrame, labels: DataFrame, max_rows: int, seed:
     return materialize(rows.orderBy("id").limit(max_rows))
 
 
-def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.select("label", array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"))
+def _examples(rows: DataFrame, features: Column) -> DataFrame:
+    return rows.select("label", array_to_vector(features).alias("features"))
+
+
+def _with_matches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add `matches`: whether each rule holds. As an expression, hundreds of rules would take much memory to plan."""
+
+    def match(*statistics: pa.Array) -> list[pa.Array]:
+        values = {name: array.to_numpy() for name, array in zip(STATISTICS, statistics, strict=True)}
+        holds = np.ones((len(statistics[0]), len(rules)), bool)
+        for number, rule in enumerate(rules):
+            for name, operator, bound in rule:
+                holds[:, number] &= values[name] <= bound if operator == "<=" else values[name] > bound
+        return [Ragged(holds.ravel(), np.arange(len(holds) + 1) * len(rules)).to_lists()]
+
+    return with_computed(rows, [F.col("statistics")[name] for name in STATISTICS], match, "matches array<boolean>")
 
 
 def _distinct_rules(rules: Sequence[Rule], rows: DataFrame) -> list[Rule]:
     """Of the sorted rules that hold for just the same rows, keep the middle one of the shortest."""
-    tests = ", ".join(_holds(rule, "statistics") for rule in rules)
-    covered = rows.selectExpr("id", f"posexplode(array({tests})) AS (rule, holds)").where("holds IS TRUE")
+    covered = _with_matches(rows, rules).selectExpr("id", "posexplode(matches) AS (rule, holds)").where("holds")
     alike = defaultdict(list)
     for number, fingerprint in sorted(covered.groupBy("rule").agg(F.bit_xor(F.xxhash64("id"))).collect()):
         alike[fingerprint].append(rules[number])
@@ -151,13 +164,13 @@ def fit_rule_ensemble(
     rules: list[Rule] = []
     if good and bad:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, minInstancesPerNode=2, seed=seed)
-        grown = forest.fit(_examples(rows, [f"statistics.{name}" for name in STATISTICS]))
+        grown = forest.fit(_examples(rows, F.array(*(f"statistics.{name}" for name in STATISTICS))))
         rules = _distinct_rules(sorted({rule for tree in grown.trees for rule in tree_rules(tree.toDebugString)}), rows)
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
 
     # Documents that meet the same rules become one weighted example, which makes the lasso's many passes cheap.
-    indicators = _examples(rows, [f"double({_holds(rule, 'statistics')})" for rule in rules])
+    indicators = _examples(_with_matches(rows, rules), F.col("matches").cast("array<double>"))
     patterns = materialize(indicators.coalesce(1).groupBy("label", "features").count())
     # Without standardization, a rule that covers few documents has to earn its weight like any other.
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1, standardization=False, weightCol="count", tol=1e-4)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import slices, with_computed
 from tallyhouse.llm.partenum import PartEnum, Signatures
-from tallyhouse.llm.ragged import Ragged, run_starts
+from tallyhouse.llm.ragged import Ragged, offsets_of, run_starts
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.session import shuffle_partitions
@@ -22,6 +22,9 @@ from tallyhouse.sources.scratch import materialize
 
 # A text's sketch has this many 64-bit words. Each shingle flips one bit, so sketches never differ more than sets do.
 SKETCH_WORDS = 8
+# The fine sketch also tells apart long texts and near misses, but is too large to travel with every signature. It has
+# this many words, doubled until there are two bits per shingle.
+_FINE_SKETCH_WORDS = 64
 
 _SIGNATURES_PER_BUCKET = 250_000
 _SIGNATURES_PER_FLUSH = 1_000_000
@@ -46,6 +49,14 @@ def distinct_texts(documents: DataFrame, scheme: PartEnum, width: int) -> DataFr
     return materialize(measured.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _sketches(sets: Ragged, words: np.ndarray) -> pa.Array:
+    owners, offsets = sets.owners(), offsets_of(words)
+    places = sets.values.view(np.int64) % (64 * words[owners])
+    flips = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(flips, offsets[owners] + (places >> 6), 1 << (places & 63))
+    return Ragged(flips, offsets).to_lists()
+
+
 @dataclass(frozen=True)
 class _Signer:
     """Signatures cut down to a bucket number and 32 more bits. A chance collision only costs a comparison."""
@@ -94,8 +105,8 @@ class _Signer:
             "nodes": Ragged(nodes[order], offsets).to_lists(),
         })
 
-    def describe(self, texts: pa.Array, shared: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
-        """Each text's rarest shared signatures, the share of all of them that no other text has, and its sketch."""
+    def describe(self, texts: pa.Array, shared: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array, pa.Array]:
+        """Each text's rarest shared signatures, the share of all of them that no other text has, and its sketches."""
         sets, signatures = self.sign(texts)
         keys, owners = signatures.lists.values, signatures.sets[signatures.lists.owners()]
         shared_keys, shared_counts = shared.flatten().flatten()
@@ -103,11 +114,10 @@ class _Signer:
         rarest = np.concatenate(list(self.scheme.rarest(signatures, sets.lengths(), counts)))
         probes = rarest[counts[rarest] > 1]
         novelty = np.bincount(owners, counts == 1) / np.bincount(owners)
-
-        bits = 64 * SKETCH_WORDS
-        flips = np.bincount(sets.owners() * bits + (sets.values % bits).astype(np.int64), minlength=len(texts) * bits)
-        sketches = Ragged(np.packbits(flips & 1).view(np.int64), np.arange(len(texts) + 1) * SKETCH_WORDS)
-        return Ragged.grouped(keys[probes], owners[probes], len(texts)).to_lists(), novelty, sketches.to_lists()
+        lists = Ragged.grouped(keys[probes], owners[probes], len(texts)).to_lists()
+        doublings = np.ceil(np.log2(np.maximum(sets.lengths() / (32 * _FINE_SKETCH_WORDS), 1))).astype(np.int64)
+        coarse, fine = np.full(len(texts), SKETCH_WORDS), _FINE_SKETCH_WORDS << doublings
+        return lists, novelty, _sketches(sets, coarse), _sketches(sets, fine)
 
 
 def _unpack_shared(parcels: pa.Table) -> pa.Table:
@@ -125,7 +135,7 @@ def find_suspects(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """Store those of the `distinct_texts` that their signatures don't prove to be unlike all others.
 
     Any two similar texts have one of their `probes` in common. `novelty` is low for the texts that others were derived
-    from, and `sketch` bounds the difference between two texts from below.
+    from, and `sketch` and `fine_sketch` bound the difference between two texts from below.
     """
     shingles = texts.agg(F.sum("size")).first()[0] or 0
     tasks = shuffle_partitions(texts.sparkSession)
@@ -137,7 +147,7 @@ def find_suspects(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     counted = spread_join(shared, shared.groupBy("signature").count(), ["signature"])
     by_text = counted.groupBy("node").agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
     candidates = texts.join(by_text, "node").where(F.size("shared") >= F.col("fewest_shared"))
-    schema = "probes array<long>, novelty double, sketch array<long>"
+    schema = "probes array<long>, novelty double, sketch array<long>, fine_sketch array<long>"
     described = with_computed(candidates, [F.col("text"), F.col("shared")], signer.describe, schema)
     suspects = described.withColumn("probes", F.array_distinct("probes")).where(F.size("probes") > 0)
-    return materialize(suspects.select("node", "first_id", "digest", "text", "size", "probes", "novelty", "sketch"))
+    return materialize(suspects.drop("fewest_shared", "shared"))

@@ -131,6 +131,15 @@ def test_a_large_group_without_a_center_is_joined_from_a_fraction_of_its_links(s
     assert sum(checked_pairs) < 0.1 * (13 / 28 * 3_000**2 / 2)
 
 
+def test_long_variants_that_miss_the_threshold_are_not_compared_word_by_word(spark, checked_pairs):
+    # Each text is two of seven chapters. The last one extends the first, so far that its fine sketch is twice as long.
+    lists = [first + second for first, second in combinations([prose(("chapter", n), 1_020) for n in range(7)], 2)]
+    texts = [*map(" ".join, lists), " ".join(lists[0] + prose("more", 40))]
+    links, _ = jaccard_join(documents_of(spark, texts))
+    assert_same_rows(links, _all_links(texts))
+    assert checked_pairs == [1]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     words, other = prose("kept", 200), " ".join(prose("other", 200))
     text, near = " ".join(words), " ".join(edited(words, 0, 1))

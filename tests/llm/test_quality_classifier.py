@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import quality_classifier
 from tallyhouse.llm import jobs
 from tallyhouse.llm.quality_classifier import Condition, RuleEnsemble, fit_rule_ensemble, score_documents, tree_rules
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, stored_rows, with_extras
@@ -83,3 +84,12 @@ def test_empty_tables_give_an_undecided_model(spark):
     model = fit_rule_ensemble(documents_of(spark, []), _labels(spark, []))
     assert_same_rows(score_documents(documents_of(spark, ["text"]), model).select("score", "predicted"), [(0.5, 1)])
     assert score_documents(documents_of(spark, []), model).isEmpty()
+
+
+def test_candidate_rules_are_tested_without_growing_the_plan(spark):
+    fields = ", ".join(f"double(id) AS {name}" for name in quality_classifier.STATISTICS)
+    rows = spark.range(5).selectExpr("id", f"struct({fields}) AS statistics")
+    rules = [(("n_words", ">", float(bound)), ("word_bytes", "<=", 3.0)) for bound in range(300)]
+    few, many = (quality_classifier._with_matches(rows, some) for some in (rules[:1], rules))
+    assert len(physical_plan(many)) < 1.5 * len(physical_plan(few))
+    assert all(row.matches == [bound < row.id <= 3 for bound in range(300)] for row in many.collect())
