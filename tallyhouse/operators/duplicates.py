@@ -1,12 +1,12 @@
 """Reporting, resolving and subtracting repeated rows.
 
-All of it is built on aggregates instead of windows. Each task first reduces its own rows of a large group, which so
+Large groups go through aggregates instead of windows. Each task first reduces its own rows of such a group, which so
 crosses the network as one row per task. Null equals null throughout.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import as_column, quoted
@@ -17,8 +17,17 @@ from tallyhouse.operators.skew import HotKeys, spread_join
 from tallyhouse.sources.scratch import materialize
 
 
+def _possible_copies(routed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that share their hash with another row of the same `_route`.
+
+    Sorting by the hash holds a task's rows once. Grouping them would hold them twice, as partial and as final counts.
+    """
+    alike = F.count("*").over(Window.partitionBy(F.xxhash64(*columns), "_route"))
+    return routed.withColumn("_alike", alike).where("_alike > 1").drop("_alike")
+
+
 def _count_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row with its `_copies`, for a table in which most rows occur once.
+    """Each distinct row that may be repeated, with its exact `_copies`, for a table in which most rows occur once.
 
     Counting those before the shuffle would hold a task's whole input in memory and save nothing, so only hot rows are.
     The others travel by their first column, which keeps similar neighbors together, where they compress well.
@@ -28,7 +37,8 @@ def _count_copies(df: DataFrame) -> DataFrame:
     hot = HotKeys.find(df.where(crowded.is_hot()), columns) if crowded else crowded
     piece = F.pmod(F.xxhash64(*columns), crowded.pieces()) if crowded else F.lit(0)
     ordinary = (df.where(~hot.is_hot()) if hot else df).withColumn("_route", F.hash(columns[0]).cast("long") + piece)
-    counts = shuffle_by(ordinary, "_route").groupBy("_route", *columns).agg(copies).drop("_route")
+    suspects = _possible_copies(shuffle_by(ordinary, "_route"), columns)
+    counts = suspects.groupBy("_route", *columns).agg(copies).drop("_route")
     return counts.union(df.where(hot.is_hot()).groupBy(*columns).agg(copies)) if hot else counts
 
 

@@ -85,7 +85,10 @@ class Store:
 
     def ensure(self, name: str, build: Callable[[], DataFrame], period: Column | None = None) -> DataFrame:
         """The table, which is built and stored first unless it is finished."""
-        return self.read(name) if self.has(name) else self.write(name, build(), period)
+        if not self.has(name):
+            return self.write(name, build(), period)
+        # Reading the period and dropping it would shrink Spark's estimate of the table, and so give it too few tasks.
+        return self.spark.read.parquet(self.path(name), recursiveFileLookup=True)
 
 
 class TableSet(Mapping[str, DataFrame]):

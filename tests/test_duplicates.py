@@ -12,6 +12,14 @@ def test_n_copies_give_one_row_less_and_nulls_group_together(spark):
     assert_same_rows(duplicates.duplicate_report(rows, ["key"]), [("a", 2), ("a", 3), (None, 2)])
 
 
+def test_copies_go_by_their_values_and_not_by_a_hash(spark, either_scale):
+    same_hash = [("a", 1.0, None), ("a", None, 1.0)]
+    same_values = [("b", 0.0, None), ("b", -0.0, None), ("c", float("nan"), None), ("c", -float("nan"), None)]
+    rows = table(spark, "user string, value double, rate double", same_hash + same_values)
+    expected = [("b", 0.0, None, 2), ("c", float("nan"), None, 2)]
+    assert_same_rows(duplicates.duplicate_report(rows, rows.columns), expected)
+
+
 def test_a_large_group_of_copies_is_listed_by_many_tasks(spark):
     report = duplicates.duplicate_report(spark.range(100_000).select(F.lit("same").alias("key")), ["key"])
     assert report.agg(F.min("row_num"), F.max("row_num"), F.count_distinct("row_num")).first() == (2, 100_000, 99_999)

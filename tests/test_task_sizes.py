@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import for_each
 from tallyhouse.operators.duplicates import duplicate_report
 from tallyhouse.operators.numbering import partition_in_order, surrogate_key
+from tallyhouse.operators.sizing import tasks_needed
 from tallyhouse.plans import summaries
 from tallyhouse.plans.quality import report_value_outliers
 from tallyhouse.plans.warehouse import WarehouseBuild
@@ -76,6 +77,28 @@ def test_a_resumed_build_audits_many_entries_in_more_tasks(spark, realistic, tar
     assert _has_extra_tasks(written["audits/duplicate_datapoints"], "_route")
 
 
+def _most_groups(plan) -> int:
+    """The most groups that any aggregate of a finished plan has held."""
+    own = plan.longMetric("numOutputRows").value() if plan.nodeName().endswith("Aggregate") else 0
+    children = plan.children()
+    return max([own, *(_most_groups(children.apply(index)) for index in range(children.size()))])
+
+
+def test_rows_without_a_copy_are_never_grouped(spark, small_tasks):
+    rows = spark.range(40_000).selectExpr("id % 39900 DIV 10 AS user", "id % 39900 AS value")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        report = duplicate_report(rows, ["user", "value"])
+        assert_same_rows(report, [(value // 10, value, 2) for value in range(100)])
+    assert _most_groups(report._jdf.queryExecution().executedPlan()) == 100
+
+
+def test_a_reused_table_gets_as_many_tasks_as_when_it_was_written(spark, target, small_tasks):
+    rows = spark.range(100_000).selectExpr("xxhash64(id) AS value")
+    written, reused = (Store(spark, target).ensure("values", lambda: rows, F.pmod("value", 3)) for _ in range(2))
+    assert tasks_needed(reused) == tasks_needed(written) > shuffle_partitions(spark)
+    assert_same_rows(reused, rows)
+
+
 def test_concurrent_writes_file_rows_unsorted_and_leave_the_session_as_it_was(spark, target, monkeypatch):
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
     rows, writer = spark.range(0, 120, 1, 1), type(spark.range(0).write)
